@@ -1,0 +1,198 @@
+"""Streaming jobs over ledger events.
+
+A replay may change or move an event, so totals cannot simply be added to. The jobs keep one
+narrow row per event, at its highest migration and partitioned by date, and recompute the totals
+of just the dates that a batch changed.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.amounts import or_zero
+from ledgerloom.functions.times import epoch_seconds, hour_start
+from ledgerloom.models.events import exercises, latest_version
+from ledgerloom.models.locks import UNLOCK_ACTIONS, amulet_locks
+from ledgerloom.models.transfers import (
+    OUTPUTS,
+    TRANSFER,
+    TRANSFER_CHOICE,
+    balance_lists,
+    changes_per_party,
+)
+from ledgerloom.models.validators import liveness_reports
+from ledgerloom.operators.keyed import latest_per_key, union_all, with_keys, without_keys
+from ledgerloom.operators.merge import refresh_rollup, upsert
+from ledgerloom.storage.scratch import checkpoint
+from ledgerloom.storage.table import BY_EFFECTIVE_DATE, Layout, Table
+from ledgerloom.streaming.job import StreamJob, append_once
+
+SESSION_GAP = timedelta(minutes=30)
+
+_VERSION = ("event_id", "migration_id", "effective_at")
+
+
+class _EventJob(StreamJob):
+    source = "ledger_events"
+
+    def remember(self, versions: DataFrame, *columns: str) -> Table:
+        """Merge a batch's events into the job's table of events, keeping higher migrations."""
+        table = self.table("events", BY_EFFECTIVE_DATE)
+        upsert(table, versions.select(*_VERSION, *columns), ["event_id"], prefer=["migration_id"])
+        return table
+
+
+class HourlyVolume(_EventJob):
+    """Keeps the transfer volume per hour and provider."""
+
+    name = "hourly_volume"
+    layout = Layout(("effective_date",), date_of="window_start")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        transfers = exercises(batch, TRANSFER_CHOICE).select(
+            *_VERSION,
+            TRANSFER["provider"].text().alias("provider"),
+            OUTPUTS.each(lambda output: or_zero(output["amount"].amount())).alias("amounts"),
+        )
+        events = self.remember(latest_version(transfers), "provider", "amounts")
+        refresh_rollup(self.result, events, _hourly_totals)
+
+
+def _hourly_totals(transfers: DataFrame) -> DataFrame:
+    return (
+        transfers.select("*", F.posexplode("amounts").alias("output_index", "amount"))
+        .groupBy(hour_start("effective_at").alias("window_start"), "provider")
+        .agg(
+            F.count_if(F.col("output_index") == 0).alias("transfers"),
+            F.count("*").alias("outputs"),
+            F.sum("amount").alias("amount"),
+            F.max("amount").alias("max_amount"),
+        )
+    )
+
+
+class PartyBalances(_EventJob):
+    """Keeps every party's net balance change, as the sum of its daily totals."""
+
+    name = "party_balances"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.table("days", BY_EFFECTIVE_DATE)
+        refresh_rollup(days, self.remember(balance_lists(batch), "changes"), _daily_balances)
+        self.result.overwrite(_balances(days.read(), "party"))
+
+
+def _daily_balances(lists: DataFrame) -> DataFrame:
+    changes = changes_per_party(lists).selectExpr(
+        "effective_date",
+        "party",
+        "1 AS changes",
+        "coalesce(change_to_initial_amount, 0) AS net_initial_amount",
+        "coalesce(change_to_holding_fees_rate, 0) AS net_fee_rate",
+        "effective_at AS first_at",
+        "effective_at AS last_at",
+    )
+    return _balances(changes.where("party IS NOT NULL"), "effective_date", "party")
+
+
+def _balances(partial_balances: DataFrame, *key: str) -> DataFrame:
+    return partial_balances.groupBy(*key).agg(
+        *(F.sum(name).alias(name) for name in ("changes", "net_initial_amount", "net_fee_rate")),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+
+
+class ValidatorSessions(_EventJob):
+    """Keeps each validator's periods of uptime. A late report can join two of them."""
+
+    name = "validator_sessions"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.table("days", BY_EFFECTIVE_DATE)
+        reports = self.remember(liveness_reports(batch), "validator_party")
+        refresh_rollup(days, reports, _daily_sessions)
+        self.result.overwrite(_joined_sessions(days.read(), "validator_party"))
+
+
+def _daily_sessions(reports: DataFrame) -> DataFrame:
+    """Sessions cut at midnight.
+
+    Reports in one slot as long as the gap always share a session. Merging them first leaves at
+    most 48 rows per validator and day to be sorted, however often it reports.
+    """
+    slot = F.floor(epoch_seconds(F.col("effective_at")) / SESSION_GAP.total_seconds())
+    slots = (
+        reports.where("validator_party IS NOT NULL")
+        .groupBy("effective_date", "validator_party", slot)
+        .agg(
+            F.min("effective_at").alias("session_start"),
+            F.max("effective_at").alias("session_end"),
+            F.count("*").alias("reports"),
+        )
+    )
+    return _joined_sessions(slots, "effective_date", "validator_party")
+
+
+def _joined_sessions(pieces: DataFrame, *key: str) -> DataFrame:
+    """Join pieces of sessions that do not overlap wherever they lie within the gap of each other."""
+    in_order = Window.partitionBy(*key).orderBy("session_start")
+    pause = F.col("session_start") - F.lag("session_end").over(in_order)
+    return (
+        pieces.withColumn("is_new", pause > F.lit(SESSION_GAP))
+        .withColumn("session", F.count_if("is_new").over(in_order))
+        .groupBy(*key, "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("reports").alias("reports"),
+        )
+        .drop("session")
+    )
+
+
+class OpenLocks(_EventJob):
+    """Keeps the locks that have not been released, even if the release arrived first.
+
+    Locks and releases go into a log. The open locks then lose those that the batch releases, and
+    the batch's own locks are judged against the whole log.
+    """
+
+    name = "open_locks"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        entries = checkpoint(_lock_entries(batch))
+        history = self.table("history")
+        append_once(history, entries, batch_id)
+
+        logged = history.read()
+        new_locks = entries.where("NOT is_release").select("lock_event_id")
+        versions = with_keys(logged.where("NOT is_release"), new_locks)
+        current = latest_per_key(versions, ["lock_event_id"], ["migration_id"])
+        open_locks = without_keys(current, _released(logged)).drop("migration_id", "is_release")
+        if self.result.exists:
+            unaffected = without_keys(without_keys(self.result.read(), new_locks), _released(entries))
+            open_locks = union_all([unaffected, open_locks])
+        self.result.overwrite(open_locks.hint("rebalance"))
+
+
+def _lock_entries(events: DataFrame) -> DataFrame:
+    locks = amulet_locks(events).selectExpr(
+        "event_id AS lock_event_id",
+        "locked_amulet_contract_id",
+        "amulet_owner",
+        "locked_amount",
+        "effective_at AS locked_at",
+        "lock_expires_at",
+        "migration_id",
+        "false AS is_release",
+    )
+    releases = events.where(F.col("choice").isin(*UNLOCK_ACTIONS)).selectExpr(
+        "contract_id AS locked_amulet_contract_id", "true AS is_release"
+    )
+    return union_all([locks, releases])
+
+
+def _released(entries: DataFrame) -> DataFrame:
+    return entries.where("is_release").select("locked_amulet_contract_id").distinct()
