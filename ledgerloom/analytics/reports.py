@@ -7,6 +7,7 @@ not. What it learns or summarises is stored in the warehouse too, or else in scr
 import logging
 from dataclasses import asdict
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +37,14 @@ from ledgerloom.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+Record = TypeVar("Record")
+
 
 def _payments(warehouse: Warehouse) -> DataFrame:
     return payments(warehouse["fact_transfers"])
 
 
-def _stored_copy[T](warehouse: Warehouse, name: str, record: T, schema: str) -> T:
+def _stored_copy(warehouse: Warehouse, name: str, record: Record, schema: str) -> Record:
     """Store a fitted model or its measurements as a table of one row, and load it from there."""
     stored = warehouse.store(name, literal_rows(warehouse.spark, [asdict(record)], schema))
     return type(record)(**stored.first().asDict())

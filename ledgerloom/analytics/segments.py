@@ -77,8 +77,10 @@ def fit_segments(totals: DataFrame) -> Segmentation:
 def _centres(points: DataFrame) -> list[list[float]]:
     """The centres from the first seed that leaves no segment empty."""
     attainable = min(SEGMENTS, points.count())
+    # Unlike the block solver, the row solver accepts fewer distinct points than segments.
+    k_means = KMeans(k=SEGMENTS, maxIter=100, tol=0.01, weightCol="count", solver="row")
     for seed in _SEEDS:
-        model = KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=0.01, weightCol="count").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
             break
     return sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())

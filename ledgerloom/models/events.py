@@ -58,7 +58,8 @@ def exercises(events: DataFrame, *choices: str) -> DataFrame:
 
 def creations(events: DataFrame, template_suffix: str) -> DataFrame:
     """The parsed events that create a contract whose template ends in `template_suffix`."""
-    return parsed(events.where(mentions(template_suffix))).where(
+    candidates = events.where(mentions(f'{template_suffix}"') & mentions("created_event"))
+    return parsed(candidates).where(
         (DOCUMENT["event_type"].text() == "created_event")
         & DOCUMENT["template_id"].text().endswith(template_suffix)
     )

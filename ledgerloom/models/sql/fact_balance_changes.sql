@@ -6,7 +6,7 @@ WITH reporting AS (
 )
 SELECT event_id, update_id, migration_id, record_time, effective_at, event_index, choice,
     acting_parties,
-    pair ->> '$[0]' AS party,
+    json_normalize(pair)::JSON ->> '$[0]' AS party,
     TRY_CAST(pair ->> '$[1].changeToHoldingFeesRate' AS DECIMAL(38, 10))
         AS change_to_holding_fees_rate,
     TRY_CAST(pair ->> '$[1].changeToInitialAmountAsOfRoundZero' AS DECIMAL(38, 10))

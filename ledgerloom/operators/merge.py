@@ -1,6 +1,6 @@
 """Applying a batch to a stored table. Only the partitions that the batch affects are rewritten."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def upsert(
     sought = [] if table.layout.follows_from(key) else [batch.select(*key)]
     if replacing is not None:
         sought.append(replacing)
-    partitions = table.partitions_of(batch, *_stored_matches(table, sought))
+    partitions = table.partitions_of(batch, *(with_keys(table.read(), keys) for keys in sought))
     if not partitions:
         table.advance(marks)
         return
@@ -52,13 +52,6 @@ def upsert(
     table.replace_partitions(partitions, merged.withColumns(defaults), marks)
 
 
-def _stored_matches(table: Table, key_sets: Sequence[DataFrame]) -> list[DataFrame]:
-    if not key_sets:
-        return []
-    stored = table.read()
-    return [with_keys(stored, keys) for keys in key_sets]
-
-
 def _merged(
     stored: DataFrame,
     batch: DataFrame,
@@ -88,7 +81,12 @@ def _merged(
 
 
 def restate(
-    table: Table, batch: DataFrame, keys: DataFrame, within: Column | None = None
+    table: Table,
+    batch: DataFrame,
+    keys: DataFrame,
+    *,
+    within: Column | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Delete the stored rows that match the distinct `keys` and insert the batch, in one commit.
 
@@ -96,7 +94,7 @@ def restate(
     partition columns, the other partitions are not even read.
     """
     if not table.partitions:
-        table.append(batch)
+        table.append(batch, marks)
         return
 
     def flagged(stored: DataFrame) -> DataFrame:
@@ -105,7 +103,7 @@ def restate(
     partitions = table.partitions_of(with_keys(flagged(table.read()).where("_deletable"), keys))
     kept = without_keys(flagged(table.read(partitions)), keys.withColumn("_deletable", F.lit(True)))
     rows = union_all([kept.drop("_deletable"), table.layout.apply(batch)])
-    table.replace_partitions(partitions, rows)
+    table.replace_partitions(partitions, rows, marks)
 
 
 def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], bound: str) -> None:
@@ -113,13 +111,3 @@ def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], bound: str
     lowest = batch.agg(F.min(bound)).first()[0]
     if lowest is not None:
         restate(table, batch, batch.select(*key).distinct(), within=F.col(bound) >= lowest)
-
-
-def refresh_rollup(
-    rollup: Table, detail: Table, summarize: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Recompute the partitions of `rollup` whose namesakes in `detail` changed since last time."""
-    changed = detail.partitions_changed_after(rollup.marks.get("detail_version", 0))
-    if changed or not rollup.exists:
-        summary = summarize(detail.read(changed))
-        rollup.replace_partitions(changed, summary, {"detail_version": detail.version})

@@ -1,5 +1,5 @@
 WITH stored AS (
-    SELECT *, TRY_CAST(event_json AS JSON) AS doc FROM ledger_events
+    SELECT *, json_normalize(TRY_CAST(event_json AS JSON))::JSON AS doc FROM ledger_events
 ), record AS (
     SELECT 'fact_transfers' AS model, event_id,
         unnest(range(len(doc -> '$.choice_argument.transfer.outputs[*]')))::VARCHAR AS second_key

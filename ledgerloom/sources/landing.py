@@ -1,6 +1,6 @@
 """The landing folder: one JSON file per fetched page, in a subfolder per day.
 
-    <landing>/partition_key=20251119/page-<percent-encoded file name>
+    <landing>/partition_key=20251119/page-<percent-encoded file name>.json
 
 A file holds the request's details and the response as one string. A null, empty or broken
 response is therefore still a well-formed file that a scan counts.
@@ -17,7 +17,8 @@ from ledgerloom.sources.tables import SCHEMAS, read_source
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.scratch import scratch_folder
 
-_PREFIX = "page-"
+# The fixed ends keep Spark from taking any page for a hidden or a compressed file.
+_FILE_NAME = "page-{}.json"
 _FILE_FIELDS = {
     "invocation_id": "string",
     "page_no": "int",
@@ -47,16 +48,13 @@ def read_landing(
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _FILE_FIELDS.items())
     files = (
         spark.read.schema(f"{schema}, partition_key bigint")
-        .options(basePath=landing.path, pathGlobFilter=f"{_PREFIX}*", **_JSON_OPTIONS)
+        .options(basePath=landing.path, pathGlobFilter=_FILE_NAME.format("*"), **_JSON_OPTIONS)
         .json([f"{landing.path}/{folder}" for folder in folders])
     )
+    encoded_name = F.regexp_extract("_metadata.file_name", _FILE_NAME.format("(.*)"), 1)
     # Spark reports the name as part of a URL, which encodes it a second time.
-    file_name = F.url_decode(F.url_decode("_metadata.file_name"))
-    return files.select(
-        F.substr(file_name, F.lit(len(_PREFIX) + 1)).alias("file_name"),
-        "partition_key",
-        *_FILE_FIELDS,
-    )
+    file_name = F.url_decode(F.url_decode(encoded_name))
+    return files.select(file_name.alias("file_name"), "partition_key", *_FILE_FIELDS)
 
 
 def write_landing(pages: DataFrame, landing_dir: str) -> None:
@@ -73,8 +71,8 @@ def write_landing(pages: DataFrame, landing_dir: str) -> None:
         for day, file_name, content in rows:
             folder = f"{root}/partition_key={day}"
             files.create_dir(folder)
-            path = f"{folder}/{_PREFIX}{quote(file_name, safe='')}"
-            with files.open_output_stream(path, compression=None) as stream:
+            name = _FILE_NAME.format(quote(file_name, safe=""))
+            with files.open_output_stream(f"{folder}/{name}") as stream:
                 stream.write(content.encode())
 
     content = F.to_json(F.struct(*_FILE_FIELDS), _JSON_OPTIONS)

@@ -92,6 +92,7 @@ class Table:
         self._folder = Folder(spark, path)
         latest = self._folder.last("_commits/*.json")
         self._commit = self._read_commit(latest) if latest else _Commit()
+        self._all_rows: DataFrame | None = None
 
     @property
     def version(self) -> int:
@@ -115,17 +116,16 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later loads do not change them."""
-        return self._scan(self._commit.folders(partitions))
+        if partitions is not None:
+            return self._scan(self._commit.folders(partitions))
+        if self._all_rows is None:
+            self._all_rows = self._scan(self._commit.folders())
+        return self._all_rows
 
     def written_after(self, version: int) -> DataFrame:
         """The current rows that were written by later commits than `version`."""
         return self._scan(self._commit.folders() - self._commit_at(version).folders())
 
-    def partitions_changed_after(self, version: int) -> set[str]:
-        """The partitions that were written or emptied by later commits than `version`."""
-        before, now = self._commit_at(version).writes, self._commit.writes
-        return {name for name in before.keys() | now.keys() if before.get(name) != now.get(name)}
-
     def partitions_of(self, *frames: DataFrame) -> set[str]:
         """The partitions that the rows belong in. The calendar bounds their number."""
         names = [self.layout.apply(rows).select(self.layout.partition_name()) for rows in frames]
@@ -182,7 +182,7 @@ class Table:
     def _publish(self, commit: _Commit, marks: Marks | None) -> None:
         commit = replace(commit, version=self.version + 1, marks={**commit.marks, **(marks or {})})
         self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-        self._commit = commit
+        self._commit, self._all_rows = commit, None
 
     def _read_commit(self, name: str) -> _Commit:
         return _Commit(**json.loads(self._folder.read_text(name)))

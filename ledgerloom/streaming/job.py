@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.storage.table import UNPARTITIONED, Layout, Table
+from ledgerloom.storage.table import UNPARTITIONED, Layout, Marks, Table
 
 
 class StreamJob(ABC):
@@ -60,7 +60,17 @@ class StreamJob(ABC):
         )
 
 
+def batch_mark(batch_id: int) -> Marks:
+    """The mark with which a table records that it holds a batch."""
+    return {"batch_id": batch_id}
+
+
+def holds_batch(table: Table, batch_id: int) -> bool:
+    """Whether an earlier attempt at a batch already committed it to the table."""
+    return table.marks.get("batch_id", -1) >= batch_id
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless an earlier attempt at that batch already did."""
-    if batch_id > table.marks.get("batch_id", -1):
-        table.append(rows, {"batch_id": batch_id})
+    """Append a batch's rows, unless the table holds them."""
+    if not holds_batch(table, batch_id):
+        table.append(rows, batch_mark(batch_id))

@@ -12,8 +12,9 @@ from ledgerloom.functions.times import instant
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.scratch import scratch_folder
-from ledgerloom.streaming.events import HourlyVolume, OpenLocks, PartyBalances, ValidatorSessions
 from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.locks import OpenLocks
+from ledgerloom.streaming.totals import HourlyVolume, PartyBalances, ValidatorSessions
 from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest
 
 WAVES = 3
