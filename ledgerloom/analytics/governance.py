@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import or_zero, sum_or_zero
 from ledgerloom.functions.times import epoch_seconds, whole_seconds_between
-from ledgerloom.operators.keyed import first_per_key, union_all
+from ledgerloom.operators.keyed import first_per_key, lookup, union_all
 from ledgerloom.operators.ordered import running_totals
 from ledgerloom.operators.pairs import aggregate_pairs
 from ledgerloom.storage.scratch import checkpoint
@@ -24,10 +24,9 @@ def _reporting_days(reports: DataFrame) -> DataFrame:
         .agg(*span, F.count("*").alias("reports"))
         .withColumn("day", F.to_date("first_at"))
     )
-    previous = F.lag("last_at").over(Window.partitionBy("validator_party", "day").orderBy("first_at"))
-    silence = F.greatest(
-        whole_seconds_between(previous, F.col("first_at")), F.when(F.col("reports") > 1, 0)
-    )
+    in_order = Window.partitionBy("validator_party", "day").orderBy("first_at")
+    since_previous = whole_seconds_between(F.lag("last_at").over(in_order), F.col("first_at"))
+    silence = F.greatest(since_previous, F.when(F.col("reports") > 1, 0))
     return (
         seconds.withColumn("silence", silence)
         .groupBy("validator_party", "day")
@@ -62,7 +61,7 @@ def scorecards(onboardings: DataFrame, reports: DataFrame, rewards: DataFrame) -
         [
             onboardings.selectExpr("validator_party", "effective_at AS onboarded_at"),
             _reporting_streaks(reports),
-            rewards.selectExpr("validator_party", "1 AS claim", "reward_amount", "net_reward_amount"),
+            rewards.select("validator_party", "event_id", "reward_amount", "net_reward_amount"),
         ]
     )
     cards = checkpoint(
@@ -74,14 +73,14 @@ def scorecards(onboardings: DataFrame, reports: DataFrame, rewards: DataFrame) -
             sum_or_zero("days").alias("active_days"),
             or_zero(F.max("days")).alias("longest_streak_days"),
             F.max("silence").alias("longest_silence_seconds"),
-            F.count("claim").alias("claims"),
+            F.count("event_id").alias("claims"),
             sum_or_zero("reward_amount").alias("reward_amount"),
             sum_or_zero("net_reward_amount").alias("net_reward_amount"),
         )
     )
     ties = cards.groupBy("reward_amount").count()
     ranks = running_totals(ties, [], [F.desc("reward_amount")], {"so_far": F.col("count")})
-    return cards.join(ranks, "reward_amount").selectExpr(
+    return lookup(cards, ranks, "reward_amount").selectExpr(
         *cards.columns, "so_far - count + 1 AS reward_rank"
     )
 
@@ -118,9 +117,9 @@ def proposal_histories(requests: DataFrame, ballots: DataFrame, results: DataFra
     first_closings = first_per_key(
         closings, ["vote_request_cid"], [F.asc_nulls_last("closed_at"), "closing_event_id"]
     )
+    decisions = recounts.join(first_closings, "vote_request_cid", "full")
     return (
-        requests.join(recounts, "vote_request_cid", "left")
-        .join(first_closings, "vote_request_cid", "left")
+        lookup(requests, decisions, "vote_request_cid")
         .fillna(0, ["ballots", "accepts", "rejects"])
         .selectExpr(
             "event_id",

@@ -1,4 +1,4 @@
-"""How events hang together: by contract, in their update's tree, and through the tokens they spend."""
+"""How events hang together: by contract, in their update's tree, and by the tokens they spend."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from ledgerloom.functions.times import whole_seconds_between
 from ledgerloom.models.events import HEADER, RESULT, exercises, latest_version, parsed, top_level
 from ledgerloom.models.transfers import TRANSFER, TRANSFER_CHOICE
 from ledgerloom.operators.graphs import Forest
-from ledgerloom.operators.keyed import latest_per_key, top_per_key
+from ledgerloom.operators.keyed import latest_per_key, lookup, top_per_key
 from ledgerloom.storage.scratch import checkpoint
 
 
@@ -97,8 +97,9 @@ def _spends(events: DataFrame) -> DataFrame:
     spent_amulets = F.filter(
         TRANSFER["inputs"].elements(), lambda spent: Json(spent)["tag"].text() == "InputAmulet"
     )
-    created = F.coalesce(RESULT["createdAmulets"].each(lambda made: made["value"].text()), F.array())
-    made = F.array_union(created, F.array(RESULT["senderChangeAmulet"].text()))
+    created = RESULT["createdAmulets"].each(lambda amulet: amulet["value"].text())
+    change = RESULT["senderChangeAmulet"].text()
+    made = F.array_union(F.coalesce(created, F.array()), F.array(change))
     transfers = exercises(events, TRANSFER_CHOICE).select(
         "event_id",
         "migration_id",
@@ -114,8 +115,9 @@ def spending_chains(events: DataFrame) -> DataFrame:
     transfers = checkpoint(_spends(events))
     # The smallest maker other than the spender itself is always among a contract's smallest two.
     makers = transfers.selectExpr("explode(made) AS spent", "node AS parent")
+    first_makers = top_per_key(makers, ["spent"], ["parent"], 2, "maker_rank")
     links = (
-        transfers.join(top_per_key(makers, ["spent"], ["parent"], 2, "maker_rank"), "spent")
+        lookup(transfers, first_makers, "spent", how="inner")
         .where("parent <> node")
         .groupBy("node")
         .agg(F.min("parent").alias("parent"))

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import AMOUNT, or_zero, sum_or_zero
 from ledgerloom.functions.times import seconds_between
-from ledgerloom.operators.keyed import first_per_key
+from ledgerloom.operators.keyed import first_per_key, lookup
 from ledgerloom.operators.ordered import exact_median
 from ledgerloom.operators.timeline import fill_calendar, trailing_days
 from ledgerloom.storage.scratch import checkpoint
 
 _LOCK = "locked_amulet_contract_id"
-_SUPPLY = ("open_locks", "locked_amount", "overdue_amount")
 
 
 def first_unlocks(unlocks: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def _supply_changes(locks: DataFrame, unlocks: DataFrame) -> DataFrame:
     opened_on, expires_on = F.to_date("effective_at"), F.to_date("lock_expires_at")
     ended_on = F.when(F.isnotnull("unlocked_on"), F.greatest("unlocked_on", opened_on))
     overdue_on = F.when(F.isnotnull(expires_on), F.greatest(expires_on, opened_on))
-    periods = locks.join(ends, _LOCK, "left").select(
+    periods = lookup(locks, ends, _LOCK).select(
         "amulet_owner",
         or_zero("locked_amount").alias("amount"),
         opened_on.alias("opened_on"),
@@ -49,21 +48,24 @@ def daily_locked_supply(locks: DataFrame, unlocks: DataFrame) -> DataFrame:
 
     Changes are summed up day by day, so the work does not grow with how long locks stay open.
     """
-    totals = [F.sum(name).alias(name) for name in _SUPPLY]
+    summed = ("starts_and_ends", "open_locks", "locked_amount", "overdue_amount")
+    totals = [F.sum(name).alias(name) for name in summed]
     per_owner = (
         _supply_changes(locks, unlocks)
         .where("supply_date IS NOT NULL")
+        .withColumn("starts_and_ends", F.abs("open_locks"))
         .groupBy("amulet_owner", "supply_date")
-        .agg(*totals, F.expr("bool_or(open_locks <> 0) AS has_event"))
+        .agg(*totals)
     )
     held = F.sum("open_locks").over(Window.partitionBy("amulet_owner").orderBy("supply_date"))
     owner_change = "if(amulet_owner IS NULL, 0, int(held > 0) - int(held - open_locks > 0))"
     changes = checkpoint(
         per_owner.withColumn("held", held)
         .groupBy("supply_date")
-        .agg(*totals, F.expr(f"sum({owner_change}) AS owners"), F.bool_or("has_event").alias("has_event"))
+        .agg(*totals, F.expr(f"sum({owner_change}) AS owners"))
     )
-    last_event = changes.where("has_event").agg(F.max("supply_date")).scalar()
+    # Expiries may lie far ahead, and do not extend the calendar.
+    last_event = changes.where("starts_and_ends > 0").agg(F.max("supply_date")).scalar()
     days = fill_calendar(changes.where(F.col("supply_date") <= last_event), "supply_date", "1 DAY")
     levels = ("open_locks", "owners", "locked_amount", "overdue_amount")
     so_far = trailing_days("supply_date")
@@ -83,12 +85,13 @@ def durations_by_holder(lifecycle: DataFrame) -> DataFrame:
         )
     )
     status = F.col("lock_status")
+    is_late = (status == "unlocked") & F.col("was_unlocked_after_expiry")
     outcomes = held.groupBy("holder").agg(
         F.count("*").alias("locks"),
         F.count_if(status == "unlocked").alias("unlocked"),
         F.count_if(status == "expired").alias("expired"),
         F.count_if(status == "locked").alias("still_locked"),
-        F.count_if((status == "unlocked") & F.col("was_unlocked_after_expiry")).alias("unlocked_late"),
+        F.count_if(is_late).alias("unlocked_late"),
         sum_or_zero("locked_amount").alias("locked_amount"),
         F.avg("hours").alias("mean_hours"),
     )

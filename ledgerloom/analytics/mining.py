@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics.volumes import transfer_fees
 from ledgerloom.functions.amounts import sum_or_zero
-from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.keyed import lookup, union_all
 
 
 def coupon_outcomes(coupons: DataFrame, expirations: DataFrame, opens: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def coupon_outcomes(coupons: DataFrame, expirations: DataFrame, opens: DataFrame
     expired = expirations.selectExpr("contract_id AS coupon_contract_id", "true AS is_expired")
     # Coupons are totalled before they meet the rates, so a busy mining round is joined only once.
     per_round = (
-        coupons.join(expired.distinct(), "coupon_contract_id", "left")
+        lookup(coupons, expired.distinct(), "coupon_contract_id")
         .groupBy("app_provider", "is_featured_app", "round_number")
         .agg(
             F.count("*").alias("coupons"),
@@ -29,7 +29,7 @@ def coupon_outcomes(coupons: DataFrame, expirations: DataFrame, opens: DataFrame
         .cast("double")
     )
     return (
-        per_round.join(opens, "round_number", "left")
+        lookup(per_round, opens, "round_number")
         .groupBy("app_provider", "is_featured_app")
         .agg(
             F.sum("coupons").alias("coupons"),
@@ -44,7 +44,11 @@ def coupon_outcomes(coupons: DataFrame, expirations: DataFrame, opens: DataFrame
 
 
 def economics_per_round(
-    opens: DataFrame, closes: DataFrame, summaries: DataFrame, coupons: DataFrame, rewards: DataFrame
+    opens: DataFrame,
+    closes: DataFrame,
+    summaries: DataFrame,
+    coupons: DataFrame,
+    rewards: DataFrame,
 ) -> DataFrame:
     """One row per mining round that any of the inputs knows, with what each knows about it."""
     per_validator = rewards.groupBy("round_number", "validator_party").agg(
@@ -54,7 +58,7 @@ def economics_per_round(
         [
             opens.selectExpr("round_number", "effective_at AS opened_at"),
             closes.selectExpr("round_number", "effective_at AS closed_at", "amulet_price_usd"),
-            summaries.select("round_number", F.lit(1).alias("transfer"), transfer_fees().alias("fees")),
+            summaries.select("round_number", transfer_fees().alias("fees")),
             coupons.selectExpr("round_number", "1 AS coupon", "coupon_amount"),
             per_validator,
         ]
@@ -64,7 +68,7 @@ def economics_per_round(
         .groupBy("round_number")
         .agg(
             *(F.max(name).alias(name) for name in ("opened_at", "closed_at", "amulet_price_usd")),
-            F.count("transfer").alias("transfers"),
+            F.count("fees").alias("transfers"),
             sum_or_zero("fees").alias("fees"),
             F.count("coupon").alias("coupons"),
             sum_or_zero("coupon_amount").alias("coupon_amount"),

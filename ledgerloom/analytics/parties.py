@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.events import latest_version, parsed, top_level
-from ledgerloom.operators.keyed import top_per_key
+from ledgerloom.operators.keyed import lookup, top_per_key
 from ledgerloom.operators.ordered import running_totals
 from ledgerloom.operators.pairs import aggregate_pairs
 from ledgerloom.storage.scratch import checkpoint
@@ -43,20 +43,16 @@ def largest_receivers(payments: DataFrame, labels: DataFrame, count: int) -> Dat
     )
     volumes = pairs.groupBy("sender").agg(F.sum("amount").alias("volume"))
     receivers = labels.selectExpr("address AS receiver", "label", "label_type")
-    return (
-        top_per_key(pairs, ["sender"], [F.desc("amount"), "receiver"], count, "receiver_rank")
-        .join(volumes, "sender")
-        .join(receivers, "receiver", "left")
-        .selectExpr(
-            "sender",
-            "receiver_rank",
-            "receiver",
-            "outputs",
-            "amount",
-            "double(amount) / double(volume) AS volume_share",
-            "label AS receiver_label",
-            "label_type AS receiver_label_type",
-        )
+    largest = top_per_key(pairs, ["sender"], [F.desc("amount"), "receiver"], count, "receiver_rank")
+    return lookup(largest.join(volumes, "sender"), receivers, "receiver").selectExpr(
+        "sender",
+        "receiver_rank",
+        "receiver",
+        "outputs",
+        "amount",
+        "double(amount) / double(volume) AS volume_share",
+        "label AS receiver_label",
+        "label_type AS receiver_label_type",
     )
 
 
@@ -74,7 +70,7 @@ def _listed(column: str) -> Column:
 
 
 def interactions(events: DataFrame) -> DataFrame:
-    """Per actor and other stakeholder: the updates in which the one acted on the other's contracts."""
+    """Per actor and other stakeholder: the updates that they share, and since when."""
     listed = parsed(events).select(
         "event_id", "migration_id", "update_id", "effective_at", *top_level(*PARTY_LISTS)
     )
@@ -95,7 +91,7 @@ def interactions(events: DataFrame) -> DataFrame:
     actors = roles.where("acts").selectExpr("update_id", "party AS actor")
     stakeholders = roles.where("signs OR observes")
     return aggregate_pairs(
-        actors.join(update_times, "update_id"),
+        lookup(actors, update_times, "update_id"),
         stakeholders.selectExpr("update_id", "party AS stakeholder", "signs"),
         group="update_id",
         pair=("actor", "stakeholder"),

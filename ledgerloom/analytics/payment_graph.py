@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.labels import with_exchanges
 from ledgerloom.operators.graphs import connected_components, earliest_arrivals, page_rank
+from ledgerloom.operators.keyed import lookup
 from ledgerloom.storage.scratch import checkpoint
 
 RANK_PASSES = 20
@@ -21,7 +22,7 @@ def clusters(payments: DataFrame, labels: DataFrame) -> DataFrame:
     )
     parties = pairs.selectExpr("explode(array(source, target)) AS node").dropna().distinct()
     members = checkpoint(connected_components(parties, pairs.dropna()))
-    return members.join(members.groupBy("component").count(), "component").selectExpr(
+    return lookup(members, members.groupBy("component").count(), "component").selectExpr(
         "node AS party", "component AS cluster_id", "count AS cluster_size"
     )
 
@@ -39,9 +40,10 @@ def reach_of_exchanges(payments: DataFrame, labels: DataFrame) -> DataFrame:
     Payments into exchanges are left out: a trail through one is no better than its remainder.
     """
     edges = checkpoint(
-        with_exchanges(payments.select("sender", "receiver", "effective_at"), labels)
+        with_exchanges(payments, labels)
         .where("NOT receiver_is_exchange AND effective_at IS NOT NULL")
-        .selectExpr("sender AS source", "receiver AS target", "effective_at AS at", "sender_is_exchange")
+        .select("sender", "receiver", "effective_at", "sender_is_exchange")
+        .toDF("source", "target", "at", "is_first")
     )
-    reached = earliest_arrivals(edges.where("sender_is_exchange"), edges.where("NOT sender_is_exchange"))
+    reached = earliest_arrivals(edges.where("is_first"), edges.where("NOT is_first"))
     return reached.selectExpr("node AS party", "hops AS min_hops", "at AS earliest_at")

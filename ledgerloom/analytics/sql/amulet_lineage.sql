@@ -1,6 +1,7 @@
 WITH RECURSIVE made AS (
     SELECT event_id AS maker,
-        unnest((result ->> '$.createdAmulets[*].value') || [result ->> 'senderChangeAmulet']) AS token
+        unnest((result ->> '$.createdAmulets[*].value') || [result ->> 'senderChangeAmulet'])
+            AS token
     FROM transfer_events
 ), spent AS (
     SELECT event_id, sender, [

@@ -5,7 +5,8 @@ WITH report AS (
     FROM fact_validator_activity
     WINDOW in_order AS (PARTITION BY validator_party ORDER BY effective_at)
 ), streaks AS (
-    SELECT validator_party, streak, count(*) AS reports, count(DISTINCT day) AS days, max(gap) AS gap
+    SELECT validator_party, streak,
+        count(*) AS reports, count(DISTINCT day) AS days, max(gap) AS gap
     FROM report
     GROUP BY ALL
 ), known AS (

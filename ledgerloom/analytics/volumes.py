@@ -21,7 +21,7 @@ def _effective_date() -> Column:
 
 
 def transfer_fees() -> Column:
-    """All fees of one transfer summary."""
+    """All fees of one transfer summary. Never null."""
     return add(*map(or_zero, ("total_output_fees", "sender_change_fee", "holding_fees")))
 
 

@@ -93,7 +93,7 @@ def _test(warehouse: Warehouse, options: Namespace) -> bool:
 def _stream(warehouse: Warehouse, options: Namespace) -> bool:
     """Run a streaming job over a folder of arriving files."""
     job = STREAM_JOBS[options.job](warehouse)
-    job.start(options.inbox, options.interval).awaitTermination()
+    job.start(options.inbox, interval=options.interval).awaitTermination()
     return True
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.network import CHAIN
-from ledgerloom.operators.keyed import latest_per_key
+from ledgerloom.operators.keyed import latest_per_key, lookup
 
 EXCHANGE_TYPE = "cex"
 
@@ -41,17 +41,13 @@ def current_labels(address_labels: DataFrame) -> DataFrame:
 
 
 def with_exchanges(transfers: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `sender_is_exchange` and `sender_exchange` (its name), and the same for the receiver.
-
-    Labels grow with the network, so they are not forced into a broadcast: Spark broadcasts them
-    while they measure small, and otherwise splits the partitions of hot parties.
-    """
+    """Add `sender_is_exchange` and `sender_exchange`, its name, and the same for the receiver."""
     exchanges = labels.where(F.col("label_type") == EXCHANGE_TYPE)
     for side in ("sender", "receiver"):
         known = exchanges.selectExpr(
             f"address AS {side}", f"label AS {side}_exchange", f"true AS {side}_is_exchange"
         )
-        transfers = transfers.join(known, side, "left")
+        transfers = lookup(transfers, known, side)
     return transfers.fillna(False, ["sender_is_exchange", "receiver_is_exchange"])
 
 

@@ -21,7 +21,7 @@ from ledgerloom.models.events import (
     top_level,
 )
 from ledgerloom.network import REASON_KEY, TX_KIND_KEY
-from ledgerloom.operators.keyed import first_per_key
+from ledgerloom.operators.keyed import first_per_key, lookup, with_keys
 
 LOCK_TEMPLATE = "LockedAmulet"
 
@@ -50,7 +50,7 @@ def amulet_locks(events: DataFrame) -> DataFrame:
 def _created_amulets(events: DataFrame, updates: DataFrame) -> DataFrame:
     """The token contracts that `updates` create. Those of other updates are never parsed."""
     amount = CREATED["amount"]
-    amulets = creations(events.join(updates, "update_id", "left_semi"), ":Amulet").select(
+    amulets = creations(with_keys(events, updates), ":Amulet").select(
         "event_id",
         "migration_id",
         "update_id",
@@ -85,7 +85,7 @@ def amulet_unlocks(events: DataFrame) -> DataFrame:
         *top_level("acting_parties", "event_type", "consuming"),
     )
     amulets = _created_amulets(events, roots.select("update_id").distinct())
-    return unlocks.join(amulets, ["update_id", "unlocked_amulet_cid"], "left").select(
+    return lookup(unlocks, amulets, "update_id", "unlocked_amulet_cid").select(
         *HEADER,
         "choice",
         "acting_parties",
@@ -132,7 +132,7 @@ def lock_lifecycle(locks: DataFrame, unlocks: DataFrame, as_of: datetime) -> Dat
     status = F.when(is_unlocked, "unlocked").when(expiry < now, "expired").otherwise("locked")
     days_so_far = F.when(~is_unlocked & (expiry >= now), F.datediff(now, "locked_at"))
     outlived_expiry = F.coalesce(expiry < F.coalesce("unlocked_at", now), F.lit(False))
-    return starts.join(ends, "locked_amulet_contract_id", "left").select(
+    return lookup(starts, ends, "locked_amulet_contract_id").select(
         "lock_event_id",
         "unlock_event_id",
         "locked_amulet_contract_id",

@@ -20,7 +20,7 @@ from ledgerloom.models.events import (
     top_level,
 )
 from ledgerloom.network import TX_KIND_KEY
-from ledgerloom.operators.keyed import latest_per_key
+from ledgerloom.operators.keyed import latest_per_key, lookup
 
 TRANSFER_CHOICE = "AmuletRules_Transfer"
 
@@ -167,26 +167,23 @@ def balance_changes(events: DataFrame) -> DataFrame:
 def priced_transfers(outputs: DataFrame, hourly_prices: DataFrame) -> DataFrame:
     """Each output valued at the price of its own hour. Without one it stays, unpriced."""
     prices = hourly_prices.select("price_hour", "price", "symbol", "decimals")
-    return (
-        outputs.withColumn("price_hour", hour_start("effective_at"))
-        .join(prices, "price_hour", "left")
-        .select(
-            *HEADER,
-            "choice",
-            "output_index",
-            "sender",
-            "provider",
-            "receiver",
-            F.col("amount").alias("amount_raw"),
-            "amount",
-            usd_value(F.col("amount"), F.col("price")).alias("amount_usd"),
-            "price",
-            "symbol",
-            "decimals",
-            F.lit(True).alias("token_is_verified"),
-            "receiver_fee_ratio",
-            "lock_json",
-            "tx_kind",
-            F.col("fact_transfer_id").alias("ez_token_transfers_id"),
-        )
+    by_hour = outputs.withColumn("price_hour", hour_start("effective_at"))
+    return lookup(by_hour, prices, "price_hour").select(
+        *HEADER,
+        "choice",
+        "output_index",
+        "sender",
+        "provider",
+        "receiver",
+        F.col("amount").alias("amount_raw"),
+        "amount",
+        usd_value(F.col("amount"), F.col("price")).alias("amount_usd"),
+        "price",
+        "symbol",
+        "decimals",
+        F.lit(True).alias("token_is_verified"),
+        "receiver_fee_ratio",
+        "lock_json",
+        "tx_kind",
+        F.col("fact_transfer_id").alias("ez_token_transfers_id"),
     )

@@ -14,7 +14,7 @@ def latest_deliveries(raw_updates: DataFrame) -> DataFrame:
     The last one loaded wins. The record time and then the text settle ties, so that the outcome
     never depends on the order of the log.
     """
-    delivery = F.struct(F.col("inserted_timestamp").alias("loaded_at"), "record_time", "update_json")
+    delivery = F.expr("struct(inserted_timestamp AS loaded_at, record_time, update_json)")
     winners = raw_updates.groupBy("update_id", "migration_id").agg(
         F.max(delivery).alias("winner"),
         F.count("*").alias("deliveries"),

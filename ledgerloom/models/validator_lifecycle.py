@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.keyed import first_per_key, join_on_key, union_all
+from ledgerloom.operators.keyed import first_per_key, join_on_key, lookup, union_all
 
 _PAIRING = ["party", "contract_id"]
 _VALIDATOR = ["validator_party", "validator_name"]
@@ -48,8 +48,8 @@ def _applications(requests: DataFrame, onboardings: DataFrame) -> DataFrame:
         ["party", "anonymous_request"],
         [F.asc_nulls_last("request_created_at"), "request_event_id"],
     )
-    unrequested = admitted.join(asked.select(*_PAIRING).distinct(), _PAIRING, "left_anti")
-    return union_all([first_requests.join(admitted, _PAIRING, "left"), unrequested]).withColumns(
+    unrequested = lookup(admitted, asked.select(*_PAIRING).distinct(), *_PAIRING, how="left_anti")
+    return union_all([lookup(first_requests, admitted, *_PAIRING), unrequested]).withColumns(
         {
             "validator_party": F.coalesce("sv_party", "party"),
             "validator_name": F.coalesce("validator_name", "candidate_name"),
@@ -76,10 +76,9 @@ def _with_endings(
         "effective_at AS offboarded_at",
     )
     last_step = F.greatest("request_created_at", "onboarded_at", "expired_at", "offboarded_at")
-    return (
-        applications.join(expired, "onboarding_request_contract_id", "left")
-        .join(removed, "validator_party", "left")
-        .withColumn("most_recent_timestamp", last_step)
+    with_expirations = lookup(applications, expired, "onboarding_request_contract_id")
+    return lookup(with_expirations, removed, "validator_party").withColumn(
+        "most_recent_timestamp", last_step
     )
 
 

@@ -15,7 +15,7 @@ from ledgerloom.models.events import (
     parsed,
     top_level,
 )
-from ledgerloom.operators.keyed import first_per_key
+from ledgerloom.operators.keyed import first_per_key, lookup
 
 PROPOSE_CHOICE = "DsoRules_RequestVote"
 CAST_CHOICE = "DsoRules_CastVote"
@@ -102,7 +102,7 @@ def ballots(events: DataFrame) -> DataFrame:
         return F.when(is_cast, F.col(for_cast)).otherwise(F.col(for_proposal))
 
     return (
-        votes.join(_companions(events), "update_id", "left")
+        lookup(votes, _companions(events), "update_id")
         .withColumn("ballot", if_cast("cast_ballot", "opening_ballot"))
         .select(
             *HEADER,

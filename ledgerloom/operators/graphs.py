@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.keyed import lookup, union_all
 from ledgerloom.storage.scratch import cached, checkpoint, materialize
 
 EDGES_PER_SHARD = 100_000
@@ -35,7 +35,7 @@ class Forest:
         self._walks = walks
 
     def roots(self) -> DataFrame:
-        """Each link with the `root` above it and the `steps` there; nulls if it leads in a circle."""
+        """Each link with its `root` and the `steps` there; nulls if it leads in a circle."""
         return self._walks.selectExpr(
             "node",
             "parent",
@@ -60,7 +60,7 @@ class Forest:
 
 def _doubled(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
     onward = walks.selectExpr("node AS ancestor", "struct(ancestor, steps, arrived) AS onward")
-    return open_walks.join(onward, "ancestor", "left").selectExpr(
+    return lookup(open_walks, onward, "ancestor").selectExpr(
         "node",
         "parent",
         "coalesce(onward.ancestor, ancestor) AS ancestor",
@@ -93,20 +93,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    moves = roots.selectExpr(f"node AS {column}", "root")
-    return rows.join(moves, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")
+    found = lookup(rows, roots.selectExpr(f"node AS {column}", "root"), column)
+    return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
 def page_rank(
     edges: DataFrame, passes: int, damping: float, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
-    """The weighted PageRank `score` of each `node` of distinct (`source`, `target`, `weight`) edges.
+    """The PageRank `score` of each `node` of distinct edges (`source`, `target`, `weight`).
 
     A score is what the node receives along edges plus a base that is equal for all. The base
     follows from the scores summing to 1, and so includes what nodes without edges spread evenly.
     """
     edges = checkpoint(edges)
-    ends = union_all([edges.selectExpr("source AS node", "weight"), edges.selectExpr("target AS node")])
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = checkpoint(
         ends.groupBy("node").agg(
             F.sum("weight").alias("out_weight"),
@@ -168,7 +168,7 @@ def earliest_arrivals(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
         if improved.isEmpty():
             return reached.drop("pass")
         onward = (
-            edges.join(improved, "node")
+            lookup(edges, improved, "node", how="inner")
             .where("leaves_at >= at")
             .selectExpr("target AS node", f"{hops} AS hops", "leaves_at AS at", f"{hops} AS pass")
         )

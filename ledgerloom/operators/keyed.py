@@ -1,4 +1,8 @@
-"""Choosing, keeping and dropping rows by key. Null is a key value like any other."""
+"""Choosing, joining and filtering rows by key, when one key may hold much of the data.
+
+None of the joins forces a broadcast. Spark broadcasts a side that it measures to be small, and
+otherwise splits the partitions of hot keys.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -35,15 +39,26 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Da
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match each other."""
+    """An inner, left, semi or anti join in which null keys match each other.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A plain join
+    reuses the partitioning of a side that was just grouped or deduplicated by the key, and then
+    leaves a hot key in one task. The null-safe comparison is partitioned differently, so it never
+    does.
+    """
     renamed = {column: f"_right_{column}" for column in key}
     condition = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
+    """`join_on_key` with the usual rule that a null key matches nothing."""
+    return join_on_key(rows, table.dropna(subset=key), key, how)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys` in all of its columns."""
+    """The rows that match a row of `keys` in all of its columns, nulls included."""
     return join_on_key(rows, keys, keys.columns, "left_semi")
 
 

@@ -107,7 +107,7 @@ def restate(
 
 
 def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], bound: str) -> None:
-    """Let a batch replace the stored rows of its keys, from its smallest value of `bound` upward."""
+    """Let a batch replace the stored rows of its keys, from its smallest `bound` upward."""
     lowest = batch.agg(F.min(bound)).first()[0]
     if lowest is not None:
         restate(table, batch, batch.select(*key).distinct(), within=F.col(bound) >= lowest)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.keyed import lookup, union_all
 
 TILE_SIDE = 1000
 
@@ -25,9 +25,9 @@ def aggregate_pairs(
     `tile_side` members on each side, which are matched by different tasks. Matches are folded
     into the aggregates as they arise, so they are neither stored nor shuffled.
     """
-    sides = union_all([left.selectExpr(group, "1 AS _left"), right.selectExpr(group, "1 AS _right")])
     large_groups = (
-        sides.groupBy(group)
+        union_all([left.selectExpr(group, "1 AS _left"), right.selectExpr(group, "1 AS _right")])
+        .groupBy(group)
         .agg(
             F.ceil(F.count("_left") / tile_side).alias("_rows"),
             F.ceil(F.count("_right") / tile_side).alias("_columns"),
@@ -38,7 +38,7 @@ def aggregate_pairs(
     def tiled(members: DataFrame, member: str, own: str, other: str) -> DataFrame:
         """Put each member into one band of tiles, and into every tile along that band."""
         return (
-            members.join(large_groups, group, "left")
+            lookup(members, large_groups, group)
             .fillna(1, ["_rows", "_columns"])
             .withColumn(own, F.pmod(F.xxhash64(member), F.col(f"{own}s")))
             .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))

@@ -86,10 +86,12 @@ class Changes:
             if batch not in self._batches:
                 arrivals = self._arrivals(model, marks, model.look_back)
                 updates = checkpoint(union_all(arrivals).distinct())
-                self._batches[batch] = updates, [self._input(name, updates) for name in model.inputs]
+                inputs = [self._input(name, updates) for name in model.inputs]
+                self._batches[batch] = updates, inputs
             return self._batches[batch]
 
     def _input(self, name: str, updates: DataFrame) -> DataFrame:
+        """An input's rows for some updates. The events serve many models, so they are kept."""
         rows = self._warehouse.read(name, updates)
         return checkpoint(rows) if name == EVENTS else rows
 

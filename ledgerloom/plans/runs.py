@@ -2,11 +2,10 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from datetime import datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +23,10 @@ from ledgerloom.plans.catalog import (
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.plans.loads import Loader, Run
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.session import ModelPool
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_LOADS = 8
-
 
 class RunFailed(Exception):
     """Some tables were not loaded. The others were, and a rerun picks up from there."""
@@ -83,7 +81,6 @@ def _upstream(name: str) -> set[str]:
 def _run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
     """Run each step once those it is built from have succeeded, several at a time."""
 
-    @inheritable_thread_target(spark)
     def attempt(name: str, inputs: Sequence[Future]) -> bool:
         if not all(done.exception() is None and done.result() for done in inputs):
             log.warning("skipping %s, because one of its inputs was not loaded", name)
@@ -93,7 +90,7 @@ def _run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -
         return True
 
     attempts: dict[str, Future] = {}
-    with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
+    with ModelPool(spark) as pool:
         for name in steps:
             inputs = [attempts[source] for source in _upstream(name) if source in attempts]
             attempts[name] = pool.submit(attempt, name, inputs)
@@ -118,7 +115,8 @@ def model_sizes(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
             f"max(CAST({effective_at} AS timestamp_ntz)) AS latest_effective_at",
         )
 
-    return union_all(map(size, names))
+    with ModelPool(warehouse.spark) as pool:
+        return union_all(pool.map(size, names))
 
 
 def run_core_models(

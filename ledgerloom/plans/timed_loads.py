@@ -16,6 +16,7 @@ from ledgerloom.models.events import HEADER
 from ledgerloom.models.prices import hourly_prices
 from ledgerloom.models.transfers import priced_transfers, transfer_outputs
 from ledgerloom.models.updates import update_events
+from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.merge import upsert
 from ledgerloom.plans.catalog import MODELS
 from ledgerloom.plans.changes import RAW_LOOK_BACK, high_water_mark, loaded_after, loaded_since
@@ -144,10 +145,9 @@ def reprice_recent_transfers(
         load_priced_transfers(table, visible(transfers, "loaded_at"), known_prices, run)
 
     final_prices = hourly_prices(prices).selectExpr("price_hour", "price AS final_price")
+    stored = table.read().withColumn("price_hour", hour_start("effective_at"))
     return (
-        table.read()
-        .withColumn("price_hour", hour_start("effective_at"))
-        .join(final_prices, "price_hour", "left")
+        lookup(stored, final_prices, "price_hour")
         .withColumn("is_stale", F.expr("price IS DISTINCT FROM final_price"))
         .select(*_OUTPUT, "effective_at", "amount", "price", "amount_usd", *_LOAD_TIMES, "is_stale")
     )

@@ -25,8 +25,10 @@ from ledgerloom.quality.declared import (
     EVENT_FRESHNESS_HOURS,
     LOOKUP_FRESHNESS_HOURS,
     ROUND_SETTLING,
+    keep_failures,
 )
 from ledgerloom.quality.suite import not_null, run_tests
+from ledgerloom.session import ModelPool
 from ledgerloom.storage.scratch import checkpoint
 
 # Required columns that come from a payload, and so can really be missing.
@@ -50,28 +52,21 @@ _CATEGORICAL_COLUMNS = {
     "address_labels": "blockchain",
     "native_prices": "blockchain",
 }
+_LOOKUP_TABLES = ("address_labels", "native_prices", "native_assets")
 
 
 def _tagged(rows: DataFrame, **tags: str) -> DataFrame:
     return rows.selectExpr(*(f"'{value}' AS {name}" for name, value in tags.items()), "*")
 
 
-def _keep_failures(warehouse: Warehouse, audit: str, failing: DataFrame) -> None:
-    warehouse.table(f"failures/{audit}").overwrite(failing)
-
-
-def _stored_failures(warehouse: Warehouse, audit: str, failing: DataFrame) -> DataFrame:
-    return warehouse.store(f"failures/{audit}", failing)
-
-
 def dq_not_null(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count the nulls in each required column that is read from a payload."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     tests = {model: not_null(*columns) for model, columns in _PAYLOAD_COLUMNS.items()}
-    findings = run_tests({model: warehouse[model] for model in tests}, tests, warehouse.as_of)
-    _keep_failures(warehouse, "not_null", findings.failing_rows)
+    findings = run_tests(spark, tests, warehouse.read, warehouse.as_of)
+    keep_failures(warehouse, "not_null", findings.failing_rows)
     return findings.results.selectExpr(
         "model",
         "regexp_replace(test_name, '^not_null_', '') AS column_name",
@@ -87,7 +82,7 @@ def dq_unique(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
     def round_numbers(template: str) -> DataFrame:
         created = creations(warehouse["ledger_events"], template)
-        numbered = created.select("event_id", "migration_id", ROUND_NUMBER.integer().alias("number"))
+        numbered = created.withColumn("number", ROUND_NUMBER.integer())
         return latest_version(numbered).selectExpr("string(number)").dropna()
 
     updates = warehouse["raw_updates"].select("update_id", "migration_id").distinct()
@@ -100,7 +95,7 @@ def dq_unique(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     records = union_all(
         _tagged(rows.toDF("unique_field"), check_name=name) for name, rows in values.items()
     )
-    return _stored_failures(warehouse, "unique", checks.repeated_values(records, records.columns))
+    return keep_failures(warehouse, "unique", checks.repeated_values(records, records.columns))
 
 
 def dq_unique_combination(
@@ -120,7 +115,7 @@ def dq_unique_combination(
         [_tagged(positions, model="fact_transfers"), _tagged(parties, model="fact_balance_changes")]
     )
     repeated = checks.repeated_values(records, records.columns)
-    return _stored_failures(warehouse, "unique_combination", repeated)
+    return keep_failures(warehouse, "unique_combination", repeated)
 
 
 def dq_accepted_values(
@@ -142,7 +137,7 @@ def dq_accepted_values(
             "model", "column_name", "value_field", "n_records", "is_accepted"
         )
     )
-    _keep_failures(warehouse, "accepted_values", counts.where("NOT is_accepted"))
+    keep_failures(warehouse, "accepted_values", counts.where("NOT is_accepted"))
     return counts
 
 
@@ -155,7 +150,9 @@ def dq_accepted_range(
     def negatives(model: str, column: str, time: str) -> DataFrame:
         rows = warehouse[model].where(f"{column} < 0")
         described = rows.selectExpr(
-            f"{model}_id AS row_id", f"{time} AS row_time", f"CAST({column} AS {AMOUNT}) AS bad_value"
+            f"{model}_id AS row_id",
+            f"{time} AS row_time",
+            f"CAST({column} AS {AMOUNT}) AS bad_value",
         )
         return _tagged(described, model=model, column_name=column)
 
@@ -165,7 +162,7 @@ def dq_accepted_range(
             negatives("ez_prices_hourly", "price", "price_hour"),
         ]
     )
-    return _stored_failures(warehouse, "accepted_range", failing)
+    return keep_failures(warehouse, "accepted_range", failing)
 
 
 def dq_recency(
@@ -176,15 +173,17 @@ def dq_recency(
 ) -> DataFrame:
     """Tell for each model and lookup table whether it is as fresh as declared."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    verdicts = {
-        model: checks.freshness(warehouse[model], "effective_at", hours, as_of)
-        for model, hours in EVENT_FRESHNESS_HOURS.items()
-    }
-    for source in ("address_labels", "native_prices", "native_assets"):
-        rows = warehouse[source].where(F.col("blockchain") == CHAIN)
-        verdicts[source] = checks.freshness(rows, "modified_timestamp", LOOKUP_FRESHNESS_HOURS, as_of)
-    report = checkpoint(union_all(_tagged(verdict, model=name) for name, verdict in verdicts.items()))
-    _keep_failures(warehouse, "recency", report.where("NOT is_fresh"))
+
+    def verdict(name: str) -> DataFrame:
+        rows, column, hours = warehouse[name], "effective_at", EVENT_FRESHNESS_HOURS.get(name)
+        if name in _LOOKUP_TABLES:
+            rows = rows.where(F.col("blockchain") == CHAIN)
+            column, hours = "modified_timestamp", LOOKUP_FRESHNESS_HOURS
+        return _tagged(checks.freshness(rows, column, hours, as_of), model=name)
+
+    with ModelPool(spark) as pool:
+        report = checkpoint(union_all(pool.map(verdict, [*EVENT_FRESHNESS_HOURS, *_LOOKUP_TABLES])))
+    keep_failures(warehouse, "recency", report.where("NOT is_fresh"))
     return report
 
 
@@ -204,7 +203,7 @@ def dq_sequential_rounds(
     gaps = checks.sequence_gaps(settled, ["model"], "round_number").selectExpr(
         "model", "round_number", "previous AS previous_round_number", "gap AS missing_rounds"
     )
-    return _stored_failures(warehouse, "sequential_rounds", gaps)
+    return keep_failures(warehouse, "sequential_rounds", gaps)
 
 
 def dq_sequence_gaps(
@@ -216,11 +215,12 @@ def dq_sequence_gaps(
     """Find skipped and repeated event numbers within each update, up to the day before `as_of`."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     events = warehouse["ledger_events"].where(F.datediff(instant(as_of), "effective_at") > 0)
-    gaps = checks.sequence_gaps(events, ["update_id", "migration_id"], "event_index")
-    largest_first = gaps.withColumnRenamed("previous", "prev_event_index").orderBy(
-        F.desc("gap"), "update_id", "migration_id", "event_index"
+    update = ["update_id", "migration_id"]
+    gaps = checks.sequence_gaps(events, update, "event_index")
+    largest_first = gaps.orderBy(F.desc("gap"), *update, "event_index", "copy").selectExpr(
+        *update, "previous AS prev_event_index", "event_index", "gap"
     )
-    return _stored_failures(warehouse, "sequence_gaps", largest_first)
+    return keep_failures(warehouse, "sequence_gaps", largest_first)
 
 
 def dq_compare_subset(
@@ -233,7 +233,7 @@ def dq_compare_subset(
         locked_outputs.selectExpr("update_id", "receiver AS party", "amount"),
         warehouse["fact_amulet_locks"].select("update_id", "amulet_owner", "locked_amount"),
     )
-    return _stored_failures(warehouse, "compare_subset", differences)
+    return keep_failures(warehouse, "compare_subset", differences)
 
 
 def dq_unconvertible_amounts(
@@ -242,12 +242,12 @@ def dq_unconvertible_amounts(
     """Find the transfer amounts and fee ratios that the models could not read as numbers."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     failing_events = payloads.transfers_with_bad_numbers(warehouse[EVENTS])
-    stored = _stored_failures(warehouse, "unconvertible_amounts", failing_events)
+    stored = keep_failures(warehouse, "unconvertible_amounts", failing_events)
     return stored.select("event_id", F.inline("bad_values"))
 
 
 def payload_field_census(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show per kind of event which payload members are set, JSON null or missing, and since when."""
+    """Show per kind of event which payload members are set, JSON null or missing, and when."""
     return payloads.member_census(Warehouse(spark, source_dir, warehouse_dir)[EVENTS])

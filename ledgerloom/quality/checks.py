@@ -37,14 +37,15 @@ def freshness(rows: DataFrame, column: str, hours: int, as_of: datetime) -> Data
 def sequence_gaps(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """One row for each row whose number is not one above the previous of its key.
 
-    `gap` counts the skipped numbers. Every further copy of a number has a gap of -1.
+    `gap` counts the skipped numbers. Further copies of a number have a gap of -1, and are
+    numbered from 1 in `copy`.
     """
     numbers = value_counts(rows.where(F.isnotnull(column)), [*key, column])
     steps = with_previous(numbers, key, column, "previous")
     skips = steps.where(f"previous < {column} AND previous + 1 < {column}")
     repeats = _further_copies(steps.where("n_records > 1")).withColumn("previous", F.col(column))
     return union_all([skips, repeats]).selectExpr(
-        *key, "previous", column, f"try_subtract({column}, previous) - 1 AS gap"
+        *key, "previous", column, f"try_subtract({column}, previous) - 1 AS gap", "copy"
     )
 
 
@@ -54,7 +55,7 @@ def _further_copies(counted: DataFrame) -> DataFrame:
         "_first", F.expr(f"explode(sequence(1, n_records - 1, {_COPIES_PER_CHUNK}))")
     )
     copies = f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK}, n_records) - 1))"
-    return chunks.repartition(*chunks.columns).withColumn("_first", F.expr(copies)).drop("_first")
+    return chunks.repartition(*chunks.columns).withColumn("copy", F.expr(copies)).drop("_first")
 
 
 def set_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:

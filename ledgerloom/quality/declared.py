@@ -200,8 +200,21 @@ def _recent_rows(warehouse: Warehouse, name: str, scope_hours: int) -> DataFrame
     return rows.where(_in_scope(F.to_date(written), warehouse.as_of, scope_hours))
 
 
-def _keep(warehouse: Warehouse, name: str, findings: Findings) -> Findings:
-    warehouse.table(f"failures/{name}").overwrite(findings.failing_rows)
+def _is_loaded(warehouse: Warehouse, name: str) -> bool:
+    model = MODELS.get(name)
+    if isinstance(model, View):
+        return all(_is_loaded(warehouse, source) for source in model.inputs)
+    return model is None or warehouse.is_stored(name)
+
+
+def keep_failures(warehouse: Warehouse, name: str, failing: DataFrame) -> DataFrame:
+    """Store the failing rows of a test run in place of the last run's, and read them back."""
+    return warehouse.store(f"failures/{name}", failing)
+
+
+def _concluded(warehouse: Warehouse, name: str, findings: Findings) -> Findings:
+    stored = keep_failures(warehouse, name, findings.failing_rows.hint("rebalance"))
+    findings = Findings(findings.results, stored)
     log.info("%s: %s", name, "passed" if findings.passed else "FAILED")
     return findings
 
@@ -210,9 +223,16 @@ def check_warehouse(
     warehouse: Warehouse, scope_hours: int = SCOPE_HOURS, select: Sequence[str] | None = None
 ) -> Findings:
     """Test the recently written rows of the stored models, and keep the failing ones."""
-    models = {name: _recent_rows(warehouse, name, scope_hours) for name in select or DECLARED_TESTS}
-    findings = run_tests(models, DECLARED_TESTS, warehouse.as_of, history=warehouse.read)
-    return _keep(warehouse, "declared_tests", findings)
+    names = select or [name for name in DECLARED_TESTS if _is_loaded(warehouse, name)]
+    log.info("testing %d of %d models", len(names), len(DECLARED_TESTS))
+    findings = run_tests(
+        warehouse.spark,
+        {name: DECLARED_TESTS[name] for name in names},
+        lambda name: _recent_rows(warehouse, name, scope_hours),
+        warehouse.as_of,
+        history_of=warehouse.read,
+    )
+    return _concluded(warehouse, "declared_tests", findings)
 
 
 def run_declared_tests(
@@ -243,6 +263,8 @@ def dq_recent_transfer_tests(
 ) -> DataFrame:
     """Run the transfer table's tests on the transfers whose events were loaded recently."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    recent = warehouse["fact_transfers"].where(_in_scope(F.to_date("loaded_at"), as_of, scope_hours))
-    findings = run_tests({"fact_transfers": checkpoint(recent)}, DECLARED_TESTS, as_of)
-    return _keep(warehouse, "recent_transfer_tests", findings).results.drop("model")
+    in_scope = _in_scope(F.to_date("loaded_at"), as_of, scope_hours)
+    recent = checkpoint(warehouse["fact_transfers"].where(in_scope))
+    tests = {"fact_transfers": DECLARED_TESTS["fact_transfers"]}
+    findings = run_tests(spark, tests, lambda _: recent, as_of)
+    return _concluded(warehouse, "recent_transfer_tests", findings).results.drop("model")

@@ -3,13 +3,15 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.quality.checks import freshness, sequence_gaps
+from ledgerloom.session import ModelPool
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage.scratch import checkpoint
 
@@ -79,7 +81,8 @@ def sequential(column: str, settle: timedelta) -> TableTest:
     """Fails for every gap in the numbers of the rows that took effect more than `settle` ago."""
 
     def gaps(rows: DataFrame, as_of: datetime) -> DataFrame:
-        return sequence_gaps(rows.where(F.col("effective_at") < instant(as_of - settle)), [], column)
+        settled = rows.where(F.col("effective_at") < instant(as_of - settle))
+        return sequence_gaps(settled, [], column)
 
     return TableTest("sequential_values", gaps, needs_history=True)
 
@@ -95,44 +98,42 @@ class Findings:
     results: DataFrame
     failing_rows: DataFrame
 
-    @property
+    @cached_property
     def passed(self) -> bool:
         """Whether every test passed."""
         return self.failing_rows.isEmpty()
 
 
 def run_tests(
-    models: Mapping[str, DataFrame],
+    spark: SparkSession,
     tests: Mapping[str, Sequence[DataTest]],
+    rows_of: Callable[[str], DataFrame],
     as_of: datetime,
-    history: Callable[[str], DataFrame] | None = None,
+    history_of: Callable[[str], DataFrame] | None = None,
 ) -> Findings:
-    """Run each model's tests. A test that fails does not stop the others.
+    """Run the tests of each named model. A test that fails does not stop the others.
 
-    If `models` holds only recent rows, `history` gives all rows for the tests that need them.
+    If `rows_of` gives only a model's recent rows, `history_of` gives all of them.
     """
-    observations = []
-    for model, rows in models.items():
-        row_tests = [test for test in tests[model] if isinstance(test, RowTest)]
-        found = [_observe_rows(rows, row_tests)]
+
+    def tally(model: str) -> DataFrame:
+        rows = rows_of(model)
+        found = [_observe_rows(rows, [test for test in tests[model] if isinstance(test, RowTest)])]
         for test in tests[model]:
             if isinstance(test, TableTest):
-                tested = history(model) if history and test.needs_history else rows
+                tested = history_of(model) if history_of and test.needs_history else rows
                 found.append(_observe_failures(test.name, test.failing(tested, as_of)))
-        observations.append(union_all(found).withColumn("model", F.lit(model)))
+        return checkpoint(
+            union_all(found)
+            .groupBy(F.lit(model).alias("model"), "test_name", "evidence", "allowed", "per_row")
+            .agg(F.count("*").alias("occurrences"))
+            .where("occurrences > allowed")
+        )
 
-    tallies = checkpoint(
-        union_all(observations)
-        .groupBy("model", "test_name", "evidence", "allowed", "per_row")
-        .agg(F.count("*").alias("occurrences"))
-        .where("occurrences > allowed")
-    )
-    failing = tallies.where("test_name IS NOT NULL")
-    declared = [{"model": model, "test_name": test.name} for model in models for test in tests[model]]
-    return Findings(
-        _results(literal_rows(tallies.sparkSession, declared, "model string, test_name string"), tallies),
-        failing.select("model", "test_name", "evidence", "occurrences"),
-    )
+    with ModelPool(spark) as pool:
+        tallies = union_all(pool.map(tally, tests))
+    failing = tallies.where("test_name IS NOT NULL").drop("allowed", "per_row")
+    return Findings(_results(tests, tallies), failing)
 
 
 def _observation(test_name: str, evidence: str, allowed: int = 0) -> str:
@@ -161,7 +162,9 @@ def _observe_failures(test_name: str, failing: DataFrame) -> DataFrame:
     )
 
 
-def _results(declared: DataFrame, tallies: DataFrame) -> DataFrame:
+def _results(tests: Mapping[str, Sequence[DataTest]], tallies: DataFrame) -> DataFrame:
+    names = [{"model": model, "test_name": test.name} for model in tests for test in tests[model]]
+    declared = literal_rows(tallies.sparkSession, names, "model string, test_name string")
     checked = tallies.where("test_name IS NULL").selectExpr("model", "occurrences AS checked_rows")
     failures = tallies.groupBy("model", "test_name").agg(
         F.expr("sum(if(per_row, occurrences, 1)) AS failures")

@@ -1,9 +1,18 @@
-"""A Spark session tuned for these jobs. Results do not depend on any of the settings."""
+"""Starting and using a Spark session. No result depends on any of the settings made here."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+# Most models are too small to fill a cluster, so several are worked on at once.
+CONCURRENT_MODELS = 8
+
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,8 +27,6 @@ COMMON_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
-    # Small writes are bound by the number of files, so they should still use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A local disk lists years of date folders faster than Spark starts a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
 }
@@ -35,3 +42,28 @@ def build_session(
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a tuning setting a value for the duration of a block, unless it already has one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+class ModelPool(ThreadPoolExecutor):
+    """Threads for work on several models. Their jobs keep the caller's job group and pool."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(CONCURRENT_MODELS)
+        self._spark = spark
+
+    def submit(self, work: Callable[..., Result], /, *arguments: object) -> Future[Result]:
+        # Wrapped anew for each call, because threads that share a wrapper share its properties.
+        return super().submit(inheritable_thread_target(self._spark)(work), *arguments)

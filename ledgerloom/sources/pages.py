@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, Json, is_parsable, parse_json
 from ledgerloom.functions.times import cursor_text, instant
+from ledgerloom.operators.keyed import lookup
 from ledgerloom.sources.tables import read_source
 from ledgerloom.storage.scratch import checkpoint
 
@@ -114,9 +115,8 @@ def audit_cursors(pages: DataFrame) -> DataFrame:
         "max_migration_id AS after_migration_id",
         "max_time_string AS after_record_time",
     ).distinct()
-    return cursors.join(
-        expected_requests.withColumn("expected", F.lit(True)), expected_requests.columns, "left"
-    ).selectExpr(
+    flagged = expected_requests.withColumn("expected", F.lit(True))
+    return lookup(cursors, flagged, *expected_requests.columns).selectExpr(
         "file_name",
         "invocation_id",
         "page_no",

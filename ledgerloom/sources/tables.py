@@ -30,6 +30,11 @@ SCHEMAS = {
 }
 
 
+def source_path(source_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))

@@ -46,23 +46,12 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = f"{name}.{uuid4().hex}.draft"
-        stream = self._files.create(self._child(draft), False)
+        """Create a file that readers see either whole or not at all. Its name must be free."""
+        draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
-
-    def create(self, name: str) -> None:
-        """Create a subfolder."""
-        self._files.mkdirs(self._child(name))
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Move a file or subfolder to a name that is not taken."""
-        target = self._child(new_name)
-        if self._files.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name} already exists")
-        if not self._files.rename(self._child(name), target):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"another writer has created {self.path}/{name}")

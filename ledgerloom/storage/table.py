@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import default_setting
 from ledgerloom.storage.files import Folder
 
 Marks = Mapping[str, str | int]
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,11 @@ class Layout:
         """The partition columns that the table adds to its rows."""
         return self.partition_by[:1] if self.date_of else ()
 
+    @property
+    def folder_pattern(self) -> str:
+        """What to append to a path to match the partition folders below it."""
+        return "/*=*" * len(self.partition_by)
+
     def follows_from(self, columns: Collection[str]) -> bool:
         """Whether rows that are equal in `columns` always lie in the same partition."""
         inputs = (self.date_of, *self.partition_by[1:]) if self.date_of else self.partition_by
@@ -66,6 +73,18 @@ class Layout:
         ]
         return F.concat_ws("/", *levels)
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows that have their partition columns into a new folder."""
+        if not self.partition_by:
+            rows.write.parquet(path)
+            return
+        # Rebalancing gives a small date one file and splits a hot date over many tasks.
+        balanced = rows.hint("rebalance", *self.partition_by)
+        in_order = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        # A few late rows can make a file for each of many dates. One task should not make them all.
+        with default_setting(rows.sparkSession, _SMALLEST_TASK, "4k"):
+            in_order.write.partitionBy(*self.partition_by).parquet(path)
+
 
 UNPARTITIONED = Layout()
 BY_EFFECTIVE_DATE = Layout(("effective_date",), date_of="effective_at")
@@ -133,7 +152,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and of stopped loads, for a retention job between loads."""
-        found = self._folder.glob("write=*" + "/*=*" * len(self.layout.partition_by))
+        found = self._folder.glob("write=*" + self.layout.folder_pattern)
         current = {folder.rstrip("/") for folder in self._commit.folders()}
         return [f"{self._folder.path}/{folder}" for folder in found if folder not in current]
 
@@ -165,16 +184,11 @@ class Table:
     def _write(self, rows: DataFrame, base: _Commit) -> _Commit:
         rows = self.layout.apply(rows)
         fields = _widened(base.fields, rows.schema)
-        columns = self.layout.partition_by
-        if columns:
-            # Rebalancing gives a small date one file and splits a hot date over many tasks.
-            rows = rows.hint("rebalance", *columns)
-            rows = rows.sortWithinPartitions(*columns, *self.layout.sort_by)
         write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*columns).parquet(f"{self._folder.path}/{write}")
+        self.layout.write(rows, f"{self._folder.path}/{write}")
 
         writes = dict(base.writes)
-        for folder in self._folder.glob(write + "/*=*" * len(columns)):
+        for folder in self._folder.glob(write + self.layout.folder_pattern):
             name = folder.removeprefix(write).lstrip("/")
             writes[name] = [*writes.get(name, ()), write]
         return replace(base, fields=fields, writes=writes)

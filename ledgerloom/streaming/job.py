@@ -41,17 +41,17 @@ class StreamJob(ABC):
         return self.result.read().drop(*self.layout.derived)
 
     def start(
-        self, inbox_dir: str, interval: str | None = None, batch_bytes: int = 256 * 2**30
+        self, inbox_dir: str, files_per_batch: int = 2000, interval: str | None = None
     ) -> StreamingQuery:
         """Resume with the Parquet files under `inbox_dir` that have not been applied yet.
 
-        With an `interval`, such as `1 minute`, the job keeps watching. Without, it stops once it
-        has caught up. A backlog is worked off in batches of about `batch_bytes`.
+        With an `interval`, such as `1 minute`, the job starts a batch at once and then at that
+        pace, for ever. Without, it stops when it has caught up.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.warehouse.spark.readStream.schema(SCHEMAS[self.source])
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             .parquet(inbox_dir)
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.warehouse.folder}/streams/{self.name}/progress")

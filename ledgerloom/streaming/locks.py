@@ -30,8 +30,8 @@ class OpenLocks(StreamJob):
         current = latest_per_key(versions, ["lock_event_id"], ["migration_id"])
         open_locks = without_keys(current, _released(logged)).drop("migration_id", "is_release")
         if self.result.exists:
-            unaffected = without_keys(without_keys(self.result.read(), new_locks), _released(entries))
-            open_locks = union_all([unaffected, open_locks])
+            earlier = without_keys(self.result.read(), new_locks)
+            open_locks = union_all([without_keys(earlier, _released(entries)), open_locks])
         self.result.overwrite(open_locks.hint("rebalance"))
 
 

@@ -1,57 +1,59 @@
-"""Running the streaming jobs over stored history.
+"""Running the streaming jobs over stored history, with a stop and a restart on the way."""
 
-The input table is cut into waves by load time. Each wave is moved into an inbox, and the job is
-started, works it off and stops. Every wave after the first thus resumes from saved progress, and
-late rows and replays arrive in later batches than the rows they belong with, as they once did.
-"""
+import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.times import instant
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.storage.files import Folder
+from ledgerloom.sources.tables import source_path
 from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.locks import OpenLocks
 from ledgerloom.streaming.totals import HourlyVolume, PartyBalances, ValidatorSessions
 from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest
 
-WAVES = 3
-
-_LOAD_TIMES = {
-    "update_pages": "landed_at",
-    "raw_updates": "inserted_timestamp",
-    "ledger_events": "modified_timestamp",
-}
-
-
-def _write_waves(rows: DataFrame, load_time: str, waves: int, path: str) -> None:
-    """Write the rows into a subfolder for each of `waves` equal periods of load time."""
-    first, last = rows.agg(F.min(load_time), F.max(load_time)).first()
-    cuts = [first + (last - first) * number / waves for number in range(1, waves)] if first else []
-    wave = sum(((F.col(load_time) > instant(cut)).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(path)
+BATCHES = 3
 
 
 def replay(
-    spark: SparkSession, source_dir: str, job_type: type[StreamJob], waves: int = WAVES
+    spark: SparkSession, source_dir: str, job_type: type[StreamJob], batches: int = BATCHES
 ) -> DataFrame:
-    """Stream a job's whole input table through it, in scratch space, and return its result."""
-    job = job_type(Warehouse(spark, source_dir))
-    rows = job.warehouse.source(job.source)
-    feed = Folder(spark, scratch_folder(spark, "feed"))
-    _write_waves(rows, _LOAD_TIMES[job.source], waves, f"{feed.path}/pending")
-
-    feed.create("inbox")
-    for number in range(waves):
-        if feed.glob(f"pending/wave={number}"):
-            feed.rename(f"pending/wave={number}", f"inbox/{number}")
-            job.start(f"{feed.path}/inbox").awaitTermination()
-    if not job.result.exists:
-        # An empty input starts no batch, but its result still has columns.
-        job.apply(rows, 0)
-    return job.read()
+    """Stream a job's whole input table through it, in scratch space, and return its result.
+
+    The job is stopped after its first batch. A second instance, which knows only what the first
+    one stored, then resumes and catches up.
+    """
+    warehouse = Warehouse(spark, source_dir)
+    rows = warehouse.source(job_type.source)
+    inbox_dir, files = _inbox(rows, source_path(source_dir, job_type.source), batches)
+    files_per_batch = math.ceil(files / batches)
+
+    # At this pace the job is idle after its first batch.
+    first_run = job_type(warehouse).start(inbox_dir, files_per_batch, interval="1 day")
+    try:
+        while first_run.lastProgress is None:
+            first_run.awaitTermination(0.05)
+    finally:
+        first_run.stop()
+
+    resumed = job_type(Warehouse(spark, source_dir, warehouse.folder))
+    resumed.start(inbox_dir, files_per_batch).awaitTermination()
+    return resumed.read()
+
+
+def _inbox(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
+    """A folder from which a table can be streamed, and the number of its files.
+
+    A batch is made of whole files. A table with enough of them is streamed from where it lies,
+    and one with too few is first copied into smaller ones.
+    """
+    spark = rows.sparkSession
+    if len(rows.inputFiles()) < batches:
+        pieces = batches * spark.sparkContext.defaultParallelism
+        path = scratch_folder(spark, "inbox")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    return path, len(rows.inputFiles())
 
 
 def stream_page_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming totals over ledger events, in which each event counts once, at its highest migration."""
+"""Streaming totals in which each ledger event counts once, at its highest migration."""
 
 from abc import abstractmethod
 from datetime import timedelta
@@ -18,7 +18,7 @@ from ledgerloom.models.transfers import (
     changes_per_party,
 )
 from ledgerloom.models.validators import liveness_reports
-from ledgerloom.operators.keyed import fetch_by_keys, union_all, with_keys, without_keys
+from ledgerloom.operators.keyed import union_all, with_keys, without_keys
 from ledgerloom.operators.merge import restate
 from ledgerloom.storage.scratch import checkpoint
 from ledgerloom.storage.table import Layout
@@ -84,7 +84,7 @@ def _changed_events(logged: DataFrame, batch_id: int) -> DataFrame:
     """The events that a batch adds or alters, with their content `before` and `after` it."""
     in_batch = logged.where(F.col("batch_id") == batch_id).select("event_id")
     return (
-        fetch_by_keys(logged, in_batch)
+        with_keys(logged, in_batch)
         .groupBy("event_id")
         .agg(
             F.expr(f"max_by(content, migration_id) FILTER (WHERE batch_id < {batch_id}) AS before"),

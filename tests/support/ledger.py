@@ -35,7 +35,9 @@ def event(event_id: str, payload: dict | str, **columns: object) -> dict:
     } | columns
 
 
-def exercise(choice: str, argument: object = None, result: object = None, **members: object) -> dict:
+def exercise(
+    choice: str, argument: object = None, result: object = None, **members: object
+) -> dict:
     return {
         "event_type": "exercised_event",
         "choice": choice,
@@ -60,9 +62,7 @@ def transfer(sender: str, *outputs: tuple[str | None, object], **summary: object
     return exercise("AmuletRules_Transfer", argument, {"summary": summary})
 
 
-def update(
-    update_id: str, *payloads: dict, migration_id: int = 1, time: datetime = START
-) -> dict:
+def update(update_id: str, *payloads: dict, migration_id: int = 1, time: datetime = START) -> dict:
     """An update as the feed delivers it."""
     return {
         "update_id": update_id,

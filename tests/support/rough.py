@@ -3,13 +3,15 @@
 import json
 import random
 from collections.abc import Iterator
+from copy import deepcopy
 from datetime import timedelta
 from pathlib import Path
 
 from ledgerloom.sources.tables import SCHEMAS
 from tests.support.sources import Sources, table_rows
 
-_ODD_VALUES = [None, None, "", "n/a", "yes", " é😀", "-2.5", 7, 0.25, True, [], {}, [None], {"a": 1}]
+_ODD_SCALARS = [None, None, "", "n/a", "yes", " é😀", "-2.5", 7, 0.25, True]
+_ODD_VALUES = [*_ODD_SCALARS, [], {}, [None], {"a": 1}]
 
 
 def _places(value: object) -> Iterator[tuple[dict | list, str | int]]:
@@ -29,7 +31,7 @@ def _damaged(text: str, rng: random.Random) -> str:
         if rng.random() < 0.3:
             del container[step]
         else:
-            container[step] = json.loads(json.dumps(rng.choice(_ODD_VALUES)))
+            container[step] = deepcopy(rng.choice(_ODD_VALUES))
     return json.dumps(document)
 
 
@@ -41,10 +43,12 @@ def _rough_events(events: list[dict], rng: random.Random) -> Iterator[dict]:
         if rng.random() < 0.25:
             versions = [event | {"event_json": _damaged(event["event_json"], rng)}]
         if rng.random() < 0.1:
+            payload = _damaged(event["event_json"], rng)
+            shift = timedelta(hours=rng.choice([0, 0, -30, 50]))
             replay = {
                 "migration_id": event["migration_id"] + 2,
-                "event_json": _damaged(event["event_json"], rng),
-                "effective_at": event["effective_at"] + timedelta(hours=rng.choice([0, 0, -30, 50])),
+                "event_json": payload,
+                "effective_at": event["effective_at"] + shift,
                 "modified_timestamp": rng.choice(events)["modified_timestamp"],
             }
             versions.append(event | replay)
@@ -57,12 +61,9 @@ def _rough_deliveries(deliveries: list[dict], rng: random.Random) -> Iterator[di
     for delivery in deliveries:
         yield delivery
         if rng.random() < 0.3:
-            yield delivery | {
-                "update_json": _damaged(delivery["update_json"], rng),
-                "inserted_timestamp": rng.choice([delivery, *rng.sample(deliveries, 2)])[
-                    "inserted_timestamp"
-                ],
-            }
+            payload = _damaged(delivery["update_json"], rng)
+            loaded_at = rng.choice([delivery, *rng.sample(deliveries, 2)])["inserted_timestamp"]
+            yield delivery | {"update_json": payload, "inserted_timestamp": loaded_at}
         if rng.random() < 0.03:
             yield delivery | {
                 "update_id": delivery["update_id"] + "-twin",

@@ -60,7 +60,7 @@ def shuffled_economy(tmp_path):
 def test_active_party_estimates_are_within_five_percent(spark, sources):
     rng = random.Random(3)
     sizes = {0: 3, 1: 20_000, 6: 500, 7: 9000, 30: 40}
-    active = {day: {"", *(f"p{rng.randrange(40_000)}" for _ in range(n))} for day, n in sizes.items()}
+    active = {day: {"", *map(str, rng.sample(range(40_000), size))} for day, size in sizes.items()}
     for day, parties in active.items():
         names = sorted(parties)
         payload = exercise("Any", acting_parties=[*names[::2], None], observers=names[1::2])
@@ -113,12 +113,13 @@ def test_classifier_ranks_held_out_exchanges_without_seeing_their_labels(
     assert quality.first().area_under_roc == pytest.approx(area)
 
     training = {row.party for row in scored if row.split == "train"}
-    shuffled_economy.add("address_labels", [row for row in _economy()[1] if row["address"] in training])
+    _, labels = _economy()
+    shuffled_economy.add("address_labels", [row for row in labels if row["address"] in training])
     again = reports.exchange_party_classifier(spark, shuffled_economy.dir)
     assert values(again, "party", "score") == sorted((row.party, row.score) for row in scored)
 
 
-def test_segments_are_compact_and_do_not_depend_on_the_order_of_rows(spark, economy, shuffled_economy):
+def test_segments_are_compact_whatever_the_order_of_rows(spark, economy, shuffled_economy):
     segmented = reports.party_segments(spark, economy)
 
     rows = np.array(values(segmented, *MEASURES, "segment"), dtype=float)

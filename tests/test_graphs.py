@@ -108,7 +108,8 @@ def test_party_flow_rank_counts_only_real_payments(spark, sources):
 def test_trails_never_go_back_in_time(spark):
     schema = "source string, target string, at int"
     first_edges = [("x", "a", 1), ("x", "c", 9)]
-    edges = [("a", "b", 1), ("b", "c", 2), ("c", "d", 5), ("c", "e", 9), ("a", "f", 0), ("d", "a", 6)]
+    edges = [("a", "b", 1), ("b", "c", 2), ("c", "d", 5), ("c", "e", 9)]
+    edges += [("a", "left_too_early", 0), ("d", "a", 6)]
 
     reached = earliest_arrivals(frame(spark, schema, first_edges), frame(spark, schema, edges))
 

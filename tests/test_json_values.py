@@ -35,7 +35,8 @@ READINGS = {
     Json.json: {'"null"': '"null"', "null": None, "[ 1 ]": "[1]"},
     Json.texts: {'["b", null, 1, "b"]': ["b", None, "1", "b"], "[]": [], '"a"': None, "{}": None},
     Json.length: {'[{}, null, "a", [1]]': 4, "[]": 0, "{}": None, "null": None},
-    Json.member_names: {'{"😀": 1, "～": {}, "a": null}': ["a", "～", "😀"], "{}": [], "[]": None},
+    Json.member_names: {'{"😀": 1, "～": {}, "a": null}': ["a", "～", "😀"]}
+    | {"{}": [], "[]": None},
 }
 
 

@@ -47,7 +47,7 @@ def test_a_later_load_writes_only_new_events_and_keeps_first_insert_times(source
     )
     load("fact_transfers", day=1)
     later = {"migration_id": 2, "modified_timestamp": at(1)}
-    sources.add("ledger_events", [event(f"{name}:0", payload, **later) for name in ("replayed", "new")])
+    sources.add("ledger_events", [event(key, payload, **later) for key in ("replayed:0", "new:0")])
 
     merged = load("fact_transfers", day=2)
 
@@ -125,7 +125,8 @@ def test_a_late_price_reaches_the_transfers_of_the_last_six_hours(sources, load)
 
     priced = load("ez_prices_hourly", "fact_transfers", "ez_token_transfers")
 
-    assert dict(values(priced, "update_id", "amount_usd")) == {"old": None, "recent": 3, "newest": 3}
+    usd = dict(values(priced, "update_id", "amount_usd"))
+    assert usd == {"old": None, "recent": 3, "newest": 3}
 
 
 def test_prices_are_revised_only_by_versions_strictly_after_the_mark(sources, load):

@@ -39,7 +39,8 @@ def test_upsert_updates_inserts_and_keeps_the_first_run(spark, table):
 def test_a_preferred_stored_row_stays_and_a_tie_goes_to_the_batch(spark, table):
     batch = frame(spark, SCHEMA, [("a", 1, at(5)), ("b", 2, at(5))])
     upsert(table, batch, ["id"], prefer=["version"])
-    assert values(table.read().where("id < 'c'"), "id", "effective_at") == [("a", at(0)), ("b", at(5))]
+    contested = table.read().where("id IN ('a', 'b')")
+    assert values(contested, "id", "effective_at") == [("a", at(0)), ("b", at(5))]
 
 
 def test_a_row_that_moves_leaves_its_old_date_and_other_dates_keep_their_files(spark, table):

@@ -34,10 +34,9 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
     amounts = [None, Decimal("0.0000000001"), Decimal("-3.5"), Decimal(10**20)]
     rows = [(rng.choice(KEYS), place, rng.choice(amounts)) for place in range(600)]
     totals = {"number": F.lit(1), "total": F.col("amount")}
+    entries = frame(spark, "key string, place int, amount decimal(38,10)", rows)
 
-    result = running_totals(
-        frame(spark, "key string, place int, amount decimal(38,10)", rows), ["key"], ["place"], totals
-    )
+    result = running_totals(entries, ["key"], ["place"], totals)
 
     counts, units, expected = Counter(), Counter(), []
     for key, place, amount in rows:
@@ -52,8 +51,9 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
 def test_previous_values_are_found_across_slices(spark):
     rng = random.Random(2)
     rows = [(rng.choice(KEYS), number) for number in range(-200, 400, 2)]
+    numbers = frame(spark, "key string, number int", rows)
 
-    result = with_previous(frame(spark, "key string, number int", rows), ["key"], "number", "before")
+    result = with_previous(numbers, ["key"], "number", "before")
 
     last, expected = {}, []
     for key, number in rows:
@@ -81,12 +81,13 @@ def test_sequence_gaps_list_every_copy_of_a_hot_number(spark):
 
     gaps = sequence_gaps(few.union(copies), ["key"], "number")
 
-    assert Counter(values(gaps)) == {("a", 6, 6, -1): 25_000, ("a", 6, 9, 2): 1}
+    assert Counter(values(gaps.drop("copy"))) == {("a", 6, 6, -1): 25_000, ("a", 6, 9, 2): 1}
 
 
 @pytest.mark.parametrize("tile_side", [3, 1000])
 def test_tiles_meet_every_pair_exactly_once(spark, tile_side):
-    groups = {1: (range(20), range(5, 16)), 2: (range(2), range(30)), 3: (range(9), ()), 4: ([1], [2])}
+    sides = [(range(20), range(5, 16)), (range(2), range(30)), (range(9), ()), ([1], [2])]
+    groups = dict(enumerate(sides))
     left = [(group, member) for group, (members, _) in groups.items() for member in members]
     right = [(group, member) for group, (_, members) in groups.items() for member in members]
 
@@ -100,7 +101,7 @@ def test_tiles_meet_every_pair_exactly_once(spark, tile_side):
         tile_side=tile_side,
     )
 
-    shared = Counter(pair for sides in groups.values() for pair in product(*sides))
+    shared = Counter(pair for members in sides for pair in product(*members))
     assert values(result) == sorted((a, b, count) for (a, b), count in shared.items() if a != b)
 
 

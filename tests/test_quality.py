@@ -49,9 +49,7 @@ def test_each_test_counts_its_own_kind_of_failure(spark):
     models = {"flawed": flawed, "sound": sound, "empty": []}
 
     findings = run_tests(
-        {name: frame(spark, SCHEMA, rows) for name, rows in models.items()},
-        dict.fromkeys(models, TESTS),
-        as_of=at(3),
+        spark, dict.fromkeys(models, TESTS), lambda name: frame(spark, SCHEMA, models[name]), at(3)
     )
 
     assert not findings.passed
@@ -114,9 +112,10 @@ def test_unconvertible_amounts_are_kept_with_their_raw_event(spark, sources, war
 
 
 def test_sequence_gaps_are_stored_largest_first(spark, sources, warehouse_dir):
-    sources.add("ledger_events", [event(f"u:{index}", exercise("Any")) for index in (3, 5, 5, 20, 24)])
+    sources.add("ledger_events", [event(f"u:{n}", exercise("Any")) for n in (3, 5, 5, 20, 24)])
 
     audits.dq_sequence_gaps(spark, sources.dir, warehouse_dir)
 
     files = sorted(_failures(spark, sources, warehouse_dir, "sequence_gaps").inputFiles())
-    assert [row.gap for file in files for row in spark.read.parquet(file).collect()] == [14, 3, 1, -1]
+    gaps = [row.gap for file in files for row in spark.read.parquet(file).collect()]
+    assert gaps == [14, 3, 1, -1]

@@ -8,6 +8,8 @@ from ledgerloom.plans.maintenance import recluster_events
 from tests.support.ledger import at, delivery, event, exercise, transfer, update
 from tests.support.results import PlainSql, assert_same_rows, values
 
+OUTPUT = ("event_id", "output_index")
+
 
 def _play(
     run_times: Sequence[datetime],
@@ -49,7 +51,7 @@ def test_event_runs(spark, rough_dir):
 
 def test_transfer_runs(spark, rough_dir):
     batches = _from_period(rough_dir, "fact_transfers", "ledger_events", "modified_timestamp")
-    played = _play(timed_loads.TRANSFER_RUNS, timedelta(0), batches, ["event_id", "output_index"])
+    played = _play(timed_loads.TRANSFER_RUNS, timedelta(0), batches, OUTPUT)
     _assert_matches(timed_loads.incremental_fact_transfers(spark, rough_dir), played)
 
 
@@ -60,9 +62,10 @@ def test_repricing_runs(spark, rough_dir):
     priced = _from_period(rough_dir, "ez_token_transfers", "native_prices", "modified_timestamp")
 
     def batches(start: datetime, end: datetime) -> list[dict]:
-        return [row for row in priced(datetime.min, end) if start <= loaded_at[row["event_id"]] <= end]
+        as_known = priced(datetime.min, end)
+        return [row for row in as_known if start <= loaded_at[row["event_id"]] <= end]
 
-    played = _play(timed_loads.REPRICING_RUNS, timedelta(hours=6), batches, ["ez_token_transfers_id"])
+    played = _play(timed_loads.REPRICING_RUNS, timedelta(hours=6), batches, OUTPUT)
     played = [row | {"is_stale": row["price"] != final_price[row["event_id"]]} for row in played]
     assert any(row["is_stale"] for row in played)
     _assert_matches(timed_loads.reprice_recent_transfers(spark, rough_dir), played)
@@ -78,7 +81,8 @@ def test_a_run_that_writes_nothing_leaves_the_mark_where_it_was(spark, sources):
             event("replayed:0", payload, modified_timestamp=at(1.5)),
         ],
     )
-    result = timed_loads.incremental_fact_transfers(spark, sources.dir, [at(-1), at(1), at(2), at(3)])
+    run_times = [at(-1), at(1), at(2), at(3)]
+    result = timed_loads.incremental_fact_transfers(spark, sources.dir, run_times)
     columns = ("event_id", "migration_id", "inserted_timestamp", "modified_timestamp")
     assert values(result, *columns) == [
         ("on-mark:0", 1, at(1), at(2)),
@@ -89,7 +93,7 @@ def test_a_run_that_writes_nothing_leaves_the_mark_where_it_was(spark, sources):
 def test_an_event_redelivered_with_another_time_is_kept_beside_the_first(spark, sources):
     first = update("u", exercise("A"))
     undated = first | {"effective_at": None}
-    sources.add("raw_updates", [delivery(first), delivery(undated, at(1.5)), delivery(undated, at(2.5))])
+    sources.add("raw_updates", [delivery(first), *(delivery(undated, at(d)) for d in (1.5, 2.5))])
 
     result = timed_loads.incremental_silver_events(spark, sources.dir, [at(1), at(2), at(3)])
 
