@@ -102,12 +102,21 @@ def _query(warehouse: Warehouse, options: Namespace) -> bool:
     query = QUERIES[options.name]
     accepted = inspect.signature(query).parameters
     arguments = {name: value for name, value in vars(options).items() if name in accepted}
-    result = query(warehouse.spark, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(query(warehouse.spark, **arguments), options.output)
+    return True
+
+
+def _sql(warehouse: Warehouse, options: Namespace) -> bool:
+    """Run Spark SQL over the models, and write or preview its result."""
+    _deliver(warehouse.sql(options.statement), options.output)
+    return True
+
+
+def _deliver(result: DataFrame, output_dir: str | None) -> None:
+    if output_dir:
+        result.write.parquet(output_dir)
     else:
         result.show()
-    return True
 
 
 def _utc_time(text: str) -> datetime:
@@ -148,8 +157,12 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", help="a new folder for the result as Parquet")
 
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+
+    for has_result in (query, sql):
+        has_result.add_argument("--output", help="a new folder for the result as Parquet")
     for reads_pages in (resume, backfill, query):
         reads_pages.add_argument("--landing", dest="landing_dir", help="read pages from here")
     return parser

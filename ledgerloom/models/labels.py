@@ -3,27 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.network import CHAIN
+from ledgerloom.network import on_chain
 from ledgerloom.operators.keyed import latest_per_key, lookup
 
 EXCHANGE_TYPE = "cex"
 
 
-def chain_labels(address_labels: DataFrame) -> DataFrame:
-    """Every label row of this chain, with superseded rows and tombstones."""
-    return address_labels.where(F.col("blockchain") == CHAIN)
-
-
 def deleted_addresses(address_labels: DataFrame) -> DataFrame:
     """The addresses with a tombstone on this chain. A later label does not bring one back."""
-    return chain_labels(address_labels).where("is_deleted").select("address").distinct()
+    return on_chain(address_labels).where("is_deleted").select("address").distinct()
 
 
 def current_labels(address_labels: DataFrame) -> DataFrame:
     """The latest label of each address that has no tombstone."""
     tombstone_or_latest = ["is_deleted", "modified_timestamp", "labels_combined_id"]
     return (
-        latest_per_key(chain_labels(address_labels), ["address"], tombstone_or_latest)
+        latest_per_key(on_chain(address_labels), ["address"], tombstone_or_latest)
         .where("NOT is_deleted")
         .select(
             "address",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.times import time_text
-from ledgerloom.network import CHAIN
+from ledgerloom.network import on_chain
 from ledgerloom.operators.keyed import latest_per_key
 
 
@@ -18,8 +18,7 @@ def _native_token() -> dict[str, Column]:
 
 
 def _latest_on_chain(versions: DataFrame, key: str, row_id: str) -> DataFrame:
-    on_chain = versions.where(F.col("blockchain") == CHAIN)
-    latest = latest_per_key(on_chain, [key], ["modified_timestamp", row_id])
+    latest = latest_per_key(on_chain(versions), [key], ["modified_timestamp", row_id])
     return latest.withColumns(_native_token())
 
 

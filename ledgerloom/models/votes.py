@@ -11,6 +11,7 @@ from ledgerloom.models.events import (
     RESULT,
     event_fact,
     exercises,
+    latest_version,
     mentions,
     parsed,
     top_level,
@@ -155,3 +156,25 @@ def vote_results(events: DataFrame) -> DataFrame:
         F.array_size(rejected).alias("reject_votes"),
         "contract_id",
     )
+
+
+def closing_ballots(events: DataFrame) -> DataFrame:
+    """One row per ballot that a closed proposal lists. One that lists none keeps a row of nulls."""
+    closings = exercises(events, CLOSE_CHOICE).select(
+        *HEADER,
+        ARGUMENT["requestCid"].text().alias("request_cid"),
+        RESULT["outcome"]["tag"].text().alias("outcome"),
+        RESULT["request"]["votes"].elements().alias("votes"),
+    )
+    listed = latest_version(closings).select(
+        "*", F.posexplode_outer("votes").alias("ballot_index", "pair")
+    )
+    return listed.withColumn("ballot", _ballot(Json("pair")[1])).select(
+        "event_id",
+        "effective_at",
+        "request_cid",
+        "outcome",
+        "ballot_index",
+        Json("pair")[0].text().alias("sv_name"),
+        "ballot.*",
+    )

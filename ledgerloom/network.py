@@ -1,5 +1,8 @@
 """Names that identify the ledger network this deployment reads."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 # The value of the `blockchain` column in the label, price and asset tables.
 CHAIN = "quorvane"
 
@@ -8,3 +11,8 @@ TX_KIND_KEY = "ledger.example/tx-kind"
 REASON_KEY = "ledger.example/reason"
 BURNED_KEY = "ledger.example/burned"
 VALIDATOR_REWARDS_KEY = "amulet.ledger.example/validator-rewards"
+
+
+def on_chain(rows: DataFrame) -> DataFrame:
+    """This chain's rows of a label, price or asset table that covers several chains."""
+    return rows.where(F.col("blockchain") == CHAIN)

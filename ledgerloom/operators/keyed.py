@@ -73,9 +73,11 @@ def fetch_by_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
     A first pass over the key columns finds the files with a match, and only their payloads are
     read. The list is never longer than the file index that Spark already holds for the scan.
     """
-    if len(scan.inputFiles()) > 1:
+    file_count = len(scan.inputFiles())
+    if file_count > 1:
         file_path = F.col("_metadata.file_path")
         matches = with_keys(scan.select(*keys.columns, file_path), keys)
         paths = [path for (path,) in matches.select("file_path").distinct().collect()]
-        scan = scan.where(file_path.isin(paths))
+        if len(paths) < file_count:
+            scan = scan.where(file_path.isin(paths))
     return with_keys(scan, keys)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from ledgerloom.models import (
     validators,
     votes,
 )
+from ledgerloom.network import on_chain
 from ledgerloom.storage.table import BY_EFFECTIVE_DATE, UNPARTITIONED, Layout
 
 # The input of the event facts: `silver_events` once it is stored, until then `ledger_events`.
@@ -27,6 +29,17 @@ RAW_LOG = "raw_updates"
 RAW_LAYOUT = Layout(("record_date", "migration_id"), date_of="record_time")
 
 
+class Increment(Enum):
+    """What a later load of a table picks up."""
+
+    # The ledger updates that have newly loaded rows.
+    UPDATES = auto()
+    # The versions that became known strictly after the mark.
+    VERSIONS = auto()
+    # The labels changed at or after the mark, and every tombstone.
+    LABELS = auto()
+
+
 @dataclass(frozen=True)
 class Model:
     """A stored table. `build` takes the `inputs`, which name sources or other models, in order."""
@@ -38,6 +51,7 @@ class Model:
     # Of two rows with one key, the one greater in these columns is kept.
     prefer: tuple[str, ...] = ("migration_id",)
     layout: Layout = BY_EFFECTIVE_DATE
+    increment: Increment = Increment.UPDATES
     # How far before its mark a load starts to read again.
     look_back: timedelta = timedelta(0)
     # Columns that are stored for drilling down, but are not part of the published result.
@@ -66,6 +80,7 @@ CORE_MODELS = (
         key=("address",),
         prefer=("modified_timestamp", "dim_labels_id"),
         layout=UNPARTITIONED,
+        increment=Increment.LABELS,
     ),
     Model(
         "ez_prices_hourly",
@@ -74,6 +89,7 @@ CORE_MODELS = (
         key=("price_hour",),
         prefer=(),
         layout=Layout(("price_date",), date_of="price_hour"),
+        increment=Increment.VERSIONS,
     ),
     Model(
         "ez_asset_metadata",
@@ -82,6 +98,7 @@ CORE_MODELS = (
         key=("asset_id",),
         prefer=(),
         layout=UNPARTITIONED,
+        increment=Increment.VERSIONS,
     ),
     Model(
         "silver_updates",
@@ -181,7 +198,10 @@ _UNSCHEDULED_MODELS = (
     ),
     View("fact_updates", updates.public_updates, ("silver_updates",)),
     View("fact_events", events.public_events, ("silver_events",)),
-    View("silver_labels", labels.chain_labels, ("address_labels",)),
+    View("silver_labels", on_chain, ("address_labels",)),
+    View("silver_prices", on_chain, ("native_prices",)),
+    View("silver_assets", on_chain, ("native_assets",)),
+    View("closing_ballots", votes.closing_ballots, (EVENTS,)),
 )
 
 MODELS = {model.name: model for model in (*CORE_MODELS, *GOVERNANCE_MODELS, *_UNSCHEDULED_MODELS)}

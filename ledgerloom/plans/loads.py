@@ -16,7 +16,7 @@ from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.models.labels import deleted_addresses
 from ledgerloom.operators.keyed import join_on_key, union_all, with_keys, without_keys
 from ledgerloom.operators.merge import upsert
-from ledgerloom.plans.catalog import Model
+from ledgerloom.plans.catalog import Increment, Model
 from ledgerloom.plans.changes import Changes, loaded_after, loaded_since, marked_time, time_mark
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.scratch import checkpoint
@@ -64,12 +64,12 @@ class Loader:
         """Bring the model's table up to date with its inputs."""
         table = self._warehouse.table(model.name)
         rebuild = self._run.full_refresh or not table.exists
-        match model.inputs:
-            case ["address_labels"]:
+        match model.increment:
+            case Increment.LABELS:
                 self._load_labels(model, table, rebuild)
-            case ["native_prices" | "native_assets"]:
+            case Increment.VERSIONS:
                 self._load_versions(model, table, rebuild)
-            case _:
+            case Increment.UPDATES:
                 self._load_by_update(model, table, rebuild)
 
     def _build_whole(self, model: Model) -> DataFrame:

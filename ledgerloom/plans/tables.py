@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.models.events import public_events, without_copies
-from ledgerloom.plans.catalog import MODELS
+from ledgerloom.plans.catalog import MODELS, Increment
 from ledgerloom.plans.loads import AUDIT_COLUMNS, Loader, Run
 from ledgerloom.plans.warehouse import Warehouse
 
@@ -21,9 +21,9 @@ HISTORY_END = datetime(2025, 11, 1)
 def _load(spark: SparkSession, source_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
     warehouse, model = Warehouse(spark, source_dir, warehouse_dir), MODELS[name]
     Loader(warehouse, Run()).load(model)
-    stored = warehouse[name]
-    audit_columns = AUDIT_COLUMNS if "run_id" in stored.columns else ()
-    return stored.drop(*audit_columns, *model.layout.derived, *model.details)
+    # A label's times are those of its source, and are published.
+    audit_columns = () if model.increment is Increment.LABELS else AUDIT_COLUMNS
+    return warehouse[name].drop(*audit_columns, *model.layout.derived, *model.details)
 
 
 def silver_updates(
@@ -211,6 +211,13 @@ def ez_cex_flows(
     return Warehouse(spark, source_dir, warehouse_dir)["ez_cex_flows"]
 
 
+def closing_ballots(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """View the ballots that stood when each proposal was closed."""
+    return Warehouse(spark, source_dir, warehouse_dir)["closing_ballots"]
+
+
 def fact_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sources, stored tables and views under one set of names."""
 
+import re
 from datetime import datetime
 from threading import RLock
 
@@ -68,6 +69,12 @@ class Warehouse:
             scans = [fetch_by_keys(scan, updates) for scan in scans]
         return union_all(scans)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which sources and models appear under their names."""
+        for name in {*MODELS, *SCHEMAS}.intersection(re.findall(r"\w+", statement.lower())):
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def build(self, model: Model | View, *inputs: DataFrame) -> DataFrame:
         """A model computed from the given inputs."""
         if isinstance(model, View) and model.timed:

@@ -14,7 +14,7 @@ from ledgerloom.functions.times import instant
 from ledgerloom.models.events import creations, exercises, latest_version
 from ledgerloom.models.mining import CLOSING_TEMPLATE, OPENING_TEMPLATE, ROUND_NUMBER
 from ledgerloom.models.transfers import BALANCE_CHANGES, OUTPUTS, TRANSFER_CHOICE, balance_events
-from ledgerloom.network import CHAIN
+from ledgerloom.network import on_chain
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.plans.catalog import EVENTS
 from ledgerloom.plans.tables import HISTORY_END
@@ -177,8 +177,7 @@ def dq_recency(
     def verdict(name: str) -> DataFrame:
         rows, column, hours = warehouse[name], "effective_at", EVENT_FRESHNESS_HOURS.get(name)
         if name in _LOOKUP_TABLES:
-            rows = rows.where(F.col("blockchain") == CHAIN)
-            column, hours = "modified_timestamp", LOOKUP_FRESHNESS_HOURS
+            rows, column, hours = on_chain(rows), "modified_timestamp", LOOKUP_FRESHNESS_HOURS
         return _tagged(checks.freshness(rows, column, hours, as_of), model=name)
 
     with ModelPool(spark) as pool:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import AMOUNT
 from ledgerloom.functions.json_values import DOCUMENT, Json, is_parsable
 from ledgerloom.models.events import exercises, latest_version, parsed
 from ledgerloom.models.transfers import OUTPUTS, TRANSFER_CHOICE
@@ -21,12 +22,16 @@ def _bad_value(output_index: Column, member: str, raw_value: Column) -> Column:
     )
 
 
+def _is_no_amount(text: Column) -> Column:
+    return F.isnull(text.try_cast(AMOUNT)) & ~text.rlike(_AMOUNT_PATTERN)
+
+
 def _bad_numbers(member: str) -> Column:
     values = F.transform(
         OUTPUTS.elements(),
         lambda output, index: _bad_value(index, member, Json(output)[member].text()),
     )
-    return F.filter(values, lambda value: ~value["raw_value"].rlike(_AMOUNT_PATTERN))
+    return F.filter(values, lambda value: _is_no_amount(value["raw_value"]))
 
 
 def transfers_with_bad_numbers(events: DataFrame) -> DataFrame:

@@ -27,8 +27,6 @@ COMMON_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
-    # A local disk lists years of date folders faster than Spark starts a listing job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
 }
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
@@ -31,6 +32,7 @@ Marks = Mapping[str, str | int]
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_LIMIT = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 @dataclass(frozen=True)
@@ -211,7 +213,11 @@ class Table:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self._folder.path}/{folder}" for folder in sorted(folders)]
-        rows = self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        # A mounted disk lists years of date folders faster than Spark starts a listing job.
+        is_mounted = self._folder.path.startswith("file:")
+        with default_setting(self.spark, _LISTING_LIMIT, "2048") if is_mounted else nullcontext():
+            rows = reader.parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 

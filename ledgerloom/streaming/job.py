@@ -43,7 +43,7 @@ class StreamJob(ABC):
     def start(
         self, inbox_dir: str, files_per_batch: int = 2000, interval: str | None = None
     ) -> StreamingQuery:
-        """Resume with the Parquet files under `inbox_dir` that have not been applied yet.
+        """Resume with the Parquet files in `inbox_dir` that have not been applied yet.
 
         With an `interval`, such as `1 minute`, the job starts a batch at once and then at that
         pace, for ever. Without, it stops when it has caught up.
@@ -51,7 +51,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.warehouse.spark.readStream.schema(SCHEMAS[self.source])
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch)
             .parquet(inbox_dir)
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.warehouse.folder}/streams/{self.name}/progress")

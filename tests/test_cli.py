@@ -1,5 +1,7 @@
 """The command line, in the order in which an operator would use it."""
 
+import shlex
+
 import pytest
 
 from ledgerloom import cli
@@ -13,7 +15,7 @@ from tests.support.stops import stopping_before_commit
 def command(spark, sources, warehouse_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     common = ["--source", sources.dir, "--warehouse", warehouse_dir, "--as-of", iso(at(hours=6))]
-    return lambda line: cli.main([*line.split(), *common])
+    return lambda line: cli.main([*shlex.split(line), *common])
 
 
 def test_load_test_and_query(spark, sources, command, tmp_path):
@@ -31,6 +33,8 @@ def test_load_test_and_query(spark, sources, command, tmp_path):
 
     assert command(f"query daily_transfer_volume --output {tmp_path}/volume") == 0
     assert values(spark.read.parquet(f"{tmp_path}/volume"), "transfers", "amount") == [(2, 5)]
+    assert command(f"sql 'SELECT max(sender) FROM ez_token_transfers' --output {tmp_path}/sql") == 0
+    assert spark.read.parquet(f"{tmp_path}/sql").collect() == [("a",)]
 
 
 def test_backfill_ingest_and_stream(spark, sources, warehouse_dir, command):

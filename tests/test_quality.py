@@ -91,7 +91,7 @@ def test_the_scope_decides_what_is_tested_and_failures_replace_the_last_ones(
 
 def test_unconvertible_amounts_are_kept_with_their_raw_event(spark, sources, warehouse_dir):
     passing = [None, "-0.123456789012345", "9" * 28]
-    failing = ["", "9" * 29, "1\n", True, {"b": 1, "a": [2]}]
+    failing = ["", "9" * 29, "1,5", True, {"b": 1, "a": [2]}]
     odd = event("odd:0", transfer("a", *(("b", amount) for amount in [*passing, *failing])))
     # A payload cut off on purpose.
     cut = event("cut:0", '{"choice_argument": {', choice="AmuletRules_Transfer")
@@ -103,7 +103,7 @@ def test_unconvertible_amounts_are_kept_with_their_raw_event(spark, sources, war
         (None, "event_json", None),
         (3, "amount", ""),
         (4, "amount", "9" * 29),
-        (5, "amount", "1\n"),
+        (5, "amount", "1,5"),
         (6, "amount", "true"),
         (7, "amount", '{"a":[2],"b":1}'),
     ]
