@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import or_zero
 from ledgerloom.functions.json_values import Json
 from ledgerloom.functions.times import whole_seconds_between
-from ledgerloom.models.events import HEADER, RESULT, exercises, latest_version, parsed, top_level
+from ledgerloom.models.events import (
+    HEADER,
+    RESULT,
+    exercises,
+    latest_version,
+    mentions,
+    parsed,
+    top_level,
+)
 from ledgerloom.models.transfers import TRANSFER, TRANSFER_CHOICE
 from ledgerloom.operators.graphs import Forest
 from ledgerloom.operators.keyed import latest_per_key, lookup, top_per_key
@@ -68,7 +76,10 @@ def _parent_links(nodes: DataFrame) -> DataFrame:
 
 def event_trees(events: DataFrame) -> DataFrame:
     """Each event's parent, the top event of its tree, its depth and its number of descendants."""
-    listed = parsed(events).select(*HEADER, "choice", *top_level("child_event_ids"))
+    payload_if_parent = F.when(mentions("child_event_ids"), F.col("event_json"))
+    listed = parsed(events.withColumn("event_json", payload_if_parent)).select(
+        *HEADER, "choice", *top_level("child_event_ids")
+    )
     nodes = checkpoint(
         latest_version(listed).selectExpr(
             "event_id AS node", "update_id", "event_index", "choice", "child_event_ids"

@@ -17,7 +17,6 @@ from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality import audits, declared
 from ledgerloom.session import build_session
 from ledgerloom.sources import pages, registered_files, status
-from ledgerloom.sources.landing import read_landing
 from ledgerloom.streaming.locks import OpenLocks
 from ledgerloom.streaming.totals import HourlyVolume, PartyBalances, ValidatorSessions
 from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest
@@ -53,29 +52,26 @@ def entry_points(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 QUERIES = entry_points(tables, reports, audits, pages, registered_files, status)
 
 
-def _pages(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    if options.landing_dir:
-        return read_landing(warehouse.spark, options.landing_dir)
-    return warehouse["update_pages"]
-
-
 def _ingest(warehouse: Warehouse, options: Namespace) -> bool:
     """Append the updates of newly landed pages to the raw log."""
-    ingest.ingest(warehouse, _pages(warehouse, options))
+    ingest.ingest(warehouse, options.landing_dir)
     return True
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> bool:
     """Append the missing updates of one day to the raw log."""
-    ingest.backfill(warehouse, _pages(warehouse, options), options.day, options.start_migration)
+    ingest.backfill(warehouse, options.day, options.start_migration, options.landing_dir)
     return True
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> bool:
     """Bring a group of tables up to date."""
-    load_group = runs.load_core if options.group == "core" else runs.load_governance
+    run = Run(options.as_of, options.full_refresh)
     try:
-        load_group(warehouse, Run(options.as_of, options.full_refresh), options.select)
+        if options.group == "core":
+            runs.load_core(warehouse, run, options.select, options.landing_dir)
+        else:
+            runs.load_governance(warehouse, run, options.select)
     except runs.RunFailed as failure:
         log.error("%s", failure)
         return False
@@ -163,7 +159,7 @@ def _parser() -> ArgumentParser:
 
     for has_result in (query, sql):
         has_result.add_argument("--output", help="a new folder for the result as Parquet")
-    for reads_pages in (resume, backfill, query):
+    for reads_pages in (resume, backfill, load, query):
         reads_pages.add_argument("--landing", dest="landing_dir", help="read pages from here")
     return parser
 

@@ -1,5 +1,6 @@
 """Graph algorithms as joins. Every pass ends in the shared folder, so lineage stays short."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from ledgerloom.operators.keyed import lookup, union_all
 from ledgerloom.storage.scratch import cached, checkpoint, materialize
 
 EDGES_PER_SHARD = 100_000
+_EDGES_PER_TASK = 250_000
 _PASSES_PER_MATERIALIZATION = 6
 
 
@@ -110,14 +112,18 @@ def page_rank(
     nodes = checkpoint(
         ends.groupBy("node").agg(
             F.sum("weight").alias("out_weight"),
+            F.count("weight").alias("out_edges"),
             F.ceil(F.count("weight") / edges_per_shard).alias("shards"),
         )
     )
-    node_count = max(nodes.count(), 1)
+    node_count, edge_count = nodes.agg(F.count("*"), F.sum("out_edges")).first()
+    if node_count == 0:
+        return nodes.selectExpr("node", "0D AS score")
+    tasks = math.ceil(edge_count / _EDGES_PER_TASK)
 
     base = 1 / node_count
     received = nodes.selectExpr("node", "shards", "0D AS received").limit(0)
-    with cached(_sharded_shares(edges, nodes)) as shares:
+    with cached(_sharded_shares(edges, nodes, tasks)) as shares:
         for _ in range(passes):
             per_shard = received.where("shards > 0").selectExpr(
                 "node AS source", "received", "explode(sequence(0, shards - 1)) AS shard"
@@ -134,7 +140,7 @@ def page_rank(
     )
 
 
-def _sharded_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _sharded_shares(edges: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
     """Each edge's share of its source's weight, partitioned once for all passes.
 
     The edges of a hot source are split into shards, and its score is sent to each of them.
@@ -149,7 +155,7 @@ def _sharded_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "double(weight) / double(out_weight) AS share",
         )
         .join(nodes.select("node", "shards"), "node")
-        .repartition("source", "shard")
+        .repartition(tasks, "source", "shard")
         .sortWithinPartitions("source", "shard")
     )
 

@@ -65,19 +65,3 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of `keys`."""
     return join_on_key(rows, keys, keys.columns, "left_anti")
-
-
-def fetch_by_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    """`with_keys` for a file scan with wide rows, of which few are wanted.
-
-    A first pass over the key columns finds the files with a match, and only their payloads are
-    read. The list is never longer than the file index that Spark already holds for the scan.
-    """
-    file_count = len(scan.inputFiles())
-    if file_count > 1:
-        file_path = F.col("_metadata.file_path")
-        matches = with_keys(scan.select(*keys.columns, file_path), keys)
-        paths = [path for (path,) in matches.select("file_path").distinct().collect()]
-        if len(paths) < file_count:
-            scan = scan.where(file_path.isin(paths))
-    return with_keys(scan, keys)

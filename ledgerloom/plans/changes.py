@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
 from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.scans import fetch
 from ledgerloom.plans.catalog import EVENTS, MODELS, RAW_LOG, Model
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.scratch import checkpoint
@@ -49,6 +50,15 @@ def loaded_since(
     return rows if mark is None else rows.where(F.col(column) >= instant(mark - look_back))
 
 
+def fetch_loaded_since(
+    scan: DataFrame, column: str, mark: datetime | None, look_back: timedelta = timedelta(0)
+) -> DataFrame:
+    """`loaded_since` for a file scan with payloads, which are not read from the older files."""
+    if mark is None:
+        return scan
+    return fetch(scan, lambda rows: loaded_since(rows, column, mark, look_back))
+
+
 def loaded_after(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
     """The rows loaded strictly after the mark; all rows without a mark."""
     return rows if mark is None else rows.where(F.col(column) > instant(mark))

@@ -2,6 +2,8 @@
 
 The raw log is the `raw_updates` input, which is never changed, together with the warehouse table
 of the same name, which these jobs append to. An append is one commit.
+
+Pages are read from a landing folder or, without one, from the `update_pages` archive.
 """
 
 import logging
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.json_values import may_mention
 from ledgerloom.operators.merge import upsert
 from ledgerloom.plans.catalog import RAW_LOG
-from ledgerloom.plans.changes import loaded_since, marked_time, time_mark
+from ledgerloom.plans.changes import fetch_loaded_since, loaded_since, marked_time, time_mark
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import read_landing, restored_landing
 from ledgerloom.sources.pages import Cursor, cursor_after, page_elements, rejects, usable_updates
@@ -47,15 +49,23 @@ def resume_cursor(raw_log: DataFrame) -> Cursor:
     return cursor_after(raw_log, OVERLAP) or COLD_START
 
 
-def ingest(warehouse: Warehouse, pages: DataFrame) -> Appended:
+def _pages(warehouse: Warehouse, landing_dir: str | None, since: datetime | None) -> DataFrame:
+    if landing_dir is None:
+        return fetch_loaded_since(warehouse["update_pages"], "landed_at", since)
+    pages = read_landing(warehouse.spark, landing_dir, written_since=since)
+    return loaded_since(pages, "landed_at", since)
+
+
+def ingest(warehouse: Warehouse, landing_dir: str | None = None) -> Appended:
     """Append the updates after the resume cursor, and quarantine what is unusable.
 
     An update is appended once for each page that delivers it, but never twice for the same page.
     """
     cursor = resume_cursor(warehouse[RAW_LOG])
     last_landing = marked_time(warehouse.table(RAW_LOG).marks, "update_pages")
-    new_pages = loaded_since(pages, "landed_at", last_landing, LANDING_LOOK_BACK)
-    with cached(page_elements(new_pages)) as elements:
+    new_pages = _pages(warehouse, landing_dir, last_landing and last_landing - LANDING_LOOK_BACK)
+    is_kept = cursor.precedes_row() | F.isnotnull("fault")
+    with cached(page_elements(new_pages).where(is_kept)) as elements:
         quarantine = warehouse.table(QUARANTINE, QUARANTINE_LAYOUT)
         upsert(quarantine, rejects(elements), [*_ELEMENT, "landed_at"])
         marks = time_mark("update_pages", elements, "landed_at")
@@ -63,13 +73,15 @@ def ingest(warehouse: Warehouse, pages: DataFrame) -> Appended:
     return _outcome(rows, cursor, OVERLAP)
 
 
-def backfill(warehouse: Warehouse, pages: DataFrame, day: date, start_migration: int) -> Appended:
+def backfill(
+    warehouse: Warehouse, day: date, start_migration: int, landing_dir: str | None = None
+) -> Appended:
     """Append the updates of `day` that come after the last one the raw log has of that day."""
     on_day = F.to_date("record_time") == day.isoformat()
     day_start = Cursor(start_migration, datetime.combine(day, time.min))
     cursor = cursor_after(warehouse[RAW_LOG].where(on_day)) or day_start
-    updates = usable_updates(page_elements(pages.where(may_mention("response", day.isoformat()))))
-    rows = _append(warehouse, updates, on_day & cursor.precedes_row())
+    pages = _pages(warehouse, landing_dir, None).where(may_mention("response", day.isoformat()))
+    rows = _append(warehouse, usable_updates(page_elements(pages)), on_day & cursor.precedes_row())
     return _outcome(rows, cursor, timedelta(0))
 
 
@@ -104,8 +116,8 @@ def bronze_updates_ingest(
 
     Without `landing_dir`, the page archive is first restored to a scratch folder.
     """
-    pages = read_landing(spark, landing_dir or restored_landing(spark, source_dir))
-    return ingest(Warehouse(spark, source_dir, warehouse_dir), pages).rows
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    return ingest(warehouse, landing_dir or restored_landing(spark, source_dir)).rows
 
 
 def bronze_backfill_day(
@@ -116,5 +128,4 @@ def bronze_backfill_day(
     start_migration: int = 3,
 ) -> DataFrame:
     """Fill an outage from the page archive, and return the rows appended to the raw log."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    return backfill(warehouse, warehouse["update_pages"], day, start_migration).rows
+    return backfill(Warehouse(spark, source_dir, warehouse_dir), day, start_migration).rows

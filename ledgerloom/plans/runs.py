@@ -37,10 +37,15 @@ class RunFailed(Exception):
         self.skipped = skipped
 
 
-def load_core(warehouse: Warehouse, run: Run, select: Collection[str] | None = None) -> None:
-    """Ingest the page archive and load the core tables, or just the steps named in `select`."""
-    steps = {RAW_LOG: lambda: ingest(warehouse, warehouse["update_pages"])}
-    _load_group(warehouse, run, CORE_MODELS, select, steps)
+def load_core(
+    warehouse: Warehouse,
+    run: Run,
+    select: Collection[str] | None = None,
+    landing_dir: str | None = None,
+) -> None:
+    """Ingest new pages and load the core tables, or do just the steps named in `select`."""
+    ingestion = {RAW_LOG: partial(ingest, warehouse, landing_dir)}
+    _load_group(warehouse, run, CORE_MODELS, select, ingestion)
 
 
 def load_governance(warehouse: Warehouse, run: Run, select: Collection[str] | None = None) -> None:

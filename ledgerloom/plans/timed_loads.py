@@ -5,7 +5,7 @@ a feed. Each `load_*` function is one run. The entry points replay a series of r
 giving each run what had been loaded by its time, to show what such a schedule leaves behind.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,13 @@ from ledgerloom.models.updates import update_events
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.merge import upsert
 from ledgerloom.plans.catalog import MODELS
-from ledgerloom.plans.changes import RAW_LOOK_BACK, high_water_mark, loaded_after, loaded_since
+from ledgerloom.plans.changes import (
+    RAW_LOOK_BACK,
+    fetch_loaded_since,
+    high_water_mark,
+    loaded_after,
+    loaded_since,
+)
 from ledgerloom.plans.loads import Run
 from ledgerloom.sources.tables import read_source
 from ledgerloom.storage.scratch import checkpoint, scratch_folder
@@ -50,14 +56,15 @@ def _merge(
 
 def load_events(table: Table, raw_updates: DataFrame, run: Run) -> None:
     """Merge the events of the deliveries loaded since five minutes before the last write."""
-    deliveries = loaded_since(raw_updates, "inserted_timestamp", _last_write(table), RAW_LOOK_BACK)
+    mark = _last_write(table)
+    deliveries = fetch_loaded_since(raw_updates, "inserted_timestamp", mark, RAW_LOOK_BACK)
     key = ("update_id", "migration_id", "event_id", "effective_at")
     _merge(table, update_events(deliveries), run, key)
 
 
 def load_transfers(table: Table, events: DataFrame, run: Run) -> None:
     """Merge the transfers loaded since the last write. A higher stored migration stays."""
-    new_events = loaded_since(events, "modified_timestamp", _last_write(table))
+    new_events = fetch_loaded_since(events, "modified_timestamp", _last_write(table))
     _merge(table, transfer_outputs(new_events), run, _OUTPUT, prefer=["migration_id"])
 
 
@@ -76,14 +83,13 @@ def load_priced_transfers(
     _merge(table, priced_transfers(recent, hourly_prices(native_prices)), run, _OUTPUT)
 
 
-def _replay(
-    run_times: Sequence[datetime],
-) -> Iterator[tuple[Run, Callable[[DataFrame, str], DataFrame]]]:
-    """Each run, with a filter for the rows loaded by its time. The last run sees everything."""
-    *earlier, last = run_times
-    for time in earlier:
-        yield Run(time), lambda rows, column, time=time: rows.where(F.col(column) <= instant(time))
-    yield Run(last), lambda rows, column: rows
+def _replay(run_times: Sequence[datetime]) -> list[tuple[Run, datetime | None]]:
+    """Each run with the latest load time that it sees. The last run sees everything."""
+    return list(zip(map(Run, run_times), [*run_times[:-1], None], strict=True))
+
+
+def _loaded_by(rows: DataFrame, column: str, limit: datetime | None) -> DataFrame:
+    return rows if limit is None else rows.where(F.col(column) <= instant(limit))
 
 
 def _empty_table(spark: SparkSession, model: str) -> Table:
@@ -96,8 +102,8 @@ def incremental_silver_events(
     """Fill the event table in successive runs, and show which runs wrote each event."""
     raw_updates = read_source(spark, source_dir, "raw_updates")
     table = _empty_table(spark, "delivered_events")
-    for run, visible in _replay(run_times):
-        load_events(table, visible(raw_updates, "inserted_timestamp"), run)
+    for run, limit in _replay(run_times):
+        load_events(table, _loaded_by(raw_updates, "inserted_timestamp", limit), run)
     return table.read().select(*HEADER, "is_root_event", "choice", "loaded_at", *_LOAD_TIMES)
 
 
@@ -107,8 +113,8 @@ def incremental_fact_transfers(
     """Fill the transfer table in successive runs, and show which runs wrote each output."""
     events = read_source(spark, source_dir, "ledger_events")
     table = _empty_table(spark, "fact_transfers")
-    for run, visible in _replay(run_times):
-        load_transfers(table, visible(events, "modified_timestamp"), run)
+    for run, limit in _replay(run_times):
+        load_transfers(table, _loaded_by(events, "modified_timestamp", limit), run)
     return table.read().select(
         *_OUTPUT,
         "migration_id",
@@ -128,8 +134,8 @@ def incremental_prices(
     """Fill the price table in successive runs, and show which hours were revised later."""
     prices = read_source(spark, source_dir, "native_prices")
     table = _empty_table(spark, "ez_prices_hourly")
-    for run, visible in _replay(run_times):
-        load_prices(table, visible(prices, "modified_timestamp"), run)
+    for run, limit in _replay(run_times):
+        load_prices(table, _loaded_by(prices, "modified_timestamp", limit), run)
     return table.read().select("price_hour", "price", "symbol", "is_imputed", *_LOAD_TIMES)
 
 
@@ -140,9 +146,9 @@ def reprice_recent_transfers(
     transfers = checkpoint(transfer_outputs(read_source(spark, source_dir, "ledger_events")))
     prices = read_source(spark, source_dir, "native_prices")
     table = _empty_table(spark, "ez_token_transfers")
-    for run, visible in _replay(run_times):
-        known_prices = visible(prices, "modified_timestamp")
-        load_priced_transfers(table, visible(transfers, "loaded_at"), known_prices, run)
+    for run, limit in _replay(run_times):
+        known_prices = _loaded_by(prices, "modified_timestamp", limit)
+        load_priced_transfers(table, _loaded_by(transfers, "loaded_at", limit), known_prices, run)
 
     final_prices = hourly_prices(prices).selectExpr("price_hour", "price AS final_price")
     stored = table.read().withColumn("price_hour", hour_start("effective_at"))

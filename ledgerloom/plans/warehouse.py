@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant, utc_now
-from ledgerloom.operators.keyed import fetch_by_keys, union_all
+from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.scans import fetch_by_keys
 from ledgerloom.plans.catalog import EVENTS, MODELS, RAW_LAYOUT, RAW_LOG, Model, View
 from ledgerloom.sources.tables import SCHEMAS, read_source
 from ledgerloom.storage.scratch import scratch_folder

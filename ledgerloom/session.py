@@ -20,8 +20,10 @@ COMMON_SETTINGS = {
     # Split the partition of a hot party or contract even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time to build wide models.
+    # Recording a Python call site for every expression makes wide models slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run is made of many similar queries, which can share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 LOCAL_SETTINGS = {

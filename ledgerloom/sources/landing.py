@@ -7,6 +7,7 @@ response is therefore still a well-formed file that a scan counts.
 """
 
 from collections.abc import Collection, Iterable
+from datetime import datetime, timedelta
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -35,9 +36,15 @@ _JSON_OPTIONS = {
 
 
 def read_landing(
-    spark: SparkSession, landing_dir: str, days: Collection[int] | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    days: Collection[int] | None = None,
+    written_since: datetime | None = None,
 ) -> DataFrame:
-    """The landed pages, named after their files. With `days`, other folders are not even listed."""
+    """The landed pages, named after their files.
+
+    With `days`, other folders are not even listed. With `written_since`, older files are not read.
+    """
     landing = Folder(spark, landing_dir)
     folders = landing.glob("partition_key=*")
     if days is not None:
@@ -46,11 +53,13 @@ def read_landing(
         return literal_rows(spark, [], SCHEMAS["update_pages"])
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _FILE_FIELDS.items())
-    files = (
-        spark.read.schema(f"{schema}, partition_key bigint")
-        .options(basePath=landing.path, pathGlobFilter=_FILE_NAME.format("*"), **_JSON_OPTIONS)
-        .json([f"{landing.path}/{folder}" for folder in folders])
+    reader = spark.read.schema(f"{schema}, partition_key bigint").options(
+        basePath=landing.path, pathGlobFilter=_FILE_NAME.format("*"), **_JSON_OPTIONS
     )
+    if written_since:
+        just_before = (written_since - timedelta(seconds=1)).isoformat(timespec="seconds")
+        reader = reader.options(modifiedAfter=just_before, timeZone="UTC")
+    files = reader.json([f"{landing.path}/{folder}" for folder in folders])
     encoded_name = F.regexp_extract("_metadata.file_name", _FILE_NAME.format("(.*)"), 1)
     # Spark reports the name as part of a URL, which encodes it a second time.
     file_name = F.url_decode(F.url_decode(encoded_name))

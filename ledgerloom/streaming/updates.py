@@ -7,8 +7,9 @@ from ledgerloom.functions.json_values import DOCUMENT, parse_json
 from ledgerloom.models.labels import exchange_flows
 from ledgerloom.models.transfers import TRANSFER_CHOICE, priced_transfers, transfer_outputs
 from ledgerloom.models.updates import update_events
-from ledgerloom.operators.keyed import fetch_by_keys, latest_per_key, with_keys
+from ledgerloom.operators.keyed import latest_per_key, with_keys
 from ledgerloom.operators.merge import restate
+from ledgerloom.operators.scans import fetch_by_keys
 from ledgerloom.plans.catalog import MODELS, RAW_LAYOUT
 from ledgerloom.plans.ingest import QUARANTINE, QUARANTINE_LAYOUT
 from ledgerloom.sources.pages import page_elements, rejects, usable_updates

@@ -1,5 +1,6 @@
 """From landed pages to the raw log. The broken responses in here are made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -20,10 +21,6 @@ def open_warehouse(spark, sources, warehouse_dir):
     return lambda: Warehouse(spark, sources.dir, warehouse_dir)
 
 
-def _ingest(warehouse: Warehouse):
-    return ingest(warehouse, warehouse["update_pages"])
-
-
 def test_a_landing_folder_gives_back_exactly_the_pages_put_into_it(spark, sources, tmp_path):
     names = ["updates/20251001/a_01.json", "../_up + 100%2F.json.gz", ".é😀 [*]:?#", ""]
     responses = [[update("u")], None, "", '<html>\n"502"\\']
@@ -53,7 +50,7 @@ def test_ingest_resumes_a_minute_early_and_compares_migrations_first(sources, op
     ]
     sources.add("update_pages", [page("p", fetched)])
 
-    appended = _ingest(open_warehouse())
+    appended = ingest(open_warehouse())
 
     assert values(appended.rows, "page_position", "update_id") == [
         (1, "in-overlap"),
@@ -71,11 +68,11 @@ def test_stopping_and_repeating_an_ingest_appends_each_element_once(sources, ope
     sources.add("update_pages", [*pages, page("null", None), page("end", [])])
 
     with stopping_before_commit("raw_updates"), pytest.raises(Stopped):
-        _ingest(open_warehouse())
+        ingest(open_warehouse())
     assert open_warehouse()["raw_updates"].isEmpty()
-    assert _ingest(open_warehouse()).cursor == COLD_START
+    assert ingest(open_warehouse()).cursor == COLD_START
     sources.add("update_pages", [page("b", [update("u")])])
-    assert values(_ingest(open_warehouse()).rows, "file_name") == [("b",)]
+    assert values(ingest(open_warehouse()).rows, "file_name") == [("b",)]
 
     assert values(open_warehouse()["raw_updates"], "file_name") == [("a",), ("b",)]
     quarantine = open_warehouse().table(QUARANTINE).read()
@@ -88,6 +85,19 @@ def test_stopping_and_repeating_an_ingest_appends_each_element_once(sources, ope
     ]
 
 
+def test_a_later_ingest_does_not_open_old_files(spark, sources, open_warehouse, tmp_path):
+    pages = [page("old", [update("u")]), page("new", [update("v", time=at(2))], landed_at=at(2))]
+    sources.add("update_pages", pages)
+    landing = tmp_path / "landing"
+    write_landing(read_source(spark, sources.dir, "update_pages"), str(landing))
+    assert ingest(open_warehouse(), str(landing)).rows.count() == 2
+
+    (old_file,) = landing.glob("*/*old*")
+    old_file.write_text("would fail the run if it were read")
+    os.utime(old_file, (0, 0))
+    assert ingest(open_warehouse(), str(landing)).rows.isEmpty()
+
+
 def test_a_backfill_fills_one_day_once_and_reaches_the_models(
     spark, sources, warehouse_dir, open_warehouse
 ):
@@ -98,8 +108,7 @@ def test_a_backfill_fills_one_day_once_and_reaches_the_models(
     silver_updates(spark, sources.dir, warehouse_dir)
 
     def fill():
-        warehouse = open_warehouse()
-        return backfill(warehouse, warehouse["update_pages"], date(2025, 10, 1), 1).rows
+        return backfill(open_warehouse(), date(2025, 10, 1), 1).rows
 
     assert values(fill(), "update_id") == [("noon",)]
     assert fill().isEmpty()

@@ -6,8 +6,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import fetch_by_keys
 from ledgerloom.operators.merge import delete_insert, upsert
+from ledgerloom.operators.scans import fetch_by_keys
 from ledgerloom.storage.table import BY_EFFECTIVE_DATE, Layout, Table
 from tests.support.ledger import at
 from tests.support.results import frame, values
