@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, Json, may_mention, parse_json
 from ledgerloom.functions.keys import surrogate_key
+from ledgerloom.functions.verbatim import verbatim, with_wrapped_numbers
 from ledgerloom.operators.keyed import latest_per_key
 
 HEADER = ("event_id", "update_id", "migration_id", "record_time", "effective_at", "event_index")
 
+SECTIONS = ("choice_argument", "exercise_result", "create_arguments")
 ARGUMENT = DOCUMENT["choice_argument"]
 RESULT = DOCUMENT["exercise_result"]
 META = RESULT["meta"]["values"]
@@ -30,9 +32,6 @@ _TOP_LEVEL_TYPES = {
     "signatories": Json.texts,
     "observers": Json.texts,
     "child_event_ids": Json.texts,
-    "choice_argument": Json.json,
-    "exercise_result": Json.json,
-    "create_arguments": Json.json,
 }
 
 
@@ -90,7 +89,9 @@ def without_copies(events: DataFrame) -> DataFrame:
 
 def public_events(events: DataFrame) -> DataFrame:
     """Every event with the members that all kinds share, typed."""
-    return parsed(events).select(
+    rows = parsed(events).withColumn("wrapped", with_wrapped_numbers("event_json"))
+    wrapped = Json("wrapped")
+    return rows.select(
         *HEADER,
         "is_root_event",
         *top_level("event_type"),
@@ -99,6 +100,6 @@ def public_events(events: DataFrame) -> DataFrame:
         "contract_id",
         *top_level("template_id", "package_name", "interface_id"),
         *top_level("acting_parties", "signatories", "observers", "child_event_ids", "created_at"),
-        *top_level("choice_argument", "exercise_result", "create_arguments"),
+        *(verbatim(DOCUMENT[name].json(), wrapped[name].json()).alias(name) for name in SECTIONS),
         surrogate_key("event_id").alias("fact_event_id"),
     )

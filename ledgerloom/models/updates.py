@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, Json, parse_json, to_integer
 from ledgerloom.functions.keys import surrogate_key
+from ledgerloom.functions.verbatim import verbatim, with_wrapped_numbers
 from ledgerloom.operators.keyed import latest_per_key
 
 
@@ -61,6 +62,7 @@ def update_events(raw_updates: DataFrame) -> DataFrame:
         {
             "effective_at": DOCUMENT["effective_at"].timestamp(),
             "root_event_ids": DOCUMENT["root_event_ids"].texts(),
+            "wrapped": Json(with_wrapped_numbers("update_json"))["events_by_id"].members(),
         }
     )
     events = updates.select(
@@ -68,6 +70,7 @@ def update_events(raw_updates: DataFrame) -> DataFrame:
     )
     index_text = F.replace(F.replace("event_id", "update_id"), F.lit(":"))
     is_listed_root = F.array_contains("root_event_ids", F.col("event_id"))
+    wrapped_event = F.try_element_at("wrapped", "event_id")
     return events.select(
         "event_id",
         "update_id",
@@ -78,7 +81,7 @@ def update_events(raw_updates: DataFrame) -> DataFrame:
         F.coalesce(is_listed_root, F.lit(False)).alias("is_root_event"),
         Json("event")["choice"].text().alias("choice"),
         Json("event")["contract_id"].text().alias("contract_id"),
-        F.to_json("event").alias("event_json"),
+        verbatim(F.to_json("event"), F.to_json(wrapped_event)).alias("event_json"),
         "loaded_at",
     )
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import AMOUNT
 from ledgerloom.functions.json_values import DOCUMENT, Json, is_parsable
-from ledgerloom.models.events import exercises, latest_version, parsed
+from ledgerloom.models.events import SECTIONS, exercises, latest_version, parsed
 from ledgerloom.models.transfers import OUTPUTS, TRANSFER_CHOICE
 from ledgerloom.storage.scratch import checkpoint
 
-_SECTIONS = ("choice_argument", "exercise_result", "create_arguments")
 # Decimal notation with no more digits before the point than an amount has room for.
 _AMOUNT_PATTERN = r"\A[+-]?(0*[0-9]{1,28}(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -65,7 +64,7 @@ def member_census(events: DataFrame) -> DataFrame:
         "migration_id",
         "effective_at",
         F.coalesce("choice", entity, F.lit("unknown")).alias("kind"),
-        F.array(*map(_section, _SECTIONS)).alias("sections"),
+        F.array(*map(_section, SECTIONS)).alias("sections"),
     )
     # The added nameless member counts the section itself, even when it is empty.
     counts = checkpoint(

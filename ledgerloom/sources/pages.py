@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, Json, is_parsable, parse_json
 from ledgerloom.functions.times import cursor_text, instant
+from ledgerloom.functions.verbatim import verbatim, with_wrapped_numbers
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.sources.tables import read_source
 from ledgerloom.storage.scratch import checkpoint
@@ -49,6 +50,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
         parse_json(pages, "response")
         .withColumn("page_fault", page_fault)
         .withColumn("faulty_response", F.when(F.isnotnull("page_fault"), F.col("response")))
+        .withColumn("wrapped", Json(with_wrapped_numbers("response"))["transactions"].elements())
         .select("*", F.posexplode_outer(TRANSACTIONS.elements()).alias("page_position", "update"))
         .where("page_position IS NOT NULL OR page_fault IS NOT NULL")
     )
@@ -59,11 +61,12 @@ def page_elements(pages: DataFrame) -> DataFrame:
         "record_time": update["record_time"].timestamp(),
     }
     header_faults = [F.when(F.isnull(name), f"unusable_{name}") for name in header]
+    update_json = verbatim(F.to_json("update"), F.to_json(F.get("wrapped", "page_position")))
     return elements.withColumns(header).select(
         "file_name",
         "page_position",
         *header,
-        F.coalesce(F.to_json("update"), "faulty_response").alias("content"),
+        F.coalesce(update_json, "faulty_response").alias("content"),
         "landed_at",
         "invocation_id",
         F.coalesce("page_fault", *header_faults).alias("fault"),

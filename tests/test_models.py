@@ -1,10 +1,15 @@
 """The rules of the models, each on a few rows with the outcome written out by hand."""
 
+import json
 from decimal import Decimal
 
 import pytest
 
+from ledgerloom.models.events import public_events
+from ledgerloom.models.updates import update_events
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.sources.pages import page_elements, usable_updates
+from ledgerloom.sources.tables import read_source
 from tests.support.ledger import (
     at,
     creation,
@@ -13,6 +18,7 @@ from tests.support.ledger import (
     exercise,
     iso,
     label,
+    page,
     transfer,
     update,
 )
@@ -46,6 +52,20 @@ def test_only_the_last_delivery_contributes_events(sources, model):
     ]
 
 
+@pytest.mark.parametrize("number", ["97.0000", "-0." + "123456789" * 6, "9" * 45])
+def test_unquoted_numbers_keep_every_digit_from_page_to_event(spark, sources, number):
+    argument = {"a": ["NUMBER", 7], "b": 'quoted 1.50, "2.0" \\', "c": True}
+    landed = page("p", [update("u", exercise("Any", argument))])
+    landed["response"] = landed["response"].replace('"NUMBER"', number)
+    sources.add("update_pages", [landed])
+    pages = read_source(spark, sources.dir, "update_pages")
+
+    events = public_events(update_events(usable_updates(page_elements(pages))))
+
+    compact = json.dumps(argument, separators=(",", ":"))
+    assert values(events, "choice_argument") == [(compact.replace('"NUMBER"', number),)]
+
+
 def test_an_output_falls_back_to_the_sender_and_to_zero(model):
     outputs = model("fact_transfers", event("u:0", transfer("a", (None, "-1.5"), ("b", "n/a"))))
     assert values(outputs, "output_index", "receiver", "amount") == [(0, "a", -1.5), (1, "b", 0)]
