@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.models.labels import with_exchanges
 from ledgerloom.operators.graphs import connected_components, earliest_arrivals, page_rank
 from ledgerloom.operators.keyed import lookup
-from ledgerloom.storage.scratch import checkpoint
+from ledgerloom.storage.scratch import checkpoint, materialize
 
 RANK_PASSES = 20
 DAMPING = 0.85
@@ -39,7 +39,7 @@ def reach_of_exchanges(payments: DataFrame, labels: DataFrame) -> DataFrame:
 
     Payments into exchanges are left out: a trail through one is no better than its remainder.
     """
-    edges = checkpoint(
+    edges = materialize(
         with_exchanges(payments, labels)
         .where("NOT receiver_is_exchange AND effective_at IS NOT NULL")
         .select("sender", "receiver", "effective_at", "sender_is_exchange")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.storage.scratch import materialize
 
 TILE_SIDE = 1000
 
@@ -25,7 +26,8 @@ def aggregate_pairs(
     `tile_side` members on each side, which are matched by different tasks. Matches are folded
     into the aggregates as they arise, so they are neither stored nor shuffled.
     """
-    large_groups = (
+    # There are normally none. Once Spark knows how few, it need not shuffle to look them up.
+    large_groups = materialize(
         union_all([left.selectExpr(group, "1 AS _left"), right.selectExpr(group, "1 AS _right")])
         .groupBy(group)
         .agg(

@@ -20,7 +20,7 @@ from ledgerloom.models import (
     votes,
 )
 from ledgerloom.network import on_chain
-from ledgerloom.storage.table import BY_EFFECTIVE_DATE, UNPARTITIONED, Layout
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE, UNPARTITIONED, Layout
 
 # The input of the event facts: `silver_events` once it is stored, until then `ledger_events`.
 EVENTS = "events"
@@ -66,6 +66,7 @@ class View:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     timed: bool = False
+    details: tuple[str, ...] = ()
 
 
 # Facts read one choice each, so sorting by it lets their scans skip most of every file.

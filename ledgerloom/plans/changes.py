@@ -17,7 +17,7 @@ from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.scans import fetch
 from ledgerloom.plans.catalog import EVENTS, MODELS, RAW_LOG, Model
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.storage.scratch import checkpoint
+from ledgerloom.storage.scratch import checkpoint, materialize
 from ledgerloom.storage.table import Marks
 
 # Rows of the raw log can become visible this long after their load time.
@@ -103,7 +103,7 @@ class Changes:
     def _input(self, name: str, updates: DataFrame) -> DataFrame:
         """An input's rows for some updates. The events serve many models, so they are kept."""
         rows = self._warehouse.read(name, updates)
-        return checkpoint(rows) if name == EVENTS else rows
+        return materialize(rows) if name == EVENTS else rows
 
     def _marks_of_source(self, name: str) -> Marks:
         with self._lock:

@@ -20,8 +20,9 @@ from ledgerloom.plans.changes import fetch_loaded_since, loaded_since, marked_ti
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import read_landing, restored_landing
 from ledgerloom.sources.pages import Cursor, cursor_after, page_elements, rejects, usable_updates
+from ledgerloom.storage.layout import Layout
 from ledgerloom.storage.scratch import cached
-from ledgerloom.storage.table import Layout, Marks
+from ledgerloom.storage.table import Marks
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,9 @@ from ledgerloom.functions.times import epoch_seconds, instant
 from ledgerloom.models.transfers import transfer_summaries
 from ledgerloom.operators.merge import delete_insert, upsert
 from ledgerloom.sources.tables import read_source
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE, Layout
 from ledgerloom.storage.scratch import scratch_folder
-from ledgerloom.storage.table import BY_EFFECTIVE_DATE, Layout, Table
+from ledgerloom.storage.table import Table
 
 
 def _table(spark: SparkSession, table_dir: str | None, layout: Layout) -> Table:

@@ -12,8 +12,9 @@ from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.scans import fetch_by_keys
 from ledgerloom.plans.catalog import EVENTS, MODELS, RAW_LAYOUT, RAW_LOG, Model, View
 from ledgerloom.sources.tables import SCHEMAS, read_source
+from ledgerloom.storage.layout import Layout
 from ledgerloom.storage.scratch import scratch_folder
-from ledgerloom.storage.table import UNPARTITIONED, Layout, Table
+from ledgerloom.storage.table import Table
 
 _LAYOUTS = {RAW_LOG: RAW_LAYOUT} | {
     name: model.layout for name, model in MODELS.items() if isinstance(model, Model)
@@ -98,12 +99,18 @@ class Warehouse:
                 self._sources[name] = rows
             return self._sources[name]
 
-    def table(self, name: str, layout: Layout = UNPARTITIONED) -> Table:
-        """The table of that name, stored yet or not. A model's layout comes from the catalog."""
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        """The table of that name, stored yet or not.
+
+        A model's table is laid out as the catalog says. It is opened once, so that a whole run
+        sees the same rows and marks.
+        """
+        path = f"{self.folder}/{name}"
+        if name not in _LAYOUTS:
+            return Table(self.spark, path, layout)
         with self._lock:
             if name not in self._tables:
-                path = f"{self.folder}/{name}"
-                self._tables[name] = Table(self.spark, path, _LAYOUTS.get(name, layout))
+                self._tables[name] = Table(self.spark, path, _LAYOUTS[name])
             return self._tables[name]
 
     def is_stored(self, name: str) -> bool:

@@ -16,7 +16,7 @@ from ledgerloom.models.mining import CLOSING_TEMPLATE, OPENING_TEMPLATE, ROUND_N
 from ledgerloom.models.transfers import BALANCE_CHANGES, OUTPUTS, TRANSFER_CHOICE, balance_events
 from ledgerloom.network import on_chain
 from ledgerloom.operators.keyed import union_all
-from ledgerloom.plans.catalog import EVENTS
+from ledgerloom.plans.catalog import EVENTS, MODELS
 from ledgerloom.plans.tables import HISTORY_END
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality import checks, payloads
@@ -65,7 +65,9 @@ def dq_not_null(
     """Count the nulls in each required column that is read from a payload."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     tests = {model: not_null(*columns) for model, columns in _PAYLOAD_COLUMNS.items()}
-    findings = run_tests(spark, tests, warehouse.read, warehouse.as_of)
+    findings = run_tests(
+        spark, tests, lambda name: warehouse[name].drop(*MODELS[name].details), warehouse.as_of
+    )
     keep_failures(warehouse, "not_null", findings.failing_rows)
     return findings.results.selectExpr(
         "model",

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ _CONTENT_TESTS = {
         *_identifier("fact_update_id"),
         recency("effective_at", 24),
     ],
-    "fact_events": not_null("update_id", "effective_at", "event_id", "event_index"),
+    "silver_events": not_null("update_id", "effective_at", "event_id", "event_index"),
     "fact_transfers": _transfer_outputs("fact_transfer_id", "provider"),
     "fact_transfer_summary": _one_row_per_event("fact_transfer_summary_id", "sender"),
     "fact_balance_changes": _event_rows("fact_balance_change_id", "migration_id", "party"),
@@ -188,14 +189,16 @@ def _in_scope(load_date: Column, as_of: datetime, scope_hours: int) -> Column:
     return load_date > F.to_date(instant(as_of - timedelta(hours=scope_hours)))
 
 
-def _recent_rows(warehouse: Warehouse, name: str, scope_hours: int) -> DataFrame:
+def _recent_rows(warehouse: Warehouse, name: str, scope_hours: int | None) -> DataFrame:
     """A table's recently written rows, or a view over the recent rows of its first input."""
+    if scope_hours is None:
+        return warehouse[name]
     model = MODELS.get(name)
     if isinstance(model, View):
         first, *others = model.inputs
         recent = _recent_rows(warehouse, first, scope_hours)
         return warehouse.build(model, recent, *(warehouse[other] for other in others))
-    rows = warehouse.table(name).read() if model else warehouse.source(name)
+    rows = warehouse.table(name).read().drop(*model.details) if model else warehouse.source(name)
     written = "modified_date" if "modified_date" in rows.columns else "modified_timestamp"
     return rows.where(_in_scope(F.to_date(written), warehouse.as_of, scope_hours))
 
@@ -230,7 +233,7 @@ def check_warehouse(
         {name: DECLARED_TESTS[name] for name in names},
         lambda name: _recent_rows(warehouse, name, scope_hours),
         warehouse.as_of,
-        history_of=warehouse.read,
+        history_of=partial(_recent_rows, warehouse),
     )
     return _concluded(warehouse, "declared_tests", findings)
 

@@ -33,11 +33,14 @@ class RowTest:
 
 @dataclass(frozen=True)
 class TableTest:
-    """A test that needs a pass of its own. `failing` takes the rows and the current time."""
+    """A test that needs a pass of its own. `failing` takes the rows and the current time.
+
+    It has to see the rows written in the last `span_hours`, or all rows without such a span.
+    """
 
     name: str
     failing: Callable[[DataFrame, datetime], DataFrame]
-    needs_history: bool = False
+    span_hours: int | None
 
 
 DataTest = RowTest | TableTest
@@ -72,9 +75,12 @@ def accepted_range(column: str, minimum: int) -> RowTest:
 
 def recency(column: str, hours: int) -> TableTest:
     """Fails once if no time in `column` lies within the last `hours`."""
-    return TableTest(
-        "recency", lambda rows, as_of: freshness(rows, column, hours, as_of).where("NOT is_fresh")
-    )
+
+    def stale(rows: DataFrame, as_of: datetime) -> DataFrame:
+        return freshness(rows, column, hours, as_of).where("NOT is_fresh")
+
+    # Rows are selected by the day on which they were written, so a day is added.
+    return TableTest("recency", stale, span_hours=hours + 24)
 
 
 def sequential(column: str, settle: timedelta) -> TableTest:
@@ -84,7 +90,7 @@ def sequential(column: str, settle: timedelta) -> TableTest:
         settled = rows.where(F.col("effective_at") < instant(as_of - settle))
         return sequence_gaps(settled, [], column)
 
-    return TableTest("sequential_values", gaps, needs_history=True)
+    return TableTest("sequential_values", gaps, span_hours=None)
 
 
 @dataclass(frozen=True)
@@ -109,11 +115,11 @@ def run_tests(
     tests: Mapping[str, Sequence[DataTest]],
     rows_of: Callable[[str], DataFrame],
     as_of: datetime,
-    history_of: Callable[[str], DataFrame] | None = None,
+    history_of: Callable[[str, int | None], DataFrame] | None = None,
 ) -> Findings:
     """Run the tests of each named model. A test that fails does not stop the others.
 
-    If `rows_of` gives only a model's recent rows, `history_of` gives all of them.
+    If `rows_of` gives only a model's recent rows, `history_of` gives those of a test's own span.
     """
 
     def tally(model: str) -> DataFrame:
@@ -121,7 +127,7 @@ def run_tests(
         found = [_observe_rows(rows, [test for test in tests[model] if isinstance(test, RowTest)])]
         for test in tests[model]:
             if isinstance(test, TableTest):
-                tested = history_of(model) if history_of and test.needs_history else rows
+                tested = history_of(model, test.span_hours) if history_of else rows
                 found.append(_observe_failures(test.name, test.failing(tested, as_of)))
         return checkpoint(
             union_all(found)

@@ -44,10 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through Parquet: slower to start, and Spark learns the true size.
+    """Like `checkpoint`, but through Parquet: slower to write, and faster to read many times.
 
-    A checkpoint inherits the optimizer's size estimate. In a loop, each self-join squares that
-    number until merely computing it stalls the job, so such loops come through here regularly.
+    Spark also learns the true size, whereas a checkpoint inherits the optimizer's estimate. In a
+    loop, each self-join squares that number until merely computing it stalls the job, so such
+    loops must come through here regularly.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)

@@ -11,8 +11,6 @@ The same file holds the load's marks, so progress and data can never disagree. N
 or removed in place. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Collection, Iterable, Mapping
 from contextlib import nullcontext
@@ -20,82 +18,24 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import default_setting
 from ledgerloom.storage.files import Folder
+from ledgerloom.storage.layout import UNPARTITIONED, Layout
 
 Marks = Mapping[str, str | int]
 
-# Spark's folder name for a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_LIMIT = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table is split into folders, by dates and integers, and sorted within its files.
-
-    With `date_of`, the first partition column is derived as the date of that timestamp column.
-    """
-
-    partition_by: tuple[str, ...] = ()
-    date_of: str | None = None
-    sort_by: tuple[str, ...] = ()
-
-    @property
-    def derived(self) -> tuple[str, ...]:
-        """The partition columns that the table adds to its rows."""
-        return self.partition_by[:1] if self.date_of else ()
-
-    @property
-    def folder_pattern(self) -> str:
-        """What to append to a path to match the partition folders below it."""
-        return "/*=*" * len(self.partition_by)
-
-    def follows_from(self, columns: Collection[str]) -> bool:
-        """Whether rows that are equal in `columns` always lie in the same partition."""
-        inputs = (self.date_of, *self.partition_by[1:]) if self.date_of else self.partition_by
-        return set(inputs) <= set(columns)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition columns."""
-        if self.date_of and self.partition_by[0] not in rows.columns:
-            return rows.withColumn(self.partition_by[0], F.to_date(self.date_of))
-        return rows
-
-    def partition_name(self) -> Column:
-        """The folder that a row belongs in, like `effective_date=2025-10-01/migration_id=3`."""
-        levels = [
-            F.expr(f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))")
-            for name in self.partition_by
-        ]
-        return F.concat_ws("/", *levels)
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows that have their partition columns into a new folder."""
-        if not self.partition_by:
-            rows.write.parquet(path)
-            return
-        # Rebalancing gives a small date one file and splits a hot date over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        in_order = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        # A few late rows can make a file for each of many dates. One task should not make them all.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "4k"):
-            in_order.write.partitionBy(*self.partition_by).parquet(path)
-
-
-UNPARTITIONED = Layout()
-BY_EFFECTIVE_DATE = Layout(("effective_date",), date_of="effective_at")
-
-
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
+    layout: Layout = UNPARTITIONED
     fields: list[dict] = field(default_factory=list)
+    # For each partition, the writes that hold its current files.
     writes: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, str | int] = field(default_factory=dict)
 
@@ -105,16 +45,25 @@ class _Commit:
 
 
 class Table:
-    """A stored table, as of the last commit that this object read or made."""
+    """A stored table, as of the last commit that this object read or made.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = UNPARTITIONED):
+    A given `layout` applies to a new table, and to an existing one once it is overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
-        self.layout = layout
         self._folder = Folder(spark, path)
         latest = self._folder.last("_commits/*.json")
-        self._commit = self._read_commit(latest) if latest else _Commit()
+        stored = self._read_commit(latest) if latest else _Commit()
+        self._blank = _Commit(layout=layout or stored.layout)
+        self._commit = stored if latest else self._blank
         self._all_rows: DataFrame | None = None
 
+    @property
+    def layout(self) -> Layout:
+        """How the stored rows are laid out."""
+        return self._commit.layout
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -154,9 +103,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and of stopped loads, for a retention job between loads."""
-        found = self._folder.glob("write=*" + self.layout.folder_pattern)
         current = {folder.rstrip("/") for folder in self._commit.folders()}
-        return [f"{self._folder.path}/{folder}" for folder in found if folder not in current]
+        in_use = {folder.split("/")[0] for folder in current}
+        found = [write for write in self._folder.glob("write=*") if write not in in_use]
+        for write in in_use:
+            found += self._folder.glob(write + self.layout.folder_pattern)
+        return sorted(f"{self._folder.path}/{folder}" for folder in set(found) - current)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows."""
@@ -164,7 +116,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace the rows, the columns and the marks."""
-        self._publish(self._write(rows, _Commit()), marks)
+        self._publish(self._write(rows, self._blank), marks)
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, marks: Marks | None = None
@@ -184,13 +136,13 @@ class Table:
             self._publish(self._commit, marks)
 
     def _write(self, rows: DataFrame, base: _Commit) -> _Commit:
-        rows = self.layout.apply(rows)
+        rows = base.layout.apply(rows)
         fields = _widened(base.fields, rows.schema)
         write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
-        self.layout.write(rows, f"{self._folder.path}/{write}")
+        base.layout.write(rows, f"{self._folder.path}/{write}")
 
         writes = dict(base.writes)
-        for folder in self._folder.glob(write + self.layout.folder_pattern):
+        for folder in self._folder.glob(write + base.layout.folder_pattern):
             name = folder.removeprefix(write).lstrip("/")
             writes[name] = [*writes.get(name, ()), write]
         return replace(base, fields=fields, writes=writes)
@@ -201,7 +153,8 @@ class Table:
         self._commit, self._all_rows = commit, None
 
     def _read_commit(self, name: str) -> _Commit:
-        return _Commit(**json.loads(self._folder.read_text(name)))
+        stored = json.loads(self._folder.read_text(name))
+        return _Commit(**stored | {"layout": Layout(**stored["layout"])})
 
     def _commit_at(self, version: int) -> _Commit:
         return self._read_commit(_commit_name(version)) if version else _Commit()

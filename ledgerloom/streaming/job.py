@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.storage.table import UNPARTITIONED, Layout, Marks, Table
+from ledgerloom.storage.layout import UNPARTITIONED, Layout
+from ledgerloom.storage.table import Marks, Table
 
 
 class StreamJob(ABC):

@@ -20,8 +20,8 @@ from ledgerloom.models.transfers import (
 from ledgerloom.models.validators import liveness_reports
 from ledgerloom.operators.keyed import union_all, with_keys, without_keys
 from ledgerloom.operators.merge import restate
+from ledgerloom.storage.layout import Layout
 from ledgerloom.storage.scratch import checkpoint
-from ledgerloom.storage.table import Layout
 from ledgerloom.streaming.job import StreamJob, append_once, batch_mark, holds_batch
 
 SESSION_GAP = timedelta(minutes=30)

@@ -13,8 +13,8 @@ from ledgerloom.operators.scans import fetch_by_keys
 from ledgerloom.plans.catalog import MODELS, RAW_LAYOUT
 from ledgerloom.plans.ingest import QUARANTINE, QUARANTINE_LAYOUT
 from ledgerloom.sources.pages import page_elements, rejects, usable_updates
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.scratch import cached, checkpoint
-from ledgerloom.storage.table import BY_EFFECTIVE_DATE
 from ledgerloom.streaming.job import StreamJob, append_once
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.merge import delete_insert, upsert
 from ledgerloom.operators.scans import fetch_by_keys
-from ledgerloom.storage.table import BY_EFFECTIVE_DATE, Layout, Table
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE, Layout
+from ledgerloom.storage.table import Table
 from tests.support.ledger import at
 from tests.support.results import frame, values
 

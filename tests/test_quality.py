@@ -3,9 +3,11 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality import audits
-from ledgerloom.quality.declared import dq_recent_transfer_tests
+from ledgerloom.quality.declared import check_warehouse, dq_recent_transfer_tests
 from ledgerloom.quality.suite import (
     accepted_range,
     accepted_values,
@@ -16,7 +18,7 @@ from ledgerloom.quality.suite import (
     unique,
     unique_combination,
 )
-from tests.support.ledger import at, event, exercise, transfer
+from tests.support.ledger import at, event, exercise, label, transfer
 from tests.support.results import frame, values
 
 SCHEMA = "number bigint, kind string, effective_at timestamp_ntz"
@@ -89,6 +91,13 @@ def test_the_scope_decides_what_is_tested_and_failures_replace_the_last_ones(
     assert failing(scope_hours=24) == []
 
 
+@pytest.mark.parametrize(("hours_later", "is_fresh"), [(72, True), (73, False)])
+def test_freshness_is_judged_beyond_the_scope(spark, sources, hours_later, is_fresh):
+    sources.add("address_labels", [label("1", "a", modified_timestamp=at(hours=23))])
+    warehouse = Warehouse(spark, sources.dir, as_of=at(hours=23 + hours_later))
+    assert check_warehouse(warehouse, scope_hours=36).passed == is_fresh
+
+
 def test_unconvertible_amounts_are_kept_with_their_raw_event(spark, sources, warehouse_dir):
     passing = [None, "-0.123456789012345", "9" * 28]
     failing = ["", "9" * 29, "1,5", True, {"b": 1, "a": [2]}]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.keyed import latest_per_key, lookup, with_keys
 from ledgerloom.plans.catalog import MODELS
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.storage.table import BY_EFFECTIVE_DATE, Table
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
+from ledgerloom.storage.table import Table
 from tests.support.results import physical_plan
 
 # Lets a few megabytes behave as terabytes would.

@@ -6,8 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.scratch import checkpoint, materialize, scratch_folder, shared_folder
-from ledgerloom.storage.table import BY_EFFECTIVE_DATE, Table
+from ledgerloom.storage.table import Table
 from tests.support.ledger import at
 from tests.support.results import frame, physical_plan, values
 from tests.support.stops import Stopped, stopping_before_commit
@@ -42,7 +43,22 @@ def test_a_stopped_load_leaves_no_trace_in_the_table(spark, open_table):
     table = open_table()
     assert values(table.read(), "id") == [(1,)]
     assert table.marks == {"mark": 1}
-    assert len(table.unused_folders()) == 2
+    (abandoned,) = table.unused_folders()
+    assert values(spark.read.parquet(abandoned), "id") == [(2,), (3,)]
+
+
+def test_a_table_remembers_its_layout_and_never_calls_live_data_unused(spark, tmp_path):
+    Table(spark, str(tmp_path)).append(_rows(spark, (0, at(0))))
+    Table(spark, str(tmp_path), BY_EFFECTIVE_DATE).overwrite(_rows(spark, (1, at(0)), (2, at(1))))
+
+    table = Table(spark, str(tmp_path))
+    table.replace_partitions(["effective_date=2025-10-01"], _rows(spark, (3, at(0))))
+
+    assert values(table.read(), "id") == [(2,), (3,)]
+    unused = tuple(table.unused_folders())
+    assert len(unused) == 2
+    live_files = [file.replace("///", "/") for file in table.read().inputFiles()]
+    assert not any(file.startswith(unused) for file in live_files)
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, open_table):
