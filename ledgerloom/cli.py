@@ -38,14 +38,19 @@ STREAM_JOBS = {
 
 
 def entry_points(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the modules that take a session and a source folder, by name."""
+    """The public functions of the modules that need only a session and a source folder."""
+
+    def required(function: Callable) -> list[str]:
+        parameters = inspect.signature(function).parameters.values()
+        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+        and required(function) == ["spark", "source_dir"]
     }
 
 
