@@ -17,6 +17,7 @@ SEGMENTS = 6
 SEGMENTATION_SCHEMA = "means array<double>, scales array<double>, centres array<array<double>>"
 
 _POINTS_PER_TASK = 250_000
+_MIN_TASKS = 8
 _SEEDS = range(5)
 # Fitted numbers are cut to this many places, so that the order of summation cannot show in them.
 _PLACES = 9
@@ -67,7 +68,7 @@ def fit_segments(totals: DataFrame) -> Segmentation:
     points = checkpoint(
         totals.groupBy(_point(means, scales).alias("point"))
         .count()
-        .repartition(math.ceil(parties / _POINTS_PER_TASK), "point")
+        .repartition(max(_MIN_TASKS, math.ceil(parties / _POINTS_PER_TASK)), "point")
         .sortWithinPartitions("point")
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )

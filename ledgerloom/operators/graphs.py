@@ -119,7 +119,8 @@ def page_rank(
     node_count, edge_count = nodes.agg(F.count("*"), F.sum("out_edges")).first()
     if node_count == 0:
         return nodes.selectExpr("node", "0D AS score")
-    tasks = math.ceil(edge_count / _EDGES_PER_TASK)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(edge_count / _EDGES_PER_TASK))
 
     base = 1 / node_count
     received = nodes.selectExpr("node", "shards", "0D AS received").limit(0)
