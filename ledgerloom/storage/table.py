@@ -40,6 +40,7 @@ class _Commit:
     marks: dict[str, str | int] = field(default_factory=dict)
 
     def folders(self, partitions: Iterable[str] | None = None) -> set[str]:
+        """The current folders of all partitions or of some, relative to the table."""
         names = self.writes if partitions is None else partitions
         return {f"{write}/{name}" for name in names for write in self.writes.get(name, ())}
 
