@@ -72,7 +72,7 @@ def _doubled(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with the smallest node that edges (`source`, `target`) connect it to.
+    """Add to each `node` its `component`: the least that edges (`source`, `target`) lead to.
 
     In a pass, every node attaches to its smallest smaller neighbour and the resulting trees
     shrink to their roots. Two passes at least halve the nodes, and the edges shrink with them.
@@ -84,7 +84,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         return materialize(ordered.distinct())
 
-    components = nodes.selectExpr("node", "node AS component")
+    components = nodes.withColumn("component", F.col("node"))
     edges = downhill(edges)
     while not edges.isEmpty():
         links = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent"))
