@@ -8,16 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat_template import format_conversations, parse_turns, text_under_loss
+from ledgerloom.llm.cross_entropy import cross_entropy_difference
 from ledgerloom.llm.decontamination import find_benchmark_text
 from ledgerloom.llm.language_id import LanguageIdentifier
+from ledgerloom.llm.near_duplicates import near_duplicate_components
 from ledgerloom.llm.personal_data import SHAPED_KINDS, find_personal_data
+from ledgerloom.llm.piece_sampling import one_row_per_sample, sample_segmentations
 from ledgerloom.llm.quality_rules import LabelModel, measure_texts
+from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.llm.reply_trees import chain_turns
 from ledgerloom.llm.sharding import assign_shards, equal_weights, shard_of
 from ledgerloom.llm.staging import settle
 from ledgerloom.llm.tables import read_table
 
 SHARDS = 8
+NEAR_DUPLICATE_SIMILARITY = 0.85
 
 
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,6 +99,18 @@ def personal_data_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that is `kept`."""
+    components = near_duplicate_components(_texts(spark, source_dir), NEAR_DUPLICATE_SIMILARITY)
+    return components.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def cross_entropy_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unlike each document is to those labelled as of good quality and not toxic."""
+    target = read_table(spark, source_dir, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(_texts(spark, source_dir), target)
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the documents that are probably good, unless they are short or mostly repetition."""
     measured = settle(measure_texts(_texts(spark, source_dir)).drop("text"))
@@ -114,3 +131,20 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents").withColumn("held_out", fold == 0)
     identified = LanguageIdentifier.fit(documents.where("NOT held_out")).identify(documents)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def sampled_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sampled encodings of each document, a row each, all decoded again as a check."""
+    return one_row_per_sample(sample_segmentations(_texts(spark, source_dir)))
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document loses to earlier ones in runs of 50 bytes, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeated_passages(_texts(spark, source_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        _sha256("kept_bytes").alias("kept_sha256"),
+    )
