@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import arrays
 from ledgerloom.llm.linkage import PairTest, link_within_groups
 from ledgerloom.llm.set_sketch import REGISTERS, JointLikelihood, sketch
-from ledgerloom.llm.staging import broadcast_if_few, settle
+from ledgerloom.llm.staging import settle
 from ledgerloom.llm.texts import Texts, map_texts, struct_of
 from ledgerloom.operators.graphs import connected_components
-from ledgerloom.operators.keyed import first_per_key, lookup
+from ledgerloom.operators.keyed import broadcast_if_small, first_per_key, lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -147,7 +147,7 @@ def near_duplicate_components(
     families = settle(families.join(distinct.select("node", places), "node"))
     confirmed = link_within_groups(
         families,
-        texts.join(broadcast_if_few(families.select("node")), "node", "left_semi"),
+        texts.join(broadcast_if_small(families.select("node")), "node", "left_semi"),
         lambda rows: _exact_test(rows, threshold, shingle_words),
         tile_documents,
     )

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, run_heads, run_offsets
 from ledgerloom.llm.blocks import BLOCK_BYTES, consult_corpus
 from ledgerloom.llm.bwt import NO_POSITION, Transform, merge
-from ledgerloom.llm.staging import broadcast_if_few, map_whole_groups, settle
+from ledgerloom.llm.staging import map_whole_groups, settle
 from ledgerloom.llm.texts import Texts, lists_of, map_texts, struct_of, unused_name, with_fields
-from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.operators.keyed import broadcast_if_small, lookup, union_all
 
 LENGTH = 50
 PART_BYTES = 1 << 20
@@ -168,7 +168,7 @@ def _merge_homes(passages: DataFrame, length: int, part_bytes: int, salt: int) -
     share = F.least(F.sum(F.length("text")), F.lit(part_bytes / _LEAST_DOCUMENTS_PER_PART))
     shares = passages.groupBy("home", "doc_id").agg(share.alias("share"))
     homes = shares.groupBy("home").agg(F.ceil(F.sum("share") / part_bytes).alias("parts"))
-    crowded = broadcast_if_few(settle(homes.where("parts > 1")))
+    crowded = broadcast_if_small(settle(homes.where("parts > 1")))
     dealt = (
         lookup(passages, crowded, "home")
         .fillna(1, "parts")

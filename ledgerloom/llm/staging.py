@@ -4,13 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import batches_of, offsets_of, run_offsets
 from ledgerloom.storage.scratch import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_MOST_BROADCAST_ROWS = 1_000_000
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -29,11 +27,6 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.unset(_DROP_SHUFFLE_FILES)
 
 
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """Count a table of one or two numeric columns, and have it broadcast if it is small."""
-    return F.broadcast(numbers) if numbers.count() <= _MOST_BROADCAST_ROWS else numbers
-
-
 def map_whole_groups(
     rows: DataFrame,
     key: Sequence[str],
