@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.texts import Texts, map_texts
 
-# The first four kinds are told by their shape alone; the others need a scheme or a cue word.
+# The first four kinds are told by their shape alone, and the next four by a scheme or a cue word.
+# The last two are card and phone numbers that run on into another number and so lose their shape.
 SHAPED_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*SHAPED_KINDS, "url", "address", "account", "secret")
+KINDS = (*SHAPED_KINDS, "url", "address", "account", "secret", "pan", "tel")
 
 Span = tuple[str, int, int]
 # From the text, the anchor's start and end, and the end of the kind's last candidate, a parser
@@ -32,6 +33,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]+[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
+_DIALLED_BEFORE_NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?= [0-9])")
 _URL_REST = re.compile(r"""[^\s<>"']*[^\s<>"'.,;:!?)\]]""")
 _PERSONAL_URL_PART = re.compile(
     r"^[^/?#@]+@|/~\w|/(?:users?|u|in|profiles?)/\w|[?&](?:user|email|token|key|session)\w*=."
@@ -79,6 +82,18 @@ def _phone(text: str, start: int, end: int, floor: int) -> Candidate:
     return found and (start, found.end(), 9 <= len(_digits(found.group())) <= 15)
 
 
+def _run_on_card(text: str, start: int, end: int, floor: int) -> Candidate:
+    end = _DIGITS.match(text, start).end()
+    neighbours = (text[max(start - 2, 0) : start][::-1], text[end : end + 2])
+    is_card = 13 <= end - start <= 19 and _passes_luhn(_digits(text[start:end]))
+    return start, end, is_card and any(re.fullmatch("[ -][0-9]", side) for side in neighbours)
+
+
+def _run_on_phone(text: str, start: int, end: int, floor: int) -> Candidate:
+    found = _DIALLED_BEFORE_NUMBER.match(text, end)
+    return found and (start, found.end(), not _phone(text, start, end, floor)[2])
+
+
 def _url(text: str, start: int, end: int, floor: int) -> Candidate:
     found = _URL_REST.match(text, end)
     return found and (start, found.end(), bool(_PERSONAL_URL_PART.search(found.group())))
@@ -117,6 +132,8 @@ _RULES: dict[str, tuple[Parser, tuple[str, ...]]] = {
     "address": (_street_address, ("Street", "Avenue", "Road", "Lane", "Boulevard", "Drive")),
     "account": (_account, ("account", "acct", "iban", "ssn", "passport")),
     "secret": (_secret, ("token", "password", "passwd", "secret", "api_key", "apikey")),
+    "pan": (_run_on_card, tuple(digits)),
+    "tel": (_run_on_phone, ("+",)),
 }
 
 

@@ -47,7 +47,7 @@ def test_shaped_kinds_agree_with_scanning_by_regular_expressions():
             for found in re.finditer(pattern, text)
             if is_valid(found.group())
         ]
-        assert spans_in(text, AUTOMATON) == expected, text
+        assert [span for span in spans_in(text, AUTOMATON) if span[0] in PATTERNS] == expected, text
         seen.update(kind for kind, _, _ in expected)
     assert seen == set(SHAPED_KINDS)
 
@@ -61,9 +61,11 @@ def test_shaped_kinds_agree_with_scanning_by_regular_expressions():
         ("IBAN: ", "account", "GB82 WEST 1234 5698 7654 32", " it is"),
         ("Account number is ", "account", "12-345-678", "."),
         ('AUTH_TOKEN = "', "secret", "0a1b2c3d4e5f", '"!!'),
+        ("Order 12345678 ", "pan", "4111111111111111", "."),
+        ("", "tel", "+1 (555) 555-0100", " 123456789"),
     ],
 )
-def test_cues_and_schemes_add_spans(before, kind, found, after):
+def test_cues_schemes_and_run_on_numbers_add_spans(before, kind, found, after):
     assert spans_in(before + found + after, AUTOMATON) == [(kind, len(before), len(before + found))]
 
 
