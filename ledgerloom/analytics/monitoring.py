@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_values import DOCUMENT
 from ledgerloom.functions.times import hour_start, whole_seconds_between
 from ledgerloom.models.events import creations
 from ledgerloom.models.mining import CLOSING_TEMPLATE, ROUND_NUMBER
-from ledgerloom.models.updates import latest_deliveries
+from ledgerloom.models.updates import counted_headers
 from ledgerloom.operators.timeline import fill_calendar
 from ledgerloom.sources.status import poll_readings
 from ledgerloom.storage.scratch import checkpoint
@@ -19,11 +18,11 @@ def hourly_throughput(raw_updates: DataFrame) -> DataFrame:
     """Per hour of record time, empty ones included: updates, events, deliveries and load delays."""
     delay = whole_seconds_between(F.col("record_time"), F.col("first_loaded_at"))
     hours = checkpoint(
-        latest_deliveries(raw_updates)
+        counted_headers(raw_updates)
         .groupBy(hour_start("record_time").alias("record_hour"))
         .agg(
             F.count("*").alias("updates"),
-            F.sum(F.array_size(DOCUMENT["events_by_id"].member_names())).alias("events"),
+            F.sum("event_count").alias("events"),
             F.sum("deliveries").alias("deliveries"),
             F.count_if(delay > LATE_AFTER_SECONDS).alias("late_updates"),
             F.max(delay).alias("max_delay_seconds"),

@@ -83,8 +83,8 @@ def _centres(points: DataFrame) -> list[list[float]]:
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
-            break
-    return sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())
+            return sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())
+    raise RuntimeError(f"each of {len(_SEEDS)} seeds left one of the {attainable} segments empty")
 
 
 def assign_segments(totals: DataFrame, segmentation: Segmentation) -> DataFrame:

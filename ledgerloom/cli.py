@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.analytics import reports
 from ledgerloom.functions.times import utc_now
-from ledgerloom.plans import ingest, runs, tables
+from ledgerloom.plans import exports, ingest, runs, tables
 from ledgerloom.plans.loads import Run
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality import audits, declared
@@ -19,7 +19,7 @@ from ledgerloom.session import build_session
 from ledgerloom.sources import pages, registered_files, status
 from ledgerloom.streaming.locks import OpenLocks
 from ledgerloom.streaming.totals import HourlyVolume, PartyBalances, ValidatorSessions
-from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest
+from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest, WarehouseLoad
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ STREAM_JOBS = {
     job.name: job
     for job in (
         PageIngest,
+        WarehouseLoad,
         EventUpsert,
         ExchangeFlows,
         HourlyVolume,
@@ -69,6 +70,19 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> bool:
     return True
 
 
+def _repair(warehouse: Warehouse, options: Namespace) -> bool:
+    """Backfill one day and carry it through the tables, showing the dates that change."""
+    counts = runs.repair_outage(warehouse, options.day, options.start_migration, options.landing_dir)
+    _deliver(counts.where("rows_before <> rows_after"), options.output)
+    return True
+
+
+def _export(warehouse: Warehouse, options: Namespace) -> bool:
+    """Store what the public views have loaded since their marks, and log the next marks."""
+    exports.export_views(warehouse, {view: _utc_time(time) for view, time in options.mark})
+    return True
+
+
 def _load(warehouse: Warehouse, options: Namespace) -> bool:
     """Bring a group of tables up to date."""
     run = Run(options.as_of, options.full_refresh)
@@ -138,9 +152,14 @@ def _parser() -> ArgumentParser:
         options.add_argument("--master", help="for example local[8]; not needed with spark-submit")
         return options
 
-    resume, backfill = command("ingest", _ingest), command("backfill", _backfill)
-    backfill.add_argument("--day", type=date.fromisoformat, required=True)
-    backfill.add_argument("--start-migration", type=int, required=True)
+    resume = command("ingest", _ingest)
+    backfill, repair = command("backfill", _backfill), command("repair", _repair)
+    for fills_day in (backfill, repair):
+        fills_day.add_argument("--day", type=date.fromisoformat, required=True)
+        fills_day.add_argument("--start-migration", type=int, required=True)
+
+    export = command("export", _export)
+    export.add_argument("--mark", nargs=2, action="append", default=[], metavar=("VIEW", "TIME"))
 
     load = command("load", _load)
     load.add_argument("group", choices=["core", "governance"])
@@ -149,7 +168,7 @@ def _parser() -> ArgumentParser:
 
     test = command("test", _test)
     test.add_argument("--select", nargs="+", choices=declared.DECLARED_TESTS, metavar="MODEL")
-    test.add_argument("--scope-hours", type=int, default=declared.SCOPE_HOURS)
+    test.add_argument("--scope-hours", type=int, help="test only the rows written this recently")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -162,9 +181,9 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("statement")
 
-    for has_result in (query, sql):
+    for has_result in (query, sql, repair):
         has_result.add_argument("--output", help="a new folder for the result as Parquet")
-    for reads_pages in (resume, backfill, load, query):
+    for reads_pages in (resume, backfill, repair, load, query):
         reads_pages.add_argument("--landing", dest="landing_dir", help="read pages from here")
     return parser
 

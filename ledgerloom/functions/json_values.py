@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,24 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import AMOUNT
 
 _PARSED = "_document"
-_END_MARK = "end of document"
+# Drawn anew in every process, so that no input can imitate it.
+_END_MARK = token_hex(16)
+
+# A run of JSON text that is either a whole string or holds no number.
+NOT_A_NUMBER = r'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++'
+# Spark reads a bare number of more than 38 digits as a double. Its end is the quickest to spot.
+_LONG_NUMBER = r"(?=-?[0-9.]{39})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?=\s*+[,\]}])"
+_LONG_NUMBER_END = r"[ \t\r\n,\]}](?<=[0-9][^0-9])(?<=[0-9.]{39}[^0-9])"
+_NEXT_LONG_NUMBER = rf"\G((?:{NOT_A_NUMBER}|(?!{_LONG_NUMBER})[0-9.eE+-]++)*+)({_LONG_NUMBER})"
+
+# The usual parser refuses longer strings than this, and a longer text may overflow a variant.
+_LONGEST_USUAL_STRING = 20_000_000
+_LONGEST_SAFE_TEXT = 40_000_000
+_STRICT_WITH_LONG_STRINGS = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def to_integer(text: Column) -> Column:
@@ -42,9 +60,13 @@ class Json:
     def _as(self, data_type: str) -> Column:
         return F.try_variant_get(self.root, self.path, data_type)
 
+    def value(self) -> Column:
+        """The value as a variant, which can be wrapped in `Json` again."""
+        return self._as("variant")
+
     def is_present(self) -> Column:
         """Whether the value exists. JSON null does."""
-        return F.isnotnull(self._as("variant"))
+        return F.isnotnull(self.value())
 
     def text(self) -> Column:
         """A string's content; for any other value its compact JSON with sorted members."""
@@ -52,7 +74,7 @@ class Json:
 
     def json(self) -> Column:
         """The value as JSON text."""
-        return F.nullif(F.to_json(self._as("variant")), F.lit("null"))
+        return F.nullif(F.to_json(self.value()), F.lit("null"))
 
     def amount(self) -> Column:
         """A quoted or bare number, rounded half away from zero to ten places."""
@@ -98,17 +120,37 @@ class Json:
 DOCUMENT = Json(_PARSED)[0]
 
 
+def parse_array(text: Column, length: Column) -> Column:
+    """A JSON array of about `length` bytes as a variant; null if it is not valid.
+
+    Valid text that is too large for a variant, which holds 128 MiB, fails the job.
+    """
+    with_long_strings = F.from_json(text, "array<variant>", _STRICT_WITH_LONG_STRINGS)
+    is_too_large = (length > _LONGEST_SAFE_TEXT) & F.isnotnull(F.json_array_length(text))
+    complaint = F.format_string("valid JSON of %d bytes is too large for a variant", length)
+    return F.coalesce(
+        F.try_parse_json(text),
+        F.when(length > _LONGEST_USUAL_STRING, with_long_strings.cast("variant")),
+        F.when(is_too_large, F.raise_error(complaint)),
+    )
+
+
 def parse_json(rows: DataFrame, text_column: str) -> DataFrame:
     """Make `DOCUMENT` refer to the JSON in `text_column`. Unparsable text has no values.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    head of an array, and counts only if the end mark comes straight after it. The one-element
-    `explode` keeps the optimizer from copying the parse into every filter on the document.
+    head of an array, and counts only if the end mark comes straight after it. Bare numbers that
+    are too long for a decimal are quoted first, and so keep their digits. The one-element `explode`
+    keeps the optimizer from copying the parse into every filter on the document.
     """
-    framed = f"""try_parse_json(concat('[', {text_column}, ',"{_END_MARK}"]'))"""
+    text = F.col(_PARSED)
+    quoted = F.regexp_replace(text, _NEXT_LONG_NUMBER, '$1"$2"')
     is_whole = f"try_variant_get({_PARSED}, '$[1]', 'string') = '{_END_MARK}'"
-    return rows.withColumn(_PARSED, F.expr(framed)).withColumn(
-        _PARSED, F.expr(f"explode(array(if({is_whole}, {_PARSED}, null)))")
+    return (
+        rows.withColumn(_PARSED, F.expr(f"""concat('[', {text_column}, ',"{_END_MARK}"]')"""))
+        .withColumn(_PARSED, F.when(text.rlike(_LONG_NUMBER_END), quoted).otherwise(text))
+        .withColumn(_PARSED, parse_array(text, F.octet_length(text)))
+        .withColumn(_PARSED, F.expr(f"explode(array(if({is_whole}, {_PARSED}, null)))"))
     )
 
 

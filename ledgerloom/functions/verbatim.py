@@ -5,21 +5,26 @@ if it had more than 38. The few payloads with such numbers are parsed a second t
 numbers wrapped as marked strings, which are unwrapped again in the text that is passed on.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A Unicode noncharacter, which is reserved for such use and does not occur in exchanged text.
-_MARK = "\ufdd0"
+from ledgerloom.functions.json_values import NOT_A_NUMBER, Json, parse_array
+
+# Drawn anew in every process, so that no string of the input can pass for a wrapped number.
+_MARK = token_hex(12)
 # The end of a value that has a fraction or 39 digits. It is sought by its delimiter, for speed.
 _AT_RISK = r"[ \t\r\n,\]}](?<=[0-9][^0-9])(?<=(?:\.[0-9]{1,38}|[0-9]{39})[^0-9])"
 # The text up to the next unquoted number, skipping whole strings, and then that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+_NEXT_NUMBER = rf"\G((?:{NOT_A_NUMBER})*+)([0-9.eE+-]++)"
 
 
-def with_wrapped_numbers(text_column: str) -> Column:
-    """The JSON as a variant whose numbers are wrapped; null if none of them needs that."""
+def with_wrapped_numbers(text_column: str) -> Json:
+    """The JSON with its numbers wrapped. It has no values if none of them needs that."""
     wrapped = F.regexp_replace(text_column, _NEXT_NUMBER, f'$1"{_MARK}$2"')
-    return F.when(F.regexp_like(text_column, F.lit(_AT_RISK)), F.try_parse_json(wrapped))
+    parsed = parse_array(F.concat(F.lit("["), wrapped, F.lit("]")), F.octet_length(text_column))
+    return Json(F.when(F.regexp_like(text_column, F.lit(_AT_RISK)), parsed))[0]
 
 
 def verbatim(plain_json: Column, wrapped_json: Column) -> Column:

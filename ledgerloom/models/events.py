@@ -8,12 +8,15 @@ then shuffle to keep one version.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_values import DOCUMENT, Json, may_mention, parse_json
+from ledgerloom.functions.json_values import DOCUMENT, Json, is_parsable, may_mention, parse_json
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.verbatim import verbatim, with_wrapped_numbers
-from ledgerloom.operators.keyed import latest_per_key
+from ledgerloom.operators.keyed import is_small, latest_per_key, union_all, with_keys, without_keys
+from ledgerloom.storage.scratch import checkpoint
 
 HEADER = ("event_id", "update_id", "migration_id", "record_time", "effective_at", "event_index")
+# When an event's first version was loaded, and when the one that counts was.
+LOAD_TIMES = ("first_loaded_at", "loaded_at")
 
 SECTIONS = ("choice_argument", "exercise_result", "create_arguments")
 ARGUMENT = DOCUMENT["choice_argument"]
@@ -82,14 +85,48 @@ def event_fact(events: DataFrame, id_column: str, *columns: Column | str) -> Dat
     )
 
 
+def timed_event_fact(events: DataFrame, id_column: str, *columns: Column | str) -> DataFrame:
+    """`event_fact` with the `LOAD_TIMES`."""
+    version = F.struct(*HEADER, *columns, F.col("modified_timestamp").alias("loaded_at"))
+    return (
+        events.select("event_id", "migration_id", "modified_timestamp", version.alias("version"))
+        .groupBy("event_id")
+        .agg(
+            F.max_by("version", "migration_id").alias("latest"),
+            F.min("modified_timestamp").alias("first_loaded_at"),
+        )
+        .select("latest.*", "first_loaded_at", surrogate_key("event_id").alias(id_column))
+    )
+
+
+def lifecycle_load_times(start: str, end: str) -> list[Column]:
+    """The later of two events' `LOAD_TIMES`, which come as structs; null unless there are both."""
+    has_both = F.isnotnull(start) & F.isnotnull(end)
+    return [
+        F.when(has_both, F.greatest(f"{start}.{time}", f"{end}.{time}")).alias(name)
+        for time, name in zip(LOAD_TIMES, ("inserted_timestamp", "modified_timestamp"))
+    ]
+
+
 def without_copies(events: DataFrame) -> DataFrame:
-    """One row per event and migration."""
-    return latest_per_key(events, ["event_id", "migration_id"], ["update_id"])
+    """One row per event and migration, with its `loaded_at` and `loaded_date`.
+
+    While the events that have copies are few, the payloads of all others pass without a shuffle.
+    """
+    key = ["event_id", "migration_id"]
+    events = events.withColumnRenamed("modified_timestamp", "loaded_at")
+    events = events.withColumn("loaded_date", F.to_date("loaded_at"))
+    copied = checkpoint(events.groupBy(*key).count().where("count > 1").select(*key))
+    if not is_small(copied):
+        return latest_per_key(events, key, ["update_id"])
+    originals = latest_per_key(with_keys(events, F.broadcast(copied)), key, ["update_id"])
+    return union_all([without_keys(events, F.broadcast(copied)), originals])
 
 
 def public_events(events: DataFrame) -> DataFrame:
-    """Every event with the members that all kinds share, typed."""
-    rows = parsed(events).withColumn("wrapped", with_wrapped_numbers("event_json"))
+    """Events without copies, with the members that all kinds share, typed."""
+    sections = F.when(is_parsable(), with_wrapped_numbers("event_json").value())
+    rows = parsed(events).withColumn("wrapped", sections)
     wrapped = Json("wrapped")
     return rows.select(
         *HEADER,
@@ -102,4 +139,8 @@ def public_events(events: DataFrame) -> DataFrame:
         *top_level("acting_parties", "signatories", "observers", "child_event_ids", "created_at"),
         *(verbatim(DOCUMENT[name].json(), wrapped[name].json()).alias(name) for name in SECTIONS),
         surrogate_key("event_id").alias("fact_event_id"),
+        "event_json",
+        F.col("loaded_at").alias("inserted_timestamp"),
+        F.col("loaded_at").alias("modified_timestamp"),
+        F.col("loaded_date").alias("modified_date"),
     )

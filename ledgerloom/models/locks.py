@@ -12,18 +12,23 @@ from ledgerloom.models.events import (
     ARGUMENT,
     CREATED,
     HEADER,
+    LOAD_TIMES,
     META,
     RESULT,
     by_choice,
     creations,
-    event_fact,
+    lifecycle_load_times,
     parsed,
+    timed_event_fact,
     top_level,
 )
 from ledgerloom.network import REASON_KEY, TX_KIND_KEY
-from ledgerloom.operators.keyed import first_per_key, lookup, with_keys
+from ledgerloom.operators.keyed import first_per_key, lookup, lookup_many, with_keys
 
 LOCK_TEMPLATE = "LockedAmulet"
+LOCKED_AMOUNT = CREATED["amulet"]["amount"]["initialAmount"]
+LOCK_OWNER = CREATED["amulet"]["owner"]
+LOCK_EXPIRY = CREATED["lock"]["expiresAt"]
 
 # The choices that end a lock, with the action that each is published as.
 UNLOCK_ACTIONS = {"LockedAmulet_Unlock": "unlock", "LockedAmulet_OwnerExpireLock": "expire_lock"}
@@ -32,15 +37,15 @@ UNLOCK_ACTIONS = {"LockedAmulet_Unlock": "unlock", "LockedAmulet_OwnerExpireLock
 def amulet_locks(events: DataFrame) -> DataFrame:
     """One row per created lock."""
     amulet, lock = CREATED["amulet"], CREATED["lock"]
-    return event_fact(
+    return timed_event_fact(
         creations(events, LOCK_TEMPLATE),
         "fact_lock_id",
-        amulet["amount"]["initialAmount"].amount().alias("locked_amount"),
+        LOCKED_AMOUNT.amount().alias("locked_amount"),
         amulet["amount"]["createdAt"]["number"].integer().alias("amount_created_at_round"),
         amulet["amount"]["ratePerRound"]["rate"].amount().alias("rate_per_round"),
-        amulet["owner"].text().alias("amulet_owner"),
+        LOCK_OWNER.text().alias("amulet_owner"),
         lock.json().alias("lock_details"),
-        lock["expiresAt"].timestamp().alias("lock_expires_at"),
+        LOCK_EXPIRY.timestamp().alias("lock_expires_at"),
         lock["holders"].texts().alias("lock_holders"),
         F.col("contract_id").alias("locked_amulet_contract_id"),
         *top_level("created_at", "signatories", "observers", "package_name", "template_id"),
@@ -71,7 +76,7 @@ def amulet_unlocks(events: DataFrame) -> DataFrame:
     """One row per unlock that heads its update, with the token contract it created there."""
     roots = events.where(F.col("is_root_event") & F.col("choice").isin(*UNLOCK_ACTIONS))
     released = RESULT["amuletSum"]
-    unlocks = event_fact(
+    unlocks = timed_event_fact(
         parsed(roots),
         "fact_amulet_unlocks_id",
         "choice",
@@ -106,6 +111,7 @@ def amulet_unlocks(events: DataFrame) -> DataFrame:
         "consuming",
         "created_amulet_contract_id",
         "fact_amulet_unlocks_id",
+        *LOAD_TIMES,
     )
 
 
@@ -115,6 +121,7 @@ def lock_lifecycle(locks: DataFrame, unlocks: DataFrame, as_of: datetime) -> Dat
     A lock that was unlocked twice has a row for each unlock.
     """
     starts = locks.withColumnsRenamed({"event_id": "lock_event_id", "effective_at": "locked_at"})
+    starts = starts.withColumn("lock_loads", F.struct(*LOAD_TIMES))
     ends = unlocks.selectExpr(
         "locked_amulet_contract_id",
         "event_id AS unlock_event_id",
@@ -126,13 +133,14 @@ def lock_lifecycle(locks: DataFrame, unlocks: DataFrame, as_of: datetime) -> Dat
         "unlock_reason",
         "tx_kind",
         "created_amulet_contract_id",
+        "struct(first_loaded_at, loaded_at) AS unlock_loads",
     )
     now, expiry = instant(as_of), F.col("lock_expires_at")
     is_unlocked = F.isnotnull("unlock_event_id")
     status = F.when(is_unlocked, "unlocked").when(expiry < now, "expired").otherwise("locked")
     days_so_far = F.when(~is_unlocked & (expiry >= now), F.datediff(now, "locked_at"))
     outlived_expiry = F.coalesce(expiry < F.coalesce("unlocked_at", now), F.lit(False))
-    return lookup(starts, ends, "locked_amulet_contract_id").select(
+    return lookup_many(starts, ends, "locked_amulet_contract_id").select(
         "lock_event_id",
         "unlock_event_id",
         "locked_amulet_contract_id",
@@ -160,4 +168,5 @@ def lock_lifecycle(locks: DataFrame, unlocks: DataFrame, as_of: datetime) -> Dat
         "signatories",
         "observers",
         surrogate_key("lock_event_id").alias("ez_amulet_lock_lifecycle_id"),
+        *lifecycle_load_times("lock_loads", "unlock_loads"),
     )

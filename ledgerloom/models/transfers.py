@@ -132,19 +132,18 @@ def _balance_change(pair: Json) -> Column:
 
 
 def balance_lists(events: DataFrame) -> DataFrame:
-    """One row per event that reports balance changes, with the typed list in `changes`."""
-    lists = balance_events(events).select(
+    """The rows that report balance changes, copies and replays too, with the list in `changes`."""
+    return balance_events(events).select(
         *HEADER,
         "choice",
         *top_level("acting_parties"),
         BALANCE_CHANGES.each(_balance_change).alias("changes"),
         SUMMARY["amuletPrice"].amount().alias("amulet_price"),
     )
-    return latest_version(lists)
 
 
 def changes_per_party(lists: DataFrame) -> DataFrame:
-    """One row per event and party from `balance_lists`. A party's last entry in a list stands."""
+    """A row per event and party, from one list per event. A party's last entry in it stands."""
     entries = lists.select("*", F.posexplode("changes").alias("position", "change"))
     entries = entries.select("*", "change.*").drop("changes", "change")
     return latest_per_key(entries, ["event_id", "party"], ["position"]).drop("position")
@@ -152,7 +151,7 @@ def changes_per_party(lists: DataFrame) -> DataFrame:
 
 def balance_changes(events: DataFrame) -> DataFrame:
     """One row per event and party whose balance it changed."""
-    return changes_per_party(balance_lists(events)).select(
+    return changes_per_party(latest_version(balance_lists(events))).select(
         *HEADER,
         "choice",
         "acting_parties",

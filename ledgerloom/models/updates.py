@@ -1,46 +1,85 @@
 """From the raw log, where an update may be delivered many times, to updates and their events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, Json, parse_json, to_integer
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.verbatim import verbatim, with_wrapped_numbers
-from ledgerloom.operators.keyed import latest_per_key
+from ledgerloom.operators.keyed import broadcast_if_small, latest_per_key, union_all, with_keys
+from ledgerloom.storage.scratch import checkpoint
+
+_UPDATE = ["update_id", "migration_id"]
 
 
 def latest_deliveries(raw_updates: DataFrame) -> DataFrame:
-    """The delivery that counts for each update and migration, parsed, and how many there were.
+    """The delivery that counts for each update and migration, parsed.
 
     The last one loaded wins. The record time and then the text settle ties, so that the outcome
     never depends on the order of the log.
     """
-    delivery = F.expr("struct(inserted_timestamp AS loaded_at, record_time, update_json)")
-    winners = raw_updates.groupBy("update_id", "migration_id").agg(
-        F.max(delivery).alias("winner"),
-        F.count("*").alias("deliveries"),
-        F.min("inserted_timestamp").alias("first_loaded_at"),
+    deliveries = raw_updates.selectExpr(
+        *_UPDATE, "inserted_timestamp AS loaded_at", "record_time", "update_json"
     )
-    return parse_json(winners.select("*", "winner.*").drop("winner"), "update_json")
+    winners = latest_per_key(deliveries, _UPDATE, ["loaded_at", "record_time", "update_json"])
+    return parse_json(winners, "update_json")
 
 
-def update_headers(raw_updates: DataFrame) -> DataFrame:
-    """One row per update and migration, with its typed header and the ids of its events."""
-    event_ids = DOCUMENT["events_by_id"].member_names()
-    return latest_deliveries(raw_updates).select(
-        "update_id",
-        "migration_id",
-        "record_time",
+def effective_times(raw_updates: DataFrame) -> DataFrame:
+    """The `effective_at` of every delivery, whether it counts or has been superseded."""
+    effective_at = DOCUMENT["effective_at"].timestamp().alias("effective_at")
+    return parse_json(raw_updates, "update_json").select(effective_at)
+
+
+def _header() -> Column:
+    return F.struct(
         DOCUMENT["effective_at"].timestamp().alias("effective_at"),
         DOCUMENT["synchronizer_id"].text().alias("synchronizer_id"),
         DOCUMENT["workflow_id"].text().alias("workflow_id"),
         DOCUMENT["root_event_ids"].texts().alias("root_event_ids"),
-        event_ids.alias("event_ids"),
-        F.array_size(event_ids).alias("event_count"),
+        DOCUMENT["events_by_id"].member_names().alias("event_ids"),
+    ).alias("header")
+
+
+def counted_headers(raw_updates: DataFrame) -> DataFrame:
+    """The headers of `latest_deliveries`, with the number of `deliveries` and `first_loaded_at`.
+
+    Only headers are shuffled. Texts are compared just for the updates whose latest deliveries tie
+    in both times and yet differ.
+    """
+    headers = parse_json(raw_updates, "update_json").select(
+        *_UPDATE,
+        F.col("inserted_timestamp").alias("loaded_at"),
+        "record_time",
+        F.xxhash64("update_json").alias("digest"),
+        _header(),
+    )
+    updates = headers.groupBy(*_UPDATE).agg(
+        F.expr("max(struct(loaded_at, record_time, digest, header)) AS latest"),
+        F.expr("~max(struct(loaded_at, record_time, ~digest AS flipped)).flipped AS least_digest"),
+        F.count("*").alias("deliveries"),
+        F.min("loaded_at").alias("first_loaded_at"),
+    )
+    updates = checkpoint(updates).select("*", "latest.*")
+    tied = updates.where("digest <> least_digest").drop("header")
+    rivals = with_keys(raw_updates, broadcast_if_small(tied.select(*_UPDATE)))
+    settled = tied.join(latest_deliveries(rivals).select(*_UPDATE, _header()), _UPDATE)
+    return union_all([updates.where("digest = least_digest"), settled]).select(
+        *_UPDATE,
+        "record_time",
+        "header.*",
+        F.array_size("header.event_ids").alias("event_count"),
         "loaded_at",
+        "deliveries",
+        "first_loaded_at",
     )
 
 
+def update_headers(raw_updates: DataFrame) -> DataFrame:
+    """One row per update and migration, with its typed header and the ids of its events."""
+    return counted_headers(raw_updates).drop("deliveries", "first_loaded_at")
+
+
 def public_updates(headers: DataFrame) -> DataFrame:
     """The updates as published. A replayed update keeps its id under the new migration."""
     return headers.select(
@@ -53,6 +92,8 @@ def public_updates(headers: DataFrame) -> DataFrame:
         "root_event_ids",
         "event_count",
         surrogate_key("update_id").alias("fact_update_id"),
+        F.col("loaded_at").alias("inserted_timestamp"),
+        F.col("loaded_at").alias("modified_timestamp"),
     )
 
 
@@ -62,7 +103,7 @@ def update_events(raw_updates: DataFrame) -> DataFrame:
         {
             "effective_at": DOCUMENT["effective_at"].timestamp(),
             "root_event_ids": DOCUMENT["root_event_ids"].texts(),
-            "wrapped": Json(with_wrapped_numbers("update_json"))["events_by_id"].members(),
+            "wrapped": with_wrapped_numbers("update_json")["events_by_id"].members(),
         }
     )
     events = updates.select(
@@ -96,4 +137,4 @@ def merged_events(raw_updates: DataFrame, earlier_events: DataFrame) -> DataFram
         delivered.unionByName(earlier.select(*delivered.columns)),
         ["event_id", "migration_id"],
         ["is_from_raw_log", "update_id"],
-    )
+    ).withColumn("loaded_date", F.to_date("loaded_at"))

@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.keyed import first_per_key, join_on_key, lookup, union_all
+from ledgerloom.models.events import lifecycle_load_times
+from ledgerloom.operators.keyed import first_per_key, join_on_key, lookup, lookup_many, union_all
+from ledgerloom.storage.scratch import checkpoint
 
 _PAIRING = ["party", "contract_id"]
 _VALIDATOR = ["validator_party", "validator_name"]
@@ -27,6 +30,7 @@ def _applications(requests: DataFrame, onboardings: DataFrame) -> DataFrame:
         "sponsor AS request_sponsor",
         "candidate_name",
         "onboarding_request_contract_id",
+        "struct(first_loaded_at, loaded_at) AS request_loads",
     )
     admitted = onboardings.selectExpr(
         "validator_party AS party",
@@ -42,6 +46,7 @@ def _applications(requests: DataFrame, onboardings: DataFrame) -> DataFrame:
         "sv_party",
         "sv_reward_weight",
         "sv_onboarding_confirmed",
+        "struct(first_loaded_at, loaded_at) AS onboarding_loads",
     )
     first_requests = first_per_key(
         asked,
@@ -49,7 +54,8 @@ def _applications(requests: DataFrame, onboardings: DataFrame) -> DataFrame:
         [F.asc_nulls_last("request_created_at"), "request_event_id"],
     )
     unrequested = lookup(admitted, asked.select(*_PAIRING).distinct(), *_PAIRING, how="left_anti")
-    return union_all([lookup(first_requests, admitted, *_PAIRING), unrequested]).withColumns(
+    requested = lookup_many(first_requests, admitted, *_PAIRING)
+    return union_all([requested, unrequested]).withColumns(
         {
             "validator_party": F.coalesce("sv_party", "party"),
             "validator_name": F.coalesce("validator_name", "candidate_name"),
@@ -68,6 +74,7 @@ def _with_endings(
         "onboarding_request_contract_id",
         "event_id AS expiration_event_id",
         "effective_at AS expired_at",
+        "choice AS expiration_choice",
         "expiration_type",
     )
     removed = offboardings.selectExpr(
@@ -76,8 +83,8 @@ def _with_endings(
         "effective_at AS offboarded_at",
     )
     last_step = F.greatest("request_created_at", "onboarded_at", "expired_at", "offboarded_at")
-    with_expirations = lookup(applications, expired, "onboarding_request_contract_id")
-    return lookup(with_expirations, removed, "validator_party").withColumn(
+    with_expirations = lookup_many(applications, expired, "onboarding_request_contract_id")
+    return lookup_many(with_expirations, removed, "validator_party").withColumn(
         "most_recent_timestamp", last_step
     )
 
@@ -93,7 +100,8 @@ def onboarding_lifecycle(
 
     A row is current if it is active, or if nothing later happened to its party and name.
     """
-    histories = _with_endings(_applications(requests, onboardings), expirations, offboardings)
+    applications = _applications(requests, onboardings)
+    histories = checkpoint(_with_endings(applications, expirations, offboardings))
     latest = histories.groupBy(*_VALIDATOR).agg(F.max("most_recent_timestamp").alias("latest"))
     status = (
         F.when(F.isnotnull("offboarding_event_id"), "offboarded")
@@ -128,4 +136,7 @@ def onboarding_lifecycle(
         F.when(is_active, F.datediff(instant(as_of), "onboarded_at")).alias("days_active_current"),
         "most_recent_timestamp",
         (is_active | is_latest).alias("is_current"),
+        "expiration_choice",
+        surrogate_key("validator_party").alias("ez_validator_onboarding_lifecycle_id"),
+        *lifecycle_load_times("request_loads", "onboarding_loads"),
     )

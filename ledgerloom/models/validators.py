@@ -13,6 +13,7 @@ from ledgerloom.models.events import (
     event_fact,
     exercises,
     mentions,
+    timed_event_fact,
     top_level,
 )
 from ledgerloom.models.transfers import CONTEXT, SUMMARY, TRANSFER, TRANSFER_CHOICE
@@ -34,6 +35,8 @@ EXPIRATION_TYPES = {
 REQUEST_CHOICE = "DsoRules_StartSvOnboarding"
 OFFBOARDING_CHOICE = "DsoRules_OffboardSv"
 
+REPORTER = DOCUMENT["acting_parties"][0]
+
 # Parts of the payload that the stored reward table keeps as JSON.
 REWARD_DETAILS = {
     "validator_rights": CONTEXT["validatorRights"],
@@ -57,7 +60,7 @@ def liveness_reports(events: DataFrame) -> DataFrame:
         exercises(events, *LIVENESS_TYPES),
         "fact_validator_activity_id",
         "choice",
-        DOCUMENT["acting_parties"][0].text().alias("validator_party"),
+        REPORTER.text().alias("validator_party"),
         by_choice(LIVENESS_TYPES).alias("validator_type"),
         ARGUMENT["openRoundCid"].text().alias("open_round_cid"),
         ARGUMENT["closedRoundCid"].text().alias("closed_round_cid"),
@@ -90,7 +93,7 @@ def reward_claims(events: DataFrame) -> DataFrame:
 
 def onboarding_requests(events: DataFrame) -> DataFrame:
     """One row per request to join as a super validator."""
-    return event_fact(
+    return timed_event_fact(
         exercises(events, REQUEST_CHOICE),
         "fact_sv_onboarding_request_id",
         "choice",
@@ -108,7 +111,7 @@ def onboardings(events: DataFrame) -> DataFrame:
     """One row per completed onboarding, of validators and super validators alike."""
     validator = ARGUMENT["validator"].text()
     sv_party, sv_name = ARGUMENT["newSvParty"].text(), ARGUMENT["newSvName"].text()
-    return event_fact(
+    return timed_event_fact(
         exercises(events, *ONBOARDING_TYPES),
         "fact_validator_onboarding_event_id",
         "choice",

@@ -6,12 +6,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lookup, union_all
+from ledgerloom.operators.keyed import broadcast_if_small, lookup, union_all
 from ledgerloom.storage.scratch import cached, checkpoint, materialize
 
 EDGES_PER_SHARD = 100_000
 _EDGES_PER_TASK = 250_000
 _PASSES_PER_MATERIALIZATION = 6
+_HOPS_PER_PRUNING = 6
 
 
 class Forest:
@@ -165,25 +166,31 @@ def earliest_arrivals(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
     """Where trails lead that start with one of `first_edges` and never go back in time.
 
     Edges have a `source`, a `target` and a time `at`. Gives each reached `node` with the fewest
-    `hops` and the earliest time `at` of any trail to it. Each pass extends only the trails that
-    arrived earlier than all shorter ones.
+    `hops` and the earliest time `at` of any trail to it. Each pass extends, and writes, only the
+    trails that arrived earlier than all shorter ones. Every few passes, the edges that can no
+    longer improve their target are dropped.
     """
-    edges = edges.selectExpr("source AS node", "target", "at AS leaves_at")
-    reached = _best_trails(first_edges.selectExpr("target AS node", "1 AS hops", "at", "1 AS pass"))
+    edges = edges.selectExpr("source", "target AS node", "at")
+    first_trails = first_edges.selectExpr("target AS node", "1 AS hops", "at")
+    reached = frontier = checkpoint(_best_trails(first_trails))
     for hops in count(2):
-        improved = reached.where(F.col("pass") == hops - 1)
-        if improved.isEmpty():
-            return reached.drop("pass")
-        onward = (
-            lookup(edges, improved, "node", how="inner")
-            .where("leaves_at >= at")
-            .selectExpr("target AS node", f"{hops} AS hops", "leaves_at AS at", f"{hops} AS pass")
-        )
-        reached = _best_trails(union_all([reached, onward]))
+        if frontier.isEmpty():
+            return _best_trails(reached)
+        if hops % _HOPS_PER_PRUNING == 0:
+            reached = materialize(_best_trails(reached))
+            edges = materialize(_improving(edges, reached))
+        starts = broadcast_if_small(frontier.selectExpr("node AS source", "at AS ready_at"))
+        onward = lookup(edges, starts, "source", how="inner").where("at >= ready_at")
+        trails = _best_trails(onward.withColumn("hops", F.lit(hops)))
+        frontier = checkpoint(_improving(trails, reached))
+        reached = union_all([reached, frontier])
 
 
 def _best_trails(trails: DataFrame) -> DataFrame:
-    best = trails.groupBy("node").agg(
-        F.min("hops").alias("hops"), F.min(F.struct("at", "pass")).alias("earliest")
-    )
-    return checkpoint(best.select("node", "hops", "earliest.*"))
+    return trails.groupBy("node").agg(F.min("hops").alias("hops"), F.min("at").alias("at"))
+
+
+def _improving(arrivals: DataFrame, reached: DataFrame) -> DataFrame:
+    """The arrivals at a `node` that come before all of `reached` there."""
+    known = reached.selectExpr("node AS known_node", "at AS known_at")
+    return arrivals.join(known, F.expr("node <=> known_node AND known_at <= at"), "left_anti")

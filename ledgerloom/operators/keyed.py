@@ -10,6 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_BYTES = 32 << 20
+_BLANK_ROWS = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -57,6 +60,32 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return join_on_key(rows, table.dropna(subset=key), key, how)
 
 
+def lookup_many(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """A left `lookup` in a table that may have very many rows for one key.
+
+    Spark splits the right side of an inner join only. Rows without a match are therefore found
+    first, and then join one of some blank rows that are added to the table.
+    """
+    table = table.dropna(subset=key).withColumn("_match", F.struct(*key))
+    blanks = rows.sparkSession.range(0, _BLANK_ROWS, numPartitions=1).toDF("_blank")
+    any_blank = F.pmod(F.xxhash64(*key), F.lit(_BLANK_ROWS))
+    sought = lookup(rows, table.select(*key, "_match").distinct(), *key)
+    sought = sought.withColumn("_blank", F.when(F.isnull("_match"), any_blank))
+    pairing = ["_match", "_blank"]
+    return join_on_key(sought, union_all([table.drop(*key), blanks]), pairing, "inner").drop(*pairing)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether the rows, which should be cheap to read, are few enough to broadcast."""
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= MOST_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Decide before a join, since Spark would find out only after shuffling the other side."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of `keys` in all of its columns, nulls included."""
     return join_on_key(rows, keys, keys.columns, "left_semi")

@@ -1,6 +1,6 @@
 """Applying a batch to a stored table. Only the partitions that the batch affects are rewritten."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ def upsert(
     *,
     prefer: Sequence[str] = (),
     replacing: DataFrame | None = None,
+    near: Collection[str] | None = None,
     on_insert: Mapping[str, Column] | None = None,
     marks: Marks | None = None,
 ) -> None:
@@ -28,6 +29,8 @@ def upsert(
 
     `replacing` holds the distinct ids of what the batch restates in full, such as whole updates.
     Stored rows with these ids give way to the batch, and are deleted if it no longer has them.
+
+    `near` names partitions that hold every stored row with such a key or id. No other is searched.
     """
     on_insert = dict(on_insert or {})
     if not table.partitions:
@@ -39,8 +42,8 @@ def upsert(
     sought = [] if table.layout.follows_from(key) else [batch.select(*key)]
     if replacing is not None:
         sought.append(replacing)
-    partitions = table.partitions_of(batch, *(with_keys(table.read(), keys) for keys in sought))
-    if not partitions:
+    partitions = table.partitions_of(batch, *(with_keys(table.read(near), keys) for keys in sought))
+    if not partitions and set(batch.columns) <= set(table.columns):
         table.advance(marks)
         return
 
@@ -86,12 +89,14 @@ def restate(
     keys: DataFrame,
     *,
     within: Column | None = None,
+    near: Collection[str] | None = None,
     marks: Marks | None = None,
 ) -> None:
     """Delete the stored rows that match the distinct `keys` and insert the batch, in one commit.
 
     With `within`, only rows that meet this condition are deleted. If it is a condition on the
-    partition columns, the other partitions are not even read.
+    partition columns, the other partitions are not even read. Nor are those outside of `near`, or
+    those in which the layout rules the keys out.
     """
     if not table.partitions:
         table.append(batch, marks)
@@ -100,7 +105,11 @@ def restate(
     def flagged(stored: DataFrame) -> DataFrame:
         return stored.withColumn("_deletable", F.lit(True) if within is None else within)
 
-    partitions = table.partitions_of(with_keys(flagged(table.read()).where("_deletable"), keys))
+    if table.layout.follows_from(keys.columns):
+        partitions = table.partitions_of(keys)
+    else:
+        deletable = flagged(table.read(near)).where("_deletable")
+        partitions = table.partitions_of(with_keys(deletable, keys))
     kept = without_keys(flagged(table.read(partitions)), keys.withColumn("_deletable", F.lit(True)))
     rows = union_all([kept.drop("_deletable"), table.layout.apply(batch)])
     table.replace_partitions(partitions, rows, marks)

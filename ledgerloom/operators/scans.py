@@ -2,28 +2,67 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import with_keys
+from ledgerloom.operators.keyed import union_all, with_keys
+from ledgerloom.storage.table import Marks, Table
+
+# A number for the file that a row of a scan comes from. Spark skips files by conditions on it.
+FILE_NUMBER = "xxhash64(_metadata.file_path)"
+_MOST_NAMED_FILES = 10_000
+_INDEXED_VERSION = "indexed_version"
+
+
+def only_files(scan: DataFrame, file_numbers: DataFrame) -> DataFrame:
+    """A scan that leaves out the other files, unless the wanted ones are too many to name."""
+    wanted = file_numbers.distinct().take(_MOST_NAMED_FILES + 1)
+    if len(wanted) > _MOST_NAMED_FILES:
+        return scan
+    listed = ", ".join(f"{number}L" for (number,) in wanted)
+    return scan.where(f"{FILE_NUMBER} IN ({listed})" if wanted else "false")
 
 
 def fetch(scan: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply the filter `pick` to a file scan, reading payloads only from files with a match.
+    """Apply the filter `pick` to an input table, reading payloads only from files with a match.
 
-    Parquet statistics cannot skip anything for a join, nor for a time without zone. A first pass
-    therefore reads just the columns that `pick` needs. The list of files that it collects is
-    never longer than the one Spark already holds for the scan.
+    Input tables have no partitions, and Parquet statistics skip nothing for a join, nor for a time
+    without zone. A first pass therefore reads just the columns that `pick` needs.
     """
-    file_count = len(scan.inputFiles())
-    if file_count > 1:
-        file_path = F.col("_metadata.file_path")
-        matches = pick(scan.withColumn("_file", file_path)).select("_file").distinct().collect()
-        if len(matches) < file_count:
-            scan = scan.where(file_path.isin([path for (path,) in matches]))
-    return pick(scan)
+    matches = pick(scan.withColumn("_file", F.expr(FILE_NUMBER)))
+    return pick(only_files(scan, matches.select("_file")))
 
 
 def fetch_by_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a file scan that match a row of `keys`."""
+    """The rows of an input table that match a row of `keys`."""
     return fetch(scan, lambda rows: with_keys(rows, keys))
+
+
+class IndexedLog:
+    """An append-only table, with a narrow `index` of the partitions in which each key occurs.
+
+    `keys` gives a row's key, or explodes into several. The index is bucketed by its column `key`.
+    It lags one append behind, since that append is what its readers ask about and read anyway.
+    """
+
+    def __init__(self, log: Table, index: Table, keys: Column):
+        self.log, self._index, self._keys = log, index, keys
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add rows in one commit."""
+        if self.log.exists:
+            self._index.append(self._unindexed().distinct(), {_INDEXED_VERSION: self.log.version})
+        self.log.append(rows, marks)
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions that hold any of the keys, which come as one column."""
+        keys, entries = keys.toDF("key"), [self._unindexed()]
+        if self._index.exists:
+            entries.append(self._index.read(self._index.partitions_of(keys)))
+        found = with_keys(union_all(entries), keys).select("partition").distinct()
+        return self.log.read([name for (name,) in found.collect()])
+
+    def _unindexed(self) -> DataFrame:
+        rows = self.log.written_after(self._index.marks.get(_INDEXED_VERSION, 0))
+        partition = self.log.layout.partition_name()
+        return rows.select(self._keys.alias("key"), partition.alias("partition"))

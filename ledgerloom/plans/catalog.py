@@ -22,8 +22,13 @@ from ledgerloom.models import (
 from ledgerloom.network import on_chain
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE, UNPARTITIONED, Layout
 
-# The input of the event facts: `silver_events` once it is stored, until then `ledger_events`.
+# The raw log's events laid over the earlier ones in `ledger_events`.
+MERGED_EVENTS = "merged_events"
+# Two names for inputs. Both stand for the merged events once those are stored. Until then the
+# first is `ledger_events`, and the second is the same without its copies.
 EVENTS = "events"
+DISTINCT_EVENTS = "distinct_events"
+EARLIER_EVENTS = "earlier_events"
 
 RAW_LOG = "raw_updates"
 RAW_LAYOUT = Layout(("record_date", "migration_id"), date_of="record_time")
@@ -52,10 +57,12 @@ class Model:
     prefer: tuple[str, ...] = ("migration_id",)
     layout: Layout = BY_EFFECTIVE_DATE
     increment: Increment = Increment.UPDATES
-    # How far before its mark a load starts to read again.
+    # How far before its mark a load starts to read again once the prices have changed.
     look_back: timedelta = timedelta(0)
     # Columns that are stored for drilling down, but are not part of the published result.
     details: tuple[str, ...] = ()
+    # Whether updates of any date compete for a key, so that a merge must seek it in the whole table.
+    has_contested_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -71,6 +78,7 @@ class View:
 
 # Facts read one choice each, so sorting by it lets their scans skip most of every file.
 _EVENT_LAYOUT = Layout(("effective_date",), date_of="effective_at", sort_by=("choice",))
+_VIEW_TIMES = ("inserted_timestamp", "modified_timestamp")
 
 # Each group lists a model after its inputs.
 CORE_MODELS = (
@@ -80,7 +88,7 @@ CORE_MODELS = (
         inputs=("address_labels",),
         key=("address",),
         prefer=("modified_timestamp", "dim_labels_id"),
-        layout=UNPARTITIONED,
+        layout=Layout(("address_bucket",), hash_of="address", buckets=16),
         increment=Increment.LABELS,
     ),
     Model(
@@ -109,12 +117,13 @@ CORE_MODELS = (
         layout=Layout(("effective_date", "migration_id"), date_of="effective_at"),
     ),
     Model(
-        "silver_events",
+        MERGED_EVENTS,
         updates.merged_events,
         inputs=(RAW_LOG, "ledger_events"),
         key=("event_id", "migration_id"),
         prefer=("is_from_raw_log", "update_id"),
         layout=_EVENT_LAYOUT,
+        has_contested_keys=True,
     ),
     Model(
         "fact_transfers",
@@ -128,8 +137,8 @@ CORE_MODELS = (
         details=tuple(transfers.SUMMARY_DETAILS),
     ),
     Model("fact_balance_changes", transfers.balance_changes, key=("event_id", "party")),
-    Model("fact_amulet_locks", locks.amulet_locks),
-    Model("fact_amulet_unlocks", locks.amulet_unlocks),
+    Model("fact_amulet_locks", locks.amulet_locks, details=events.LOAD_TIMES),
+    Model("fact_amulet_unlocks", locks.amulet_unlocks, details=events.LOAD_TIMES),
     Model("fact_app_reward_coupons", mining.app_reward_coupons),
     Model("fact_app_rewards", mining.expired_app_rewards),
     Model(
@@ -137,12 +146,14 @@ CORE_MODELS = (
         mining.round_opens,
         key=("round_number",),
         prefer=mining.ROUND_PRECEDENCE,
+        has_contested_keys=True,
     ),
     Model(
         "fact_round_closes",
         mining.round_closes,
         key=("round_number",),
         prefer=mining.ROUND_PRECEDENCE,
+        has_contested_keys=True,
         details=("issuance_config",),
     ),
     Model(
@@ -158,6 +169,7 @@ CORE_MODELS = (
         locks.lock_lifecycle,
         ("fact_amulet_locks", "fact_amulet_unlocks"),
         timed=True,
+        details=_VIEW_TIMES,
     ),
 )
 
@@ -166,8 +178,12 @@ GOVERNANCE_MODELS = (
     Model(
         "fact_validator_rewards", validators.reward_claims, details=tuple(validators.REWARD_DETAILS)
     ),
-    Model("fact_validator_onboarding_requests", validators.onboarding_requests),
-    Model("fact_validator_onboarding_events", validators.onboardings),
+    Model(
+        "fact_validator_onboarding_requests",
+        validators.onboarding_requests,
+        details=events.LOAD_TIMES,
+    ),
+    Model("fact_validator_onboarding_events", validators.onboardings, details=events.LOAD_TIMES),
     Model("fact_validator_onboarding_request_expirations", validators.request_expirations),
     Model("fact_validator_offboarding_events", validators.offboardings),
     Model("fact_vote_requests", votes.vote_requests),
@@ -185,20 +201,35 @@ GOVERNANCE_MODELS = (
             "fact_validator_offboarding_events",
         ),
         timed=True,
+        details=(*_VIEW_TIMES, "expiration_choice", "ez_validator_onboarding_lifecycle_id"),
     ),
 )
 
 _UNSCHEDULED_MODELS = (
     # The events of the raw log alone, for a deployment without earlier events to merge them into.
     Model(
-        "delivered_events",
+        "silver_events",
         updates.update_events,
         inputs=(RAW_LOG,),
         key=("update_id", "migration_id", "event_id"),
         layout=_EVENT_LAYOUT,
     ),
-    View("fact_updates", updates.public_updates, ("silver_updates",)),
-    View("fact_events", events.public_events, ("silver_events",)),
+    # The other half alone, laid out for readers that ask what was loaded since some time.
+    Model(
+        EARLIER_EVENTS,
+        events.without_copies,
+        inputs=("ledger_events",),
+        key=("event_id", "migration_id"),
+        layout=Layout(("loaded_date",)),
+        has_contested_keys=True,
+    ),
+    View("fact_updates", updates.public_updates, ("silver_updates",), details=_VIEW_TIMES),
+    View(
+        "fact_events",
+        events.public_events,
+        (DISTINCT_EVENTS,),
+        details=(*_VIEW_TIMES, "modified_date", "event_json"),
+    ),
     View("silver_labels", on_chain, ("address_labels",)),
     View("silver_prices", on_chain, ("native_prices",)),
     View("silver_assets", on_chain, ("native_assets",)),

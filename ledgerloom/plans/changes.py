@@ -1,30 +1,44 @@
-"""Which ledger updates have changed since a table was last loaded.
+"""Which ledger updates have changed since a table was last loaded, and on which dates.
 
-Rows enter the warehouse in three places: the raw log by load time, the commits of ingestion,
-whose backfills carry old load times, and `ledger_events`. A table's marks say how far it has got
-in each of them. A table built from another inherits that table's marks, so it never skips rows
-that its input has yet to load.
+Rows enter the warehouse through three inlets: the input tables `raw_updates` and `ledger_events`,
+in order of load time, and the commits of ingestion, whose rows may carry any load time. A table's
+marks hold each inlet's state, so that an unchanged one is not read, and its latest load time. A
+table built from another inherits that table's marks, so it never skips rows that its input has yet
+to load.
+
+The inlets keep every version of an update. Their rows for the changed updates therefore tell all
+dates on which any table can hold these, and no other date of a table is opened.
 """
 
+from collections.abc import Callable, Hashable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from threading import RLock
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.keyed import union_all
-from ledgerloom.operators.scans import fetch
-from ledgerloom.plans.catalog import EVENTS, MODELS, RAW_LOG, Model
+from ledgerloom.models.updates import effective_times
+from ledgerloom.operators.keyed import broadcast_if_small, union_all, with_keys
+from ledgerloom.operators.scans import fetch, fetch_by_keys
+from ledgerloom.plans.catalog import MERGED_EVENTS, MODELS, RAW_LOG, Model
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.scratch import checkpoint, materialize
 from ledgerloom.storage.table import Marks
 
 # Rows of the raw log can become visible this long after their load time.
 RAW_LOOK_BACK = timedelta(minutes=5)
 
-_LOAD_TIMES = {RAW_LOG: "inserted_timestamp", "ledger_events": "modified_timestamp"}
-_INGESTED_VERSION = "ingested_version"
+_INGESTED = "ingested"
+_LOAD_TIMES = {
+    RAW_LOG: "inserted_timestamp",
+    _INGESTED: "inserted_timestamp",
+    "ledger_events": "modified_timestamp",
+}
+_STATE = "{}_version"
 
 
 def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
@@ -64,72 +78,154 @@ def loaded_after(rows: DataFrame, column: str, mark: datetime | None) -> DataFra
     return rows if mark is None else rows.where(F.col(column) > instant(mark))
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ids of changed `updates`, the date partitions that they touch, and a model's inputs.
+
+    The inputs hold the older rows of those updates too. An event therefore meets its replays and
+    the events it is joined to, even if they were loaded weeks apart.
+    """
+
+    updates: DataFrame
+    dates: set[str]
+    inputs: list[DataFrame]
+
+
+@dataclass(frozen=True)
+class _Tail:
+    """An inlet's rows from a load time on or, for ingested ones, after a commit."""
+
+    inlet: str
+    since: datetime | None = None
+    after_version: int = 0
+
+
 class Changes:
     """Marks and changed updates for one run. Models that are equally far share the work."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._source_marks: dict[str, Marks] = {}
-        self._batches: dict[tuple, tuple[DataFrame, list[DataFrame]]] = {}
+        self._results: dict[tuple, Any] = {}
         self._lock = RLock()
 
-    def reach(self, model: Model) -> Marks:
-        """The marks that `model` has once it is built from its inputs as they are now."""
-        marks = {}
+    def reach(self, model: Model, marks: Marks) -> Marks:
+        """The marks to add to `marks` once `model` is up to date with its inputs as they are now."""
+        reached = {}
         for name in map(self._warehouse.resolve, model.inputs):
-            if name in _LOAD_TIMES:
-                marks |= self._marks_of_source(name)
+            if name not in MODELS:
+                for inlet in self._inlets(name):
+                    reached |= self._marks_of_inlet(inlet, marks)
             elif self._warehouse.is_stored(name):
-                marks |= self._warehouse.table(name).marks
-            elif name in MODELS:
-                marks |= self.reach(MODELS[name])
-        return marks
-
-    def since(self, model: Model, marks: Marks) -> tuple[DataFrame, list[DataFrame]]:
-        """The ids of the updates with rows newer than `marks`, and the model's inputs for them.
-
-        The inputs hold the older rows of those updates too. An event therefore meets its replays
-        and the events it is joined to, even if they were loaded weeks apart.
-        """
-        batch = (model.inputs, model.look_back, frozenset(marks.items()))
+                reached |= self._warehouse.table(name).marks
+                if name == MERGED_EVENTS:
+                    reached[_STATE.format(name)] = self._warehouse.table(name).version
+            else:
+                reached |= self.reach(MODELS[name], marks)
+        return reached
+
+    def since(self, model: Model, marks: Marks) -> Batch | None:
+        """What a model with these marks has to restate; None if no inlet has anything for it."""
+        sources = self._ledger_sources(model.name)
+        inlets = [inlet for source in sources for inlet in self._inlets(source)]
+        tails = {self._new_tail(inlet, marks) for inlet in inlets} - {None}
+        if model.look_back and self._lookups_changed(model, marks):
+            times = {inlet: marked_time(marks, inlet) for inlet in inlets}
+            tails |= {_Tail(inlet, time - model.look_back) for inlet, time in times.items() if time}
+        if not (tails := frozenset(tails)):
+            return None
+
+        dates = set().union(*(self._once(self._dates, source, tails) for source in sources))
+        inputs = [self._input(name, tails, frozenset(dates)) for name in model.inputs]
+        merged_version = _STATE.format(MERGED_EVENTS)
+        if merged_version in self.reach(model, marks):
+            # An update can also displace another's event there, on whatever date that lies.
+            merged = self._warehouse.table(MERGED_EVENTS)
+            dates |= merged.changed_after(marks.get(merged_version, 0))
+        return Batch(self._once(self._updates, tails), dates, inputs)
+
+    def _once(self, compute: Callable[..., Any], *arguments: Hashable) -> Any:
         with self._lock:
-            if batch not in self._batches:
-                arrivals = self._arrivals(model, marks, model.look_back)
-                updates = checkpoint(union_all(arrivals).distinct())
-                inputs = [self._input(name, updates) for name in model.inputs]
-                self._batches[batch] = updates, inputs
-            return self._batches[batch]
-
-    def _input(self, name: str, updates: DataFrame) -> DataFrame:
-        """An input's rows for some updates. The events serve many models, so they are kept."""
-        rows = self._warehouse.read(name, updates)
-        return materialize(rows) if name == EVENTS else rows
-
-    def _marks_of_source(self, name: str) -> Marks:
-        with self._lock:
-            if name not in self._source_marks:
-                marks = dict(time_mark(name, self._warehouse[name], _LOAD_TIMES[name]))
-                if self._warehouse.is_stored(name):
-                    marks[_INGESTED_VERSION] = self._warehouse.table(name).version
-                self._source_marks[name] = marks
-            return self._source_marks[name]
-
-    def _arrivals(self, model: Model, marks: Marks, look_back: timedelta) -> list[DataFrame]:
-        """The update ids of the new rows in every source that `model` descends from."""
-        arrivals = []
-        for name in map(self._warehouse.resolve, model.inputs):
-            if name in MODELS:
-                arrivals += self._arrivals(MODELS[name], marks, look_back)
-            elif name in _LOAD_TIMES:
-                arrivals += self._new_rows(name, marks, look_back)
-        return [rows.select("update_id") for rows in arrivals]
-
-    def _new_rows(self, name: str, marks: Marks, look_back: timedelta) -> list[DataFrame]:
-        if name == RAW_LOG:
-            look_back = max(look_back, RAW_LOOK_BACK)
-        mark = marked_time(marks, name)
-        new_rows = [loaded_since(self._warehouse[name], _LOAD_TIMES[name], mark, look_back)]
+            if (call := (compute, arguments)) not in self._results:
+                self._results[call] = compute(*arguments)
+            return self._results[call]
+
+    def _ledger_sources(self, name: str) -> set[str]:
+        """Those of the raw log and `ledger_events` that a source or model descends from."""
+        name = self._warehouse.resolve(name)
+        if name in MODELS:
+            return set().union(*map(self._ledger_sources, MODELS[name].inputs))
+        return {name} & _LOAD_TIMES.keys()
+
+    def _inlets(self, source: str) -> list[str]:
+        return [source, _INGESTED] if self._warehouse.is_stored(source) else [source]
+
+    def _state(self, inlet: str) -> str | int:
+        if inlet == _INGESTED:
+            return self._warehouse.table(RAW_LOG).version
+        return self._warehouse.source_state(inlet)
+
+    def _new_tail(self, inlet: str, marks: Marks) -> _Tail | None:
+        seen_state = marks.get(_STATE.format(inlet))
+        if inlet not in _LOAD_TIMES or seen_state == self._state(inlet):
+            return None
+        if inlet == _INGESTED:
+            return _Tail(inlet, after_version=seen_state or 0)
+        mark = marked_time(marks, inlet)
+        return _Tail(inlet, mark - RAW_LOOK_BACK if mark and inlet == RAW_LOG else mark)
+
+    def _marks_of_inlet(self, inlet: str, marks: Marks) -> Marks:
+        reached = {_STATE.format(inlet): self._state(inlet)}
+        tail = self._new_tail(inlet, marks)
+        if latest := tail and self._once(self._latest_load, tail):
+            reached[inlet] = max(latest, marked_time(marks, inlet) or latest).isoformat()
+        return reached
+
+    def _lookups_changed(self, model: Model, marks: Marks) -> bool:
+        moved = self.reach(model, marks).items() - marks.items()
+        return any(not name.startswith((*_LOAD_TIMES, MERGED_EVENTS)) for name, _ in moved)
+
+    def _arrivals(self, tail: _Tail) -> DataFrame:
+        """The `update_id` and `loaded_at` of a tail's rows, from one pass over the load times."""
+        if tail.inlet == _INGESTED:
+            rows = self._warehouse.table(RAW_LOG).written_after(tail.after_version)
+        else:
+            rows = self._warehouse.source(tail.inlet)
+        rows = rows.select("update_id", F.col(_LOAD_TIMES[tail.inlet]).alias("loaded_at"))
+        return checkpoint(loaded_since(rows, "loaded_at", tail.since)) if tail.since else rows
+
+    def _latest_load(self, tail: _Tail) -> datetime | None:
+        return high_water_mark(self._once(self._arrivals, tail), "loaded_at")
+
+    def _updates(self, tails: frozenset[_Tail]) -> DataFrame:
+        arrivals = union_all(self._once(self._arrivals, tail) for tail in tails)
+        return broadcast_if_small(checkpoint(arrivals.select("update_id").distinct()))
+
+    def _versions(self, source: str, tails: frozenset[_Tail]) -> DataFrame:
+        """All rows, old and new, that a source has of the changed updates."""
+        updates = self._once(self._updates, tails)
+        found = [fetch_by_keys(self._warehouse.source(source), updates)]
+        if self._warehouse.is_stored(source):
+            found.append(with_keys(self._warehouse.ingested().near(updates), updates))
+        return materialize(union_all(found))
+
+    def _dates(self, source: str, tails: frozenset[_Tail]) -> set[str]:
+        rows = self._once(self._versions, source, tails)
+        return BY_EFFECTIVE_DATE.partitions_of(effective_times(rows) if source == RAW_LOG else rows)
+
+    def _stored_rows(self, name: str, tails: frozenset[_Tail], dates: frozenset[str]) -> DataFrame:
+        """A table's rows of the changed updates. The events serve many models, so they are kept."""
+        table = self._warehouse.table(name)
+        on_dates = table.read(table.partitions_under(dates))
+        rows = with_keys(on_dates, self._once(self._updates, tails))
+        return materialize(rows) if name == MERGED_EVENTS else rows
+
+    def _input(self, name: str, tails: frozenset[_Tail], dates: frozenset[str]) -> DataFrame:
+        name = self._warehouse.resolve(name)
+        if not self._ledger_sources(name):
+            return self._warehouse[name]
+        if name not in MODELS:
+            return self._once(self._versions, name, tails)
         if self._warehouse.is_stored(name):
-            ingested = self._warehouse.table(name)
-            new_rows.append(ingested.written_after(marks.get(_INGESTED_VERSION, 0)))
-        return new_rows
+            return self._once(self._stored_rows, name, tails, dates)
+        inputs = (self._input(source, tails, dates) for source in MODELS[name].inputs)
+        return self._warehouse.build(MODELS[name], *inputs)

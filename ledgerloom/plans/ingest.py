@@ -3,34 +3,34 @@
 The raw log is the `raw_updates` input, which is never changed, together with the warehouse table
 of the same name, which these jobs append to. An append is one commit.
 
-Pages are read from a landing folder or, without one, from the `update_pages` archive.
+Pages are read from a landing folder or, without one, from the `update_pages` archive. When a page
+landed decides nothing: every page is read once, and the cursor says which of its updates are new.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import may_mention
+from ledgerloom.operators.keyed import without_keys
 from ledgerloom.operators.merge import upsert
+from ledgerloom.operators.scans import fetch
 from ledgerloom.plans.catalog import RAW_LOG
-from ledgerloom.plans.changes import fetch_loaded_since, loaded_since, marked_time, time_mark
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import read_landing, restored_landing
 from ledgerloom.sources.pages import Cursor, cursor_after, page_elements, rejects, usable_updates
 from ledgerloom.storage.layout import Layout
 from ledgerloom.storage.scratch import cached
-from ledgerloom.storage.table import Marks
 
 log = logging.getLogger(__name__)
 
 COLD_START = Cursor(0, datetime(2024, 1, 1))
 OVERLAP = timedelta(minutes=1)
-# A page can become visible this long after its landing time.
-LANDING_LOOK_BACK = timedelta(hours=1)
 
+READ_PAGES = "read_pages"
 QUARANTINE = "quarantined_pages"
 QUARANTINE_LAYOUT = Layout(("landed_date",), date_of="landed_at")
 _ELEMENT = ["file_name", "page_position"]
@@ -50,11 +50,17 @@ def resume_cursor(raw_log: DataFrame) -> Cursor:
     return cursor_after(raw_log, OVERLAP) or COLD_START
 
 
-def _pages(warehouse: Warehouse, landing_dir: str | None, since: datetime | None) -> DataFrame:
-    if landing_dir is None:
-        return fetch_loaded_since(warehouse["update_pages"], "landed_at", since)
-    pages = read_landing(warehouse.spark, landing_dir, written_since=since)
-    return loaded_since(pages, "landed_at", since)
+def _pages(warehouse: Warehouse, landing_dir: str | None) -> DataFrame:
+    return read_landing(warehouse.spark, landing_dir) if landing_dir else warehouse["update_pages"]
+
+
+def _unread_pages(warehouse: Warehouse, landing_dir: str | None) -> DataFrame:
+    read = warehouse.table(READ_PAGES)
+    if not read.exists:
+        return _pages(warehouse, landing_dir)
+    if landing_dir:
+        return read_landing(warehouse.spark, landing_dir, skipping=read.read())
+    return fetch(warehouse["update_pages"], lambda pages: without_keys(pages, read.read()))
 
 
 def ingest(warehouse: Warehouse, landing_dir: str | None = None) -> Appended:
@@ -63,14 +69,11 @@ def ingest(warehouse: Warehouse, landing_dir: str | None = None) -> Appended:
     An update is appended once for each page that delivers it, but never twice for the same page.
     """
     cursor = resume_cursor(warehouse[RAW_LOG])
-    last_landing = marked_time(warehouse.table(RAW_LOG).marks, "update_pages")
-    new_pages = _pages(warehouse, landing_dir, last_landing and last_landing - LANDING_LOOK_BACK)
-    is_kept = cursor.precedes_row() | F.isnotnull("fault")
-    with cached(page_elements(new_pages).where(is_kept)) as elements:
-        quarantine = warehouse.table(QUARANTINE, QUARANTINE_LAYOUT)
-        upsert(quarantine, rejects(elements), [*_ELEMENT, "landed_at"])
-        marks = time_mark("update_pages", elements, "landed_at")
-        rows = _append(warehouse, usable_updates(elements), cursor.precedes_row(), marks)
+    with cached(page_elements(_unread_pages(warehouse, landing_dir))) as elements:
+        quarantine(warehouse, elements)
+        rows = append_updates(warehouse, usable_updates(elements).where(cursor.precedes_row()))
+        # Noted last, so that the pages of a run that was stopped are read again.
+        warehouse.table(READ_PAGES).append(elements.select("file_name").distinct())
     return _outcome(rows, cursor, OVERLAP)
 
 
@@ -81,21 +84,25 @@ def backfill(
     on_day = F.to_date("record_time") == day.isoformat()
     day_start = Cursor(start_migration, datetime.combine(day, time.min))
     cursor = cursor_after(warehouse[RAW_LOG].where(on_day)) or day_start
-    pages = _pages(warehouse, landing_dir, None).where(may_mention("response", day.isoformat()))
-    rows = _append(warehouse, usable_updates(page_elements(pages)), on_day & cursor.precedes_row())
+    pages = _pages(warehouse, landing_dir).where(may_mention("response", day.isoformat()))
+    with cached(usable_updates(page_elements(pages)).where(on_day & cursor.precedes_row())) as due:
+        rows = append_updates(warehouse, due)
     return _outcome(rows, cursor, timedelta(0))
 
 
-def _append(
-    warehouse: Warehouse, updates: DataFrame, is_due: Column, marks: Marks | None = None
-) -> DataFrame:
-    table = warehouse.table(RAW_LOG)
-    due = updates.where(is_due)
+def quarantine(warehouse: Warehouse, elements: DataFrame) -> None:
+    """Keep the unusable ones of some page elements, each once and with the reason."""
+    table = warehouse.table(QUARANTINE, QUARANTINE_LAYOUT)
+    upsert(table, rejects(elements), [*_ELEMENT, "landed_at"])
+
+
+def append_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Append the page elements that the raw log does not have yet, and return them as stored."""
+    table, new = warehouse.table(RAW_LOG), updates
     if table.exists:
-        due = due.join(table.read().where(is_due).select(*_ELEMENT), _ELEMENT, "left_anti")
-    version = table.version
-    table.append(due, marks)
-    return table.written_after(version).select(*updates.columns)
+        new = without_keys(updates, table.read(table.partitions_of(updates)).select(*_ELEMENT))
+    warehouse.ingested().append(new)
+    return table.written_after(table.version - 1).select(*updates.columns)
 
 
 def _outcome(rows: DataFrame, cursor: Cursor, overlap: timedelta) -> Appended:
@@ -115,10 +122,10 @@ def bronze_updates_ingest(
 ) -> DataFrame:
     """Resume the feed from a landing folder, and return the rows appended to the raw log.
 
-    Without `landing_dir`, the page archive is first restored to a scratch folder.
+    Without `landing_dir`, the archive's unread pages are first restored to a scratch folder.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    return ingest(warehouse, landing_dir or restored_landing(spark, source_dir)).rows
+    return ingest(warehouse, landing_dir or restored_landing(_unread_pages(warehouse, None))).rows
 
 
 def bronze_backfill_day(

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.models.labels import deleted_addresses
-from ledgerloom.operators.keyed import join_on_key, union_all, with_keys, without_keys
+from ledgerloom.operators.keyed import (
+    broadcast_if_small,
+    join_on_key,
+    union_all,
+    with_keys,
+    without_keys,
+)
 from ledgerloom.operators.merge import upsert
 from ledgerloom.plans.catalog import Increment, Model
 from ledgerloom.plans.changes import Changes, loaded_after, loaded_since, marked_time, time_mark
@@ -86,6 +92,7 @@ class Loader:
         batch: DataFrame,
         marks: Marks,
         replacing: DataFrame | None = None,
+        near: set[str] | None = None,
     ) -> None:
         upsert(
             table,
@@ -93,24 +100,32 @@ class Loader:
             model.key,
             prefer=model.prefer,
             replacing=replacing,
+            near=near,
             on_insert=self._run.first_insert(),
             marks=marks,
         )
 
     def _load_by_update(self, model: Model, table: Table, rebuild: bool) -> None:
         """Restate every changed update, which also removes rows that a redelivery took back."""
-        marks = self._changes.reach(model)
         if rebuild:
-            self._rebuild(model, table, marks)
+            self._rebuild(model, table, self._changes.reach(model, {}))
+            return
+        marks = self._changes.reach(model, table.marks)
+        changed = self._changes.since(model, table.marks)
+        if changed is None:
+            table.advance(marks)
             return
-        updates, inputs = self._changes.since(model, table.marks)
-        batch = model.build(*inputs)
-        if {"update_id", "event_id"}.isdisjoint(model.key):
-            batch = self._with_runners_up(model, table, checkpoint(batch), updates)
-        self._merge(model, table, batch, marks, replacing=updates)
+        batch, near = model.build(*changed.inputs), table.partitions_under(changed.dates)
+        if model.has_contested_keys:
+            batch = checkpoint(batch)
+            if "event_id" not in model.key:
+                batch = self._with_runners_up(model, table.read(near), batch, changed.updates)
+            keys = broadcast_if_small(batch.select(*model.key))
+            near |= table.partitions_of(with_keys(table.read(), keys))
+        self._merge(model, table, batch, marks, changed.updates, near)
 
     def _with_runners_up(
-        self, model: Model, table: Table, batch: DataFrame, updates: DataFrame
+        self, model: Model, stored: DataFrame, batch: DataFrame, updates: DataFrame
     ) -> DataFrame:
         """Complete a batch for a key that several updates compete for, such as a mining round.
 
@@ -118,7 +133,7 @@ class Loader:
         That is rare, and only then is the history read.
         """
         standing = F.struct(*model.prefer)
-        stored = with_keys(table.read(), updates).select(*model.key, standing.alias("stored"))
+        stored = with_keys(stored, updates).select(*model.key, standing.alias("stored"))
         restated = batch.select(*model.key, standing.alias("restated"))
         vacated = (
             join_on_key(stored, restated, model.key, "left")

@@ -1,6 +1,6 @@
 """Occasional jobs on stored tables: replacing a batch, widening the columns, changing the layout.
 
-Each replaces what `table_dir` held before, and works in scratch space without one.
+Each can be repeated on the same `table_dir`, and works in scratch space without one.
 """
 
 from datetime import datetime
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import epoch_seconds, instant
 from ledgerloom.models.transfers import transfer_summaries
+from ledgerloom.operators.keyed import with_keys
 from ledgerloom.operators.merge import delete_insert, upsert
 from ledgerloom.sources.tables import read_source
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE, Layout
-from ledgerloom.storage.scratch import scratch_folder
+from ledgerloom.storage.scratch import checkpoint, scratch_folder
 from ledgerloom.storage.table import Table
 
 
@@ -64,15 +66,38 @@ def append_new_columns(
     return table.read().drop(*table.layout.derived)
 
 
+def _differing_partitions(left: DataFrame, right: DataFrame, layout: Layout) -> DataFrame:
+    """The partitions whose rows differ between the sides. The calendar bounds their number."""
+    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    both = left.withColumn("digest", digest).union(right.withColumn("digest", -digest))
+    balances = both.groupBy(*layout.partition_by).agg(F.sum("digest").alias("balance"))
+    return checkpoint(balances.where("balance <> 0").drop("balance"))
+
+
 def recluster_events(
     spark: SparkSession, source_dir: str, table_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the events by date and migration, and account for what each partition then holds."""
+    """Write the events as plain Parquet by date and migration, and account for each partition.
+
+    A repeated run leaves the folder as a first one would: it adds only the rows that the input has
+    gained. It deletes nothing, and so refuses a folder with rows that the input does not have.
+    """
     layout = Layout(("effective_date", "migration_id"), date_of="effective_at", sort_by=("choice",))
-    table = _table(spark, table_dir, layout)
-    table.overwrite(read_source(spark, source_dir, "ledger_events"))
+    folder = Folder(spark, table_dir or scratch_folder(spark, "events"))
+    events = missing = layout.apply(read_source(spark, source_dir, "ledger_events"))
+
+    def written() -> DataFrame:
+        return spark.read.schema(events.schema).parquet(folder.path).select(*events.columns)
+
+    if folder.glob("effective_date=*"):
+        differing = F.broadcast(_differing_partitions(events, written(), layout))
+        wanted, present = with_keys(events, differing), with_keys(written(), differing)
+        if not present.exceptAll(wanted).isEmpty():
+            raise FileExistsError(f"{folder.path} holds other events; name a new folder")
+        missing = wanted.exceptAll(present)
+    layout.write(missing, folder.path)
     return (
-        table.read()
+        written()
         .withColumn("file", F.input_file_name())
         .groupBy(*layout.partition_by)
         .agg(

@@ -1,9 +1,9 @@
-"""The scheduled runs: all core tables, and all governance tables."""
+"""The runs over many tables: the core tables, the governance tables, and repairing an outage."""
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,14 @@ from ledgerloom.plans.catalog import (
     CORE_MODELS,
     EVENTS,
     GOVERNANCE_MODELS,
+    MERGED_EVENTS,
     MODELS,
     RAW_LOG,
+    Increment,
     Model,
     View,
 )
-from ledgerloom.plans.ingest import ingest
+from ledgerloom.plans.ingest import backfill, ingest
 from ledgerloom.plans.loads import Loader, Run
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.session import ModelPool
@@ -53,9 +55,20 @@ def load_governance(warehouse: Warehouse, run: Run, select: Collection[str] | No
     _load_group(warehouse, run, GOVERNANCE_MODELS, select, {})
 
 
-def load_all_models(warehouse: Warehouse, run: Run) -> None:
-    """Load the tables of both groups from the raw log as it stands."""
-    _load_group(warehouse, run, (*CORE_MODELS, *GOVERNANCE_MODELS), None, {})
+def load_all_models(warehouse: Warehouse, run: Run, select: Collection[str] | None = None) -> None:
+    """Load the tables of both groups, or those in `select`, from the raw log as it stands."""
+    _load_group(warehouse, run, (*CORE_MODELS, *GOVERNANCE_MODELS), select, {})
+
+
+def ledger_tables(*groups: Sequence[Model | View]) -> list[str]:
+    """The names of the groups' stored tables that are built from ledger updates."""
+    stored = (model for group in groups for model in group if isinstance(model, Model))
+    return [model.name for model in stored if model.increment is Increment.UPDATES]
+
+
+def step_name(table: str) -> str:
+    """What the report of a run calls the loading of a table."""
+    return "silver_events" if table == MERGED_EVENTS else table
 
 
 def _load_group(
@@ -79,7 +92,7 @@ def _load_group(
 def _upstream(name: str) -> set[str]:
     """Everything that a model is built from, directly or not."""
     declared = MODELS[name].inputs if name in MODELS else ()
-    direct = {"silver_events" if source == EVENTS else source for source in declared}
+    direct = {MERGED_EVENTS if source == EVENTS else source for source in declared}
     return direct.union(*map(_upstream, direct))
 
 
@@ -115,7 +128,7 @@ def model_sizes(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         rows = warehouse[name]
         effective_at = "effective_at" if "effective_at" in rows.columns else "NULL"
         return rows.selectExpr(
-            f"'{name}' AS model",
+            f"'{step_name(name)}' AS model",
             "count(*) AS row_count",
             f"max(CAST({effective_at} AS timestamp_ntz)) AS latest_effective_at",
         )
@@ -139,8 +152,10 @@ def run_core_models(
     """
     run = Run(run_time or utc_now(), full_refresh)
     warehouse = Warehouse(spark, source_dir, warehouse_dir, as_of=run.time)
-    load_core(warehouse, run, select)
-    return model_sizes(warehouse, select or [model.name for model in CORE_MODELS])
+    tables = {step_name(model.name): model.name for model in CORE_MODELS}
+    selected = select and [tables.get(name, name) for name in select]
+    load_core(warehouse, run, selected)
+    return model_sizes(warehouse, selected or list(tables.values()))
 
 
 def run_governance_models(
@@ -151,7 +166,8 @@ def run_governance_models(
 ) -> DataFrame:
     """Rebuild the governance tables from the events loaded before a time, then merge the rest.
 
-    Returns the size of each model after either run.
+    Both runs read `ledger_events`, whatever else the warehouse holds. Returns the size of each
+    model after either run.
     """
     names = [model.name for model in GOVERNANCE_MODELS]
 
@@ -161,5 +177,47 @@ def run_governance_models(
 
     earlier = Warehouse(spark, source_dir, warehouse_dir, events_before=refresh_before)
     first = sizes_after(Run(full_refresh=True), earlier, "rows_after_first")
-    second = sizes_after(Run(), Warehouse(spark, source_dir, earlier.folder), "rows_after_second")
-    return first.join(second, "model")
+    whole = Warehouse(spark, source_dir, earlier.folder, merged_events=False)
+    return first.join(sizes_after(Run(), whole, "rows_after_second"), "model")
+
+
+def repair_outage(
+    warehouse: Warehouse, day: date, start_migration: int, landing_dir: str | None = None
+) -> DataFrame:
+    """Backfill a day and carry it through every table of updates and events.
+
+    Tables that are missing or behind are loaded first. Gives each table's rows per effective date,
+    before the repair and after it.
+    """
+    tables = ledger_tables(CORE_MODELS, GOVERNANCE_MODELS)
+
+    def dates_after_loading(is_repaired: bool) -> DataFrame:
+        load_all_models(warehouse, Run(), tables)
+        return union_all(
+            warehouse[name].selectExpr(
+                f"'{step_name(name)}' AS model", "effective_date", f"{is_repaired} AS is_repaired"
+            )
+            for name in tables
+        )
+
+    before = dates_after_loading(False)
+    backfill(warehouse, day, start_migration, landing_dir)
+    return (
+        before.union(dates_after_loading(True))
+        .groupBy("model", "effective_date")
+        .agg(
+            F.expr("count_if(NOT is_repaired) AS rows_before"),
+            F.expr("count_if(is_repaired) AS rows_after"),
+        )
+    )
+
+
+def run_outage_repair(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    day: date = date(2025, 11, 5),
+    start_migration: int = 3,
+) -> DataFrame:
+    """Repair an outage from the page archive. A second repair of the day changes nothing."""
+    return repair_outage(Warehouse(spark, source_dir, warehouse_dir), day, start_migration)

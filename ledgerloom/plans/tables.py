@@ -9,7 +9,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.models.events import public_events, without_copies
 from ledgerloom.plans.catalog import MODELS, Increment
 from ledgerloom.plans.loads import AUDIT_COLUMNS, Loader, Run
 from ledgerloom.plans.warehouse import Warehouse
@@ -26,6 +25,10 @@ def _load(spark: SparkSession, source_dir: str, warehouse_dir: str | None, name:
     return warehouse[name].drop(*audit_columns, *model.layout.derived, *model.details)
 
 
+def _view(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse[name].drop(*MODELS[name].details)
+
+
 def silver_updates(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -37,7 +40,7 @@ def silver_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the events of the latest delivery of each update in the raw log."""
-    return _load(spark, source_dir, warehouse_dir, "delivered_events")
+    return _load(spark, source_dir, warehouse_dir, "silver_events")
 
 
 def fact_transfers(
@@ -201,7 +204,7 @@ def fact_updates(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """View the ledger updates with their surrogate key."""
-    return Warehouse(spark, source_dir, warehouse_dir)["fact_updates"]
+    return _view(Warehouse(spark, source_dir, warehouse_dir), "fact_updates")
 
 
 def ez_cex_flows(
@@ -222,10 +225,7 @@ def fact_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """View every event, once per migration, with its common members typed."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    if warehouse.is_stored("silver_events"):
-        return warehouse["fact_events"]
-    return public_events(without_copies(warehouse["ledger_events"]))
+    return _view(Warehouse(spark, source_dir, warehouse_dir), "fact_events")
 
 
 def ez_amulet_lock_lifecycle(
@@ -236,7 +236,7 @@ def ez_amulet_lock_lifecycle(
 ) -> DataFrame:
     """View each token lock with its unlock, status and durations."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir, as_of=as_of)
-    return warehouse["ez_amulet_lock_lifecycle"]
+    return _view(warehouse, "ez_amulet_lock_lifecycle")
 
 
 def ez_validator_onboarding_lifecycle(
@@ -247,4 +247,4 @@ def ez_validator_onboarding_lifecycle(
 ) -> DataFrame:
     """View each validator's way from request through onboarding to expiry or offboarding."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir, as_of=as_of)
-    return warehouse["ez_validator_onboarding_lifecycle"]
+    return _view(warehouse, "ez_validator_onboarding_lifecycle")

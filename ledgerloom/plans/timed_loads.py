@@ -101,7 +101,7 @@ def incremental_silver_events(
 ) -> DataFrame:
     """Fill the event table in successive runs, and show which runs wrote each event."""
     raw_updates = read_source(spark, source_dir, "raw_updates")
-    table = _empty_table(spark, "delivered_events")
+    table = _empty_table(spark, "silver_events")
     for run, limit in _replay(run_times):
         load_events(table, _loaded_by(raw_updates, "inserted_timestamp", limit), run)
     return table.read().select(*HEADER, "is_root_event", "choice", "loaded_at", *_LOAD_TIMES)

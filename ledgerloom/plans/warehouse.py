@@ -9,9 +9,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.operators.keyed import union_all
-from ledgerloom.operators.scans import fetch_by_keys
-from ledgerloom.plans.catalog import EVENTS, MODELS, RAW_LAYOUT, RAW_LOG, Model, View
-from ledgerloom.sources.tables import SCHEMAS, read_source
+from ledgerloom.operators.scans import IndexedLog
+from ledgerloom.plans.catalog import (
+    DISTINCT_EVENTS,
+    EARLIER_EVENTS,
+    EVENTS,
+    MERGED_EVENTS,
+    MODELS,
+    RAW_LAYOUT,
+    RAW_LOG,
+    Model,
+    View,
+)
+from ledgerloom.sources.tables import SCHEMAS, read_source, source_path
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.layout import Layout
 from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.table import Table
@@ -19,6 +30,8 @@ from ledgerloom.storage.table import Table
 _LAYOUTS = {RAW_LOG: RAW_LAYOUT} | {
     name: model.layout for name, model in MODELS.items() if isinstance(model, Model)
 }
+_BEFORE_MERGING = {EVENTS: "ledger_events", DISTINCT_EVENTS: EARLIER_EVENTS}
+_FEWEST_BUCKETS = 8
 
 
 class Warehouse:
@@ -26,8 +39,10 @@ class Warehouse:
 
     `warehouse[name]` gives a source or a model. A model that has been loaded is read from its
     table; any other is computed from its inputs, so reports run with or without a prior load.
-    Without `folder`, tables go to a scratch folder. `as_of` is the current time for views, and
-    `events_before` hides the `ledger_events` rows that were loaded at or after that time.
+    Without `folder`, tables go to a scratch folder. `as_of` is the current time for views.
+
+    Without `merged_events`, facts come from `ledger_events` even if the merged events are stored.
+    So they do with `events_before`, which hides the rows that were loaded at or after that time.
     """
 
     def __init__(
@@ -37,13 +52,16 @@ class Warehouse:
         folder: str | None = None,
         *,
         as_of: datetime | None = None,
+        merged_events: bool = True,
         events_before: datetime | None = None,
     ):
         self.spark = spark
         self.as_of = as_of or utc_now()
         self._source_dir = source_dir
         self._folder = folder
+        self._merged_events = merged_events and events_before is None
         self._events_before = events_before
+        self._states: dict[str, str] = {}
         self._sources: dict[str, DataFrame] = {}
         self._tables: dict[str, Table] = {}
         self._lock = RLock()
@@ -56,25 +74,18 @@ class Warehouse:
             return self._folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name)
-
-    def read(self, name: str, updates: DataFrame | None = None) -> DataFrame:
-        """A source or model. With `updates`, ledger rows are limited to those `update_id`s."""
         name = self.resolve(name)
         scans = [self.source(name)] if name in SCHEMAS else []
         if self.is_stored(name):
             scans.append(self.table(name).read())
-        if not scans:
-            model = MODELS[name]
-            return self.build(model, *(self.read(source, updates) for source in model.inputs))
-        if updates is not None and "update_id" in scans[0].columns:
-            scans = [fetch_by_keys(scan, updates) for scan in scans]
-        return union_all(scans)
+        if scans:
+            return union_all(scans)
+        return self.build(MODELS[name], *(self[source] for source in MODELS[name].inputs))
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which sources and models appear under their names."""
         for name in {*MODELS, *SCHEMAS}.intersection(re.findall(r"\w+", statement.lower())):
-            self.read(name).createOrReplaceTempView(name)
+            self[name].createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
     def build(self, model: Model | View, *inputs: DataFrame) -> DataFrame:
@@ -85,20 +96,29 @@ class Warehouse:
 
     def resolve(self, name: str) -> str:
         """The source or model that an input's name stands for at present."""
-        if name != EVENTS:
+        if name not in _BEFORE_MERGING:
             return name
-        return "silver_events" if self.is_stored("silver_events") else "ledger_events"
+        is_merged = self._merged_events and self.is_stored(MERGED_EVENTS)
+        return MERGED_EVENTS if is_merged else _BEFORE_MERGING[name]
 
     def source(self, name: str) -> DataFrame:
         """An input table. Its files are listed once, so that a whole run sees the same rows."""
         with self._lock:
             if name not in self._sources:
+                # Taken first, so that a file which arrives meanwhile counts as a later change.
+                state = Folder(self.spark, source_path(self._source_dir, name)).fingerprint()
                 rows = read_source(self.spark, self._source_dir, name)
                 if name == "ledger_events" and self._events_before:
                     rows = rows.where(F.col("modified_timestamp") < instant(self._events_before))
-                self._sources[name] = rows
+                    state += f", before {self._events_before}"
+                self._sources[name], self._states[name] = rows, state
             return self._sources[name]
 
+    def source_state(self, name: str) -> str:
+        """A text that stays the same from run to run for as long as an input table does."""
+        self.source(name)
+        return self._states[name]
+
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table of that name, stored yet or not.
 
@@ -113,6 +133,16 @@ class Warehouse:
                 self._tables[name] = Table(self.spark, path, _LAYOUTS[name])
             return self._tables[name]
 
+    def bucketed_table(self, name: str, key: str) -> Table:
+        """A table split by a hash of `key`. A new one gets a bucket per core of the cluster."""
+        buckets = max(self.spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS)
+        return self.table(name, Layout(("bucket",), sort_by=(key,), hash_of=key, buckets=buckets))
+
+    def ingested(self) -> IndexedLog:
+        """The warehouse's own part of the raw log, with its index of update ids."""
+        index = self.bucketed_table(f"{RAW_LOG}_index", "key")
+        return IndexedLog(self.table(RAW_LOG), index, F.col("update_id"))
+
     def is_stored(self, name: str) -> bool:
         """Whether a model, or an addition to the raw log, has been loaded."""
         return self._folder is not None and name in _LAYOUTS and self.table(name).exists

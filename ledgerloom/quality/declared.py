@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.times import instant
 from ledgerloom.models.transfers import TRANSFER_CHOICE
 from ledgerloom.network import CHAIN
-from ledgerloom.plans.catalog import MODELS, View
+from ledgerloom.operators.keyed import union_all
+from ledgerloom.plans.catalog import MERGED_EVENTS, MODELS, View
 from ledgerloom.plans.loads import Run
 from ledgerloom.plans.runs import load_all_models
 from ledgerloom.plans.tables import HISTORY_END
@@ -28,6 +29,7 @@ from ledgerloom.quality.suite import (
     unique,
     unique_combination,
 )
+from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -126,7 +128,7 @@ _CONTENT_TESTS = {
         *_identifier("fact_update_id"),
         recency("effective_at", 24),
     ],
-    "silver_events": not_null("update_id", "effective_at", "event_id", "event_index"),
+    MERGED_EVENTS: not_null("update_id", "effective_at", "event_id", "event_index"),
     "fact_transfers": _transfer_outputs("fact_transfer_id", "provider"),
     "fact_transfer_summary": _one_row_per_event("fact_transfer_summary_id", "sender"),
     "fact_balance_changes": _event_rows("fact_balance_change_id", "migration_id", "party"),
@@ -198,7 +200,7 @@ def _recent_rows(warehouse: Warehouse, name: str, scope_hours: int | None) -> Da
         first, *others = model.inputs
         recent = _recent_rows(warehouse, first, scope_hours)
         return warehouse.build(model, recent, *(warehouse[other] for other in others))
-    rows = warehouse.table(name).read().drop(*model.details) if model else warehouse.source(name)
+    rows = warehouse.table(name).read() if model else warehouse.source(name)
     written = "modified_date" if "modified_date" in rows.columns else "modified_timestamp"
     return rows.where(_in_scope(F.to_date(written), warehouse.as_of, scope_hours))
 
@@ -222,20 +224,41 @@ def _concluded(warehouse: Warehouse, name: str, findings: Findings) -> Findings:
     return findings
 
 
+def _with_absences(findings: Findings, absent: Sequence[str], is_failure: bool) -> Findings:
+    """Add a result named `is_stored` for each absent model: failed, or else without a verdict."""
+    spark = findings.results.sparkSession
+    models = literal_rows(spark, [{"model": name} for name in absent], "model string")
+    absences = models.withColumn("test_name", F.lit("is_stored"))
+    results = absences.selectExpr(
+        "*", "0L AS checked_rows", f"bigint({is_failure}) AS failures"
+    ).withColumn("passed", F.lit(False if is_failure else None))
+    failing = absences.where(F.lit(is_failure)).withColumn("occurrences", F.lit(1))
+    return Findings(
+        union_all([findings.results, results]), union_all([findings.failing_rows, failing])
+    )
+
+
 def check_warehouse(
-    warehouse: Warehouse, scope_hours: int = SCOPE_HOURS, select: Sequence[str] | None = None
+    warehouse: Warehouse, scope_hours: int | None = None, select: Sequence[str] | None = None
 ) -> Findings:
-    """Test the recently written rows of the stored models, and keep the failing ones."""
-    names = select or [name for name in DECLARED_TESTS if _is_loaded(warehouse, name)]
-    log.info("testing %d of %d models", len(names), len(DECLARED_TESTS))
+    """Test the stored models, or only their rows of the last `scope_hours`, and keep what fails.
+
+    A model that is not stored is reported. That fails the run if the model was selected, or if
+    nothing is stored at all, as under a mistyped path.
+    """
+    names = select or list(DECLARED_TESTS)
+    absent = [name for name in names if not _is_loaded(warehouse, name)]
+    if absent:
+        log.warning("not stored, and so not tested: %s", ", ".join(absent))
     findings = run_tests(
         warehouse.spark,
-        {name: DECLARED_TESTS[name] for name in names},
-        lambda name: _recent_rows(warehouse, name, scope_hours),
+        {name: DECLARED_TESTS[name] for name in names if name not in absent},
+        lambda name: _recent_rows(warehouse, name, scope_hours).drop(*MODELS[name].details),
         warehouse.as_of,
-        history_of=partial(_recent_rows, warehouse),
+        history_of=None if scope_hours is None else partial(_recent_rows, warehouse),
     )
-    return _concluded(warehouse, "declared_tests", findings)
+    is_failure = bool(select) or not any(map(warehouse.is_stored, MODELS))
+    return _concluded(warehouse, "declared_tests", _with_absences(findings, absent, is_failure))
 
 
 def run_declared_tests(
@@ -243,9 +266,9 @@ def run_declared_tests(
     source_dir: str,
     warehouse_dir: str | None = None,
     as_of: datetime = HISTORY_END,
-    scope_hours: int = SCOPE_HOURS,
+    scope_hours: int | None = None,
 ) -> DataFrame:
-    """Run every declared test, and return one row for each with the verdict on the whole run.
+    """Run every declared test on all rows, and return a row for each with the run's verdict.
 
     Without `warehouse_dir`, all models are first stored in scratch space. The `test` command
     turns a failed run into a non-zero exit status.

@@ -16,6 +16,9 @@ from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage.scratch import checkpoint
 
 _WHOLE_ROW = "_whole_row"
+_TALLY = """
+    model string, test_name string, evidence string, allowed int, per_row boolean,
+    occurrences bigint"""
 
 
 @dataclass(frozen=True)
@@ -137,7 +140,7 @@ def run_tests(
         )
 
     with ModelPool(spark) as pool:
-        tallies = union_all(pool.map(tally, tests))
+        tallies = union_all([literal_rows(spark, [], _TALLY), *pool.map(tally, tests)])
     failing = tallies.where("test_name IS NOT NULL").drop("allowed", "per_row")
     return Findings(_results(tests, tallies), failing)
 

@@ -1,8 +1,7 @@
 """Starting and using a Spark session. No result depends on any of the settings made here."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,11 +23,19 @@ COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run is made of many similar queries, which can share their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The streams remember every event that they have counted, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    # A small table still has a file for each of many dates. One task should not make them all.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
 }
 
 
@@ -44,19 +51,6 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a tuning setting a value for the duration of a block, unless it already has one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 class ModelPool(ThreadPoolExecutor):
     """Threads for work on several models. Their jobs keep the caller's job group and pool."""
 

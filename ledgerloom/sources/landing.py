@@ -7,14 +7,17 @@ response is therefore still a well-formed file that a scan counts.
 """
 
 from collections.abc import Collection, Iterable
-from datetime import datetime, timedelta
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.keyed import without_keys
+from ledgerloom.operators.scans import FILE_NUMBER, only_files
 from ledgerloom.sources.literals import literal_rows
-from ledgerloom.sources.tables import SCHEMAS, read_source
+from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.scratch import scratch_folder
 
@@ -39,11 +42,12 @@ def read_landing(
     spark: SparkSession,
     landing_dir: str,
     days: Collection[int] | None = None,
-    written_since: datetime | None = None,
+    skipping: DataFrame | None = None,
 ) -> DataFrame:
     """The landed pages, named after their files.
 
-    With `days`, other folders are not even listed. With `written_since`, older files are not read.
+    With `days`, other folders are not even listed. The files whose `file_name` is in `skipping`
+    are not opened, unless very many others are.
     """
     landing = Folder(spark, landing_dir)
     folders = landing.glob("partition_key=*")
@@ -52,18 +56,23 @@ def read_landing(
     if not folders:
         return literal_rows(spark, [], SCHEMAS["update_pages"])
 
+    paths = [f"{landing.path}/{folder}" for folder in folders]
+    listing = {"basePath": landing.path, "pathGlobFilter": _FILE_NAME.format("*")}
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _FILE_FIELDS.items())
-    reader = spark.read.schema(f"{schema}, partition_key bigint").options(
-        basePath=landing.path, pathGlobFilter=_FILE_NAME.format("*"), **_JSON_OPTIONS
-    )
-    if written_since:
-        just_before = (written_since - timedelta(seconds=1)).isoformat(timespec="seconds")
-        reader = reader.options(modifiedAfter=just_before, timeZone="UTC")
-    files = reader.json([f"{landing.path}/{folder}" for folder in folders])
+    reader = spark.read.schema(f"{schema}, partition_key bigint")
+    files = reader.options(**listing, **_JSON_OPTIONS).json(paths)
+    if skipping is not None:
+        # As long as nobody asks for the content, this format gives a row per file and opens none.
+        listed = spark.read.format("binaryFile").options(**listing).load(paths)
+        wanted = without_keys(listed.select(_page_name(), F.expr(FILE_NUMBER)), skipping)
+        files = only_files(files, wanted.drop("file_name"))
+    return files.select(_page_name(), "partition_key", *_FILE_FIELDS)
+
+
+def _page_name() -> Column:
     encoded_name = F.regexp_extract("_metadata.file_name", _FILE_NAME.format("(.*)"), 1)
     # Spark reports the name as part of a URL, which encodes it a second time.
-    file_name = F.url_decode(F.url_decode(encoded_name))
-    return files.select(file_name.alias("file_name"), "partition_key", *_FILE_FIELDS)
+    return F.url_decode(F.url_decode(encoded_name)).alias("file_name")
 
 
 def write_landing(pages: DataFrame, landing_dir: str) -> None:
@@ -73,23 +82,27 @@ def write_landing(pages: DataFrame, landing_dir: str) -> None:
     """
     target = Folder(pages.sparkSession, landing_dir).uri.replace("s3a://", "s3://", 1)
 
-    def write_files(rows: Iterable[Row]) -> None:
-        from pyarrow.fs import FileSystem
-
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         files, root = FileSystem.from_uri(target)
-        for day, file_name, content in rows:
-            folder = f"{root}/partition_key={day}"
-            files.create_dir(folder)
-            name = _FILE_NAME.format(quote(file_name, safe=""))
-            with files.open_output_stream(f"{folder}/{name}") as stream:
-                stream.write(content.encode())
-
-    content = F.to_json(F.struct(*_FILE_FIELDS), _JSON_OPTIONS)
-    pages.select("partition_key", "file_name", content).foreachPartition(write_files)
-
-
-def restored_landing(spark: SparkSession, source_dir: str) -> str:
-    """A scratch landing folder with every page of the `update_pages` archive."""
-    landing_dir = scratch_folder(spark, "landing")
-    write_landing(read_source(spark, source_dir, "update_pages"), landing_dir)
+        known_days = set()
+        for batch in batches:
+            days, file_names, contents = (column.to_pylist() for column in batch.columns)
+            for day in set(days) - known_days:
+                files.create_dir(f"{root}/partition_key={day}")
+            known_days.update(days)
+            for day, file_name, content in zip(days, file_names, contents):
+                name = _FILE_NAME.format(quote(file_name, safe=""))
+                with files.open_output_stream(f"{root}/partition_key={day}/{name}") as stream:
+                    stream.write(content)
+            yield batch.select(["file_name"])
+
+    content = F.to_json(F.struct(*_FILE_FIELDS), _JSON_OPTIONS).cast("binary").alias("content")
+    to_write = pages.select("partition_key", "file_name", content)
+    to_write.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+
+
+def restored_landing(pages: DataFrame) -> str:
+    """A scratch landing folder with these pages of the `update_pages` archive."""
+    landing_dir = scratch_folder(pages.sparkSession, "landing")
+    write_landing(pages, landing_dir)
     return landing_dir

@@ -37,9 +37,9 @@ def cursor_after(updates: DataFrame, overlap: timedelta = timedelta(0)) -> Curso
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of each page, and one per page without a list of elements.
+    """One row per element of each page, and one without a position for a page that has none.
 
-    `fault` says why a row is unusable, and is null for a usable update.
+    `fault` says why a row is unusable. It is null for a usable update and for an empty list.
     """
     page_fault = (
         F.when(F.expr("coalesce(trim(response), '') = ''"), "empty_response")
@@ -50,9 +50,8 @@ def page_elements(pages: DataFrame) -> DataFrame:
         parse_json(pages, "response")
         .withColumn("page_fault", page_fault)
         .withColumn("faulty_response", F.when(F.isnotnull("page_fault"), F.col("response")))
-        .withColumn("wrapped", Json(with_wrapped_numbers("response"))["transactions"].elements())
+        .withColumn("wrapped", with_wrapped_numbers("response")["transactions"].elements())
         .select("*", F.posexplode_outer(TRANSACTIONS.elements()).alias("page_position", "update"))
-        .where("page_position IS NOT NULL OR page_fault IS NOT NULL")
     )
     update = Json("update")
     header = {
@@ -60,7 +59,8 @@ def page_elements(pages: DataFrame) -> DataFrame:
         "migration_id": update["migration_id"].integer(),
         "record_time": update["record_time"].timestamp(),
     }
-    header_faults = [F.when(F.isnull(name), f"unusable_{name}") for name in header]
+    is_element = F.isnotnull("page_position")
+    header_faults = [F.when(is_element & F.isnull(name), f"unusable_{name}") for name in header]
     update_json = verbatim(F.to_json("update"), F.to_json(F.get("wrapped", "page_position")))
     return elements.withColumns(header).select(
         "file_name",
@@ -76,7 +76,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
 def usable_updates(elements: DataFrame) -> DataFrame:
     """The sound rows of `page_elements`, as rows of the raw log."""
     return (
-        elements.where("fault IS NULL")
+        elements.where("fault IS NULL AND page_position IS NOT NULL")
         .drop("fault")
         .withColumnsRenamed({"content": "update_json", "landed_at": "inserted_timestamp"})
     )

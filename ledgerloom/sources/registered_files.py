@@ -25,6 +25,16 @@ def _registrations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _landed_pages(
+    spark: SparkSession, source_dir: str, landing_dir: str | None, days: list[int] | None = None
+) -> DataFrame:
+    if landing_dir is None:
+        archive = read_source(spark, source_dir, "update_pages")
+        needed = archive if days is None else archive.where(F.col("partition_key").isin(days))
+        landing_dir = restored_landing(needed)
+    return read_landing(spark, landing_dir, days)
+
+
 def scan_recent_files(
     spark: SparkSession,
     source_dir: str,
@@ -34,12 +44,12 @@ def scan_recent_files(
 ) -> DataFrame:
     """Read the files registered in the last `period`, once per registration.
 
-    Only the day folders that those registrations name are opened. Without `landing_dir`, the
-    page archive is first restored to a scratch folder.
+    Only the day folders that those registrations name are opened. Without `landing_dir`, those
+    days of the page archive are first restored to a scratch folder.
     """
     recent = _registrations(spark, source_dir).where(F.col("loaded_at") >= instant(as_of - period))
     days = [day for (day,) in recent.select("partition_key").distinct().collect()]
-    pages = read_landing(spark, landing_dir or restored_landing(spark, source_dir), days)
+    pages = _landed_pages(spark, source_dir, landing_dir, days)
     return (
         with_update_count(pages)
         .join(recent, _FILE)
@@ -54,7 +64,7 @@ def scan_all_files(
     registered = (
         _registrations(spark, source_dir).groupBy(*_FILE).agg(F.max("loaded_at").alias("loaded_at"))
     )
-    pages = read_landing(spark, landing_dir or restored_landing(spark, source_dir))
+    pages = _landed_pages(spark, source_dir, landing_dir)
     return (
         with_update_count(pages).join(registered, _FILE).select(*_FILE, "loaded_at", "update_count")
     )

@@ -22,20 +22,23 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or ()
-
-    def _name(self, status) -> str:
-        return status.getPath().toString().removeprefix(f"{self.path}/")
-
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, sorted."""
-        return [self._name(status) for status in self._matches(pattern)]
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        return [status.getPath().toString().removeprefix(f"{self.path}/") for status in matches]
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._files.exists(self._child(name))
+
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._path_class(self.path)).getLength()
 
-    def last(self, pattern: str) -> str | None:
-        """The last name that `glob` would give, without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return self._name(matches[-1]) if matches else None
+    def fingerprint(self) -> str:
+        """A short text that changes whenever files are added or the path is written anew."""
+        changed_at = self._files.getFileStatus(self._path_class(self.path)).getModificationTime()
+        return f"{self.size()} bytes at {changed_at}"
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -2,32 +2,33 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import default_setting
-
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is split into folders, by dates and integers, and sorted within its files.
 
-    With `date_of`, the first partition column is derived as the date of that timestamp column.
+    The first partition column can be derived: as the date of the timestamp column `date_of`, or as
+    one of so many `buckets` by the column `hash_of`.
     """
 
     partition_by: Sequence[str] = ()
     date_of: str | None = None
     sort_by: Sequence[str] = ()
+    hash_of: str | None = None
+    buckets: int = 1
 
     @property
     def derived(self) -> Sequence[str]:
         """The partition columns that the table adds to its rows."""
-        return self.partition_by[:1] if self.date_of else ()
+        return self.partition_by[:1] if self.date_of or self.hash_of else ()
 
     @property
     def folder_pattern(self) -> str:
@@ -36,14 +37,17 @@ class Layout:
 
     def follows_from(self, columns: Collection[str]) -> bool:
         """Whether rows that are equal in `columns` always lie in the same partition."""
-        inputs = (self.date_of, *self.partition_by[1:]) if self.date_of else self.partition_by
-        return set(inputs) <= set(columns)
+        inputs = {self.date_of, self.hash_of, *self.partition_by} - {None, *self.derived}
+        return inputs <= set(columns)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition columns."""
-        if self.date_of and self.partition_by[0] not in rows.columns:
+        if set(self.derived) <= set(rows.columns):
+            return rows
+        if self.date_of:
             return rows.withColumn(self.partition_by[0], F.to_date(self.date_of))
-        return rows
+        bucket = F.pmod(F.xxhash64(self.hash_of), F.lit(self.buckets))
+        return rows.withColumn(self.partition_by[0], bucket)
 
     def partition_name(self) -> Column:
         """The folder that a row belongs in, like `effective_date=2025-10-01/migration_id=3`."""
@@ -53,17 +57,18 @@ class Layout:
         ]
         return F.concat_ws("/", *levels)
 
+    def partitions_of(self, *frames: DataFrame) -> set[str]:
+        """The partitions that the rows belong in. The calendar or the buckets bound their number."""
+        names = [self.apply(rows).select(self.partition_name()) for rows in frames]
+        return {name for (name,) in reduce(DataFrame.union, names).distinct().collect()}
+
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows that have their partition columns into a new folder."""
-        if not self.partition_by:
-            rows.write.parquet(path)
-            return
-        # Rebalancing gives a small date one file and splits a hot date over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        in_order = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        # A few late rows can make a file for each of many dates. One task should not make them all.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "4k"):
-            in_order.write.partitionBy(*self.partition_by).parquet(path)
+        """Add rows that have their partition columns to a folder."""
+        if self.partition_by:
+            # Rebalancing gives a small date one file and splits a hot date over many tasks.
+            balanced = rows.hint("rebalance", *self.partition_by)
+            rows = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(path)
 
 
 UNPARTITIONED = Layout()

@@ -43,16 +43,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but through Parquet: slower to write, and faster to read many times.
 
     Spark also learns the true size, whereas a checkpoint inherits the optimizer's estimate. In a
     loop, each self-join squares that number until merely computing it stalls the job, so such
-    loops must come through here regularly.
+    loops must come through here regularly. With a `reader`, the rows continue in that session.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

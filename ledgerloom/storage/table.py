@@ -12,22 +12,22 @@ or removed in place. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.session import default_setting
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.layout import UNPARTITIONED, Layout
 
 Marks = Mapping[str, str | int]
 
-_LISTING_LIMIT = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# A partition that so many appends have added to has the recent ones rewritten as one.
+MOST_WRITES = 32
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        latest = self._folder.last("_commits/*.json")
-        stored = self._read_commit(latest) if latest else _Commit()
+        latest = self._latest_version()
+        stored = self._commit_at(latest)
         self._blank = _Commit(layout=layout or stored.layout)
         self._commit = stored if latest else self._blank
         self._all_rows: DataFrame | None = None
@@ -75,6 +75,11 @@ class Table:
         """Whether the table was ever loaded, even if with no rows."""
         return bool(self._commit.fields)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return [column["name"] for column in self._commit.fields]
+
     @property
     def marks(self) -> Marks:
         """How far the loads so far have read their inputs."""
@@ -94,13 +99,21 @@ class Table:
         return self._all_rows
 
     def written_after(self, version: int) -> DataFrame:
-        """The current rows that were written by later commits than `version`."""
+        """The current rows that later commits than `version` have written or rewritten."""
         return self._scan(self._commit.folders() - self._commit_at(version).folders())
 
+    def changed_after(self, version: int) -> set[str]:
+        """The partitions that later commits than `version` have written or emptied."""
+        before, now = self._commit_at(version).writes, self._commit.writes
+        return {name for name in before.keys() | now.keys() if before.get(name) != now.get(name)}
+
     def partitions_of(self, *frames: DataFrame) -> set[str]:
-        """The partitions that the rows belong in. The calendar bounds their number."""
-        names = [self.layout.apply(rows).select(self.layout.partition_name()) for rows in frames]
-        return {name for (name,) in reduce(DataFrame.union, names).distinct().collect()}
+        """The partitions that the rows belong in."""
+        return self.layout.partitions_of(*frames)
+
+    def partitions_under(self, folders: Collection[str]) -> set[str]:
+        """The stored partitions whose first folder is one of these."""
+        return {name for name in self._commit.writes if name.partition("/")[0] in folders}
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and of stopped loads, for a retention job between loads."""
@@ -126,6 +139,7 @@ class Table:
 
         Columns that the table lacks are added to it, and read as null from the older files.
         """
+        self._fold_appends()
         kept = {
             name: writes for name, writes in self._commit.writes.items() if name not in partitions
         }
@@ -153,12 +167,28 @@ class Table:
         self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         self._commit, self._all_rows = commit, None
 
-    def _read_commit(self, name: str) -> _Commit:
-        stored = json.loads(self._folder.read_text(name))
-        return _Commit(**stored | {"layout": Layout(**stored["layout"])})
+    def _fold_appends(self) -> None:
+        settled = {name: _settled(writes) for name, writes in self._commit.writes.items()}
+        base = replace(self._commit, writes=settled)
+        if recent := self._commit.folders() - base.folders():
+            self._publish(self._write(self._scan(recent), base), None)
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.has(_commit_name(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
 
     def _commit_at(self, version: int) -> _Commit:
-        return self._read_commit(_commit_name(version)) if version else _Commit()
+        if not version:
+            return _Commit()
+        stored = json.loads(self._folder.read_text(_commit_name(version)))
+        return _Commit(**stored | {"layout": Layout(**stored["layout"])})
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not self.exists:
@@ -167,14 +197,23 @@ class Table:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self._folder.path}/{folder}" for folder in sorted(folders)]
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        # A mounted disk lists years of date folders faster than Spark starts a listing job.
-        is_mounted = self._folder.path.startswith("file:")
-        with default_setting(self.spark, _LISTING_LIMIT, "2048") if is_mounted else nullcontext():
-            rows = reader.parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
+def _settled(writes: list[str]) -> list[str]:
+    """The writes of a partition that stay as they are.
+
+    In a crowded one, those are the first few that each cover more commits than all later ones. A row
+    is thus rewritten only a logarithmic number of times.
+    """
+    if len(writes) < MOST_WRITES:
+        return writes
+    versions = [0, *(int(write.removeprefix("write=v").partition("-")[0]) for write in writes)]
+    is_large = [own - before > versions[-1] - own for before, own in pairwise(versions[:-2])]
+    return writes[: [*is_large, False].index(False)]
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010}.json"
 

@@ -1,48 +1,59 @@
 """What the streaming jobs have in common.
 
-Ledger rows come days late and are replayed weeks later, and none may be dropped. No watermark
-could therefore ever release state from Spark's state store. The jobs keep their state in Parquet
-tables instead, and apply each batch to them in a way that can be repeated without harm.
+Ledger rows come days late and are replayed weeks later, and none may be dropped, so no job has a
+watermark. What a job must remember of an event is small, and lives in Spark's state store. Whole
+payloads go to indexed Parquet logs. A batch opens only the dates or buckets that it touches, and
+can be applied again without harm.
 """
 
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.storage.layout import UNPARTITIONED, Layout
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import Marks, Table
 
+BATCH_BYTES = 16 << 30
+
 
 class StreamJob(ABC):
-    """Keeps the table `streams/<name>/result` of a warehouse current with a folder of new files."""
+    """Keeps the table `result` of a warehouse current with a folder of new files."""
 
     name: ClassVar[str]
     # The input table whose rows the files hold.
     source: ClassVar[str]
-    layout: ClassVar[Layout] = UNPARTITIONED
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.result = self.table("result", self.layout)
+        self.result = self.open_result()
+
+    @abstractmethod
+    def open_result(self) -> Table:
+        """The table that the job maintains."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date. After a stop, Spark applies the unfinished batch again."""
 
-    def table(self, name: str, layout: Layout = UNPARTITIONED) -> Table:
-        """One of this job's tables."""
-        return self.warehouse.table(f"streams/{self.name}/{name}", layout)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The stream that is cut into batches, from that of the input's rows."""
+        return rows
+
+    def own(self, name: str) -> str:
+        """The warehouse's name for one of this job's tables."""
+        return f"streams/{self.name}/{name}"
 
     def read(self) -> DataFrame:
         """The result as of the last batch."""
-        return self.result.read().drop(*self.layout.derived)
+        return self.result.read().drop(*self.result.layout.derived)
 
     def start(
-        self, inbox_dir: str, files_per_batch: int = 2000, interval: str | None = None
+        self, inbox_dir: str, batch_bytes: int = BATCH_BYTES, interval: str | None = None
     ) -> StreamingQuery:
         """Resume with the Parquet files in `inbox_dir` that have not been applied yet.
 
@@ -50,17 +61,53 @@ class StreamJob(ABC):
         pace, for ever. Without, it stops when it has caught up.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.source])
         return (
-            self.warehouse.spark.readStream.schema(SCHEMAS[self.source])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(inbox_dir)
-            .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.warehouse.folder}/streams/{self.name}/progress")
+            self.prepare(reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox_dir))
+            .writeStream.outputMode("update")
+            .foreachBatch(self.apply)
+            .option("checkpointLocation", f"{self.warehouse.folder}/{self.own('progress')}")
             .trigger(**trigger)
             .start()
         )
 
 
+class EventStreamJob(StreamJob):
+    """A job for which each ledger event counts once, at its highest migration."""
+
+    source = "ledger_events"
+
+    @abstractmethod
+    def extract(self, events: DataFrame) -> DataFrame:
+        """For each relevant row: an `event_id`, a `migration_id` and what the job needs of it."""
+
+    @abstractmethod
+    def revise(self, added: DataFrame, withdrawn: DataFrame, batch_id: int) -> None:
+        """Take up the extracts that count from now on, and give up those that they supersede."""
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        extracts = self.extract(rows)
+        content = F.struct(*extracts.drop("migration_id").columns).alias("content")
+        # Within a batch, and in any repetition of it, the current time is one fixed value.
+        versions = (
+            extracts.withColumn("seen_at", F.current_timestamp())
+            .groupBy("event_id")
+            .agg(F.collect_set(F.struct("migration_id", content, "seen_at")).alias("versions"))
+        )
+        return versions.withColumn("batch_time", F.current_timestamp()).selectExpr(
+            "array_max(filter(versions, seen -> seen.seen_at <> batch_time)).content AS before",
+            "array_max(versions).content AS after",
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves its state only once a batch has been read in full. It also turns adaptive
+        # execution off in a stateful stream's session, so the merges use the warehouse's.
+        changes = materialize(batch.where("before IS DISTINCT FROM after"), self.warehouse.spark)
+        if not holds_batch(self.result, batch_id):
+            withdrawn = changes.where("before IS NOT NULL").select("before.*")
+            self.revise(changes.select("after.*"), withdrawn, batch_id)
+
+
 def batch_mark(batch_id: int) -> Marks:
     """The mark with which a table records that it holds a batch."""
     return {"batch_id": batch_id}
@@ -69,9 +116,3 @@ def batch_mark(batch_id: int) -> Marks:
 def holds_batch(table: Table, batch_id: int) -> bool:
     """Whether an earlier attempt at a batch already committed it to the table."""
     return table.marks.get("batch_id", -1) >= batch_id
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless the table holds them."""
-    if not holds_batch(table, batch_id):
-        table.append(rows, batch_mark(batch_id))

@@ -3,54 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.models.locks import UNLOCK_ACTIONS, amulet_locks
-from ledgerloom.operators.keyed import latest_per_key, union_all, with_keys, without_keys
-from ledgerloom.storage.scratch import checkpoint
-from ledgerloom.streaming.job import StreamJob, append_once
+from ledgerloom.models import locks
+from ledgerloom.models.events import creations
+from ledgerloom.operators.keyed import union_all, without_keys
+from ledgerloom.storage.table import Table
+from ledgerloom.streaming.job import EventStreamJob, batch_mark, holds_batch
 
+_CONTRACT = "locked_amulet_contract_id"
 
-class OpenLocks(StreamJob):
+
+class OpenLocks(EventStreamJob):
     """Keeps the locks that have not been released, even if the release arrived first.
 
-    Locks and releases go into a log. The open locks then lose those that the batch releases, and
-    the batch's own locks are judged against the whole log.
+    The open locks and the released contracts are both bucketed by contract.
     """
 
     name = "open_locks"
-    source = "ledger_events"
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries = checkpoint(_lock_entries(batch))
-        history = self.table("history")
-        append_once(history, entries, batch_id)
-
-        logged = history.read()
-        new_locks = entries.where("NOT is_release").select("lock_event_id")
-        versions = with_keys(logged.where("NOT is_release"), new_locks)
-        current = latest_per_key(versions, ["lock_event_id"], ["migration_id"])
-        open_locks = without_keys(current, _released(logged)).drop("migration_id", "is_release")
+
+    def open_result(self) -> Table:
+        return self.warehouse.bucketed_table(self.own("result"), _CONTRACT)
+
+    def extract(self, events: DataFrame) -> DataFrame:
+        created = creations(events, locks.LOCK_TEMPLATE).select(
+            F.expr("named_struct('is_release', false, 'id', event_id) AS event_id"),
+            "migration_id",
+            F.col("event_id").alias("lock_event_id"),
+            F.col("contract_id").alias(_CONTRACT),
+            locks.LOCK_OWNER.text().alias("amulet_owner"),
+            locks.LOCKED_AMOUNT.amount().alias("locked_amount"),
+            F.col("effective_at").alias("locked_at"),
+            locks.LOCK_EXPIRY.timestamp().alias("lock_expires_at"),
+        )
+        # No replay takes a release back, so all releases of one contract count as one event.
+        released = events.where(F.col("choice").isin(*locks.UNLOCK_ACTIONS)).selectExpr(
+            "named_struct('is_release', true, 'id', contract_id) AS event_id",
+            f"contract_id AS {_CONTRACT}",
+        )
+        return union_all([created, released])
+
+    def revise(self, added: DataFrame, withdrawn: DataFrame, batch_id: int) -> None:
+        new_releases = added.where("event_id.is_release").select(_CONTRACT)
+        releases = self.warehouse.bucketed_table(self.own("releases"), _CONTRACT)
+        if not holds_batch(releases, batch_id):
+            releases.append(new_releases, batch_mark(batch_id))
+
+        new_locks = added.where("NOT event_id.is_release").drop("event_id")
+        released = releases.read(releases.partitions_of(new_locks)).select(_CONTRACT)
+        open_locks = without_keys(new_locks, released)
+        touched = self.result.partitions_of(added, withdrawn)
         if self.result.exists:
-            earlier = without_keys(self.result.read(), new_locks)
-            open_locks = union_all([without_keys(earlier, _released(entries)), open_locks])
-        self.result.overwrite(open_locks.hint("rebalance"))
-
-
-def _lock_entries(events: DataFrame) -> DataFrame:
-    locks = amulet_locks(events).selectExpr(
-        "event_id AS lock_event_id",
-        "locked_amulet_contract_id",
-        "amulet_owner",
-        "locked_amount",
-        "effective_at AS locked_at",
-        "lock_expires_at",
-        "migration_id",
-        "false AS is_release",
-    )
-    releases = events.where(F.col("choice").isin(*UNLOCK_ACTIONS)).selectExpr(
-        "contract_id AS locked_amulet_contract_id", "true AS is_release"
-    )
-    return union_all([locks, releases])
-
-
-def _released(entries: DataFrame) -> DataFrame:
-    return entries.where("is_release").select("locked_amulet_contract_id").distinct()
+            earlier = self.result.read(touched).select(*new_locks.columns)
+            standing = without_keys(earlier, withdrawn.select("lock_event_id"))
+            open_locks = union_all([without_keys(standing, new_releases), open_locks])
+        self.result.replace_partitions(touched, open_locks, batch_mark(batch_id))

@@ -6,86 +6,115 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import source_path
-from ledgerloom.storage.scratch import scratch_folder
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.storage.files import Folder
+from ledgerloom.streaming.job import BATCH_BYTES, StreamJob
 from ledgerloom.streaming.locks import OpenLocks
 from ledgerloom.streaming.totals import HourlyVolume, PartyBalances, ValidatorSessions
-from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest
+from ledgerloom.streaming.updates import EventUpsert, ExchangeFlows, PageIngest, WarehouseLoad
 
-BATCHES = 3
+# No batch of a replay is larger than this share of the table, which makes three batches or more.
+_LARGEST_SHARE = 0.4
+_PIECES_OF_ONE_FILE = 24
 
 
 def replay(
-    spark: SparkSession, source_dir: str, job_type: type[StreamJob], batches: int = BATCHES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, job_type: type[StreamJob]
 ) -> DataFrame:
-    """Stream a job's whole input table through it, in scratch space, and return its result.
+    """Stream a job's whole input table through it, and return its result.
 
-    The job is stopped after its first batch. A second instance, which knows only what the first
-    one stored, then resumes and catches up.
+    A new job is stopped after its first batch. A second instance, which knows only what the first
+    one stored, then resumes and catches up. So does a later call with the same warehouse.
     """
-    warehouse = Warehouse(spark, source_dir)
-    rows = warehouse.source(job_type.source)
-    inbox_dir, files = _inbox(rows, source_path(source_dir, job_type.source), batches)
-    files_per_batch = math.ceil(files / batches)
+    job = job_type(Warehouse(spark, source_dir, warehouse_dir))
+    inbox = _inbox(job, Folder(spark, source_path(source_dir, job.source)))
+    batch_bytes = min(BATCH_BYTES, math.ceil(inbox.size() * _LARGEST_SHARE))
 
     # At this pace the job is idle after its first batch.
-    first_run = job_type(warehouse).start(inbox_dir, files_per_batch, interval="1 day")
+    first_run = job.start(inbox.path, batch_bytes, interval="1 day")
     try:
         while first_run.lastProgress is None:
             first_run.awaitTermination(0.05)
     finally:
         first_run.stop()
 
-    resumed = job_type(Warehouse(spark, source_dir, warehouse.folder))
-    resumed.start(inbox_dir, files_per_batch).awaitTermination()
+    resumed = job_type(Warehouse(spark, source_dir, job.warehouse.folder))
+    resumed.start(inbox.path, batch_bytes).awaitTermination()
     return resumed.read()
 
 
-def _inbox(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
-    """A folder from which a table can be streamed, and the number of its files.
+def _inbox(job: StreamJob, table: Folder) -> Folder:
+    """The folder from which an input table is streamed.
 
-    A batch is made of whole files. A table with enough of them is streamed from where it lies,
-    and one with too few is first copied into smaller ones.
+    A folder is streamed from where it lies. A single file cannot be, and is copied into pieces once.
     """
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) < batches:
-        pieces = batches * spark.sparkContext.defaultParallelism
-        path = scratch_folder(spark, "inbox")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    return path, len(rows.inputFiles())
-
-
-def stream_page_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the updates of a stream of landed pages to a raw table, each page exactly once."""
-    return replay(spark, source_dir, PageIngest)
+    if table.glob("*"):
+        return table
+    warehouse = job.warehouse
+    pieces = Folder(warehouse.spark, f"{warehouse.folder}/{job.own('inbox')}")
+    if not pieces.has("_SUCCESS"):
+        rows = warehouse.source(job.source)
+        piece_rows = math.ceil(rows.count() / _PIECES_OF_ONE_FILE)
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(pieces.path)
+    if not pieces.has("_origin"):
+        pieces.publish_text("_origin", table.fingerprint())
+    if pieces.read_text("_origin") != table.fingerprint():
+        raise ValueError(f"{table.path} has been rewritten; only a folder of files can grow")
+    return pieces
+
+
+def stream_page_ingest(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Append the updates of a stream of landed pages to the raw log, each page exactly once."""
+    return replay(spark, source_dir, warehouse_dir, PageIngest)
 
 
-def stream_silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_silver_upsert(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep the event table current from raw updates that come late, twice or out of order."""
-    return replay(spark, source_dir, EventUpsert)
+    return replay(spark, source_dir, warehouse_dir, EventUpsert)
 
 
-def stream_exchange_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_exchange_flows(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Turn a stream of raw updates straight into priced and labelled exchange flows."""
-    return replay(spark, source_dir, ExchangeFlows)
+    return replay(spark, source_dir, warehouse_dir, ExchangeFlows)
 
 
-def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Maintain the hourly transfer volume per provider from a stream of events."""
-    return replay(spark, source_dir, HourlyVolume)
+    return replay(spark, source_dir, warehouse_dir, HourlyVolume)
 
 
-def stream_party_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_party_balances(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Maintain every party's net balance change without counting a replay twice."""
-    return replay(spark, source_dir, PartyBalances)
+    return replay(spark, source_dir, warehouse_dir, PartyBalances)
 
 
-def stream_validator_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_validator_sessions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group a stream of liveness reports into each validator's periods of uptime."""
-    return replay(spark, source_dir, ValidatorSessions)
+    return replay(spark, source_dir, warehouse_dir, ValidatorSessions)
 
 
-def stream_open_locks(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_open_locks(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Track the open locks from a stream in which an unlock may come before its lock."""
-    return replay(spark, source_dir, OpenLocks)
+    return replay(spark, source_dir, warehouse_dir, OpenLocks)
+
+
+def stream_warehouse_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build the core tables, keep them current from a stream of pages, and count their rows."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    WarehouseLoad(warehouse).load_tables()
+    return replay(spark, source_dir, warehouse.folder, WarehouseLoad)

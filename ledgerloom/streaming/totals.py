@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import or_zero
 from ledgerloom.functions.times import epoch_seconds, hour_start
-from ledgerloom.models.events import exercises, latest_version
+from ledgerloom.models.events import exercises
 from ledgerloom.models.transfers import (
     OUTPUTS,
     TRANSFER,
@@ -17,81 +17,55 @@ from ledgerloom.models.transfers import (
     balance_lists,
     changes_per_party,
 )
-from ledgerloom.models.validators import liveness_reports
+from ledgerloom.models.validators import LIVENESS_TYPES, REPORTER
 from ledgerloom.operators.keyed import union_all, with_keys, without_keys
-from ledgerloom.operators.merge import restate
 from ledgerloom.storage.layout import Layout
-from ledgerloom.storage.scratch import checkpoint
-from ledgerloom.streaming.job import StreamJob, append_once, batch_mark, holds_batch
+from ledgerloom.storage.table import Table
+from ledgerloom.streaming.job import EventStreamJob, batch_mark, holds_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
 _VERSION = ("event_id", "migration_id", "effective_at")
 
 
-class EventTotals(StreamJob):
-    """Adds each batch's new events to the stored totals of their groups.
+class EventTotals(EventStreamJob):
+    """Adds each batch's new events to the stored totals of their partitions.
 
-    A narrow log of the events seen tells new ones from copies and replays. Only when a replay
-    alters an event that was already counted are its groups recomputed from the log, because a
-    maximum or a session cannot be subtracted from.
+    A maximum or a session cannot be subtracted from. What each event has contributed is therefore
+    kept, partitioned like the totals. It is read only when a replay alters a counted event, to
+    total up that event's partitions anew.
     """
 
-    source = "ledger_events"
     group: ClassVar[tuple[str, ...]]
 
-    @abstractmethod
-    def extract(self, events: DataFrame) -> DataFrame:
-        """One row per relevant event: its id, its migration and what the totals need of it."""
-
     @abstractmethod
     def parts(self, extracts: DataFrame) -> DataFrame:
-        """What each extracted event contributes, as rows with the columns of the result."""
+        """What each event contributes, as rows with its `event_id` and the result's columns."""
 
     @abstractmethod
     def combine(self, parts: DataFrame) -> DataFrame:
         """Total up contributions and earlier totals alike."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(self.result, batch_id):
+    def open_result(self) -> Table:
+        return self.warehouse.bucketed_table(self.own("result"), self.group[0])
+
+    def revise(self, added: DataFrame, withdrawn: DataFrame, batch_id: int) -> None:
+        layout, mark = self.result.layout, batch_mark(batch_id)
+        counted = self.warehouse.table(self.own("parts"), layout)
+        new_parts = layout.apply(self.parts(added))
+        revised = layout.partitions_of(self.parts(withdrawn))
+        extended = layout.partitions_of(new_parts) - revised
+        if not self.result.exists:
+            counted.overwrite(new_parts, mark)
+            self.result.overwrite(self.combine(new_parts), mark)
             return
-        logged = self._log(self.extract(batch), batch_id)
-        changes = checkpoint(_changed_events(logged, batch_id))
-        parts = self.parts(changes.select("after.*"))
-        withdrawn = self.parts(changes.where("before IS NOT NULL").select("before.*"))
-        affected = union_all([parts, withdrawn]).select(*self.group).distinct()
-
-        if self.result.exists:
-            parts = union_all([parts, with_keys(self.read(), affected)])
-        if not withdrawn.isEmpty():
-            revised = withdrawn.select(*self.group).distinct()
-            all_parts = self.parts(latest_version(logged).select("content.*"))
-            parts = union_all([without_keys(parts, revised), with_keys(all_parts, revised)])
-        restate(self.result, self.combine(parts), affected, marks=batch_mark(batch_id))
-
-    def _log(self, extracts: DataFrame, batch_id: int) -> DataFrame:
-        entries = extracts.select(
-            "event_id",
-            "migration_id",
-            F.struct(*extracts.drop("migration_id").columns).alias("content"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        append_once(self.table("events"), entries, batch_id)
-        return self.table("events").read()
-
 
-def _changed_events(logged: DataFrame, batch_id: int) -> DataFrame:
-    """The events that a batch adds or alters, with their content `before` and `after` it."""
-    in_batch = logged.where(F.col("batch_id") == batch_id).select("event_id")
-    return (
-        with_keys(logged, in_batch)
-        .groupBy("event_id")
-        .agg(
-            F.expr(f"max_by(content, migration_id) FILTER (WHERE batch_id < {batch_id}) AS before"),
-            F.expr("max_by(content, migration_id) AS after"),
-        )
-        .where("before IS DISTINCT FROM after")
-    )
+        if not holds_batch(counted, batch_id):
+            kept = without_keys(counted.read(revised), withdrawn.select("event_id"))
+            counted.replace_partitions(revised, union_all([kept, new_parts]), mark)
+        additions = new_parts.where(~layout.partition_name().isin(*revised))
+        parts = union_all([counted.read(revised), self.result.read(extended), additions])
+        self.result.replace_partitions(revised | extended, self.combine(parts), mark)
 
 
 class HourlyVolume(EventTotals):
@@ -99,18 +73,21 @@ class HourlyVolume(EventTotals):
 
     name = "hourly_volume"
     group = ("window_start", "provider")
-    layout = Layout(("window_date",), date_of="window_start")
+
+    def open_result(self) -> Table:
+        by_date = Layout(("window_date",), date_of="window_start")
+        return self.warehouse.table(self.own("result"), by_date)
 
     def extract(self, events: DataFrame) -> DataFrame:
-        transfers = exercises(events, TRANSFER_CHOICE).select(
+        return exercises(events, TRANSFER_CHOICE).select(
             *_VERSION,
             TRANSFER["provider"].text().alias("provider"),
             OUTPUTS.each(lambda output: or_zero(output["amount"].amount())).alias("amounts"),
         )
-        return latest_version(transfers)
 
     def parts(self, extracts: DataFrame) -> DataFrame:
         return extracts.select("*", F.posexplode("amounts").alias("output_index", "amount")).select(
+            "event_id",
             hour_start("effective_at").alias("window_start"),
             "provider",
             F.expr("int(output_index = 0) AS transfers"),
@@ -138,6 +115,7 @@ class PartyBalances(EventTotals):
     def parts(self, extracts: DataFrame) -> DataFrame:
         changes = changes_per_party(extracts).where("party IS NOT NULL")
         return changes.selectExpr(
+            "event_id",
             "party",
             "1 AS changes",
             "coalesce(change_to_initial_amount, 0) AS net_initial_amount",
@@ -162,10 +140,12 @@ class ValidatorSessions(EventTotals):
     group = ("validator_party",)
 
     def extract(self, events: DataFrame) -> DataFrame:
-        return liveness_reports(events).select(*_VERSION, "validator_party")
+        reports = exercises(events, *LIVENESS_TYPES)
+        return reports.select(*_VERSION, REPORTER.text().alias("validator_party"))
 
     def parts(self, extracts: DataFrame) -> DataFrame:
         return extracts.where("validator_party IS NOT NULL").selectExpr(
+            "event_id",
             "validator_party",
             "effective_at AS session_start",
             "effective_at AS session_end",

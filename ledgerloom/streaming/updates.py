@@ -1,79 +1,153 @@
 """Streaming jobs over landed pages and raw updates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, parse_json
 from ledgerloom.models.labels import exchange_flows
 from ledgerloom.models.transfers import TRANSFER_CHOICE, priced_transfers, transfer_outputs
-from ledgerloom.models.updates import update_events
-from ledgerloom.operators.keyed import latest_per_key, with_keys
-from ledgerloom.operators.merge import restate
-from ledgerloom.operators.scans import fetch_by_keys
-from ledgerloom.plans.catalog import MODELS, RAW_LAYOUT
-from ledgerloom.plans.ingest import QUARANTINE, QUARANTINE_LAYOUT
-from ledgerloom.sources.pages import page_elements, rejects, usable_updates
+from ledgerloom.models.updates import effective_times, update_events
+from ledgerloom.operators.keyed import broadcast_if_small, latest_per_key, union_all, with_keys
+from ledgerloom.operators.merge import restate, upsert
+from ledgerloom.operators.scans import IndexedLog
+from ledgerloom.plans.catalog import CORE_MODELS, MODELS, RAW_LAYOUT, RAW_LOG
+from ledgerloom.plans.ingest import append_updates, quarantine
+from ledgerloom.plans.loads import AUDIT_COLUMNS, Run
+from ledgerloom.plans.runs import ledger_tables, load_all_models, step_name
+from ledgerloom.sources.pages import page_elements, usable_updates
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.scratch import cached, checkpoint
-from ledgerloom.streaming.job import StreamJob, append_once
+from ledgerloom.storage.table import Table
+from ledgerloom.streaming.job import StreamJob, batch_mark, holds_batch
 
 
 class PageIngest(StreamJob):
-    """Appends the updates of each page exactly once, and quarantines what is unusable."""
+    """Appends the updates of each page to the raw log exactly once, and quarantines the unusable.
+
+    No cursor applies, so a page counts however late it is.
+    """
 
     name = "page_ingest"
     source = "update_pages"
-    layout = RAW_LAYOUT
+
+    def open_result(self) -> Table:
+        return self.warehouse.table(RAW_LOG)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(page_elements(batch)) as elements:
-            append_once(self.table(QUARANTINE, QUARANTINE_LAYOUT), rejects(elements), batch_id)
-            append_once(self.result, usable_updates(elements), batch_id)
+            quarantine(self.warehouse, elements)
+            append_updates(self.warehouse, usable_updates(elements))
+
+
+class WarehouseLoad(PageIngest):
+    """Carries each batch of pages on through the core tables that the scheduled runs use."""
+
+    name = "warehouse_load"
+    tables = ledger_tables(CORE_MODELS)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        self.load_tables()
+
+    def load_tables(self) -> None:
+        """Bring the tables up to date with the raw log, building those that are missing."""
+        load_all_models(self.warehouse, Run(), self.tables)
+
+    def read(self) -> DataFrame:
+        """The rows and updates per table and record date, and their latest effective time."""
+
+        def keys(name: str) -> DataFrame:
+            return self.warehouse[name].selectExpr(
+                f"'{step_name(name)}' AS model",
+                "date(record_time) AS record_date",
+                "update_id",
+                "NULL AS effective_at" if name == RAW_LOG else "effective_at",
+            )
+
+        return (
+            union_all(map(keys, [*self.tables, RAW_LOG]))
+            .groupBy("model", "record_date")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("update_id").alias("update_count"),
+                F.max("effective_at").alias("latest_effective_at"),
+            )
+        )
+
+
+class DeliveryJob(StreamJob):
+    """A job that logs all deliveries, so that it can restate an update from its whole history."""
+
+    source = "raw_updates"
+
+    def log(self, deliveries: DataFrame, batch_id: int, keys: Column) -> IndexedLog:
+        """The job's log with this batch in it, indexed by `keys`."""
+        table = self.warehouse.table(self.own("deliveries"), RAW_LAYOUT)
+        logged = IndexedLog(table, self.warehouse.bucketed_table(self.own("index"), "key"), keys)
+        if not holds_batch(table, batch_id):
+            logged.append(deliveries, batch_mark(batch_id))
+        return logged
 
 
-class EventUpsert(StreamJob):
-    """Keeps the events of the latest delivery of every update.
+def _distinct(rows: DataFrame, column: str) -> DataFrame:
+    return broadcast_if_small(checkpoint(rows.select(column).distinct()))
 
-    All deliveries go into a log. Each update in a batch is then restated from the whole log, so a
-    losing delivery overwrites nothing, and a winning one removes the events that it lacks.
+
+class EventUpsert(DeliveryJob):
+    """Keeps `silver_events`: the events of the latest delivery of every update in the stream.
+
+    A losing delivery overwrites nothing, and a winning one removes the events that it lacks.
     """
 
     name = "event_upsert"
-    source = "raw_updates"
-    layout = MODELS["delivered_events"].layout
+    model = MODELS["silver_events"]
+
+    def open_result(self) -> Table:
+        return self.warehouse.table(self.model.name)
+
+    def read(self) -> DataFrame:
+        return super().read().drop(*AUDIT_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = self.table("deliveries")
-        append_once(deliveries, batch, batch_id)
-        updates = checkpoint(batch.select("update_id", "migration_id").distinct())
-        events = update_events(fetch_by_keys(deliveries.read(), updates))
-        restate(self.result, events, updates)
+        updates, run = _distinct(batch, "update_id"), Run()
+        history = with_keys(self.log(batch, batch_id, F.col("update_id")).near(updates), updates)
+        upsert(
+            self.result,
+            run.stamp(update_events(history)),
+            self.model.key,
+            replacing=updates,
+            near=self.result.partitions_of(effective_times(history)),
+            on_insert=run.first_insert(),
+        )
 
 
-class ExchangeFlows(StreamJob):
+class ExchangeFlows(DeliveryJob):
     """Keeps the priced transfers that involve an exchange.
 
-    All deliveries go into a log, with the ids of their events as an index. The events that any
-    delivery of a batch's updates has are then restated from all updates that have them.
+    The events that any delivery of a batch's updates has are restated from all updates that have
+    them, so the log is indexed by event ids too.
     """
 
     name = "exchange_flows"
-    source = "raw_updates"
-    layout = BY_EFFECTIVE_DATE
+
+    def open_result(self) -> Table:
+        return self.warehouse.table(self.own("result"), BY_EFFECTIVE_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = self.table("deliveries")
-        event_ids = DOCUMENT["events_by_id"].member_names().alias("event_ids")
-        indexed = parse_json(batch, "update_json").select(*batch.columns, event_ids)
-        append_once(deliveries, indexed, batch_id)
-
-        logged = deliveries.read()
-        index = logged.select("update_id", F.explode("event_ids").alias("event_id"))
-        batch_updates = batch.select("update_id").distinct()
-        affected = checkpoint(with_keys(index, batch_updates).select("event_id").distinct())
-        updates = checkpoint(with_keys(index, affected).select("update_id").distinct())
-        events = with_keys(update_events(fetch_by_keys(logged, updates)), affected)
-        restate(self.result, self._flows(events), affected)
+        event_ids = F.coalesce(DOCUMENT["events_by_id"].member_names(), F.array())
+        listed = parse_json(batch, "update_json").select(*batch.columns, event_ids.alias("event_ids"))
+        logged = self.log(listed, batch_id, F.expr("explode(array_append(event_ids, update_id))"))
+
+        def linked(ids: DataFrame, wanted: str) -> DataFrame:
+            pairs = logged.near(ids).selectExpr("update_id", "explode(event_ids) AS event_id")
+            return _distinct(with_keys(pairs, ids), wanted)
+
+        affected = linked(_distinct(batch, "update_id"), "event_id")
+        updates = linked(affected, "update_id")
+        history = with_keys(logged.near(updates), updates)
+        flows = self._flows(with_keys(update_events(history), affected))
+        dates = self.result.partitions_of(effective_times(history))
+        restate(self.result, flows, affected, near=dates)
 
     def _flows(self, events: DataFrame) -> DataFrame:
         transfers = latest_per_key(

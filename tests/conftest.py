@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import build_session
 from tests.support.rough import write_rough_copy
@@ -65,3 +65,14 @@ def sources(tmp_path: Path) -> Sources:
 @pytest.fixture
 def warehouse_dir(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def run(spark: SparkSession, sources: Sources) -> Callable[..., DataFrame]:
+    """Runs a job on the test's input tables, after adding the given events to them."""
+
+    def with_events(job: Callable[..., DataFrame], *events: dict, **options: object) -> DataFrame:
+        sources.add("ledger_events", events)
+        return job(spark, sources.dir, **options)
+
+    return with_events

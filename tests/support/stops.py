@@ -1,7 +1,8 @@
-"""Stopping a job at its most delicate moment: after it wrote data, before it committed."""
+"""Made-up trouble for a job: a stop between its write and its commit, or files it cannot read."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from ledgerloom.storage.files import Folder
@@ -23,3 +24,18 @@ def stopping_before_commit(table: str) -> Iterator[None]:
 
     with patch.object(Folder, "publish_text", publish_or_stop):
         yield
+
+
+@contextmanager
+def unreadable(folder: str, pattern: str) -> Iterator[None]:
+    """Damage the data files below the matching folders for a while: opening one fails the job."""
+    files = [file for file in Path(folder).glob(f"{pattern}/**/part-*") if file.is_file()]
+    assert files, "nothing matches, so the test would prove nothing"
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

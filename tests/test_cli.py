@@ -19,10 +19,12 @@ def command(spark, sources, warehouse_dir, monkeypatch):
 
 
 def test_load_test_and_query(spark, sources, command, tmp_path):
-    load = "load core --select raw_updates silver_events fact_transfers"
+    load = "load core --select raw_updates merged_events fact_transfers"
     sources.add("update_pages", [page("a", [update("u", transfer("a", ("b", 2)))])])
+    assert command("test") == 1, "nothing is stored yet"
     assert command(load) == 0
     assert command("test --select fact_transfers") == 0
+    assert command("test --select fact_votes") == 1
 
     anonymous = update("v", transfer(None, ("b", 3)), time=at(hours=1))
     sources.add("update_pages", [page("b", [anonymous])])
@@ -47,5 +49,6 @@ def test_backfill_ingest_and_stream(spark, sources, warehouse_dir, command):
     assert stored("raw_updates") == [("u",)]
     assert command("ingest") == 0
     assert stored("raw_updates") == [("u",), ("v",)]
+    sources.add("update_pages", [page("late", [update("before-cursor")])])
     assert command(f"stream page_ingest --inbox {sources.folder('update_pages')}") == 0
-    assert stored("streams/page_ingest/result") == [("u",), ("v",)]
+    assert stored("raw_updates") == [("before-cursor",), ("u",), ("v",)]

@@ -1,6 +1,5 @@
 """From landed pages to the raw log. The broken responses in here are made up for the tests."""
 
-import os
 from datetime import date
 
 import pytest
@@ -85,17 +84,25 @@ def test_stopping_and_repeating_an_ingest_appends_each_element_once(sources, ope
     ]
 
 
-def test_a_later_ingest_does_not_open_old_files(spark, sources, open_warehouse, tmp_path):
-    pages = [page("old", [update("u")]), page("new", [update("v", time=at(2))], landed_at=at(2))]
-    sources.add("update_pages", pages)
+@pytest.mark.parametrize("from_folder", [True, False], ids=["landing", "archive"])
+def test_a_page_counts_once_whenever_it_landed_and_is_not_opened_again(
+    spark, sources, open_warehouse, tmp_path, from_folder
+):
     landing = tmp_path / "landing"
-    write_landing(read_source(spark, sources.dir, "update_pages"), str(landing))
-    assert ingest(open_warehouse(), str(landing)).rows.count() == 2
 
-    (old_file,) = landing.glob("*/*old*")
-    old_file.write_text("would fail the run if it were read")
-    os.utime(old_file, (0, 0))
-    assert ingest(open_warehouse(), str(landing)).rows.isEmpty()
+    def arrive(*pages: dict) -> list[tuple]:
+        archived = sources.add("update_pages", pages)
+        write_landing(spark.read.parquet(archived), str(landing))
+        appended = ingest(open_warehouse(), str(landing) if from_folder else None)
+        for file in landing.glob("*/*.json"):
+            file.write_text("would fail the run if it were read")
+        return values(appended.rows, "update_id")
+
+    from_the_future = page("bad", "<html>", landed_at=at(30))
+    first = page("first", [update("u")], landed_at=at(5))
+    assert arrive(first, from_the_future, page("end", [])) == [("u",)]
+    assert arrive(page("days late", [update("v", time=at(1))], landed_at=at(1))) == [("v",)]
+    assert arrive() == []
 
 
 def test_a_backfill_fills_one_day_once_and_reaches_the_models(

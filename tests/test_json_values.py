@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import DOCUMENT, Json, is_parsable, may_mention, parse_json
@@ -11,12 +12,16 @@ from ledgerloom.sources.literals import literal_rows
 from tests.support.results import physical_plan
 
 NOT_A_SCALAR = ['""', '"words"', "[1]", '{"a": 1}', "null"]
+LONG_NUMBER = "123456789012.123456789012345678901234567890"
 
 READINGS = {
     Json.amount: {
         "1.5": Decimal("1.5"),
         '"1.23456789015"': Decimal("1.2345678902"),
         "-1.23456789015": Decimal("-1.2345678902"),
+        LONG_NUMBER: Decimal("123456789012.1234567890"),
+        f'"{LONG_NUMBER}"': Decimal("123456789012.1234567890"),
+        "-0." + "9" * 1500: Decimal(-1),
         "9" * 28: Decimal("9" * 28),
         "9" * 29: None,
         "true": None,
@@ -57,10 +62,30 @@ def test_json_null_is_present_but_a_missing_member_is_not(spark):
 
 def test_only_one_whole_value_without_repeated_members_is_parsable(spark):
     broken = [None, "", '{"a": 1', '{"a": 1} x', "{},{}", "{}] x", "503 busy", '{"a": 1, "a": 2}']
+    broken += ['{},"end of document"', f"{{{LONG_NUMBER}: {LONG_NUMBER}}}", f"[0{LONG_NUMBER}]"]
     expected = dict.fromkeys(broken, False) | dict.fromkeys([' {"a": {"a": 1}}\n', "null"], True)
     assert _read(spark, expected, is_parsable()) == expected
 
 
+def test_long_digits_inside_a_string_are_left_alone(spark):
+    expected = {f'["a {LONG_NUMBER}, \\" b", 1.5, {LONG_NUMBER}]': f'a {LONG_NUMBER}, " b'}
+    assert _read(spark, expected, DOCUMENT[0].text()) == expected
+
+
+def _with_long_string(spark, length, ending='", "b": 7}'):
+    text = F.concat(F.lit('{"a": "'), F.repeat(F.col("id").cast("string"), length), F.lit(ending))
+    parsed = parse_json(spark.range(1).select(text.alias("text")), "text")
+    return tuple(parsed.select(F.length(DOCUMENT["a"].text()), DOCUMENT["b"].integer()).first())
+
+
+def test_oversized_valid_text_is_read_or_refused_but_never_called_unparsable(spark):
+    assert _with_long_string(spark, 20_000_001) == (20_000_001, 7)
+    assert _with_long_string(spark, 20_000_001, '", "a": 7}') == (None, None)
+    assert _with_long_string(spark, 41_000_000, '", "b": ') == (None, None)
+    with pytest.raises(SparkRuntimeException, match="too large for a variant"):
+        _with_long_string(spark, 2**27)
+
+
 def test_prefilter_lets_escaped_spellings_through(spark):
     expected = {'"a/b"': True, '"\\u0061/b"': True, '"a\\/b"': True, '"ab"': False}
     assert _read(spark, expected, may_mention("text", "a/b")) == expected

@@ -19,6 +19,7 @@ from tests.support.ledger import (
     update,
 )
 from tests.support.results import values
+from tests.support.stops import unreadable
 
 
 @pytest.fixture
@@ -93,15 +94,50 @@ def test_a_mining_round_taken_back_falls_to_its_other_creation(sources, load):
     opening = creation("IssuingMiningRound", {"round": {"number": "7"}})
     sources.add("raw_updates", [delivery(update("first", opening))])
     sources.add("raw_updates", [delivery(update("second", opening, time=at(1)), at(1))])
-    assert values(load("silver_events", "fact_round_opens"), "update_id") == [("second",)]
+    assert values(load("merged_events", "fact_round_opens"), "update_id") == [("second",)]
 
     sources.add("raw_updates", [delivery(update("second", time=at(1)), at(2))])
-    assert values(load("silver_events", "fact_round_opens"), "update_id") == [("first",)]
+    assert values(load("merged_events", "fact_round_opens"), "update_id") == [("first",)]
+
+
+def test_a_one_day_batch_opens_no_other_date_of_any_fact(sources, load, warehouse_dir):
+    payloads = [transfer("a", ("b", 1), balanceChanges=[["a", {}]]), creation("LockedAmulet", {})]
+    days = [update(f"u{day}", *payloads, time=at(day)) for day in range(3)]
+    sources.add("raw_updates", [*map(delivery, days), delivery(update("last", time=at(2)), at(3))])
+    facts = ["fact_transfers", "fact_balance_changes", "fact_amulet_locks", "ez_token_transfers"]
+    load("silver_updates", "merged_events", *facts)
+
+    moved = update("u1", *payloads, migration_id=2, time=at(2))
+    sources.add("raw_updates", [delivery(moved, at(4))])
+    with unreadable(warehouse_dir, "[fes]*/*/effective_date=2025-10-01"):
+        load("silver_updates", "merged_events", *facts)
+
+    for name in facts:
+        expected = [("u0", at(0)), ("u1", at(2)), ("u2", at(2))]
+        assert values(load(name), "update_id", "effective_at") == expected
+
+
+def test_a_load_without_news_opens_nothing(sources, load, warehouse_dir):
+    sources.add("ledger_events", [event("u:0", transfer("a", ("b", 1)))])
+    tables = ("merged_events", "fact_transfers", "ez_token_transfers")
+    load(*tables)
+    with unreadable(sources.dir, "*"), unreadable(warehouse_dir, "*"):
+        load(*tables)
+
+
+def test_an_event_displaced_by_another_update_leaves_its_old_date(sources, load):
+    newest = event("other:0", exercise("Other"), effective_at=at(9), modified_timestamp=at(9))
+    sources.add("ledger_events", [event("u:0", transfer("old", ("b", 1))), newest])
+    load("merged_events", "fact_transfers")
+
+    usurper = update("v", time=at(5)) | {"events_by_id": {"u:0": transfer("new", ("b", 1))}}
+    sources.add("raw_updates", [delivery(usurper)])
+    assert values(load("merged_events", "fact_transfers"), "sender") == [("new",)]
 
 
 def test_the_raw_log_is_reread_from_five_minutes_before_the_mark(sources, load):
     sources.add("raw_updates", [delivery(update("marked", exercise("Winner")), at(minutes=10))])
-    load("delivered_events")
+    load("silver_events")
     sources.add(
         "raw_updates",
         [
@@ -110,7 +146,7 @@ def test_the_raw_log_is_reread_from_five_minutes_before_the_mark(sources, load):
             delivery(update("outside", exercise("TooLate")), at(minutes=4)),
         ],
     )
-    assert values(load("delivered_events"), "choice") == [("Late",), ("Winner",)]
+    assert values(load("silver_events"), "choice") == [("Late",), ("Winner",)]
 
 
 def test_a_late_price_reaches_the_transfers_of_the_last_six_hours(sources, load):

@@ -85,6 +85,11 @@ def test_new_columns_are_added_and_absent_ones_keep_their_values(spark, table):
     ]
 
 
+def test_an_empty_batch_still_adds_its_columns(spark, table):
+    upsert(table, frame(spark, f"{SCHEMA}, note string", []), ["id"])
+    assert values(table.read(), "note") == [(None,)] * 4
+
+
 def test_delete_insert_leaves_everything_below_the_bound_alone(spark, tmp_path):
     schema = "id string, bucket int"
     table = Table(spark, str(tmp_path / "table"), Layout(("bucket",)))

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.models.events import public_events
-from ledgerloom.models.updates import update_events
+from ledgerloom.models.updates import merged_events
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.pages import page_elements, usable_updates
 from ledgerloom.sources.tables import read_source
@@ -43,7 +43,7 @@ def test_only_the_last_delivery_contributes_events(sources, model):
     tied = [update("u", exercise(choice), exercise("Child")) for choice in ("B", "A")]
     sources.add("raw_updates", [delivery(earlier), *(delivery(copy, at(1)) for copy in tied)])
 
-    events = model("silver_events", event("u:1", exercise("Earlier")), event("v:0", exercise("V")))
+    events = model("merged_events", event("u:1", exercise("Earlier")), event("v:0", exercise("V")))
 
     assert values(events, "event_id", "event_index", "is_root_event", "choice") == [
         ("u:0", 0, True, "B"),
@@ -53,19 +53,27 @@ def test_only_the_last_delivery_contributes_events(sources, model):
 
 
 @pytest.mark.parametrize("number", ["97.0000", "-0." + "123456789" * 6, "9" * 45])
-def test_unquoted_numbers_keep_every_digit_from_page_to_event(spark, sources, number):
-    argument = {"a": ["NUMBER", 7], "b": 'quoted 1.50, "2.0" \\', "c": True}
+def test_every_digit_and_every_string_survives_from_page_to_event(spark, sources, number):
+    argument = {"a": ["NUMBER", 7], "b": 'quoted 1.50, "2.0" \\', "c": "\ufdd0bob"}
     landed = page("p", [update("u", exercise("Any", argument))])
     landed["response"] = landed["response"].replace('"NUMBER"', number)
     sources.add("update_pages", [landed])
     pages = read_source(spark, sources.dir, "update_pages")
 
-    events = public_events(update_events(usable_updates(page_elements(pages))))
+    earlier = read_source(spark, sources.dir, "ledger_events")
+    events = public_events(merged_events(usable_updates(page_elements(pages)), earlier))
 
-    compact = json.dumps(argument, separators=(",", ":"))
+    compact = json.dumps(argument, separators=(",", ":"), ensure_ascii=False)
     assert values(events, "choice_argument") == [(compact.replace('"NUMBER"', number),)]
 
 
+def test_tied_deliveries_are_told_apart_by_their_text(sources, model):
+    tied = [update("u") | {"workflow_id": workflow} for workflow in "bdca"]
+    sources.add("raw_updates", map(delivery, tied))
+    sources.add("raw_updates", [delivery(update("u") | {"workflow_id": "z"}, at(-1))])
+    assert values(model("silver_updates"), "workflow_id") == [("d",)]
+
+
 def test_an_output_falls_back_to_the_sender_and_to_zero(model):
     outputs = model("fact_transfers", event("u:0", transfer("a", (None, "-1.5"), ("b", "n/a"))))
     assert values(outputs, "output_index", "receiver", "amount") == [(0, "a", -1.5), (1, "b", 0)]

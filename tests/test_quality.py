@@ -5,9 +5,14 @@ from datetime import timedelta
 
 import pytest
 
+from ledgerloom.plans.tables import dim_labels
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality import audits
-from ledgerloom.quality.declared import check_warehouse, dq_recent_transfer_tests
+from ledgerloom.quality.declared import (
+    check_warehouse,
+    dq_recent_transfer_tests,
+    run_declared_tests,
+)
 from ledgerloom.quality.suite import (
     accepted_range,
     accepted_values,
@@ -95,7 +100,24 @@ def test_the_scope_decides_what_is_tested_and_failures_replace_the_last_ones(
 def test_freshness_is_judged_beyond_the_scope(spark, sources, hours_later, is_fresh):
     sources.add("address_labels", [label("1", "a", modified_timestamp=at(hours=23))])
     warehouse = Warehouse(spark, sources.dir, as_of=at(hours=23 + hours_later))
-    assert check_warehouse(warehouse, scope_hours=36).passed == is_fresh
+    assert check_warehouse(warehouse, 36, ["silver_labels"]).passed == is_fresh
+
+
+def test_all_rows_are_tested_by_default_and_absent_models_are_reported(
+    spark, sources, warehouse_dir
+):
+    old, new = label("1", "a"), label("1", "b", modified_timestamp=at(20))
+    sources.add("address_labels", [old, new])
+    dim_labels(spark, sources.dir, warehouse_dir)
+
+    results = run_declared_tests(spark, sources.dir, warehouse_dir, as_of=at(20))
+
+    columns = ("model", "test_name", "checked_rows", "run_passed")
+    assert values(results.where("NOT passed"), *columns) == [
+        ("dim_labels", "unique", 2, False),
+        ("silver_labels", "unique", 2, False),
+    ]
+    assert ("fact_votes", "is_stored", None) in values(results, "model", "test_name", "passed")
 
 
 def test_unconvertible_amounts_are_kept_with_their_raw_event(spark, sources, warehouse_dir):

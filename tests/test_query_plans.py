@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import latest_per_key, lookup, with_keys
+from ledgerloom.operators.keyed import latest_per_key, lookup, lookup_many, with_keys
 from ledgerloom.plans.catalog import MODELS
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
@@ -62,6 +62,24 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_deduplicated(skewe
     assert _largest_task(with_keys(skewed, table.select("key").distinct())) < ROWS / 8
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
+    joined = lookup_many(spark.range(-5, ROWS).toDF("key"), skewed, "key")
+
+    assert _largest_task(joined) < ROWS / 8
+    assert joined.where("key < 0 AND payload IS NULL").count() == 5
+
+
+@pytest.mark.parametrize(
+    ("name", "payload"), [("silver_updates", "update_json"), ("fact_events", "event_json")]
+)
+def test_only_the_payloads_of_rivals_reach_a_shuffle(spark, sample_dir, configure, name, payload):
+    configure(AS_IF_LARGE)
+    plan = physical_plan(Warehouse(spark, sample_dir)[name])
+    below_shuffles = re.findall(rf"(?s) Exchange((?:(?! Exchange).)*?)FileScan[^\]]*{payload}", plan)
+    assert below_shuffles
+    assert all(re.search("BroadcastHashJoin .* LeftSemi", steps) for steps in below_shuffles)
+
+
 def test_a_hot_date_is_written_by_many_tasks(spark, skewed, tmp_path):
     table = Table(spark, str(tmp_path), BY_EFFECTIVE_DATE)
     table.append(skewed.selectExpr("payload", "date_from_unix_date(int(key % 30)) AS effective_at"))

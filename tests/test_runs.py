@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom import plain_sql
-from ledgerloom.plans.catalog import CORE_MODELS, GOVERNANCE_MODELS
+from ledgerloom.plans.catalog import CORE_MODELS, GOVERNANCE_MODELS, MERGED_EVENTS
 from ledgerloom.plans.loads import Run
 from ledgerloom.plans.runs import (
     RunFailed,
@@ -85,7 +85,7 @@ def expected(rough_dir):
     sql.replace("raw_updates", f"FROM raw_updates UNION ALL BY NAME FROM ({ingested})")
     sql.replace("ledger_events", MERGED_EVENTS)
     merged = "SELECT * RENAME (modified_timestamp AS loaded_at) FROM ledger_events"
-    return lambda name: sql.query(merged) if name == "silver_events" else sql.rows(name)
+    return lambda name: sql.query(merged) if name == MERGED_EVENTS else sql.rows(name)
 
 
 @pytest.mark.parametrize("name", [model.name for model in (*CORE_MODELS, *GOVERNANCE_MODELS)])
@@ -102,7 +102,7 @@ def test_a_failed_model_holds_back_only_what_is_built_from_it(built):
 def test_the_core_run_reports_each_model_and_stores_no_view(built, expected):
     def size(name: str) -> tuple:
         times = [row["effective_at"] for row in expected(name) if row.get("effective_at")]
-        return name, len(expected(name)), max(times, default=None)
+        return name.replace("merged", "silver"), len(expected(name)), max(times, default=None)
 
     assert values(built.sizes) == sorted(size(model.name) for model in CORE_MODELS)
     assert not list(Path(built.warehouse.folder).glob("ez_*_lifecycle"))
@@ -115,6 +115,8 @@ def test_declared_tests_find_the_damage_and_keep_the_rows(spark, built, expected
     failures = {(row.model, row.test_name): row.failures for row in results.collect()}
     assert len(failures) == sum(map(len, DECLARED_TESTS.values()))
     transfers = expected("fact_transfers")
+    checked = dict(values(results, "model", "checked_rows"))
+    assert checked == {model: len(expected(model)) for model in DECLARED_TESTS}
     no_sender = sum(row["sender"] is None for row in transfers)
     assert failures["fact_transfers", "not_null_sender"] == no_sender > 0
     assert failures["ez_token_transfers", "accepted_range"] == sum(

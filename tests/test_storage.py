@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.scratch import checkpoint, materialize, scratch_folder, shared_folder
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.table import MOST_WRITES, Table
 from tests.support.ledger import at
 from tests.support.results import frame, physical_plan, values
 from tests.support.stops import Stopped, stopping_before_commit
@@ -35,6 +35,16 @@ def test_rows_and_marks_outlive_the_object_that_wrote_them(spark, open_table):
     assert table.partitions == table.partitions_of(table.read())
 
 
+def test_a_table_that_is_only_appended_to_keeps_few_folders(spark, open_table):
+    for number in range(MOST_WRITES + 1):
+        open_table().append(_rows(spark, (number, at(0))), {"last": number})
+
+    table = open_table()
+    assert values(table.read(), "id") == [(number,) for number in range(MOST_WRITES + 1)]
+    assert len(table.read().inputFiles()) == 2
+    assert values(table.written_after(table.version - 1), "id") == [(table.marks["last"],)]
+
+
 def test_a_stopped_load_leaves_no_trace_in_the_table(spark, open_table):
     open_table().append(_rows(spark, (1, at(0))), {"mark": 1})
     with stopping_before_commit("table"), pytest.raises(Stopped):

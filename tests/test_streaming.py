@@ -1,5 +1,7 @@
 """Streams must end in the same table whatever the order of arrival and wherever they stop."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -19,8 +21,8 @@ from tests.support.ledger import (
     transfer,
     update,
 )
-from tests.support.results import PlainSql, assert_same_rows
-from tests.support.stops import stopping_before_commit
+from tests.support.results import PlainSql, assert_same_rows, values
+from tests.support.stops import stopping_before_commit, unreadable
 
 
 def _changes(*pairs: tuple) -> dict:
@@ -115,12 +117,47 @@ def test_result_is_current_after_each_batch_despite_a_crash(
     sources.add(job_type.source, first)
     assert_same_rows(catch_up().read(), PlainSql(sources.dir).rows(name))
 
-    second_file = sources.add(job_type.source, second)
-    with stopping_before_commit("result"), pytest.raises(StreamingQueryException):
+    sources.add(job_type.source, second)
+    result = {PageIngest: "raw_updates", EventUpsert: "silver_events"}.get(job_type, "result")
+    with stopping_before_commit(result), pytest.raises(StreamingQueryException):
         catch_up()
-    job = catch_up()
-    assert_same_rows(job.read(), PlainSql(sources.dir).rows(name))
+    assert_same_rows(catch_up().read(), PlainSql(sources.dir).rows(name))
+
+    # A stop before Spark has noted the finished batch makes it apply that batch once more.
+    for note in Path(warehouse_dir).glob("streams/*/progress/commits/*1*"):
+        note.unlink()
+    assert_same_rows(catch_up().read(), PlainSql(sources.dir).rows(name))
+
+
+def _streamed(spark, sources, warehouse_dir, job_type, rows):
+    sources.add(job_type.source, rows)
+    job = job_type(Warehouse(spark, sources.dir, warehouse_dir))
+    job.start(sources.folder(job.source)).awaitTermination()
+    return job
+
+
+def test_one_event_reads_no_history_and_rewrites_one_bucket(spark, sources, warehouse_dir):
+    crowd = [event(f"u{number}:0", _changes((f"party{number}", 1))) for number in range(200)]
+    before = _streamed(spark, sources, warehouse_dir, PartyBalances, crowd).result
+
+    with unreadable(warehouse_dir, "streams/*/parts"):
+        late = event("late:0", _changes(("party7", 2)), effective_at=at(-300))
+        after = _streamed(spark, sources, warehouse_dir, PartyBalances, [late, crowd[0]]).result
+
+    assert len(after.changed_after(before.version)) == 1 < len(after.partitions)
+    assert values(after.read().where("changes > 1"), "party", "net_initial_amount") == [("party7", 3)]
+
+
+def test_a_redelivery_opens_only_the_dates_of_its_update(spark, sources, warehouse_dir):
+    days = [update(f"u{day}", exercise("Old"), time=at(day)) for day in range(2)]
+    for batch in (days, [update("u2", time=at(2))]):
+        _streamed(spark, sources, warehouse_dir, EventUpsert, map(delivery, batch))
+
+    with unreadable(warehouse_dir, "**/*_date=2025-10-01"):
+        again = delivery(update("u1", exercise("New"), time=at(3)), at(3))
+        job = _streamed(spark, sources, warehouse_dir, EventUpsert, [again])
 
-    # A stop just after the last commit makes Spark apply the finished batch once more.
-    job.apply(spark.read.parquet(second_file), 1)
-    assert_same_rows(job.read(), PlainSql(sources.dir).rows(name))
+    assert values(job.warehouse["silver_events"], "update_id", "choice") == [
+        ("u0", "Old"),
+        ("u1", "New"),
+    ]

@@ -114,3 +114,8 @@ def test_reclustering_twice_accounts_for_every_row_once(spark, sources, warehous
         (at(0).date(), 2, 1, 1, 2, at(0), at(0), 1),
         (at(1).date(), 1, 1, 1, 2, at(1), at(1), 1),
     ]
+    assert spark.read.parquet(warehouse_dir).count() == 5
+
+    sources.add("ledger_events", [copied])
+    recluster_events(spark, sources.dir, warehouse_dir)
+    assert spark.read.parquet(warehouse_dir).count() == 6
