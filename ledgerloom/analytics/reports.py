@@ -18,6 +18,7 @@ from ledgerloom.analytics import (
     governance,
     lineage,
     locks,
+    membership,
     mining,
     monitoring,
     parties,
@@ -195,6 +196,24 @@ def sv_vote_agreement(
     return governance.vote_agreement(warehouse["fact_votes"])
 
 
+def sv_participation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report each super validator's turnout on closed proposals, per kind of action."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    return membership.participation(warehouse["fact_vote_results"])
+
+
+def validator_set_daily(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report for every day how many validators joined, left, belonged and showed signs of life."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    return membership.daily_validator_set(
+        warehouse["ez_validator_onboarding_lifecycle"], warehouse["fact_validator_activity"]
+    )
+
+
 def update_throughput_hourly(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -100,6 +100,35 @@ def test_a_closing_without_ballots_keeps_one_row(run):
     ]
 
 
+def test_a_name_counts_once_per_list_and_closing(run):
+    first = _closing("p", ("x", True), ("x", True), (None, True), abstaining=["x", "X", None])
+    events = [_on(1, "u:0", first), _on(2, "v:0", _closing("p", abstaining=["x"]))]
+
+    assert values(run(reports.sv_participation, *events, event("w:0", _closing("q")))) == [
+        ("X", None, 1, 0, 0, 1, 0, None),
+        ("x", None, 2, 1, 0, 2, 0.5, at(1)),
+    ]
+
+
+def test_a_member_leaves_for_good_and_never_before_it_joined(run):
+    def admitted(days: int, party: str) -> dict:
+        payload = exercise("DsoRules_ConfirmSvOnboarding", {"newSvParty": party})
+        return _on(days, f"in-{party}{days}:0", payload)
+
+    def removed(days: int, party: str) -> dict:
+        return _on(days, f"out-{party}{days}:0", exercise("DsoRules_OffboardSv", {"sv": party}))
+
+    events = [admitted(0, "a"), removed(3, "a"), admitted(5, "a"), removed(0, "b"), admitted(1, "b")]
+    events += [_on(days, f"r{days}:0", _report("a")) for days in (2, 2.5, 3)]
+
+    assert values(run(reports.validator_set_daily, *events).drop("validator_type")) == [
+        (_day(0), 1, 0, 1, 0),
+        (_day(1), 1, 1, 1, 0),
+        (_day(2), 0, 0, 1, 1),
+        (_day(3), 0, 1, 0, 0),
+    ]
+
+
 def test_a_contract_ends_with_its_first_consuming_choice_even_before_its_creation(run):
     def use(choice: str, contract_id: str, consuming: bool) -> dict:
         return exercise(choice, contract_id=contract_id, consuming=consuming)
