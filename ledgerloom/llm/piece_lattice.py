@@ -149,15 +149,18 @@ class Lattice:
         onward = self._ahead[node + self.vocabulary.lengths[piece]]
         return self.vocabulary.scores[piece] + onward - self._ahead[node]
 
-    def choices(self, position: int) -> Iterator[tuple[int, int, float]]:
-        """The pieces that can follow at a position, each with its end and the log of its chance."""
+    def step(self, position: int, piece: int) -> tuple[int, float]:
+        """Where a piece leads from a position, and the log of its chance there."""
         words, ahead, node = self.vocabulary, self._ahead.item, self._node_at.item(position)
-        piece = self._longest.item(node)
+        length = words.lengths.item(piece)
+        return position + length, words.scores.item(piece) + ahead(node + length) - ahead(node)
+
+    def choices(self, position: int) -> Iterator[tuple[int, int, float]]:
+        """The pieces that can follow at a position, each with its `step`."""
+        piece = self._longest.item(self._node_at.item(position))
         while piece != NO_PIECE:
-            length = words.lengths.item(piece)
-            through = words.scores.item(piece) + ahead(node + length)
-            yield piece, position + length, through - ahead(node)
-            piece = words.shorter.item(piece)
+            yield piece, *self.step(position, piece)
+            piece = self.vocabulary.shorter.item(piece)
 
     def draw(self, seeds: np.ndarray) -> np.ndarray:
         """One random segmentation per text, as the piece that starts at each position, if any.

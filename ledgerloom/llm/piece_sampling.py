@@ -1,8 +1,8 @@
 """Encoding texts as several distinct, sampled SentencePiece segmentations, and decoding them.
 
-Adding Gumbel noise to every segmentation's log probability and taking the k best is sampling without
-replacement. An A* search finds them without listing segmentations: it keeps sets of them in a heap,
-each under the best noisy score inside it, which can be drawn from the set's total probability
+Adding Gumbel noise to every segmentation's log probability and taking the k best is sampling
+without replacement. An A* search finds them without listing segmentations: it keeps sets of them in
+a heap, each under the best noisy score inside it, which can be drawn from the set's probability
 (Maddison, Tarlow and Minka, 2014; Kool, van Hoof and Welling, 2019).
 """
 
@@ -41,26 +41,40 @@ class _Sample(NamedTuple):
     log_probability: float
 
 
-class _Branch(NamedTuple):
-    """The other segmentations that share the first `steps` pieces of `sample`.
+class _Place(NamedTuple):
+    """A point on a way through the lattice: after so many `steps`, which have this probability."""
 
-    With a `turn`, only those that continue with this piece. These pieces, the turn included, end at
-    `position` and have the log probability `log_reach`.
-    """
-
-    sample: _Sample
     steps: int
     position: int
     log_reach: float
-    turn: int = NO_PIECE
+
+    def after(self, position: int, log_chance: float) -> "_Place":
+        return _Place(self.steps + 1, position, self.log_reach + log_chance)
+
+
+class _Continuations(NamedTuple):
+    """All segmentations that start with the pieces `ids`, which lead to `fork`."""
+
+    ids: list[int]
+    fork: _Place
+
+    def log_mass(self) -> float:
+        return self.fork.log_reach
+
+
+class _Departures(NamedTuple):
+    """All segmentations that follow the pieces `ids` to `first`, but leave them before `last`."""
+
+    ids: np.ndarray
+    first: _Place
+    last: _Place
+
+    def share(self) -> float:
+        # Rounding must not make the set look empty. If it is, the search finds that out.
+        return -math.expm1(min(self.last.log_reach - self.first.log_reach, -1e-12))
 
     def log_mass(self) -> float:
-        """The log probability of the whole set."""
-        if self.turn != NO_PIECE:
-            return self.log_reach
-        # Rounding must not make a set look empty. If it is, the search finds that out.
-        log_tail = min(self.sample.log_probability - self.log_reach, -1e-12)
-        return self.log_reach + math.log(-math.expm1(log_tail))
+        return self.first.log_reach + math.log(self.share())
 
 
 class _Search:
@@ -74,58 +88,67 @@ class _Search:
         self._lattice, self._random = lattice, Random(seed)
         self._start, self._end = lattice.offsets[text : text + 2].tolist()
         self._log_total = lattice.log_totals[text]
-        self._heap: list[tuple[float, int, _Branch]] = []
+        self._heap: list[tuple[float, int, _Continuations | _Departures]] = []
         self._tickets = count()
 
     def run(self, draws: list[np.ndarray]) -> tuple[list[_Sample], float]:
         """The samples, best first, and the noisy score of the best segmentation left out."""
-        samples = [self._emit([], self._start, 0.0, draws[0], self._gumbel(0.0))]
+        samples = []
+        self._push(_Continuations([], _Place(0, self._start, 0.0)), self._gumbel(0.0))
         while self._heap and len(samples) < len(draws):
-            negated, _, branch = heappop(self._heap)
-            sample, steps, position, log_reach, turn = branch
-            if turn == NO_PIECE:
-                self._split(branch, -negated)
+            negated, _, best = heappop(self._heap)
+            if isinstance(best, _Departures):
+                self._split(best, -negated)
             else:
-                head = [*sample.ids[:steps].tolist(), turn]
-                samples.append(self._emit(head, position, log_reach, draws[len(samples)], -negated))
+                samples.append(self._complete(best, draws[len(samples)], -negated))
         return samples, -self._heap[0][0] if self._heap else -math.inf
 
     def _gumbel(self, log_mass: float, below: float = math.inf) -> float:
         free = log_mass - math.log(self._random.expovariate() or math.ulp(0))
         return min(free, below) - math.log1p(math.exp(-abs(free - below)))
 
-    def _push(self, branch: _Branch, score: float) -> None:
-        heappush(self._heap, (-score, next(self._tickets), branch))
+    def _push(self, members: _Continuations | _Departures, score: float) -> None:
+        heappush(self._heap, (-score, next(self._tickets), members))
+
+    def _push_departures(self, departures: _Departures, below: float) -> None:
+        if departures.first.steps < departures.last.steps:
+            self._push(departures, self._gumbel(departures.log_mass(), below))
 
-    def _emit(
-        self, head: list[int], fork: int, log_reach: float, drawn: np.ndarray, score: float
-    ) -> _Sample:
-        """Walk on from `head` at random until the walk meets the drawn one, then follow that."""
-        vocabulary, steps, position = self._lattice.vocabulary, len(head), fork
+    def _complete(self, start: _Continuations, drawn: np.ndarray, score: float) -> _Sample:
+        """Walk on at random until the walk meets the drawn one, and follow that to the end."""
+        head, position = list(start.ids), start.fork.position
         while position < self._end and drawn[position] == NO_PIECE:
             choices = self._lattice.choices(position)
             piece, position, _ = max(choices, key=lambda choice: self._gumbel(choice[2]))
             head.append(piece)
         tail = drawn[position : self._end]
         ids = np.concatenate((np.array(head, np.int32), tail.compress(tail != NO_PIECE)))
-        sample = _Sample(ids, min(float(vocabulary.scores.take(ids).sum() - self._log_total), 0.0))
-        if fork < self._end:
-            rest = _Branch(sample, steps, fork, log_reach)
-            self._push(rest, self._gumbel(rest.log_mass(), score))
-        return sample
-
-    def _split(self, branch: _Branch, score: float) -> None:
-        """Divide a set by its next piece. One part inherits the score; the others stay below."""
-        sample, steps, position, log_reach, _ = branch
-        parts = []
-        for piece, onward, log_chance in self._lattice.choices(position):
-            if piece != sample.ids[steps]:
-                parts.append(_Branch(sample, steps, onward, log_reach + log_chance, piece))
-            elif onward < self._end:
-                parts.append(_Branch(sample, steps + 1, onward, log_reach + log_chance))
-        heir = max(parts, key=lambda part: self._gumbel(part.log_mass()), default=None)
-        for part in parts:
-            self._push(part, score if part is heir else self._gumbel(part.log_mass(), score))
+        log_weight = self._lattice.vocabulary.scores.take(ids).sum()
+        end = _Place(len(ids), self._end, min(float(log_weight - self._log_total), 0.0))
+        self._push_departures(_Departures(ids, start.fork, end), score)
+        return _Sample(ids, end.log_reach)
+
+    def _split(self, departures: _Departures, score: float) -> None:
+        """Draw where and how the set's best member departs. Its part of the set keeps the score."""
+        ids, first, last = departures
+        log_limit = first.log_reach + math.log1p(-self._random.random() * departures.share())
+        fork = onward = first
+        while onward.log_reach >= log_limit:
+            if onward.steps == last.steps:
+                return
+            fork = onward
+            onward = fork.after(*self._lattice.step(fork.position, ids.item(fork.steps)))
+
+        turns = [
+            _Continuations([*ids[: fork.steps].tolist(), piece], fork.after(position, log_chance))
+            for piece, position, log_chance in self._lattice.choices(fork.position)
+            if position != onward.position
+        ]
+        heir = max(turns, key=lambda turn: self._gumbel(turn.log_mass()))
+        for turn in turns:
+            self._push(turn, score if turn is heir else self._gumbel(turn.log_mass(), score))
+        self._push_departures(_Departures(ids, first, fork), score)
+        self._push_departures(_Departures(ids, onward, last), score)
 
 
 def _log_inclusion(lead: np.ndarray) -> np.ndarray:
@@ -189,7 +212,7 @@ def one_row_per_sample(encoded: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def decode_pieces(ids: Column | str, model_path: str | None = None) -> Column:
-    """The text of an array of piece ids, or null for null. An id that the model lacks is an error."""
+    """The text of an array of piece ids, or null for null. An unknown id is an error."""
     vocabulary = Vocabulary(model_path or default_model_path())
 
     def decode(sequences: pa.Array) -> pa.Array:
