@@ -16,17 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import owners, ranges, run_offsets, suffix_array
-from ledgerloom.llm.staging import settle
-from ledgerloom.llm.texts import (
-    Texts,
-    Words,
-    lists_of,
-    map_texts,
-    struct_of,
-    text_batches,
-    unused_name,
-    with_fields,
-)
+from ledgerloom.llm.staging import settle, unused_name, with_fields
+from ledgerloom.llm.texts import Texts, Words, lists_of, map_texts, struct_of, text_batches
 from ledgerloom.operators.keyed import first_per_key, union_all
 
 WINDOW = 10

@@ -16,16 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import mix, owners, sums
-from ledgerloom.llm.staging import settle
-from ledgerloom.llm.texts import (
-    Texts,
-    Words,
-    lists_of,
-    map_texts,
-    struct_of,
-    text_batches,
-    with_fields,
-)
+from ledgerloom.llm.staging import settle, with_fields
+from ledgerloom.llm.texts import Texts, Words, lists_of, map_texts, struct_of, text_batches
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 5000

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import owners, run_offsets, tuple_codes
-from ledgerloom.llm.staging import map_whole_groups, settle
+from ledgerloom.llm.groups import map_whole_groups
+from ledgerloom.llm.staging import settle
 from ledgerloom.operators.keyed import lookup
 
 # Says for pairs of rows of a table whether they are linked. Equal left rows come together.

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import owners, run_offsets, sorted_distinct, sums, tuple_codes
-from ledgerloom.llm.texts import WHITE_SPACE, Texts, Words, map_texts, struct_of, with_fields
+from ledgerloom.llm.staging import with_fields
+from ledgerloom.llm.texts import WHITE_SPACE, Texts, Words, map_texts, struct_of
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 # Fitting collects one count per pattern of votes, and so at most 3 ** MOST_RULES rows.

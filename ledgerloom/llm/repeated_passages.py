@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, run_heads, run_offsets
 from ledgerloom.llm.blocks import BLOCK_BYTES, consult_corpus
 from ledgerloom.llm.bwt import NO_POSITION, Transform, merge
-from ledgerloom.llm.staging import map_whole_groups, settle
-from ledgerloom.llm.texts import Texts, lists_of, map_texts, struct_of, unused_name, with_fields
+from ledgerloom.llm.groups import map_whole_groups
+from ledgerloom.llm.staging import settle, unused_name, with_fields
+from ledgerloom.llm.texts import Texts, lists_of, map_texts, struct_of
 from ledgerloom.operators.keyed import broadcast_if_small, lookup, union_all
 
 LENGTH = 50
@@ -45,7 +46,7 @@ _PIECE = "doc_id bigint, version bigint, start bigint, text binary"
 
 
 def _least_in_reach(words: np.ndarray, reach: int) -> np.ndarray:
-    """For each run of `reach` words, the index of the one with the least hash; of equals the first."""
+    """For each run of `reach` words, the index of the first one with the least hash."""
     hashes = (words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
     least = hashes & np.uint32(0xFFFF0000) | np.arange(len(words), dtype=np.uint32)
     covered = 1
@@ -59,7 +60,9 @@ class _Anchors:
     """The anchors of a block: each one's `piece`, its `key`, and its windows `first` to `end`."""
 
     def __init__(self, block: pa.Table, length: int, anchor_length: int):
-        self.pieces = block.sort_by([(name, "ascending") for name in ("doc_id", "version", "start")])
+        # In a fixed order, so that a task which is run again offers the same homes.
+        order = [(name, "ascending") for name in ("doc_id", "version", "start")]
+        self.pieces = block.sort_by(order)
         self.texts = texts = Texts.of(self.pieces["text"])
         padded = texts.data + bytes(length)
         words = np.ndarray(len(padded) - _WORD + 1, np.uint64, padded, strides=1)

@@ -1,8 +1,8 @@
 """SetSketch (Ertl, 2021): small registers that estimate the size and the overlap of sets.
 
 For each register, every element draws an exponentially distributed value. The register keeps only
-the level of the least one, on a scale of powers of `BASE`. The register-wise maximum of two sketches
-is the sketch of the union, and two sets agree in a register about as often as they overlap.
+the level of the least one, on a scale of powers of `BASE`. The register-wise maximum of two
+sketches is that of the union, and two sets agree in a register about as often as they overlap.
 """
 
 import numpy as np

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import unused_name
+from ledgerloom.llm.staging import unused_name
 
 Weights = Mapping[int, float]
 

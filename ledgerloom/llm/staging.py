@@ -1,11 +1,8 @@
-"""Steps of jobs that move a whole corpus more than once."""
+"""Intermediate tables and working columns."""
 
-from collections.abc import Callable, Iterator, Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from ledgerloom.llm.arrays import batches_of, offsets_of, run_offsets
 from ledgerloom.storage.scratch import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,32 +24,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.unset(_DROP_SHUFFLE_FILES)
 
 
-def map_whole_groups(
-    rows: DataFrame,
-    key: Sequence[str],
-    work: Callable[[pa.Table], pa.Table],
-    schema: str,
-    batch_weight: int,
-) -> DataFrame:
-    """Like `applyInArrow`, but many small groups share one call, one group after the other.
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that hides none of the caller's."""
+    while name in map(str.lower, rows.columns):
+        name = f"_{name}"
+    return name
 
-    A call gets whole groups whose column `weight` adds up to `batch_weight` at most, or a single
-    heavier group. The key must be integers without nulls.
-    """
 
-    def apply(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        groups = run_offsets(*(table[name].to_numpy() for name in key))
-        for some in batches_of(offsets_of(table["weight"].to_numpy())[groups], batch_weight):
-            yield from work(table[groups[some.start] : groups[some.stop]]).to_batches()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.Table] = []
-        for batch in batches:
-            table = pa.concat_tables([*unfinished, pa.table(batch)])
-            last_group = run_offsets(*(table[name].to_numpy() for name in key))[-2]
-            yield from apply(table[:last_group])
-            unfinished = [table[last_group:]]
-        for table in unfinished:
-            yield from apply(table)
-
-    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, schema)
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns. They replace columns of the same names."""
+    name = unused_name(rows, "fields")
+    rows = rows.withColumn(name, struct)
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

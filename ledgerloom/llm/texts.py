@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import batches_of, offsets_of, ranges, sums
@@ -33,7 +33,7 @@ class Texts:
             return cls(b"", np.zeros(1, np.int64))
         _, bounds, data = column.buffers()
         offsets = np.frombuffer(bounds, np.int64, len(column) + 1, 8 * column.offset)
-        return cls(data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0])
+        return cls(bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0])
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -155,18 +155,3 @@ def struct_of(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow list column that cuts `values` at `offsets`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that hides none of the caller's."""
-    while name in map(str.lower, rows.columns):
-        name = f"_{name}"
-    return name
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace columns of the same names."""
-    name = unused_name(rows, "fields")
-    rows = rows.withColumn(name, struct)
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -25,10 +25,8 @@ MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string
 def test_best_paths_equal_those_of_walking_up_from_every_leaf(spark):
     random, trees = Random(1), {}
     for tree, (size, reach) in enumerate([(1, 1), (40, 1), (60, 3), (200, 200)]):
-        trees[tree] = {
-            node: (random.randrange(max(0, node - reach), node) if node else None, random.randrange(3))
-            for node in range(size)
-        }
+        parents = [None, *(random.randrange(max(0, node - reach), node) for node in range(1, size))]
+        trees[tree] = {node: (parent, random.randrange(3)) for node, parent in enumerate(parents)}
     expected = []
     for tree, nodes in trees.items():
         paths = []
@@ -36,9 +34,10 @@ def test_best_paths_equal_those_of_walking_up_from_every_leaf(spark):
             path = [leaf]
             while nodes[path[0]][0] is not None:
                 path.insert(0, nodes[path[0]][0])
-            paths.append((-sum(nodes[node][1] for node in path) / len(path), -len(path), leaf, path))
+            score = sum(nodes[node][1] for node in path) / len(path)
+            paths.append((-score, -len(path), leaf, path))
         for branch, (score, _, _, path) in enumerate(sorted(paths)[:3], 1):
-            expected += [(tree, branch, place, str(node), -score) for place, node in enumerate(path)]
+            expected += [(tree, branch, at, str(node), -score) for at, node in enumerate(path)]
 
     rows = [
         (tree, node, parent, "user", str(node), score)
@@ -72,9 +71,9 @@ def test_odd_trees_have_a_defined_format(spark):
         (1, 2, r"<s>[SYS]s[/SYS][INST]u[/INST][REPLY]é<\/s></s>", [(36, 42)]),
         (2, 0, "<s>[ROLE][SAYS][/ROLE]", []),
     ]
-    formatted = F.col("formatted")
-    read_back = result.select(parse_turns(formatted), text_under_loss(formatted, F.col("loss_spans")))
-    assert ([("system", "s"), ("user", "u"), ("assistant", "é</s>")], "é</s>") in read_back.collect()
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    read_back = result.select(parse_turns(formatted), text_under_loss(formatted, spans)).collect()
+    assert ([("system", "s"), ("user", "u"), ("assistant", "é</s>")], "é</s>") in read_back
 
 
 def test_escaping_removes_every_marker_and_can_be_undone(spark):

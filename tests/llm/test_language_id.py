@@ -53,7 +53,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 
 def test_many_languages_and_odd_rows(spark):
-    training = [(lang, prose(seed, 30, own)) for lang, own in SYLLABLES.items() for seed in range(30)]
+    training = [
+        (lang, prose(seed, 30, own)) for lang, own in SYLLABLES.items() for seed in range(30)
+    ]
     model = LanguageIdentifier.fit(labelled(spark, [*training, (None, "x"), ("l9", None)]), 15)
     assert model.languages == list(SYLLABLES)
 

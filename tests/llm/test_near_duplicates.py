@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import set_sketch
 from ledgerloom.llm.arrays import mix
 from ledgerloom.llm.linkage import link_within_groups
-from ledgerloom.llm.near_duplicates import band_width, drop_near_duplicates, near_duplicate_components
+from ledgerloom.llm.near_duplicates import (
+    band_width,
+    drop_near_duplicates,
+    near_duplicate_components,
+)
 from tests.llm.support import corpus, edited, prose, words
 from tests.support.results import values
 

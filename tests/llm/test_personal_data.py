@@ -23,15 +23,16 @@ def digits(text):
     return re.sub("[^0-9]", "", text)
 
 
-def luhn(number):
+def is_card(text):
+    number = digits(text)
     doubled = "".join(str(int(digit) * (1 + place % 2)) for place, digit in enumerate(number[::-1]))
-    return sum(map(int, doubled)) % 10 == 0
+    return 13 <= len(number) <= 19 and sum(map(int, doubled)) % 10 == 0
 
 
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and luhn(digits(text))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 
@@ -71,7 +72,8 @@ def test_cues_schemes_and_run_on_numbers_add_spans(before, kind, found, after):
 
 def test_look_alikes_are_left_alone():
     text = (
-        "https://example.com/docs, Version 2.0.1, 4 Main Streets, IBAN GB83 WEST 1234 5698 7654 32, "
+        "https://example.com/docs, Version 2.0.1, 4 Main Streets, "
+        "IBAN GB83 WEST 1234 5698 7654 32, "
         "an account of 1999, token: something, 4111 1111 1111 1112, 1.2.3.256, @handle, +1 23"
     )
     assert spans_in(text, AUTOMATON) == []
@@ -79,7 +81,7 @@ def test_look_alikes_are_left_alone():
 
 def test_odd_rows_are_searched_in_full_and_masked(spark):
     filler = "9" * 100_000 + " " + "a" * 100_000 + "@" * 100_000 + "😀 "
-    rows = [(None, None), (1, ""), (2, "to a@1.2.3.4!"), (2, "to a@1.2.3.4!"), (3, filler + "1.2.3.4")]
+    rows = [(None, None), (1, ""), *[(2, "to a@1.2.3.4!")] * 2, (3, filler + "1.2.3.4")]
     documents = corpus(spark, rows).withColumn("spans", F.lit("mine"))
     overlapping = [("email", 3, 12), ("ip", 5, 12)]
     assert values(find_personal_data(documents), "doc_id", "spans") == [

@@ -1,4 +1,4 @@
-"""Sampled segmentations, against listing them all and against the SentencePiece library's decoder."""
+"""Sampled segmentations, against listing them all and against SentencePiece's own decoder."""
 
 import math
 from collections import Counter
@@ -48,7 +48,8 @@ def test_enough_samples_are_all_segmentations_once_each(spark, model):
     expected = probabilities(model, "the cat")
     found = samples_of(spark, [(1, "the cat")], samples=500, sharpness=SHARPNESS).collect()
     assert [row.rank for row in found] == list(range(1, len(expected) + 1))
-    assert {tuple(row.ids): math.exp(row.log_probability) for row in found} == pytest.approx(expected)
+    chances = {tuple(row.ids): math.exp(row.log_probability) for row in found}
+    assert chances == pytest.approx(expected)
     assert {row.log_inclusion for row in found} == {0}
 
 

@@ -16,10 +16,11 @@ LEAK = prose(50, 12)
 @pytest.fixture
 def write_corpus(spark, tmp_path):
     def write(rows):
-        documents = [(*row, None, row[1] and len(row[1]) or 0, "mine", *range(5)) for row in rows]
+        documents = [(*row, None, len(row[1] or ""), "mine", *range(5)) for row in rows]
         schema = f"{SCHEMAS['documents']}, {_CLASHING}"
         table(spark, schema, documents).write.parquet(f"{tmp_path}/documents.parquet")
-        table(spark, SCHEMAS["benchmark"], [(1, LEAK)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+        benchmark = table(spark, SCHEMAS["benchmark"], [(1, LEAK)])
+        benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return write

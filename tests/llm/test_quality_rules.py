@@ -1,4 +1,4 @@
-"""Text measures against plain Python, and the label model against known rules and held-out labels."""
+"""Text measures against plain Python, and the label model against known rules and labels."""
 
 import re
 from collections import Counter
@@ -73,6 +73,7 @@ def test_a_corpus_without_junk_keeps_everything_and_an_empty_one_decides_nothing
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
     assert verdicts.where("base_failed AND kept").isEmpty()
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
-    (_, junk_kept), (_, good_kept) = values(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")))
+    labelled = verdicts.join(read_table(spark, sample_dir, "labels"), "doc_id")
+    shares = labelled.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
+    (_, junk_kept), (_, good_kept) = values(shares)
     assert junk_kept < 0.05 and good_kept > 0.99

@@ -57,7 +57,8 @@ def test_odd_rows(spark):
     one, two, long_text = prose(1, 30), prose(2, 30), prose(3, 20_000)
     fifty = "".join(map(chr, range(65, 115)))
     rows = [(None, one), (1, None), (2, ""), (3, one), (3, one), (3, two + two), (4, two)]
-    rows += [(4, "own " * 20), (5, fifty), (6, f"<{fifty}{fifty}>"), (7, fifty[:49]), (8, fifty[49:])]
+    rows += [(4, "own " * 20), (5, fifty), (6, f"<{fifty}{fifty}>")]
+    rows += [(7, fifty[:49]), (8, fifty[49:])]
     rows += [(9, long_text), (10, edited(long_text, 1, 40)), (12, "a" * 70_000), (11, "a" * 50)]
     documents = corpus(spark, rows).withColumns({"identity": F.lit(0), "runs": F.lit(0)})
     assert_same_removal(documents, 50)

@@ -22,7 +22,8 @@ def test_shares_follow_the_weights_and_slots_have_no_gaps(spark, configure):
     assert not runs_python(assigned)
 
     configure({"spark.sql.shuffle.partitions": "3"})
-    assert values(assign_shards(spark.range(16_000), "id", weights), "shard", "slot", "id") == places
+    resliced = assign_shards(spark.range(16_000), "id", weights)
+    assert values(resliced, "shard", "slot", "id") == places
 
 
 @pytest.mark.parametrize(
