@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever their names.
 no documents, and the operators' docstrings say what happens to other odd rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerloom.llm.personal_data import mask_personal_data
 from ledgerloom.llm.piece_sampling import one_row_per_sample, sample_segmentations
 from ledgerloom.llm.staging import settle
 from ledgerloom.llm.tables import read_table
+from ledgerloom.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a short one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one."""
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, settle(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="From raw documents to token ids.")
+    parser.add_argument("--source", required=True, help="the folder of the corpus's tables")
+    parser.add_argument("--output", required=True, help="a new folder for the result as Parquet")
+    parser.add_argument("--master", help="for example local[8]; not needed with spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
