@@ -72,8 +72,8 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> bool:
 
 def _repair(warehouse: Warehouse, options: Namespace) -> bool:
     """Backfill one day and carry it through the tables, showing the dates that change."""
-    counts = runs.repair_outage(warehouse, options.day, options.start_migration, options.landing_dir)
-    _deliver(counts.where("rows_before <> rows_after"), options.output)
+    days = runs.repair_outage(warehouse, options.day, options.start_migration, options.landing_dir)
+    _deliver(days.where("rows_before <> rows_after"), options.output)
     return True
 
 

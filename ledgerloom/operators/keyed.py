@@ -1,7 +1,7 @@
 """Choosing, joining and filtering rows by key, when one key may hold much of the data.
 
-None of the joins forces a broadcast. Spark broadcasts a side that it measures to be small, and
-otherwise splits the partitions of hot keys.
+None of the joins forces a broadcast by itself. Spark broadcasts a side that it measures to be
+small, and otherwise splits the partitions of hot keys.
 """
 
 from collections.abc import Iterable, Sequence
@@ -71,8 +71,8 @@ def lookup_many(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     any_blank = F.pmod(F.xxhash64(*key), F.lit(_BLANK_ROWS))
     sought = lookup(rows, table.select(*key, "_match").distinct(), *key)
     sought = sought.withColumn("_blank", F.when(F.isnull("_match"), any_blank))
-    pairing = ["_match", "_blank"]
-    return join_on_key(sought, union_all([table.drop(*key), blanks]), pairing, "inner").drop(*pairing)
+    partners, pairing = union_all([table.drop(*key), blanks]), ["_match", "_blank"]
+    return join_on_key(sought, partners, pairing, "inner").drop(*pairing)
 
 
 def is_small(rows: DataFrame) -> bool:

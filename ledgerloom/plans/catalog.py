@@ -61,7 +61,7 @@ class Model:
     look_back: timedelta = timedelta(0)
     # Columns that are stored for drilling down, but are not part of the published result.
     details: tuple[str, ...] = ()
-    # Whether updates of any date compete for a key, so that a merge must seek it in the whole table.
+    # Whether updates of any date compete for a key, so that a merge must seek it on all dates.
     has_contested_keys: bool = False
 
 

@@ -109,7 +109,7 @@ class Changes:
         self._lock = RLock()
 
     def reach(self, model: Model, marks: Marks) -> Marks:
-        """The marks to add to `marks` once `model` is up to date with its inputs as they are now."""
+        """The marks to add to `marks` once `model` has caught up with its inputs."""
         reached = {}
         for name in map(self._warehouse.resolve, model.inputs):
             if name not in MODELS:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import may_mention
-from ledgerloom.operators.keyed import without_keys
+from ledgerloom.operators.keyed import union_all, without_keys
 from ledgerloom.operators.merge import upsert
 from ledgerloom.operators.scans import fetch
 from ledgerloom.plans.catalog import RAW_LOG
@@ -45,9 +45,13 @@ class Appended:
     next_cursor: Cursor
 
 
-def resume_cursor(raw_log: DataFrame) -> Cursor:
+def resume_cursor(warehouse: Warehouse) -> Cursor:
     """Where to resume the feed: a minute before the end of the log, to be sure to miss nothing."""
-    return cursor_after(raw_log, OVERLAP) or COLD_START
+    ends, table = [warehouse.source(RAW_LOG)], warehouse.table(RAW_LOG)
+    if table.exists:
+        last_per_migration = {name.partition("/")[2]: name for name in sorted(table.partitions)}
+        ends.append(table.read(last_per_migration.values()))
+    return cursor_after(union_all(ends), OVERLAP) or COLD_START
 
 
 def _pages(warehouse: Warehouse, landing_dir: str | None) -> DataFrame:
@@ -68,7 +72,7 @@ def ingest(warehouse: Warehouse, landing_dir: str | None = None) -> Appended:
 
     An update is appended once for each page that delivers it, but never twice for the same page.
     """
-    cursor = resume_cursor(warehouse[RAW_LOG])
+    cursor = resume_cursor(warehouse)
     with cached(page_elements(_unread_pages(warehouse, landing_dir))) as elements:
         quarantine(warehouse, elements)
         rows = append_updates(warehouse, usable_updates(elements).where(cursor.precedes_row()))

@@ -67,16 +67,19 @@ class Loader:
         self._changes = Changes(warehouse)
 
     def load(self, model: Model) -> None:
-        """Bring the model's table up to date with its inputs."""
+        """Bring the model's table up to date. If no input has changed, nothing is read."""
         table = self._warehouse.table(model.name)
         rebuild = self._run.full_refresh or not table.exists
+        marks = self._changes.reach(model, {} if rebuild else table.marks)
+        if not rebuild and marks.items() <= table.marks.items():
+            return
         match model.increment:
             case Increment.LABELS:
-                self._load_labels(model, table, rebuild)
+                self._load_labels(model, table, marks, rebuild)
             case Increment.VERSIONS:
-                self._load_versions(model, table, rebuild)
+                self._load_versions(model, table, marks, rebuild)
             case Increment.UPDATES:
-                self._load_by_update(model, table, rebuild)
+                self._load_by_update(model, table, marks, rebuild)
 
     def _build_whole(self, model: Model) -> DataFrame:
         return model.build(*(self._warehouse[name] for name in model.inputs))
@@ -105,12 +108,11 @@ class Loader:
             marks=marks,
         )
 
-    def _load_by_update(self, model: Model, table: Table, rebuild: bool) -> None:
+    def _load_by_update(self, model: Model, table: Table, marks: Marks, rebuild: bool) -> None:
         """Restate every changed update, which also removes rows that a redelivery took back."""
         if rebuild:
-            self._rebuild(model, table, self._changes.reach(model, {}))
+            self._rebuild(model, table, marks)
             return
-        marks = self._changes.reach(model, table.marks)
         changed = self._changes.since(model, table.marks)
         if changed is None:
             table.advance(marks)
@@ -145,22 +147,22 @@ class Loader:
         successors = with_keys(self._build_whole(model), vacated)
         return union_all([without_keys(batch, vacated), successors])
 
-    def _load_versions(self, model: Model, table: Table, rebuild: bool) -> None:
+    def _load_versions(self, model: Model, table: Table, marks: Marks, rebuild: bool) -> None:
         """Merge the versions of prices or assets that became known strictly after the mark."""
         (source,) = model.inputs
         versions = self._warehouse[source]
-        marks = time_mark(source, versions, "modified_timestamp")
+        marks = {**marks, **time_mark(source, versions, "modified_timestamp")}
         if rebuild:
             self._rebuild(model, table, marks)
             return
         new = loaded_after(versions, "modified_timestamp", marked_time(table.marks, source))
         self._merge(model, table, model.build(new), marks)
 
-    def _load_labels(self, model: Model, table: Table, rebuild: bool) -> None:
+    def _load_labels(self, model: Model, table: Table, marks: Marks, rebuild: bool) -> None:
         """Merge changed labels, which keep their source's times, and apply all tombstones."""
         (source,) = model.inputs
         labels = self._warehouse[source]
-        marks = time_mark(source, labels, "modified_timestamp")
+        marks = {**marks, **time_mark(source, labels, "modified_timestamp")}
         if rebuild:
             table.overwrite(model.build(labels), marks)
             return

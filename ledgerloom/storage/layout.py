@@ -58,7 +58,7 @@ class Layout:
         return F.concat_ws("/", *levels)
 
     def partitions_of(self, *frames: DataFrame) -> set[str]:
-        """The partitions that the rows belong in. The calendar or the buckets bound their number."""
+        """The partitions that the rows belong in. Calendar and buckets bound their number."""
         names = [self.apply(rows).select(self.partition_name()) for rows in frames]
         return {name for (name,) in reduce(DataFrame.union, names).distinct().collect()}
 

@@ -204,8 +204,8 @@ class Table:
 def _settled(writes: list[str]) -> list[str]:
     """The writes of a partition that stay as they are.
 
-    In a crowded one, those are the first few that each cover more commits than all later ones. A row
-    is thus rewritten only a logarithmic number of times.
+    In a crowded one, those are the first few that each cover more commits than all later ones.
+    A row is thus rewritten only a logarithmic number of times.
     """
     if len(writes) < MOST_WRITES:
         return writes

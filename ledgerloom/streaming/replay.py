@@ -45,7 +45,7 @@ def replay(
 def _inbox(job: StreamJob, table: Folder) -> Folder:
     """The folder from which an input table is streamed.
 
-    A folder is streamed from where it lies. A single file cannot be, and is copied into pieces once.
+    A folder is streamed from where it lies. A single file is first copied into pieces, once.
     """
     if table.glob("*"):
         return table

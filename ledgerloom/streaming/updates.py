@@ -134,8 +134,8 @@ class ExchangeFlows(DeliveryJob):
         return self.warehouse.table(self.own("result"), BY_EFFECTIVE_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        event_ids = F.coalesce(DOCUMENT["events_by_id"].member_names(), F.array())
-        listed = parse_json(batch, "update_json").select(*batch.columns, event_ids.alias("event_ids"))
+        names = F.coalesce(DOCUMENT["events_by_id"].member_names(), F.array()).alias("event_ids")
+        listed = parse_json(batch, "update_json").select(*batch.columns, names)
         logged = self.log(listed, batch_id, F.expr("explode(array_append(event_ids, update_id))"))
 
         def linked(ids: DataFrame, wanted: str) -> DataFrame:

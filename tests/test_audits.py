@@ -15,8 +15,8 @@ def _round(event_id: str, number: object, **columns: object) -> dict:
 
 
 def test_blank_strings_are_not_null_and_empty_models_pass(run):
-    payments = [event("u:0", transfer(None, (None, 1), (" ", 1))), event("v:0", transfer("", ("", 1)))]
-    found = run(audits.dq_not_null, *payments)
+    anonymous = event("u:0", transfer(None, (None, 1), (" ", 1)))
+    found = run(audits.dq_not_null, anonymous, event("v:0", transfer("", ("", 1))))
 
     assert found.count() == 16
     assert values(found.where("NOT passed").drop("passed")) == [
@@ -123,7 +123,8 @@ def test_scans_need_a_registration_and_the_right_day_folder(sources, run):
     twice, old, astray, unknown, lost = (f"updates/20251001/{number}" for number in range(5))
     pages = [page(twice, [None, update("u")]), page(old, "<html>"), page(unknown, [])]
     sources.add("update_pages", [*pages, page(astray, [], partition_key=20251002)])
-    entries = [(twice, at(1)), (twice, at(2)), (old, at(1, seconds=-1)), (astray, at(2)), (lost, at(2))]
+    entries = [(twice, at(1)), (twice, at(2)), (old, at(1, seconds=-1))]
+    entries += [(astray, at(2)), (lost, at(2))]
     sources.add(
         "file_registrations",
         [
@@ -155,7 +156,8 @@ def test_faults_name_the_first_thing_that_is_wrong(sources, run):
 def test_a_cursor_is_made_of_independent_maxima(sources, run):
     cursor = {"after_migration_id": 2, "after_record_time": "2025-10-02T00:00:00.000000Z"}
     first = page("1", [update("u", migration_id=2), None, update("v", time=at(1))])
-    sources.add("update_pages", [first, page("2", [], page_no=2, **cursor), page("3", "", page_no=3)])
+    second = page("2", [], page_no=2, **cursor)
+    sources.add("update_pages", [first, second, page("3", "", page_no=3)])
 
     assert values(run(page_cursor_audit).drop("file_name", "invocation_id")) == [
         (1, 3, *cursor.values(), None),

@@ -75,7 +75,8 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
 def test_only_the_payloads_of_rivals_reach_a_shuffle(spark, sample_dir, configure, name, payload):
     configure(AS_IF_LARGE)
     plan = physical_plan(Warehouse(spark, sample_dir)[name])
-    below_shuffles = re.findall(rf"(?s) Exchange((?:(?! Exchange).)*?)FileScan[^\]]*{payload}", plan)
+    shuffle_of_scan = rf"(?s) Exchange((?:(?! Exchange).)*?)FileScan[^\]]*{payload}"
+    below_shuffles = re.findall(shuffle_of_scan, plan)
     assert below_shuffles
     assert all(re.search("BroadcastHashJoin .* LeftSemi", steps) for steps in below_shuffles)
 

@@ -45,7 +45,8 @@ def _closing(request: str, *ballots: tuple, abstaining: list | None = None) -> d
 def test_expiry_makes_a_lock_overdue_and_only_the_first_unlock_ends_it(run):
     unlock = exercise("LockedAmulet_Unlock", contract_id="first")
     events = [_on(0.9, "a:0", _lock("first", "x", 5, iso(at(1.9))))]
-    events += [_on(1, "b:0", _lock("second", "x", 2, None)), _on(1, "c:0", _lock("c", None, None, None))]
+    events += [_on(1, "b:0", _lock("second", "x", 2, None))]
+    events += [_on(1, "c:0", _lock("c", None, None, None))]
     events += [_on(4, "d:0", unlock), _on(3, "e:0", unlock)]
 
     assert values(run(reports.locked_supply_daily, *events)) == [
@@ -63,7 +64,8 @@ def test_scorecards_count_streaks_by_date_and_share_ranks(run):
 
     events = [_on(days, f"r{days}:0", _report("a")) for days in (0.75, 1, 1.5, 4)]
     events += [event("once:0", _report("b")), event("nobody:0", _report(None))]
-    events += [event("c:0", claim("b", 5)), event("d:0", claim("c", 2)), event("e:0", claim("c", 3))]
+    events += [event("c:0", claim("b", 5))]
+    events += [event("d:0", claim("c", 2)), event("e:0", claim("c", 3))]
 
     assert values(run(reports.validator_scorecard, *events).drop("onboarded_at")) == [
         ("a", 4, 3, 2, 216_000, 0, 0, 0, 3),
@@ -78,10 +80,14 @@ def test_a_proposal_counts_last_ballots_and_takes_its_first_result(run):
         tracker = creation("VoteRequest", {"trackingCid": "p"})
         return [_on(days, f"{name}:0", vote), _on(days, f"{name}:1", tracker)]
 
-    events = [event(f"{cid}:0", exercise("DsoRules_RequestVote", {}, {"voteRequest": cid})) for cid in "pq"]
+    def request(cid: str) -> dict:
+        return event(f"{cid}:0", exercise("DsoRules_RequestVote", {}, {"voteRequest": cid}))
+
+    events = [request("p"), request("q")]
     events += cast(1, "z", "x", True) + cast(2, "a", "x", True) + cast(2, "b", "x", False)
     events += cast(1, "c", "y", True) + cast(1, "d", "z", None) + cast(1, "e", None, True)
-    events += [_on(3, "g:0", _closing("p", ("x", False), ("y", True))), _on(4, "f:0", _closing("p"))]
+    events += [_on(3, "g:0", _closing("p", ("x", False), ("y", True)))]
+    events += [_on(4, "f:0", _closing("p"))]
 
     found = run(reports.proposal_lifecycle, *events)
 
@@ -118,7 +124,8 @@ def test_a_member_leaves_for_good_and_never_before_it_joined(run):
     def removed(days: int, party: str) -> dict:
         return _on(days, f"out-{party}{days}:0", exercise("DsoRules_OffboardSv", {"sv": party}))
 
-    events = [admitted(0, "a"), removed(3, "a"), admitted(5, "a"), removed(0, "b"), admitted(1, "b")]
+    events = [admitted(0, "a"), removed(3, "a"), admitted(5, "a")]
+    events += [removed(0, "b"), admitted(1, "b")]
     events += [_on(days, f"r{days}:0", _report("a")) for days in (2, 2.5, 3)]
 
     assert values(run(reports.validator_set_daily, *events).drop("validator_type")) == [
@@ -134,7 +141,8 @@ def test_a_contract_ends_with_its_first_consuming_choice_even_before_its_creatio
         return exercise(choice, contract_id=contract_id, consuming=consuming)
 
     created = event("z:0", creation("Thing", {}, "ended"), effective_at=at(milliseconds=500))
-    events = [event("u:10", use("Second", "ended", True)), event("u:9", use("First", "ended", True))]
+    events = [event("u:10", use("Second", "ended", True))]
+    events += [event("u:9", use("First", "ended", True))]
     events += [event("v:0", use("Look", "old", False)), event("w:0", creation("Thing", {}, "new"))]
 
     found = run(reports.contract_lifecycle, created, *events)
@@ -165,7 +173,8 @@ def test_top_counterparties_break_ties_by_name_and_share_the_whole_volume(source
 
     found = run(reports.top_counterparties, event("u:0", transfer("a", *outputs)))
 
-    assert values(found, "receiver_rank", "receiver", "outputs", "volume_share", "receiver_label") == [
+    columns = ("receiver_rank", "receiver", "outputs", "volume_share", "receiver_label")
+    assert values(found, *columns) == [
         (1, "e", 2, 0.625, "exchange"),
         (2, "B", 1, 0.125, None),
         (3, "c", 1, 0.125, None),
@@ -176,7 +185,8 @@ def test_a_payment_between_exchanges_counts_for_both(sources, run):
     exchanges = [label("1", "x1"), label("2", "x2"), label("3", "y", project_name="other")]
     sources.add("address_labels", exchanges)
     sources.add("native_prices", [price(1, at(0), "2")])
-    events = [_on(0, "u:0", transfer("a", ("x1", 10))), _on(2, "v:0", transfer("x1", ("y", 3), ("x2", 9)))]
+    events = [_on(0, "u:0", transfer("a", ("x1", 10)))]
+    events += [_on(2, "v:0", transfer("x1", ("y", 3), ("x2", 9)))]
 
     assert values(run(reports.exchange_daily_net_flow, *events)) == [
         ("exchange", _day(0), 10, 0, 10, 20, 0, 10),
@@ -186,10 +196,13 @@ def test_a_payment_between_exchanges_counts_for_both(sources, run):
 
 
 def test_the_last_usable_price_bridges_gaps_but_never_reaches_back(sources, run):
-    sources.add("native_prices", [price(1, at(1), "0.125"), price(2, at(2), "0"), price(3, at(3), None)])
+    unusable = [price(2, at(2), "0"), price(3, at(3), None)]
+    sources.add("native_prices", [price(1, at(1), "0.125"), *unusable])
     events = [_on(days, f"u{days}:0", transfer("a", ("b", -1))) for days in (0.999, 1, 3.5)]
 
-    assert values(run(reports.transfers_at_last_price, *events), "price_age_minutes", "amount_usd") == [
+    found = run(reports.transfers_at_last_price, *events)
+
+    assert values(found, "price_age_minutes", "amount_usd") == [
         (None, None),
         (0, Decimal("-0.13")),
         (3600, Decimal("-0.13")),

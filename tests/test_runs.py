@@ -35,7 +35,7 @@ FIRST_PART_ENDS = {
     "native_assets": ("modified_timestamp", datetime(2025, 10, 20)),
 }
 
-MERGED_EVENTS = f"""
+MERGED_EVENTS_SQL = f"""
     SELECT * EXCLUDE (is_new)
     FROM (
         SELECT * RENAME (loaded_at AS modified_timestamp), true AS is_new
@@ -83,7 +83,7 @@ def expected(rough_dir):
     sql = PlainSql(rough_dir)
     ingested = plain_sql.statement("bronze_updates_ingest")
     sql.replace("raw_updates", f"FROM raw_updates UNION ALL BY NAME FROM ({ingested})")
-    sql.replace("ledger_events", MERGED_EVENTS)
+    sql.replace("ledger_events", MERGED_EVENTS_SQL)
     merged = "SELECT * RENAME (modified_timestamp AS loaded_at) FROM ledger_events"
     return lambda name: sql.query(merged) if name == MERGED_EVENTS else sql.rows(name)
 

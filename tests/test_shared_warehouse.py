@@ -6,7 +6,12 @@ import pytest
 
 from ledgerloom.plans import tables
 from ledgerloom.plans.exports import export_views
-from ledgerloom.plans.runs import RunFailed, run_core_models, run_governance_models, run_outage_repair
+from ledgerloom.plans.runs import (
+    RunFailed,
+    run_core_models,
+    run_governance_models,
+    run_outage_repair,
+)
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.streaming.replay import stream_warehouse_load
 from tests.support.ledger import at, creation, delivery, event, exercise, page, transfer, update

@@ -145,7 +145,8 @@ def test_one_event_reads_no_history_and_rewrites_one_bucket(spark, sources, ware
         after = _streamed(spark, sources, warehouse_dir, PartyBalances, [late, crowd[0]]).result
 
     assert len(after.changed_after(before.version)) == 1 < len(after.partitions)
-    assert values(after.read().where("changes > 1"), "party", "net_initial_amount") == [("party7", 3)]
+    changed_twice = after.read().where("changes > 1")
+    assert values(changed_twice, "party", "net_initial_amount") == [("party7", 3)]
 
 
 def test_a_redelivery_opens_only_the_dates_of_its_update(spark, sources, warehouse_dir):
