@@ -1,9 +1,9 @@
 """Clustering the members of groups by a pairwise test, without ever listing the pairs.
 
-A group is cut into tiles of bounded weight, each with a copy of the group's smallest node, its
-pivot. Inside a tile, a pair is tested only if it is not connected yet. Members that end up with
-the pivot need not meet each other, so a huge group of similar members costs linear work. The
-members that do not are then tested against all tiles, so nothing is missed.
+A group is cut into tiles of bounded weight, each with a copy of one of its nodes, the pivot. Inside
+a tile, a pair is tested only if it is not connected yet. Members that end up with the pivot need
+not meet each other, so a huge group of similar members costs linear work. The members that do not
+are then tested against all tiles, so nothing is missed.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import owners, run_offsets, tuple_codes
 from ledgerloom.llm.groups import map_whole_groups
 from ledgerloom.llm.staging import settle
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.keyed import lookup, union_all
 
 # Says for pairs of rows of a table whether they are linked. Equal left rows come together.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -45,22 +45,33 @@ def link_within_groups(
         )
         return settle(linked.where("label <> node OR tiles > 1"))
 
+    def link_to_pivots(placed: DataFrame) -> DataFrame:
+        tiles = "if(node = pivot, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
+        return link(placed.selectExpr(*_MEMBER, "node AS label", f"explode({tiles}) AS tile"))
+
     groups = members.groupBy("group").agg(
         F.min("node").alias("pivot"),
         F.max("node").alias("last"),
         F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
     )
-    placed = lookup(members, groups.where("pivot < last"), "group", how="inner")
-    own_tiles = "if(node = pivot, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
-    linked = link(placed.selectExpr(*_MEMBER, "node AS label", f"explode({own_tiles}) AS tile"))
-
-    split = linked.where("tiles > 1 AND node <> pivot")
+    linked = link_to_pivots(lookup(members, groups.where("pivot < last"), "group", how="inner"))
+    split = linked.where("tiles > 1")
     if not split.where("label <> pivot").isEmpty():
-        linked = linked.union(link(_tile_pairs(split, tile_weight)))
+        split = link_to_pivots(_with_central_pivots(split)).where("node <> pivot")
+        across_tiles = link(_tile_pairs(split, tile_weight))
+        linked = union_all([linked.where("tiles = 1"), split, across_tiles])
     ends = linked.where("label <> node").selectExpr("label", "explode(array(label, node)) AS node")
     return ends.distinct()
 
 
+def _with_central_pivots(split: DataFrame) -> DataFrame:
+    """The members again, with a pivot from the largest cluster that any tile of the group had."""
+    per_tile = F.count("*") / F.expr("if(label = pivot, tiles, 1)")
+    clusters = split.groupBy("group", "label", "pivot", "tiles").agg(per_tile.alias("size"))
+    pivots = clusters.groupBy("group").agg(F.expr("max(struct(size, label)).label AS pivot"))
+    return lookup(split.drop("pivot", "label").distinct(), pivots, "group", how="inner")
+
+
 def _tile_pairs(split: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles in which each member that is apart from its pivot meets every other member."""
     apart = split.where("label <> pivot").groupBy("group")
@@ -76,9 +87,10 @@ def _tile_pairs(split: DataFrame, tile_weight: int) -> DataFrame:
 
 
 def _link(rows: pa.Table, is_linked: PairTest) -> pa.Table:
-    """Give each row the least label of its cluster. Rows with one label start as one cluster.
+    """Label each cluster with the pivot if it holds that, and else with its least label.
 
-    In step s, every tile tests its row s against its later rows in other clusters.
+    Rows with one label start as one cluster. In step s, every tile tests its row s against its
+    later rows in other clusters.
     """
     bounds = run_offsets(rows["group"].to_numpy(), rows["tile"].to_numpy())
     tile, sizes, labels = owners(bounds), np.diff(bounds), rows["label"].to_numpy()
@@ -98,4 +110,6 @@ def _link(rows: pa.Table, is_linked: PairTest) -> pa.Table:
 
     least = np.full(len(rows), labels.max())
     np.minimum.at(least, cluster, labels)
+    with_pivot = labels == rows["pivot"].to_numpy()
+    least[cluster[with_pivot]] = labels[with_pivot]
     return rows.select(_MEMBER).append_column("label", pa.array(least[cluster]))

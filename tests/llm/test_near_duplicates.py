@@ -69,22 +69,25 @@ def test_components_equal_those_of_all_pairs_even_if_groups_are_split(spark, til
     assert values(found) == components_of_all_pairs(texts, Fraction(85, 100))
 
 
-def test_a_hot_group_of_linked_members_costs_linear_work_in_bounded_tiles(spark):
+@pytest.mark.parametrize("strangers", [0, 1])
+def test_a_hot_group_costs_linear_work_even_if_its_first_member_is_a_stranger(spark, strangers):
     tested = spark.sparkContext.accumulator(0)
 
     def test_for(rows):
         assert len(rows) < 200
+        belongs = rows["node"].to_numpy() >= strangers
 
-        def always(left, right):
+        def both_belong(left, right):
             tested.add(len(left))
-            return np.ones(len(left), bool)
+            return belongs[left] & belongs[right]
 
-        return always
+        return both_belong
 
     members = spark.range(3000).selectExpr("1L AS group", "id AS node", "1L AS weight")
     linked = link_within_groups(members, members.select("node"), test_for, tile_weight=100)
-    assert values(linked) == [(0, node) for node in range(3000)]
-    assert tested.value < 3000
+    labels, nodes = zip(*values(linked))
+    assert (len(set(labels)), nodes) == (1, tuple(range(strangers, 3000)))
+    assert tested.value < 3000 * (1 + 5 * strangers)
 
 
 def test_odd_rows(spark):
