@@ -16,6 +16,8 @@ from tests.support.sources import Sources
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
+        # The tests make thousands of tiny files, and a checksum file for each doubles that cost.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # This zone moves its clocks by half an hour within the test data. No result may notice.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",

@@ -4,7 +4,10 @@ One warehouse is built the hard way: from part of the input first, then with a c
 middle, then to the end. It must equal what plain SQL makes of the whole input at once.
 """
 
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,10 +21,12 @@ from ledgerloom.plans.runs import (
     load_governance,
     run_core_models,
     run_governance_models,
+    run_outage_repair,
 )
 from ledgerloom.plans.tables import HISTORY_END
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.quality.declared import DECLARED_TESTS, run_declared_tests
+from ledgerloom.streaming.replay import stream_warehouse_load
 from tests.support.results import PlainSql, assert_same_rows, values
 from tests.support.sources import Sources, table_rows
 from tests.support.stops import stopping_before_commit
@@ -77,15 +82,22 @@ def built(spark, rough_dir, tmp_path_factory):
     )
 
 
-@pytest.fixture(scope="module")
-def expected(rough_dir):
-    """Plain SQL over the input as it is after ingestion and after the events are merged."""
-    sql = PlainSql(rough_dir)
-    ingested = plain_sql.statement("bronze_updates_ingest")
+def _full_build(source_dir: str, appended: str) -> Callable[[str], list[dict]]:
+    """Plain SQL over the input, after some rows join the raw log and the events are merged."""
+    sql = PlainSql(source_dir)
+    ingested = plain_sql.statement(appended)
     sql.replace("raw_updates", f"FROM raw_updates UNION ALL BY NAME FROM ({ingested})")
     sql.replace("ledger_events", MERGED_EVENTS_SQL)
-    merged = "SELECT * RENAME (modified_timestamp AS loaded_at) FROM ledger_events"
-    return lambda name: sql.query(merged) if name == MERGED_EVENTS else sql.rows(name)
+    tables = {
+        "raw_updates": "FROM raw_updates",
+        MERGED_EVENTS: "SELECT * RENAME (modified_timestamp AS loaded_at) FROM ledger_events",
+    }
+    return lambda name: sql.query(tables[name]) if name in tables else sql.rows(name)
+
+
+@pytest.fixture(scope="module")
+def expected(rough_dir):
+    return cache(_full_build(rough_dir, "bronze_updates_ingest"))
 
 
 @pytest.mark.parametrize("name", [model.name for model in (*CORE_MODELS, *GOVERNANCE_MODELS)])
@@ -150,3 +162,25 @@ def test_governance_runs_count_what_full_builds_would(spark, rough_dir, warehous
     for name in names:
         rows = whole.rows(name)
         assert_same_rows(third_run[name].select(*rows[0]), rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "appended", "time", "count"),
+    [
+        (run_outage_repair, "bronze_backfill_day", "effective_at", "rows_after"),
+        (stream_warehouse_load, "stream_page_ingest", "record_time", "row_count"),
+    ],
+    ids=["repair", "stream"],
+)
+def test_pages_outside_the_schedule_end_like_a_full_build(
+    spark, data_root, job, appended, time, count
+):
+    source_dir = str(data_root / "sf0.001")
+    counts, rows_of = job(spark, source_dir), _full_build(source_dir, appended)
+
+    found = {row[:2]: row[count] for row in counts.collect() if row[count]}
+    assert found == Counter(
+        (model, row[time] and row[time].date())
+        for model in {model for model, _ in found}
+        for row in rows_of(model.replace("silver_events", MERGED_EVENTS))
+    )
