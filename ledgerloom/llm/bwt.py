@@ -1,7 +1,7 @@
 """Burrows-Wheeler transforms of sets of strings, and merging them without sorting again.
 
-The merge is that of Holt and McMillan (2014). As Egidi and Manzini (2017) noted, the pass in which
-two neighbouring suffixes first differ also gives the length of their common prefix.
+The merge is that of Holt and McMillan (2014), taking several symbols per pass. As Egidi and Manzini
+(2017) noted, the pass in which two neighbouring suffixes first differ gives their common prefix.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,16 @@ import numpy as np
 from ledgerloom.llm.arrays import offsets_of, ranges, run_heads, suffix_array
 from ledgerloom.llm.texts import Texts
 
-# The symbol that ends a string, below all bytes, and the position given for its suffix.
-_END, NO_POSITION = 0, -1
+# The symbol that ends a string. It lies below all bytes, so that a symbol takes nine bits.
+END = 0
+_SYMBOL_BITS = 9
+_STRIDE = 63 // _SYMBOL_BITS
+
+
+def terminated(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts, each followed by `END`, and their offsets."""
+    symbols = np.insert(texts.codes.astype(np.uint16) + 1, texts.offsets[1:], END)
+    return symbols, texts.offsets + np.arange(len(texts.offsets))
 
 
 @dataclass(frozen=True)
@@ -24,13 +32,11 @@ class Transform:
     position: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, shard: np.ndarray) -> "Transform":
-        """The transform of the texts with these numbers. Positions refer to all of `texts`."""
-        lengths = np.diff(texts.offsets)[shard]
-        positions, ends = ranges(texts.offsets[shard], lengths), np.cumsum(lengths)
-        symbols = np.insert(texts.codes[positions].astype(np.uint16) + 1, ends, _END)
-        suffixes = suffix_array(symbols)
-        return cls(symbols[suffixes - 1], np.insert(positions, ends, NO_POSITION)[suffixes])
+    def of(cls, symbols: np.ndarray, offsets: np.ndarray, shard: np.ndarray) -> "Transform":
+        """The transform of the `terminated` texts with these numbers."""
+        positions = ranges(offsets[shard], np.diff(offsets)[shard])
+        suffixes = suffix_array(symbols[positions])
+        return cls(symbols[positions[suffixes - 1]], positions[suffixes])
 
     def one_longer(self) -> np.ndarray:
         """For each suffix, the rank of the one that starts a symbol earlier."""
@@ -39,30 +45,53 @@ class Transform:
         return ranks
 
 
-def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _stride_back(shards: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Walk all rows back by a stride, reading the transforms on the way.
+
+    Gives the row that each arrives at, and the bucket of the symbols that it passed. The third
+    array marks the places of the merged order at which these symbols alone tell suffixes apart.
+    """
+    bases = offsets_of([len(shard.before) for shard in shards])
+    before = np.concatenate([shard.before for shard in shards]).astype(np.int64)
+    one_longer = np.concatenate([shard.one_longer() + base for shard, base in zip(shards, bases)])
+    rows, passed, has_end = np.arange(len(before)), 0, False
+    for step in range(_STRIDE):
+        symbols = before[rows]
+        passed, has_end = passed | symbols << _SYMBOL_BITS * step, has_end | (symbols == END)
+        rows = one_longer[rows]
+    order, bucket = np.argsort(passed), np.empty_like(rows)
+    opens_bucket = run_heads(passed[order])
+    bucket[order] = np.cumsum(opens_bucket)
+    return rows, bucket, opens_bucket | has_end[order]
+
+
+def merge(
+    shards: Sequence[Transform], symbols: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all shards' suffixes, in the order of their first `depth` symbols.
 
     Also gives each suffix's common prefix with the one before it, up to `depth`. No common prefix
     reaches over the end of a string.
 
     The interleave says whose row comes at each place. If it is right for h symbols, distributing
-    its rows by the symbols before them, in a stable way, makes it right for h + 1.
+    its rows by the stride before them, in a stable way, makes it right for a stride more.
     """
-    bases = offsets_of([len(shard.before) for shard in shards])
-    before = np.concatenate([shard.before for shard in shards])
-    position = np.concatenate([shard.position for shard in shards])
-    one_longer = np.concatenate([shard.one_longer() + base for shard, base in zip(shards, bases)])
-    ends = np.flatnonzero(position == NO_POSITION)
-    new_symbol = run_heads(np.sort(before))
-    new_symbol[: len(ends)] = True
-
-    interleave = np.arange(len(before))
-    interval, common = np.zeros(len(before), np.int32), np.zeros(len(before), np.int32)
-    for _ in range(depth):
-        moved = np.argsort(before[interleave], kind="stable")
-        interleave = one_longer[interleave[moved]]
-        interleave[: len(ends)] = ends
-        differs = run_heads(interval[moved]) | new_symbol
+    longer, bucket, always_differs = _stride_back(shards)
+    interleave = places = np.arange(len(longer))
+    interval, strides = np.zeros(len(places), np.int32), np.zeros(len(places), np.int32)
+    for _ in range(0, depth, _STRIDE):
+        moved = np.sort(bucket[interleave] << 32 | places) & 0xFFFFFFFF
+        interleave = longer[interleave[moved]]
+        differs = run_heads(interval[moved]) | always_differs
         np.cumsum(differs, dtype=np.int32, out=interval)
-        common += ~differs
-    return position[interleave], common
+        strides += ~differs
+
+    position = np.concatenate([shard.position for shard in shards])[interleave]
+    common = strides * _STRIDE
+    # What two neighbours share of the stride in which they part is read from the text.
+    parting = np.flatnonzero(common < depth)[1:]
+    while len(parting):
+        own, other = (symbols[position[row] + common[parting]] for row in (parting, parting - 1))
+        parting = parting.compress((own == other) & (own != END))
+        common[parting] += 1
+    return position, np.minimum(common, depth)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, run_heads, run_offsets
 from ledgerloom.llm.blocks import BLOCK_BYTES, consult_corpus
-from ledgerloom.llm.bwt import NO_POSITION, Transform, merge
+from ledgerloom.llm.bwt import END, Transform, merge, terminated
 from ledgerloom.llm.groups import map_whole_groups
 from ledgerloom.llm.staging import settle, unused_name, with_fields
 from ledgerloom.llm.texts import Texts, lists_of, map_texts, struct_of
@@ -136,15 +136,15 @@ def _route(pieces: DataFrame, length: int, anchor_length: int, blocks: float) ->
 
 def _earliest_documents(texts: Texts, doc_ids: np.ndarray, length: int) -> np.ndarray:
     """For the window at each byte, the smallest of the ids of the texts that hold it."""
-    numbers = np.arange(len(texts))
-    shards = [Transform.of(texts, numbers[shard::_SHARDS]) for shard in numbers[:_SHARDS]]
-    position, common = merge(shards, length)
-    position, common = position[position != NO_POSITION], common[position != NO_POSITION]
+    symbols, offsets = terminated(texts)
+    dealt = (np.arange(first, len(texts), _SHARDS) for first in range(min(_SHARDS, len(texts))))
+    shards = [Transform.of(symbols, offsets, numbers) for numbers in dealt]
+    position, common = merge(shards, symbols, length)
     intervals = np.append(np.flatnonzero(common < length), len(position))
-    least = np.minimum.reduceat(doc_ids[owners(texts.offsets)][position], intervals[:-1])
+    least = np.minimum.reduceat(doc_ids[owners(offsets)][position], intervals[:-1])
     earliest = np.empty(len(position), np.int64)
     earliest[position] = np.repeat(least, np.diff(intervals))
-    return earliest
+    return earliest[symbols != END]
 
 
 def _merge_passages(passages: pa.Table, length: int) -> pa.Table:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.arrays import batches_of, offsets_of, suffix_array, tuple_codes
-from ledgerloom.llm.bwt import NO_POSITION, Transform, merge
+from ledgerloom.llm.bwt import Transform, merge, terminated
 from ledgerloom.llm.texts import Texts
 
 examples = settings(deadline=None, database=None, derandomize=True)
@@ -43,19 +43,19 @@ def test_a_sequence_longer_than_a_batch_stays_whole():
     assert list(batches) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
 
+_CHUNKS = st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"abcabcab"]), max_size=6)
+
+
 @examples
-@given(
-    st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=14).map(bytes), min_size=3),
-    st.integers(1, 3),
-    st.integers(1, 9),
-)
+@given(st.lists(_CHUNKS.map(b"".join), min_size=3), st.integers(1, 3), st.integers(1, 30))
 def test_merged_transforms_order_all_suffixes_and_give_common_prefixes(strings, count, depth):
-    texts = Texts.of(pa.array(strings, pa.binary()))
-    shards = [Transform.of(texts, np.arange(first, len(texts), count)) for first in range(count)]
-    positions, common = merge(shards, depth)
-
-    heads = [string[start : start + depth] for string in strings for start in range(len(string))]
-    merged = [b"" if position == NO_POSITION else heads[position] for position in positions]
-    assert sorted(positions[len(strings) :]) == list(range(len(heads)))
+    symbols, offsets = terminated(Texts.of(pa.array(strings, pa.binary())))
+    dealt = [np.arange(first, len(strings), count) for first in range(count)]
+    shards = [Transform.of(symbols, offsets, numbers) for numbers in dealt]
+    positions, common = merge(shards, symbols, depth)
+
+    heads = [string[start:][:depth] for string in strings for start in range(len(string) + 1)]
+    merged = [heads[position] for position in positions]
+    assert sorted(positions) == list(range(len(heads)))
     assert merged == sorted(merged)
     assert common.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *merged], merged)]
