@@ -30,7 +30,7 @@ from ledgerloom.llm.texts import Texts, lists_of, map_texts, struct_of
 from ledgerloom.operators.keyed import broadcast_if_small, lookup, union_all
 
 LENGTH = 50
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 _WORD = 8
 _HOME_BYTES = 4096
