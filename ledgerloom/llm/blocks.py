@@ -2,13 +2,17 @@
 
 Exploding a corpus into a row per n-gram, grouping these and joining them back would shuffle dozens
 of times its size. Here documents are grouped into blocks of a few megabytes. A block lists each of
-its keys once, and sends them in compressed runs to buckets, which each own a range of keys. Buckets
-reply in the order in which they were asked, so no key travels back. A key that occurs in every
-document costs its bucket one entry per block.
+its keys once, and sends them in compressed runs to nodes, which each own a range of keys. Nodes
+reply in the order in which they were asked, so no key travels back.
+
+A sender writes to a bounded number of nodes, so that runs stay long. With more blocks than that,
+nodes combine what they get and ask a further level. A key that occurs in every document thus costs
+a node one entry per sender.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -20,15 +24,16 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import offsets_of, owners, run_offsets
 
 BLOCK_BYTES = 6 << 20
+MOST_RECEIVERS = 2048
 
 # From a block: its distinct keys, ascending and evenly spread over 64 bits, and rows of values.
 Ask = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-# From the offsets of each key's entries and the rows of their values: rows of answers per key.
-Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From the offsets of each key's entries and the rows of their values: such rows with one per key.
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # From a block and the rows of answers to its keys: the block's part of the result.
 Finish = Callable[[pa.Table, np.ndarray], pa.Table]
 
-_MESSAGES = "block bigint, bucket bigint, content binary"
+_MESSAGES = "sender bigint, receiver bigint, content binary"
 
 
 def _pack(rows: np.ndarray) -> bytes:
@@ -42,50 +47,110 @@ def _unpack(content: bytes) -> np.ndarray:
     return np.stack(planes.swapaxes(0, 1), axis=-1).view(np.int64)[..., 0]
 
 
+class _Inbox:
+    """The requests that a node got, as their distinct `keys` and the `runs` of entries for each."""
+
+    def __init__(self, messages: pa.Table):
+        self._messages = messages
+        self._requests = [_unpack(content) for content in messages["content"].to_pylist()]
+        keys = np.concatenate([request[0].cumsum() for request in self._requests]).view(np.uint64)
+        self._order = np.argsort(keys)
+        self.runs = run_offsets(keys[self._order])
+        self.keys = keys[self._order[self.runs[:-1]]]
+
+    def combined(self, combine: Combine) -> np.ndarray:
+        values = np.hstack([request[1:] for request in self._requests])
+        return combine(self.runs, values.take(self._order, axis=1))
+
+    def replies(self, answers: np.ndarray) -> pa.Table:
+        key_of = np.empty_like(self._order)
+        key_of[self._order] = owners(self.runs)
+        bounds = offsets_of([request.shape[1] for request in self._requests])
+        contents = [_pack(answers.take(asked, axis=1)) for asked in np.split(key_of, bounds[1:-1])]
+        return self._messages.drop_columns("content").append_column("content", pa.array(contents))
+
+
+def _answers(replies: pa.Table) -> np.ndarray:
+    parts = [_unpack(content) for content in replies.sort_by("receiver")["content"].to_pylist()]
+    return np.hstack(parts) if parts else np.zeros((1, 0), np.int64)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """One step towards the nodes that own the keys.
+
+    Blocks and the `nodes` of each level are numbered in the base `fan_out`. A step replaces the
+    sender's digit of value `unit` by that of the key's owner.
+    """
+
+    nodes: int
+    fan_out: int
+    unit: int
+
+    def requests(self, sender: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        owner = ((keys >> np.uint64(32)) * np.uint64(self.nodes) >> np.uint64(32)).view(np.int64)
+        runs = run_offsets(owner // self.unit)
+        moves = owner[runs[:-1]] // self.unit % self.fan_out - sender // self.unit % self.fan_out
+        contents = [
+            _pack(np.vstack((np.diff(keys[start:end].view(np.int64), prepend=0), part)))
+            for (start, end), part in zip(pairwise(runs), np.split(values, runs[1:-1], axis=1))
+        ]
+        return pa.table(
+            {
+                "sender": np.full(len(contents), sender),
+                "receiver": sender + moves * self.unit,
+                "content": pa.array(contents, pa.binary()),
+            }
+        )
+
+    def replies(self, requests: DataFrame, combine: Combine, conclude: Callable) -> DataFrame:
+        deeper = replace(self, unit=self.unit // self.fan_out)
+
+        def answer(messages: pa.Table) -> pa.Table:
+            inbox = _Inbox(messages)
+            return inbox.replies(conclude(inbox.combined(combine)))
+
+        def pass_on(messages: pa.Table) -> pa.Table:
+            inbox, node = _Inbox(messages), messages["receiver"][0].as_py()
+            return deeper.requests(node, inbox.keys, inbox.combined(combine))
+
+        def pass_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+            return _Inbox(messages).replies(_answers(replies))
+
+        inboxes = requests.groupBy("receiver")
+        if self.unit == 1:
+            return inboxes.applyInArrow(answer, _MESSAGES)
+        answered = deeper.replies(inboxes.applyInArrow(pass_on, _MESSAGES), combine, conclude)
+        return inboxes.cogroup(answered.groupBy("sender")).applyInArrow(pass_back, _MESSAGES)
+
+
 def consult_corpus(
     documents: DataFrame,
     blocks: float,
     ask: Ask,
-    answer: Answer,
+    combine: Combine,
     finish: Finish,
     schema: str,
+    conclude: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
-    """Group rows with a `doc_id` and a `text` into about so many `blocks`, and run the three steps.
+    """Group rows with a `doc_id` and a `text` into at least so many `blocks`, and run the steps.
 
-    Rows with the same id share a block, which has its number in the column `block`. `ask` and
-    `finish` may see a block's rows in different orders, as may a task that is run again.
+    A key's answer is what `conclude` makes of its values, combined over all blocks. Rows with the
+    same id share a block, which has its number in the column `block`. `ask` and `finish` may see
+    a block's rows in different orders, as may a task that is run again.
     """
-    count = max(math.ceil(blocks), documents.sparkSession.sparkContext.defaultParallelism)
-    identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    grouped = documents.withColumn("block", F.pmod(identity, F.lit(count))).groupBy("block")
+    blocks = max(blocks, documents.sparkSession.sparkContext.defaultParallelism, 2)
+    levels = math.ceil(math.log(blocks, MOST_RECEIVERS))
+    fan_out = math.ceil(blocks ** (1 / levels))
+    level = _Level(fan_out**levels, fan_out, fan_out ** (levels - 1))
 
     def send(block: pa.Table) -> pa.Table:
-        keys, values = ask(block)
-        buckets = ((keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).view(np.int64)
-        runs = run_offsets(buckets)
-        contents = [
-            _pack(np.vstack((np.diff(keys[start:end].view(np.int64), prepend=0), part)))
-            for (start, end), part in zip(pairwise(runs), np.split(values, runs[1:-1], axis=1))
-        ]
-        senders = np.full(len(contents), block["block"][0].as_py())
-        columns = [senders, buckets[runs[:-1]], pa.array(contents, pa.binary())]
-        return pa.table(columns, names=["block", "bucket", "content"])
-
-    def reply(bucket: pa.Table) -> pa.Table:
-        requests = [_unpack(content) for content in bucket["content"].to_pylist()]
-        bounds = offsets_of([request.shape[1] for request in requests])
-        keys = np.concatenate([request[0].cumsum() for request in requests])
-        order = np.argsort(keys)
-        runs = run_offsets(keys[order])
-        answers = answer(runs, np.hstack([request[1:] for request in requests]).take(order, axis=1))
-        key_of = np.empty_like(order)
-        key_of[order] = owners(runs)
-        contents = [_pack(answers.take(asked, axis=1)) for asked in np.split(key_of, bounds[1:-1])]
-        return bucket.drop_columns("content").append_column("content", pa.array(contents))
+        return level.requests(block["block"][0].as_py(), *ask(block))
 
     def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-        parts = [_unpack(content) for content in replies.sort_by("bucket")["content"].to_pylist()]
-        return finish(block, np.hstack(parts) if parts else np.zeros((1, 0), np.int64))
+        return finish(block, _answers(replies))
 
-    replies = grouped.applyInArrow(send, _MESSAGES).groupBy("bucket").applyInArrow(reply, _MESSAGES)
-    return grouped.cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
+    identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    grouped = documents.withColumn("block", F.pmod(identity, F.lit(level.nodes))).groupBy("block")
+    replies = level.replies(grouped.applyInArrow(send, _MESSAGES), combine, conclude)
+    return grouped.cogroup(replies.groupBy("sender")).applyInArrow(receive, schema)

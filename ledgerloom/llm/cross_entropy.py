@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import mix, owners, sorted_distinct, sums
+from ledgerloom.llm.arrays import mix, owners, sorted_distinct
 from ledgerloom.llm.blocks import BLOCK_BYTES, consult_corpus
 from ledgerloom.llm.texts import Texts, text_batches
 

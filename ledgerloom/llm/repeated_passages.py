@@ -112,13 +112,17 @@ def _route(pieces: DataFrame, length: int, anchor_length: int, blocks: float) ->
         heads = run_offsets(anchors.key[order])[:-1]
         first, last = np.minimum.reduceat(order, heads), np.maximum.reduceat(order, heads)
         doc_id = anchors.pieces["doc_id"].to_numpy()[anchors.piece]
-        # A stretch's number leads and the block's follows, so that no block is preferred.
+        # A stretch's number leads and the block's follows, so that no block is preferred. The
+        # last bit of an offer says that the anchor occurs in several documents.
         home = (anchors.first[first] // _HOME_BYTES + 1) << 39 | block["block"][0].as_py()
         return anchors.key[first], np.array([home << 1 | (doc_id[first] != doc_id[last])])
 
     def choose(runs: np.ndarray, offers: np.ndarray) -> np.ndarray:
         least = np.minimum.reduceat(offers[0], runs[:-1])
-        return np.array([(least >> 1) * ((np.diff(runs) > 1) | least & 1)])
+        return np.array([least | (np.diff(runs) > 1)])
+
+    def home_if_shared(chosen: np.ndarray) -> np.ndarray:
+        return (chosen >> 1) * (chosen & 1)
 
     def join_windows(block: pa.Table, homes: np.ndarray) -> pa.Table:
         anchors = _Anchors(block, length, anchor_length)
@@ -131,7 +135,8 @@ def _route(pieces: DataFrame, length: int, anchor_length: int, blocks: float) ->
         passages = _cut(anchors.pieces, anchors.texts, anchors.piece[first], spans)
         return passages.append_column("home", pa.array(home[first]))
 
-    return consult_corpus(pieces, blocks, offer, choose, join_windows, f"{_PIECE}, home bigint")
+    schema = f"{_PIECE}, home bigint"
+    return consult_corpus(pieces, blocks, offer, choose, join_windows, schema, home_if_shared)
 
 
 def _earliest_documents(texts: Texts, doc_ids: np.ndarray, length: int) -> np.ndarray:

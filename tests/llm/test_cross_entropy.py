@@ -36,15 +36,16 @@ def loss(text, training, scale, vocabulary_size, order):
     return sum(bits) / len(bits)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (2, 5000), (3, 1 << 20)])
-def test_losses_equal_those_of_models_without_the_document(spark, order, block_bytes):
+@pytest.mark.parametrize(("order", "receivers"), [(1, 100), (2, 3), (3, 100)])
+def test_losses_equal_those_of_models_without_the_document(spark, monkeypatch, order, receivers):
+    monkeypatch.setattr("ledgerloom.llm.blocks.MOST_RECEIVERS", receivers)
     rows = [(None, "no id"), (0, None), (1, ""), (2, "Kaka kaka"), (2, "Kaka kaka")]
     rows += [(doc_id, prose(doc_id, 30, ["ka", "lo"])) for doc_id in range(3, 12)]
     rows += [(12, prose(12, 8000, ["ka", "mi"]))]
     marked = [1, 2, 3, 3, 4, 5, 99]
     target = table(spark, "doc_id int", [(doc_id,) for doc_id in [*marked, None]])
     documents = corpus(spark, rows).withColumns({"block": F.lit(0), "score": F.lit(0)})
-    found = values(cross_entropy_difference(documents, target, order, block_bytes))
+    found = values(cross_entropy_difference(documents, target, order, block_bytes=5000))
 
     size = len({word for _, text in rows for ((_, word),) in events(text, 1)})
     tokens = [len(events(text, 1)) for _, text in rows]

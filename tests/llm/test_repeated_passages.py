@@ -38,8 +38,9 @@ def assert_same_removal(documents, length, **sizes):
     assert values(found, "doc_id", "text", "removed_spans", "kept_bytes") == list(expected)
 
 
-@pytest.mark.parametrize("length", [8, 13])
-def test_dense_chance_repeats(spark, length):
+@pytest.mark.parametrize(("length", "receivers"), [(8, 2048), (13, 4)])
+def test_dense_chance_repeats(spark, monkeypatch, length, receivers):
+    monkeypatch.setattr("ledgerloom.llm.blocks.MOST_RECEIVERS", receivers)
     random = Random(length)
     texts = ["".join(random.choices("aé\0", (4, 2, 1), k=random.randrange(60))) for _ in range(200)]
     assert_same_removal(corpus(spark, enumerate(texts, -100)), length, block_bytes=1000)
