@@ -112,15 +112,17 @@ def without_copies(events: DataFrame) -> DataFrame:
     """One row per event and migration, with its `loaded_at` and `loaded_date`.
 
     While the events that have copies are few, the payloads of all others pass without a shuffle.
+    A table that is a single file is shuffled in any case, which spreads it over the cores.
     """
     key = ["event_id", "migration_id"]
     events = events.withColumnRenamed("modified_timestamp", "loaded_at")
     events = events.withColumn("loaded_date", F.to_date("loaded_at"))
-    copied = checkpoint(events.groupBy(*key).count().where("count > 1").select(*key))
-    if not is_small(copied):
-        return latest_per_key(events, key, ["update_id"])
-    originals = latest_per_key(with_keys(events, F.broadcast(copied)), key, ["update_id"])
-    return union_all([without_keys(events, F.broadcast(copied)), originals])
+    if len(events.inputFiles()) > 1:
+        copied = checkpoint(events.groupBy(*key).count().where("count > 1").select(*key))
+        if is_small(copied):
+            originals = latest_per_key(with_keys(events, F.broadcast(copied)), key, ["update_id"])
+            return union_all([without_keys(events, F.broadcast(copied)), originals])
+    return latest_per_key(events, key, ["update_id"])
 
 
 def public_events(events: DataFrame) -> DataFrame:

@@ -169,7 +169,8 @@ class Changes:
         if inlet not in _LOAD_TIMES or seen_state == self._state(inlet):
             return None
         if inlet == _INGESTED:
-            return _Tail(inlet, after_version=seen_state or 0)
+            has_rows = self._warehouse.table(RAW_LOG).changed_after(seen_state or 0)
+            return _Tail(inlet, after_version=seen_state or 0) if has_rows else None
         mark = marked_time(marks, inlet)
         return _Tail(inlet, mark - RAW_LOOK_BACK if mark and inlet == RAW_LOG else mark)
 

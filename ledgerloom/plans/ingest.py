@@ -104,7 +104,9 @@ def append_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Append the page elements that the raw log does not have yet, and return them as stored."""
     table, new = warehouse.table(RAW_LOG), updates
     if table.exists:
-        new = without_keys(updates, table.read(table.partitions_of(updates)).select(*_ELEMENT))
+        if not (partitions := table.partitions_of(updates)):
+            return updates.limit(0)
+        new = without_keys(updates, table.read(partitions).select(*_ELEMENT))
     warehouse.ingested().append(new)
     return table.written_after(table.version - 1).select(*updates.columns)
 

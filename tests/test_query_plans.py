@@ -10,7 +10,8 @@ from ledgerloom.plans.catalog import MODELS
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.table import Table
-from tests.support.results import physical_plan
+from tests.support.ledger import delivery, event, update
+from tests.support.results import physical_plan, values
 
 # Lets a few megabytes behave as terabytes would.
 AS_IF_LARGE = {
@@ -72,9 +73,15 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
 @pytest.mark.parametrize(
     ("name", "payload"), [("silver_updates", "update_json"), ("fact_events", "event_json")]
 )
-def test_only_the_payloads_of_rivals_reach_a_shuffle(spark, sample_dir, configure, name, payload):
+def test_only_the_payloads_of_rivals_reach_a_shuffle(spark, sources, configure, name, payload):
+    for update_id in ("u", "u", "v"):
+        sources.add("raw_updates", [delivery(update(update_id))])
+        sources.add("ledger_events", [event(f"{update_id}:0", {})])
     configure(AS_IF_LARGE)
-    plan = physical_plan(Warehouse(spark, sample_dir)[name])
+    rows = Warehouse(spark, sources.dir)[name]
+    plan = physical_plan(rows)
+
+    assert values(rows, "update_id") == [("u",), ("v",)]
     shuffle_of_scan = rf"(?s) Exchange((?:(?! Exchange).)*?)FileScan[^\]]*{payload}"
     below_shuffles = re.findall(shuffle_of_scan, plan)
     assert below_shuffles
