@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import mix, owners, sorted_distinct
 from ledgerloom.llm.blocks import BLOCK_BYTES, consult_corpus
+from ledgerloom.llm.staging import settle
 from ledgerloom.llm.texts import Texts, text_batches
 
 ORDER = 2
@@ -103,8 +104,10 @@ def _corpus_size(documents: DataFrame) -> tuple[int, int]:
 
     summaries = documents.select("text").mapInArrow(summarise, "words array<bigint>, size bigint")
     words = summaries.selectExpr("size", "posexplode_outer(words) AS (place, word)")
-    totals = words.selectExpr("count(DISTINCT word)", "coalesce(sum(if(place > 0, 0, size)), 0)")
-    return tuple(totals.first())
+    totals = words.selectExpr(
+        "count(DISTINCT word) AS words", "coalesce(sum(if(place > 0, 0, size)), 0) AS size"
+    )
+    return tuple(settle(totals).first())
 
 
 def cross_entropy_difference(
