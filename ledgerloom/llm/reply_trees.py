@@ -1,15 +1,26 @@
 """Choosing the best root-to-leaf paths of reply trees, by self-joins.
 
 A table of messages has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Only ids
-and scores take part in the joins; the texts are attached once, to the chosen paths.
+and scores take part in the joins. The texts are shuffled once, by tree, and are never stored.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.staging import settle
-from ledgerloom.operators.keyed import first_per_key, lookup, top_per_key, union_all
+from ledgerloom.operators.keyed import (
+    broadcast_if_small,
+    first_per_key,
+    lookup,
+    top_per_key,
+    union_all,
+    with_keys,
+    without_keys,
+)
 
+CROWDED_TREE_ROWS = 1024
+
+_MESSAGE_KEY = ["tree_id", "message_id"]
 _NODE = "named_struct('tree_id', tree_id, 'id', {})"
 
 
@@ -32,7 +43,9 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(
+    messages: DataFrame, branches: int = 1, crowded_tree_rows: int = CROWDED_TREE_ROWS
+) -> DataFrame:
     """The messages on the `branches` best root-to-leaf paths of each tree.
 
     Gives `tree_id`, `branch` (1 is the best), `leaf_id`, `path_score`, `position` (from 0), `role`
@@ -42,15 +55,51 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     A message whose parent is null or absent is a root. Messages that lead into a circle have no
     root and are on no path. Of rows that share a tree and message id, null included, the one with
     the highest score counts. Other columns are ignored, and no messages give no paths.
+
+    The result is partitioned by tree. A tree of more than `crowded_tree_rows` rows is first cut
+    down, across all tasks, to the messages on its chosen paths. That bound changes no result.
     """
-    nodes = messages.selectExpr(
+    # The least version of a message is the one that counts.
+    versions = messages.selectExpr(
+        *_MESSAGE_KEY,
+        "struct(-coalesce(nanvl(double(score), 0D), 0D) AS cost, parent_id, role, text) AS version",
+    )
+    links = versions.groupBy(*_MESSAGE_KEY).agg(
+        F.expr("min(struct(version.cost, version.parent_id)) AS link"), F.expr("count(*) AS copies")
+    )
+    nodes = links.selectExpr(
         f"{_NODE.format('message_id')} AS node",
-        f"if(parent_id IS NULL, NULL, {_NODE.format('parent_id')}) AS parent",
-        "coalesce(nanvl(double(score), 0D), 0D) AS score",
-        "role",
-        "text",
+        f"if(link.parent_id IS NULL, NULL, {_NODE.format('link.parent_id')}) AS parent",
+        "-link.cost AS score",
+        "copies",
+    )
+    nodes = settle(nodes)
+    sizes = nodes.groupBy("node.tree_id").agg(F.sum("copies").alias("size"))
+    crowded = settle(sizes.where(F.col("size") > crowded_tree_rows).select("tree_id"))
+    return _with_texts(settle(_best_steps(nodes, branches)), versions, crowded)
+
+
+def _with_texts(steps: DataFrame, versions: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The steps with their messages' roles and texts.
+
+    A join would deal the texts by message, and grouping them by path would shuffle them again.
+    Both sides are dealt by tree instead, and meet in a window over their union.
+    """
+    parts = [versions]
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        distinct = first_per_key(with_keys(versions, crowded), _MESSAGE_KEY, ["version"])
+        parts = [without_keys(versions, crowded), with_keys(distinct, steps.select(*_MESSAGE_KEY))]
+    return (
+        union_all(part.repartition("tree_id") for part in (steps, *parts))
+        .withColumn("version", F.min("version").over(Window.partitionBy(*_MESSAGE_KEY)))
+        .where("position IS NOT NULL")
+        .select(*steps.drop("message_id").columns, "version.role", "version.text")
     )
-    nodes = settle(first_per_key(nodes, ["node"], [F.desc("score"), "parent", "role", "text"]))
+
+
+def _best_steps(nodes: DataFrame, branches: int) -> DataFrame:
+    """The best paths of each tree, with a row per `position` and its `message_id`."""
     walks, jumps = _walk_to_roots(nodes)
 
     parents = nodes.selectExpr("parent AS node").distinct()
@@ -70,20 +119,22 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             )
             .where("position >= 0")
         )
-    return steps.join(nodes, "node").select("path.*", "position", "role", "text")
+    return steps.selectExpr("path.*", "position", "node.id AS message_id")
 
 
 def _walk_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each rooted `node` with the `length` and `total` score of its path, and the jumps taken.
 
     A pass joins each unfinished walk to the walk that starts where it ends, which doubles its
-    length. A pass that finishes no walk leaves only those that run in circles.
+    length, and writes only those. A pass that finishes no walk leaves those that run in circles.
     """
     walks = nodes.selectExpr("node", "parent AS ancestor", "1L AS length", "score AS total")
+    finished, unfinished = walks.where("ancestor IS NULL"), walks.where("ancestor IS NOT NULL")
     jumps, open_before = [], None
-    while (open_now := walks.where("ancestor IS NOT NULL").count()) not in (0, open_before):
-        unfinished = walks.where("ancestor IS NOT NULL")
-        onward = walks.selectExpr("node AS ancestor", "struct(ancestor, length, total) AS onward")
+    while (open_now := unfinished.count()) not in (0, open_before):
+        onward = union_all([finished, unfinished]).selectExpr(
+            "node AS ancestor", "struct(ancestor, length, total) AS onward"
+        )
         doubled = lookup(unfinished, onward, "ancestor").selectExpr(
             "node",
             "onward.ancestor",
@@ -91,5 +142,7 @@ def _walk_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             "total + coalesce(onward.total, 0) AS total",
         )
         jumps.append(unfinished.drop("total"))
-        walks, open_before = settle(union_all([walks.where("ancestor IS NULL"), doubled])), open_now
-    return walks.where("ancestor IS NULL"), jumps
+        walks, open_before = settle(doubled), open_now
+        finished = union_all([finished, walks.where("ancestor IS NULL")])
+        unfinished = walks.where("ancestor IS NOT NULL")
+    return finished, jumps

@@ -3,6 +3,7 @@
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat_template import (
@@ -14,7 +15,7 @@ from ledgerloom.llm.chat_template import (
     unescape,
 )
 from ledgerloom.llm.queries import conversation_digests
-from ledgerloom.llm.reply_trees import best_paths
+from ledgerloom.llm.reply_trees import CROWDED_TREE_ROWS, best_paths, chain_turns
 from ledgerloom.llm.tables import SCHEMAS
 from tests.llm.support import by_id, runs_python, table
 from tests.support.results import values
@@ -22,7 +23,8 @@ from tests.support.results import values
 MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 
 
-def test_best_paths_equal_those_of_walking_up_from_every_leaf(spark):
+@pytest.mark.parametrize("crowded_tree_rows", [CROWDED_TREE_ROWS, 50])
+def test_best_paths_equal_those_of_walking_up_from_every_leaf(spark, crowded_tree_rows):
     random, trees = Random(1), {}
     for tree, (size, reach) in enumerate([(1, 1), (40, 1), (60, 3), (200, 200)]):
         parents = [None, *(random.randrange(max(0, node - reach), node) for node in range(1, size))]
@@ -44,7 +46,7 @@ def test_best_paths_equal_those_of_walking_up_from_every_leaf(spark):
         for tree, nodes in trees.items()
         for node, (parent, score) in nodes.items()
     ]
-    found = best_paths(table(spark, MESSAGES, rows), branches=3)
+    found = best_paths(table(spark, MESSAGES, rows), 3, crowded_tree_rows)
     assert values(found, "tree_id", "branch", "position", "text", "path_score") == expected
 
 
@@ -103,5 +105,19 @@ def test_flat_rows_keep_ties_repeats_nulls_and_long_texts(spark):
     assert found.loss_sha256 == sha256(f"b{long_text}".encode()).hexdigest()
 
 
+def test_a_crowded_tree_without_an_id_keeps_the_best_of_its_repeated_rows(spark):
+    rows = [(None, None, None, "user", f"copy {score}", score) for score in range(20)]
+    found = best_paths(table(spark, MESSAGES, rows), crowded_tree_rows=5)
+    assert values(found, "tree_id", "position", "text") == [(None, 0, "copy 19")]
+
+
+def test_formatting_shuffles_the_texts_once_and_the_chosen_steps_once(spark):
+    rows = [(conv_id, turn, "user", "hello") for conv_id in range(50) for turn in range(3)]
+    result = format_conversations(chain_turns(table(spark, SCHEMAS["conversations"], rows)))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert values(result, "formatted") == [("<s>" + "[INST]hello[/INST]" * 3,)] * 50
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(table(spark, MESSAGES, [])).collect() == []
