@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import owners, ranges, run_offsets, suffix_array
+from ledgerloom.llm.arrays import batches_of, offsets_of, owners, ranges, suffix_array
 from ledgerloom.llm.staging import settle, unused_name, with_fields
 from ledgerloom.llm.texts import Texts, Words, lists_of, map_texts, struct_of, text_batches
 from ledgerloom.operators.keyed import first_per_key, union_all
@@ -24,6 +24,7 @@ WINDOW = 10
 SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
+_OCCURRENCES_AT_ONCE = 1 << 20
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _MATCHES = "array<struct<start bigint, length bigint, item_id string, item_start bigint>>"
 # The symbol after each document, and one below it for item ends and for words that a shard lacks.
@@ -84,6 +85,30 @@ class _Shard:
         up, down = (self._compare(ranks, sought, depth)[0] for ranks in (above, below))
         return np.maximum(up, down), np.where(up >= down, above, below)
 
+    def maximal_matches(self, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item suffix, rank and length of each match of `width` or more that cannot grow.
+
+        If a text and an item repeat a phrase, each repeat in one matches each in the other. Such
+        occurrences are listed in batches, and only those that open or close a match are kept.
+        """
+        found = np.flatnonzero(self.longest(width)[0] == width)
+        first, end = (self.bisect(found, width[found], after) for after in (False, True))
+        counts = end - first
+        opening, closing = ([np.zeros((3, 0), np.int64)] for _ in range(2))
+        for some in batches_of(offsets_of(counts), _OCCURRENCES_AT_ONCE):
+            sought, ranks = np.repeat(found[some], counts[some]), ranges(first[some], counts[some])
+            own, other = self._suffixes[ranks], self._sought_starts[sought]
+            for kept, beside in ((opening, -1), (closing, width[sought])):
+                edge = np.flatnonzero(self._symbols[own + beside] != self._sought[other + beside])
+                kept.append(np.array([ranks[edge], sought[edge], own[edge] - other[edge]]))
+
+        # Matches at the same shift between text and item close in the order in which they open.
+        (ranks, sought, _), (_, last, _) = (
+            edges[:, np.lexsort(edges[1:])] for edges in map(np.hstack, (opening, closing))
+        )
+        in_text_order = np.argsort(self._suffixes[ranks])
+        return tuple(np.array([sought, ranks, last - sought + width[sought]])[:, in_text_order])
+
     def _compare(
         self, ranks: np.ndarray, sought: np.ndarray, depth: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -102,23 +127,15 @@ class _Shard:
 def _shard_matches(texts: Texts, items: _Items, window: int) -> pa.Array:
     shard = _Shard(texts, items)
     width = np.minimum(items.words.counts[items.item], window)
-    found = np.flatnonzero(shard.longest(width)[0] == width)
-    first, end = (shard.bisect(found, width[found], after) for after in (False, True))
-    sought = np.repeat(found, end - first)
-    document, start = shard.locate(ranges(first, end - first))
-
-    # Windows that follow each other in both the item and the document make one longest match.
-    order = np.lexsort((sought, start - sought, document))
-    sought, document, start = sought[order], document[order], start[order]
-    runs = run_offsets(document, items.item[sought], start - sought, sought - np.arange(len(order)))
-    heads = runs[:-1]
+    sought, ranks, length = shard.maximal_matches(width)
+    document, start = shard.locate(ranks)
     matches = struct_of(
-        start=start[heads],
-        length=np.diff(runs) - 1 + width[sought[heads]],
-        item_id=items.ids.take(items.item[sought[heads]]),
-        item_start=items.start[sought[heads]],
+        start=start,
+        length=length,
+        item_id=items.ids.take(items.item[sought]),
+        item_start=items.start[sought],
     )
-    per_document = np.searchsorted(document[heads], np.arange(len(texts) + 1))
+    per_document = np.searchsorted(document, np.arange(len(texts) + 1))
     return struct_of(n_words=shard.words.counts, matches=lists_of(matches, per_document))
 
 

@@ -64,6 +64,14 @@ def test_odd_rows_are_removed_only_if_they_hold_a_window(spark):
     assert "Exchange" not in physical_plan(kept)
 
 
+def test_a_word_repeated_in_both_text_and_item_gives_one_match_per_shift(spark):
+    documents, items = corpus(spark, [(1, "0 " * 20_000)]), benchmark(spark, [(1, "0 " * 200)])
+    found = find_benchmark_text(documents, items).first()
+    item_overhangs = [(0, 200 - skipped, "1", skipped) for skipped in range(190, 0, -1)]
+    item_inside = [(start, min(200, 20_000 - start), "1", 0) for start in range(19_991)]
+    assert (found.n_hit, found.matches) == (20_000, item_overhangs + item_inside)
+
+
 def test_empty_tables(spark):
     documents, items = corpus(spark, [(1, "a b")]), benchmark(spark, [(1, "a b")])
     assert values(find_benchmark_text(documents, items.limit(0)), "n_words", "n_hit") == [(2, 0)]
