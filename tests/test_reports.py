@@ -97,6 +97,23 @@ def test_a_proposal_counts_last_ballots_and_takes_its_first_result(run):
     ]
 
 
+def test_agreement_counts_the_last_ballots_on_common_proposals(run):
+    ballots = [(1, "p", "a", True), (2, "p", "a", False), (1, "p", "B", False), (1, "p", "c", True)]
+    ballots += [(1, "q", "a", False), (1, "q", "a", True), (1, "q", "B", False)]
+    ballots += [(2, "q", "c", None), (1, "q", "c", True), (1, "q", None, True), (1, "r", "d", True)]
+    events = []
+    for number, (days, proposal, sv, accept) in enumerate(ballots):
+        vote = exercise("DsoRules_CastVote", {"vote": {"sv": sv, "accept": accept}})
+        tracker = creation("VoteRequest", {"trackingCid": proposal})
+        events += [_on(days, f"{number:02}:0", vote), _on(days, f"{number:02}:1", tracker)]
+
+    assert values(run(reports.sv_vote_agreement, *events)) == [
+        ("B", "a", 2, 1, 0.5),
+        ("B", "c", 1, 0, 0.0),
+        ("a", "c", 1, 0, 0.0),
+    ]
+
+
 def test_a_closing_without_ballots_keeps_one_row(run):
     events = [event("u:0", _closing("p", ("x", True), ("y", None))), event("v:0", _closing("q"))]
     assert values(run(closing_ballots, *events, events[0]), "event_id", "accept") == [

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from ledgerloom.plans import timed_loads
 from ledgerloom.plans.maintenance import recluster_events
-from tests.support.ledger import at, delivery, event, exercise, transfer, update
+from tests.support.ledger import at, delivery, event, exercise, price, transfer, update
 from tests.support.results import PlainSql, assert_same_rows, values
 
 OUTPUT = ("event_id", "output_index")
@@ -101,6 +102,24 @@ def test_an_event_redelivered_with_another_time_is_kept_beside_the_first(spark,
     assert values(result, *columns) == [(None, at(2), at(3)), (at(0), at(1), at(1))]
 
 
+def test_a_price_run_takes_only_what_became_known_strictly_after_the_last(run, sources):
+    on_mark = [price(1, at(hours=1), "1", known_at=at(1))]
+    tied = [price(3, at(hours=2), "3"), price(2, at(hours=2), "9")]
+    withdrawn = [price(5, at(hours=3), "5"), price(4, at(hours=3), None, known_at=at(1.5))]
+    after_last_run = [price(6, at(hours=4), "6", known_at=at(9))]
+    foreign = [price(7, at(hours=5), "7") | {"blockchain": "Quorvane"}]
+    sources.add("native_prices", on_mark + tied + withdrawn + after_last_run + foreign)
+
+    table = run(timed_loads.incremental_prices, run_times=[at(1), at(2), at(3)])
+
+    assert values(table, "price_hour", "price", "inserted_timestamp", "modified_timestamp") == [
+        (at(hours=1), Decimal(1), at(1), at(1)),
+        (at(hours=2), Decimal(3), at(1), at(1)),
+        (at(hours=3), None, at(1), at(2)),
+        (at(hours=4), Decimal(6), at(3), at(3)),
+    ]
+
+
 def test_reclustering_twice_accounts_for_every_row_once(spark, sources, warehouse_dir):
     copied = event("u:0", "é")
     others = [event("u:0", "{}", migration_id=2), event("v:0", "", effective_at=at(hours=5))]
