@@ -124,6 +124,11 @@ class _Level:
         return inboxes.cogroup(answered.groupBy("sender")).applyInArrow(pass_back, _MESSAGES)
 
 
+def add_up(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The `Combine` for counts."""
+    return np.diff(counts.cumsum(axis=1).take(runs[1:] - 1, axis=1), prepend=0)
+
+
 def consult_corpus(
     documents: DataFrame,
     blocks: float,

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import mix, owners, sorted_distinct
-from ledgerloom.llm.blocks import BLOCK_BYTES, consult_corpus
+from ledgerloom.llm.blocks import BLOCK_BYTES, add_up, consult_corpus
 from ledgerloom.llm.staging import settle
 from ledgerloom.llm.texts import Texts, text_batches
 
@@ -134,9 +134,6 @@ def cross_entropy_difference(
         block = _Block(rows, order)
         return block.keys, block.counts()
 
-    def add_up(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.diff(counts.cumsum(axis=1).take(runs[1:] - 1, axis=1), prepend=0)
-
     def score(rows: pa.Table, counts: np.ndarray) -> pa.Table:
         block = _Block(rows, order)
         columns = [block.doc_ids, np.diff(block.offsets)]

@@ -34,7 +34,8 @@ def link_within_groups(
 
     Two nodes that share a group and pass the test share a label. A label is itself a node, and a
     chain of passed tests leads to it from each of its nodes. `payloads` has each `node` with the
-    columns that the test needs.
+    columns that the test needs. A member marked `is_central` is the first choice for its group's
+    pivot, which changes the work but not what is connected.
     """
 
     def link(tiled: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def link_within_groups(
         return link(placed.selectExpr(*_MEMBER, "node AS label", f"explode({tiles}) AS tile"))
 
     groups = members.groupBy("group").agg(
-        F.min("node").alias("pivot"),
-        F.max("node").alias("last"),
+        F.expr("coalesce(min(node) FILTER (WHERE is_central), min(node)) AS pivot"),
+        F.expr("min(node) < max(node) AS has_pairs"),
         F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
     )
-    linked = link_to_pivots(lookup(members, groups.where("pivot < last"), "group", how="inner"))
+    linked = link_to_pivots(lookup(members, groups.where("has_pairs"), "group", how="inner"))
     split = linked.where("tiles > 1")
     if not split.where("label <> pivot").isEmpty():
         split = link_to_pivots(_with_central_pivots(split)).where("node <> pivot")

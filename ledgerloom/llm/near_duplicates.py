@@ -1,7 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly equal.
 
 1. Every document gets a SetSketch. Documents with equal sets continue as one.
-2. Documents that agree in a whole band of registers share a bucket.
+2. Documents that agree in a whole band of registers share a bucket. Where boilerplate crowds a
+   bucket, those with too much text of their own to be linked to any member leave it again.
 3. In a bucket, documents form a family unless the joint likelihood of their registers rules out
    the wanted similarity.
 4. In a family, links are confirmed on the full sets. Only these documents' texts are shuffled.
@@ -22,10 +23,17 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import arrays
 from ledgerloom.llm.linkage import PairTest, link_within_groups
 from ledgerloom.llm.set_sketch import REGISTERS, JointLikelihood, sketch
+from ledgerloom.llm.shingle_sets import measure_originality, shingle_sets
 from ledgerloom.llm.staging import settle
 from ledgerloom.llm.texts import Texts, map_texts, struct_of
 from ledgerloom.operators.graphs import connected_components
-from ledgerloom.operators.keyed import broadcast_if_small, first_per_key, lookup
+from ledgerloom.operators.keyed import (
+    broadcast_if_small,
+    first_per_key,
+    lookup,
+    with_keys,
+    without_keys,
+)
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -37,6 +45,7 @@ _MISS_CHANCE = 1e-5
 _LOG_LIKELIHOOD_MARGIN = 18
 # In a tile of texts, a document takes one place for every so many shingles.
 _SHINGLES_PER_PLACE = 256
+_ROUNDING_SLACK = 1e-6
 
 
 def band_width(threshold: float) -> int:
@@ -48,14 +57,7 @@ def band_width(threshold: float) -> int:
 
 
 def _sketches(texts: Texts, shingle_words: int) -> pa.Array:
-    words = texts.lower().split()
-    hashes = np.append(words.vocabulary.hashes(), np.uint64(0))
-    offsets, places = words.shingles(shingle_words)
-    shingles = np.zeros(offsets[-1], np.uint64)
-    for ids in places:
-        hashes = arrays.mix(hashes)
-        shingles += hashes[ids]
-    sets = [arrays.sorted_distinct(own) for own in np.split(arrays.mix(shingles), offsets[1:-1])]
+    sets = shingle_sets(texts, shingle_words)
     return struct_of(
         n_shingles=np.array([len(own) for own in sets]),
         set_digest=[xxhash.xxh3_128_digest(own) for own in sets],
@@ -109,7 +111,43 @@ def _buckets(distinct: DataFrame, threshold: float) -> DataFrame:
     width = band_width(threshold)
     bands = distinct.withColumn("band", F.explode(F.lit(list(range(REGISTERS // width)))))
     values = F.substring("registers", F.col("band") * 2 * width + 1, 2 * width)
-    return bands.select(F.xxhash64("band", values).alias("group"), "node", F.expr("1L AS weight"))
+    members = bands.withColumn("group", F.xxhash64("band", values))
+    return members.selectExpr("group", "node", "n_shingles", "1L AS weight", "false AS is_central")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
+
+
+def thin_crowded_buckets(
+    buckets: DataFrame, texts: DataFrame, threshold: float, shingle_words: int, crowd_size: int
+) -> DataFrame:
+    """Of buckets larger than `crowd_size`, leave out the members that provably have no link there.
+
+    Pages that fill one template with their own words share buckets without being linked, and
+    testing them against each other would be quadratic. Those that stay are the ones linked to the
+    least original page, which is marked `is_central`.
+    """
+    sizes = buckets.groupBy("group").count()
+    crowded = settle(sizes.where(F.col("count") > crowd_size).select("group"))
+    if crowded.isEmpty():
+        return buckets
+    crowded = broadcast_if_small(crowded)
+    members = with_keys(buckets, crowded)
+    nodes = settle(members.select("node", "n_shingles").distinct())
+    total_shingles = nodes.agg(F.sum("n_shingles")).first()[0]
+    documents = _texts_of(nodes, texts).withColumnRenamed("node", "doc_id")
+    measured = measure_originality(documents, shingle_words, total_shingles)
+    measured = settle(measured.withColumnRenamed("doc_id", "node"))
+
+    members = lookup(members, first_per_key(measured, ["node"], ["originality"]), "node")
+    least = members.groupBy("group").agg(F.min("originality").alias("least"))
+    staying = (
+        lookup(members, least, "group")
+        .where(F.expr("1 / (1 + originality + least)") >= threshold - _ROUNDING_SLACK)
+        .withColumn("is_central", F.expr("originality = least"))
+    )
+    return without_keys(buckets, crowded).unionByName(settle(staying.select(*buckets.columns)))
 
 
 def near_duplicate_components(
@@ -136,8 +174,9 @@ def near_duplicate_components(
     linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
     distinct = settle(first_per_key(linkable, ["set_digest"], ["node"]))
 
+    buckets = _buckets(distinct, threshold)
     plausible = link_within_groups(
-        _buckets(distinct, threshold),
+        thin_crowded_buckets(buckets, texts, threshold, shingle_words, tile_documents),
         distinct.select("node", "n_shingles", "registers"),
         lambda rows: _likelihood_test(rows, threshold),
         tile_documents,
@@ -146,8 +185,8 @@ def near_duplicate_components(
     families = plausible.withColumnRenamed("label", "group")
     families = settle(families.join(distinct.select("node", places), "node"))
     confirmed = link_within_groups(
-        families,
-        texts.join(broadcast_if_small(families.select("node")), "node", "left_semi"),
+        families.withColumn("is_central", F.expr("node = group")),
+        _texts_of(families, texts),
         lambda rows: _exact_test(rows, threshold, shingle_words),
         tile_documents,
     )

@@ -14,7 +14,9 @@ from ledgerloom.llm.near_duplicates import (
     band_width,
     drop_near_duplicates,
     near_duplicate_components,
+    thin_crowded_buckets,
 )
+from ledgerloom.llm.shingle_sets import measure_originality
 from tests.llm.support import corpus, edited, prose, words
 from tests.support.results import values
 
@@ -45,6 +47,11 @@ def test_bands_narrow_with_the_threshold():
         band_width(0.01)
 
 
+def one_bucket(spark, size):
+    columns = ("1L AS group", "id AS node", "1L AS weight", "false AS is_central")
+    return spark.range(size).selectExpr(*columns, "100L AS n_shingles")
+
+
 def components_of_all_pairs(texts, threshold):
     split = [text.split() for text in texts]
     sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in split]
@@ -83,13 +90,44 @@ def test_a_hot_group_costs_linear_work_even_if_its_first_member_is_a_stranger(sp
 
         return both_belong
 
-    members = spark.range(3000).selectExpr("1L AS group", "id AS node", "1L AS weight")
+    members = one_bucket(spark, 3000)
     linked = link_within_groups(members, members.select("node"), test_for, tile_weight=100)
     labels, nodes = zip(*values(linked))
     assert (len(set(labels)), nodes) == (1, tuple(range(strangers, 3000)))
     assert tested.value < 3000 * (1 + 5 * strangers)
 
 
+def test_originality_counts_own_shingles_per_shared_one(spark):
+    rows = [(1, "a b c d"), (2, "A b c x y z"), (3, "a b a b"), (4, "p q r"), (5, None), (6, "c d")]
+    measured = measure_originality(corpus(spark, rows), 2, total_shingles=13)
+    assert values(measured) == [(1, 0.0), (2, 1.5), (3, 1.0), (4, 2.0), (5, 0.0), (6, 0.0)]
+
+
+def test_of_pages_from_one_template_only_those_with_a_link_stay_in_its_bucket(spark):
+    # The template has 80 shingles and page 7 adds 5, so a page that adds 15 is linked at just 0.8.
+    added = [5 if page == 7 else 11 + page % 30 for page in range(300)]
+    pages = [
+        (page, " ".join([prose(1, 84), *(f"page{page}word{place}" for place in range(count))]))
+        for page, count in enumerate(added)
+    ]
+    texts = corpus(spark, pages).withColumnRenamed("doc_id", "node")
+    thinned = thin_crowded_buckets(one_bucket(spark, 300), texts, 0.8, 5, crowd_size=100)
+    assert values(thinned, "node", "is_central") == [
+        (page, page == 7) for page, count in enumerate(added) if count <= 15
+    ]
+
+
+def test_members_linked_only_to_the_central_one_never_meet_across_tiles(spark):
+    def test_for(rows):
+        is_hub = rows["node"].to_numpy() == 77
+        assert is_hub.sum() == len(rows["tile"].unique())
+        return lambda left, right: is_hub[left] | is_hub[right]
+
+    members = one_bucket(spark, 500).withColumn("is_central", F.col("node") == 77)
+    linked = link_within_groups(members, members.select("node"), test_for, tile_weight=20)
+    assert values(linked) == [(77, node) for node in range(500)]
+
+
 def test_odd_rows(spark):
     long_text = prose(5, 100_000)
     rows = [(None, "a b"), (1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "A\tB"), (6, "a b c")]
