@@ -5,8 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import latest_per_key, lookup, lookup_many, with_keys
+from ledgerloom.operators.keyed import (
+    latest_per_key,
+    lookup,
+    lookup_many,
+    pick_by_keys,
+    sift,
+    with_keys,
+)
 from ledgerloom.plans.catalog import MODELS
+from ledgerloom.plans.changes import Changes
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.table import Table
@@ -92,3 +100,22 @@ def test_a_hot_date_is_written_by_many_tasks(spark, skewed, tmp_path):
     table = Table(spark, str(tmp_path), BY_EFFECTIVE_DATE)
     table.append(skewed.selectExpr("payload", "date_from_unix_date(int(key % 30)) AS effective_at"))
     assert len(table.read(["effective_date=1970-01-01"]).inputFiles()) >= 8
+
+
+def test_many_changed_updates_are_not_broadcast_to_the_merges(spark, sources):
+    sources.add("ledger_events", [event(f"{number:036}:0", {}) for number in range(30_000)])
+    warehouse = Warehouse(spark, sources.dir)
+    changed = Changes(warehouse).since(MODELS["fact_votes"], {})
+
+    assert "Broadcast" not in physical_plan(with_keys(warehouse["ledger_events"], changed.updates))
+    assert changed.inputs[0].count() == 30_000
+
+
+def test_a_sieve_loses_no_match_and_its_false_hits_are_removed(spark):
+    rows = spark.range(600_000).selectExpr("int(nullif(id, 0)) AS key")
+    keys = spark.range(300_000).selectExpr("nullif(id, 0) AS key")
+    candidates, others = sift(rows, keys)
+
+    assert 300_000 < candidates.count() == 600_000 - others.count() < 303_000
+    assert others.where("key IS NULL OR key < 300000").isEmpty()
+    assert pick_by_keys(rows, keys).count() == 300_000
