@@ -54,6 +54,18 @@ def test_a_row_that_moves_leaves_its_old_date_and_other_dates_keep_their_files(s
     assert kept == {"effective_date=2025-10-03", "effective_date=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_new_keys_are_added_without_rewriting_their_dates(spark, table):
+    files = set(table.read().inputFiles())
+    batch = frame(spark, SCHEMA, [("d", 1, at(0)), ("twice", 1, at(5)), ("twice", 2, at(6))])
+    upsert(table, batch, ["id"], prefer=["version"], on_insert={"first_run": F.lit(2)})
+
+    assert files < set(table.read().inputFiles())
+    assert values(table.written_after(1), "id", "version", "first_run") == [
+        ("d", 1, 2),
+        ("twice", 2, 2),
+    ]
+
+
 def test_restated_rows_give_way_even_to_nothing(spark, table):
     restated = frame(spark, "id string", [("a",), ("b",)])
     batch = frame(spark, SCHEMA, [("a", 1, at(0))])
