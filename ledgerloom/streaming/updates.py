@@ -7,7 +7,7 @@ from ledgerloom.functions.json_values import DOCUMENT, parse_json
 from ledgerloom.models.labels import exchange_flows
 from ledgerloom.models.transfers import TRANSFER_CHOICE, priced_transfers, transfer_outputs
 from ledgerloom.models.updates import effective_times, update_events
-from ledgerloom.operators.keyed import broadcast_if_small, latest_per_key, union_all, with_keys
+from ledgerloom.operators.keyed import latest_per_key, shared_keys, sift, union_all, with_keys
 from ledgerloom.operators.merge import restate, upsert
 from ledgerloom.operators.scans import IndexedLog
 from ledgerloom.plans.catalog import CORE_MODELS, MODELS, RAW_LAYOUT, RAW_LOG
@@ -16,7 +16,7 @@ from ledgerloom.plans.loads import AUDIT_COLUMNS, Run
 from ledgerloom.plans.runs import ledger_tables, load_all_models, step_name
 from ledgerloom.sources.pages import page_elements, usable_updates
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
-from ledgerloom.storage.scratch import cached, checkpoint
+from ledgerloom.storage.scratch import cached
 from ledgerloom.storage.table import Table
 from ledgerloom.streaming.job import StreamJob, batch_mark, holds_batch
 
@@ -90,7 +90,7 @@ class DeliveryJob(StreamJob):
 
 
 def _distinct(rows: DataFrame, column: str) -> DataFrame:
-    return broadcast_if_small(checkpoint(rows.select(column).distinct()))
+    return shared_keys(rows.select(column))
 
 
 class EventUpsert(DeliveryJob):
@@ -110,10 +110,10 @@ class EventUpsert(DeliveryJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         updates, run = _distinct(batch, "update_id"), Run()
-        history = with_keys(self.log(batch, batch_id, F.col("update_id")).near(updates), updates)
+        history, _ = sift(self.log(batch, batch_id, F.col("update_id")).near(updates), updates)
         upsert(
             self.result,
-            run.stamp(update_events(history)),
+            run.stamp(update_events(with_keys(history, updates))),
             self.model.key,
             replacing=updates,
             near=self.result.partitions_of(effective_times(history)),
@@ -144,7 +144,8 @@ class ExchangeFlows(DeliveryJob):
 
         affected = linked(_distinct(batch, "update_id"), "event_id")
         updates = linked(affected, "update_id")
-        history = with_keys(logged.near(updates), updates)
+        # Other updates that pass the sieve have none of the affected events.
+        history, _ = sift(logged.near(updates), updates)
         flows = self._flows(with_keys(update_events(history), affected))
         dates = self.result.partitions_of(effective_times(history))
         restate(self.result, flows, affected, near=dates)

@@ -1,10 +1,12 @@
 """Streams must end in the same table whatever the order of arrival and wherever they stop."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.operators.merge import restate
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.streaming.locks import OpenLocks
 from ledgerloom.streaming.totals import HourlyVolume, PartyBalances, ValidatorSessions
@@ -21,7 +23,7 @@ from tests.support.ledger import (
     transfer,
     update,
 )
-from tests.support.results import PlainSql, assert_same_rows, values
+from tests.support.results import PlainSql, assert_same_rows, physical_plan, values
 from tests.support.stops import stopping_before_commit, unreadable
 
 
@@ -162,3 +164,15 @@ def test_a_redelivery_opens_only_the_dates_of_its_update(spark, sources, warehou
         ("u0", "Old"),
         ("u1", "New"),
     ]
+
+
+def test_the_event_ids_of_a_large_batch_are_not_broadcast(spark, sources, warehouse_dir):
+    # A made-up long id, so that a few hundred events weigh as much as a large batch.
+    large = update("u" * 2000, transfer("cex", ("a", 1)), *[exercise("Other")] * 600)
+    sources.add("address_labels", [label("1", "cex")])
+    with patch("ledgerloom.streaming.updates.restate", wraps=restate) as merge:
+        job = _streamed(spark, sources, warehouse_dir, ExchangeFlows, [delivery(large)])
+
+    _, _, event_ids = merge.call_args.args
+    assert "Broadcast" not in physical_plan(job.read().join(event_ids, "event_id", "left_semi"))
+    assert values(job.read(), "receiver", "direction") == [("a", "withdrawal")]
