@@ -18,7 +18,7 @@ from tests.support.ledger import (
     transfer,
     update,
 )
-from tests.support.results import values
+from tests.support.results import assert_same_rows, values
 from tests.support.stops import unreadable
 
 
@@ -62,6 +62,38 @@ def test_a_later_load_writes_only_new_events_and_keeps_first_insert_times(source
     assert values(rebuilt, "inserted_timestamp") == [(at(3),)] * 3
 
 
+def test_a_first_load_settles_every_kind_of_rival_event(spark, sources, load):
+    old, new = exercise("Old"), exercise("New")
+    names = ("copied", "copied", "alone", "overlaid", "freed")
+    sources.add("ledger_events", [event(f"{name}:0", old) for name in names])
+    sources.add(
+        "raw_updates",
+        [
+            delivery(update("sole", new)),
+            delivery(update("overlaid", new, new)),
+            delivery(update("freed", new)),
+            delivery(update("freed"), at(1)),
+            delivery(update("emptied", new)),
+            delivery(update("emptied"), at(1)),
+            delivery(update("a", old, old)),
+            delivery(update("b") | {"events_by_id": {"a:0": new}}),
+        ],
+    )
+    stored, computed = load("merged_events"), Warehouse(spark, sources.dir)["merged_events"]
+
+    assert values(stored, "event_id", "choice") == [
+        ("a:0", "New"),
+        ("a:1", "Old"),
+        ("alone:0", "Old"),
+        ("copied:0", "Old"),
+        ("freed:0", "Old"),
+        ("overlaid:0", "New"),
+        ("overlaid:1", "New"),
+        ("sole:0", "New"),
+    ]
+    assert_same_rows(stored.select(*computed.columns), computed)
+
+
 def test_a_replay_without_outputs_wins_whenever_it_is_loaded(sources, load):
     paying, empty = transfer("a", ("b", 1), ("c", 2)), transfer("a")
     sources.add("ledger_events", [event("u:0", paying), event("v:0", empty, migration_id=2)])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.models.updates import laid_out_events
 from ledgerloom.operators.keyed import (
     latest_per_key,
     lookup,
@@ -18,7 +19,7 @@ from ledgerloom.plans.changes import Changes
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
 from ledgerloom.storage.table import Table
-from tests.support.ledger import delivery, event, update
+from tests.support.ledger import at, delivery, event, update
 from tests.support.results import physical_plan, values
 
 # Lets a few megabytes behave as terabytes would.
@@ -119,3 +120,16 @@ def test_a_sieve_loses_no_match_and_its_false_hits_are_removed(spark):
     assert 300_000 < candidates.count() == 600_000 - others.count() < 303_000
     assert others.where("key IS NULL OR key < 300000").isEmpty()
     assert pick_by_keys(rows, keys).count() == 300_000
+
+
+@pytest.mark.parametrize(("dates", "is_shuffled"), [(3, False), (100, True)])
+def test_earlier_events_without_rivals_move_only_if_scattered(spark, sources, dates, is_shuffled):
+    events = [event(f"u{day}:0", {}, effective_at=at(day)) for day in range(dates)]
+    sources.add("ledger_events", events)
+    warehouse = Warehouse(spark, sources.dir)
+    rows = laid_out_events(BY_EFFECTIVE_DATE, warehouse["raw_updates"], warehouse["ledger_events"])
+    above_scan, scan, *_ = physical_plan(rows).split("FileScan")
+
+    assert "event_json" in scan.splitlines()[0]
+    assert above_scan.count(" Exchange") == is_shuffled
+    assert rows.count() == dates
