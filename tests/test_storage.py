@@ -3,7 +3,9 @@
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.storage.layout import BY_EFFECTIVE_DATE
@@ -119,6 +121,18 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert list(Path(configured).glob("*/rdd-*"))
 
 
+def test_hexadecimal_ids_are_stored_in_far_less_than_their_length(spark, open_table):
+    rows = spark.range(0, 5000, numPartitions=1).selectExpr(
+        "sha2(string(id), 256) AS id", "timestamp_ntz '2025-10-01' AS effective_at"
+    )
+    open_table().append(rows)
+
+    for stored in (open_table().read(), materialize(rows)):
+        (file,) = stored.inputFiles()
+        ids = pq.read_metadata(unquote(urlparse(file).path)).row_group(0).column(0)
+        assert ids.total_compressed_size < 0.6 * ids.total_uncompressed_size
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
