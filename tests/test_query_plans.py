@@ -133,3 +133,12 @@ def test_earlier_events_without_rivals_move_only_if_scattered(spark, sources, da
     assert "event_json" in scan.splitlines()[0]
     assert above_scan.count(" Exchange") == is_shuffled
     assert rows.count() == dates
+
+
+def test_unlocks_shuffle_only_the_tokens_of_updates_that_unlock(spark, sample_dir, configure):
+    configure(AS_IF_LARGE)
+    plan = physical_plan(Warehouse(spark, sample_dir)["fact_amulet_unlocks"])
+
+    below_shuffles = re.findall(r"(?s) Exchange((?:(?! Exchange).)*?)FileScan", plan)
+    (tokens,) = [steps for steps in below_shuffles if "created_event" in steps]
+    assert re.search("BroadcastHashJoin .* LeftSemi", tokens)
